@@ -8,7 +8,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -90,6 +90,12 @@ def session_default(spark: SparkSession, key: str, value: str) -> Iterator[None]
                     spark.conf.unset(key)
 
 
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """For opening a table of many folders, where Spark would start a task for each one."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return session_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that one's commit overlaps another's work.
 

@@ -26,7 +26,8 @@ def cluster_session() -> SparkSession:
     return SparkSession.builder.appName(APP_NAME).getOrCreate()
 
 
-def local_session(cores: int, options: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(cores: int, options: Mapping[str, str] | None = None, memory: str = "4g") -> SparkSession:
     """A session on this machine with one shuffle partition per core."""
-    settings = {**LOCAL_OPTIONS, "spark.sql.shuffle.partitions": str(cores), **(options or {})}
-    return SparkSession.builder.appName(APP_NAME).master(f"local[{cores}]").config(map=settings).getOrCreate()
+    sizes = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+    builder = SparkSession.builder.appName(APP_NAME).master(f"local[{cores}]")
+    return builder.config(map={**LOCAL_OPTIONS, **sizes, **(options or {})}).getOrCreate()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Collection
 from urllib.parse import quote
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from smeltery.locations import Location
 from smeltery.operators.sales import FACT_TYPES
-from smeltery.runtime import map_concurrently, small_frame
+from smeltery.runtime import map_concurrently, one_listing_task_per_core, small_frame
 from smeltery.sinks.layers import FACT_TABLE
 from smeltery.sinks.ledger import Ledger
-from smeltery.sinks.partitioned import folder_value, one_listing_task_per_core, write_folders
+from smeltery.sinks.partitioned import folder_value, write_folders
 from smeltery.tables import ddl
 
 FILE_TYPES = {name: sql_type for name, sql_type in FACT_TYPES.items() if name not in ("state", "batch")}
@@ -26,14 +27,12 @@ _WRITE_OPTIONS = {**_DIALECT, "quoteAll": True, "ignoreLeadingWhiteSpace": False
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "recursiveFileLookup": True}
 
 _EMPTY_NAME = "%"
+_HIDES_A_FOLDER = re.compile(r"^[._]|\.(?=_COPYING_$)")
 
 
 def folder_name(value: str) -> str:
     """Percent-encode a value into one folder level that no tool takes for a hidden folder."""
-    name = quote(value, safe="")
-    if name.startswith(("_", ".")):
-        return f"%{ord(name[0]):02X}{name[1:]}"
-    return name or _EMPTY_NAME
+    return _HIDES_A_FOLDER.sub(lambda found: f"%{ord(found[0]):02X}", quote(value, safe="")) or _EMPTY_NAME
 
 
 class CsvExport:

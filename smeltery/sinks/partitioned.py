@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.locations import Location
-from smeltery.runtime import map_concurrently, session_default, small_frame
+from smeltery.runtime import map_concurrently, one_listing_task_per_core, session_default, small_frame
 from smeltery.tables import ColumnTypes, ddl
 
 _EMPTY_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -32,12 +31,6 @@ def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str], **opt
         rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).save(path, **options)
 
 
-def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """For opening a table of many folders, where Spark would start a task for each one."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return session_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-
-
 class PartitionedTable:
     """Rows under ``path/<column>=<value>/...`` with a declared schema.
 

@@ -15,29 +15,34 @@ from smeltery.functions.csv_text import BYTE_ORDER_MARK, header_names
 from smeltery.functions.stamps import file_stamp
 from smeltery.locations import Location
 from smeltery.operators.counting import stack
-from smeltery.runtime import small_frame
+from smeltery.runtime import one_listing_task_per_core, small_frame
 from smeltery.sinks.ledger import Versions
 from smeltery.sources.base import Drift
-from smeltery.sources.csv_table import FILE_TABLE_TYPES
+from smeltery.sources.csv_table import FILE_TABLE_TYPES, CsvFileTable
 from smeltery.sources.listing import RAW
 from smeltery.tables import TABLES, Table, ddl
 
-# RFC 4180. Splitting at line feeds alone leaves line breaks within quoted cells as they are.
-_DIALECT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
+SMALL_FILE_BYTES = 8 * 1024**2
+
+# RFC 4180. Splitting at line feeds alone leaves line breaks within quoted cells as they are. An
+# empty CRLF line is then a lone carriage return, which is skipped as a comment.
+_DIALECT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "comment": "\r"}
 
 Header = tuple[str, ...]
 
 
 class CsvFolders:
-    """Delivery folders as a source of batches.
+    """Delivery folders as a source of batches. Every file is read by its own header.
 
-    Spark's CSV reader applies one column order to all files of a scan. So files are first grouped
-    by header, and each distinct header gets one scan over all of its files in all batches.
+    Small files, of which there may be very many, are read whole in one scan and parsed like a table
+    of files. Large ones are streamed through Spark's CSV reader. That applies one column order to
+    all files of a scan, so they are first grouped by header, and each header gets one scan.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
         self.spark = spark
         self.root = Location(spark, root)
+        self._is_small = F.col("_metadata.file_size") <= small_file_bytes
 
     def versions(self, table: Table) -> Versions:
         """The batches that have non-empty files. Only the listing is read."""
@@ -50,38 +55,47 @@ class CsvFolders:
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """The typed, stamped records. A cell that does not fit its declared type becomes null."""
-        scans = [self._read_files(table, header, paths) for header, paths in self._by_header(table, batches).items()]
-        return stack(scans) if scans else small_frame(self.spark, table.stamped_types)
+        small = CsvFileTable(self._whole_files(table, batches, self._is_small)).read(table)
+        large = [self._stream(table, header, paths) for header, paths in self._large_files(table, batches).items()]
+        return stack([small, *large])
 
     def drift(self, table: Table, batches: Collection[str] | None = None) -> Drift:
         """How the headers of the given batches differ from the table's columns."""
-        return Drift.of(table, self._by_header(table, batches))
+        small = CsvFileTable(self._whole_files(table, batches, self._is_small)).drift(table)
+        large = Drift.of(table, self._large_files(table, batches))
+        return Drift(small.missing | large.missing, small.extra | large.extra)
 
     def as_file_table(self) -> DataFrame:
         """The non-empty files as a table of files, for the CSV audits. Each must fit into a row."""
-        scans = [small_frame(self.spark, FILE_TABLE_TYPES)]
-        for table in TABLES:
-            if (files := self._scan("binaryFile", table)) is not None:
-                path = F.concat_ws("/", F.lit(f"{RAW}/{table.name}"), _path_segment(-2), _path_segment(-1))
-                modified_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-                scans.append(files.select(path, modified_at, F.col("content").cast("string")).toDF(*FILE_TABLE_TYPES))
-        return stack(scans)
+        return stack(self._whole_files(table, None, F.lit(True)) for table in TABLES)
 
     def _scan(self, file_format: str, table: Table, batches: Collection[str] | None = None) -> DataFrame | None:
         """A scan of the CSV files directly in the batch folders; ``None`` if there is no folder."""
         folders = [child for child in (self.root / table.name).children() if batches is None or child.name in batches]
         if not folders:
             return None
-        reader = self.spark.read.format(file_format).options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-        return reader.load([_literal_path(folder.uri) for folder in folders]).where(_path_segment(-3) == table.name)
+        reader = self.spark.read.format(file_format).options(pathGlobFilter="?*.csv", recursiveFileLookup=True)
+        with one_listing_task_per_core(self.spark):
+            files = reader.load([_literal_path(folder.uri) for folder in folders])
+        return files.where(_path_segment(-3) == table.name)
 
-    def _by_header(self, table: Table, batches: Collection[str] | None) -> dict[Header, list[str]]:
-        """The files' paths by header. Only the first split of each file is read."""
+    def _whole_files(self, table: Table, batches: Collection[str] | None, condition: Column) -> DataFrame:
+        files = self._scan("binaryFile", table, batches)
+        if files is None:
+            return small_frame(self.spark, FILE_TABLE_TYPES)
+        return files.where(condition).select(
+            F.concat_ws("/", F.lit(f"{RAW}/{table.name}"), _path_segment(-2), _path_segment(-1)).alias("path"),
+            F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+            F.col("content").cast("string"),
+        )
+
+    def _large_files(self, table: Table, batches: Collection[str] | None) -> dict[Header, list[str]]:
+        """The paths of the large files by header: a part of the listing that the scan holds anyway."""
         lines = self._scan("text", table, batches)
         if lines is None:
             return {}
         headers = (
-            lines.where(F.col("_metadata.file_block_start") == 0)
+            lines.where(~self._is_small & (F.col("_metadata.file_block_start") == 0))
             .where(~F.col("value").isin("", BYTE_ORDER_MARK))
             .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
             .groupBy("file_path")
@@ -92,17 +106,16 @@ class CsvFolders:
             paths[tuple(header)].append(_literal_path(unquote(path)))
         return paths
 
-    def _read_files(self, table: Table, header: Header, paths: Sequence[str]) -> DataFrame:
-        positions = {f"_c{position}": "string" for position in range(len(header))}
-        cells = self.spark.read.schema(ddl(positions)).options(**_DIALECT).csv(list(paths))
-        is_empty_line = F.concat_ws(",", *positions) == "\r"
-
+    def _stream(self, table: Table, header: Header, paths: Sequence[str]) -> DataFrame:
         def text(name: str) -> Column:
             if name not in header:
                 return F.lit(None).cast("string")
             return F.nullif(F.regexp_replace(f"_c{header.index(name)}", r"\r\z", ""), F.lit(""))
 
-        return cells.where(~is_empty_line).select(
+        positions = ddl({f"_c{position}": "string" for position in range(len(header))})
+        with one_listing_task_per_core(self.spark):
+            cells = self.spark.read.schema(positions).options(**_DIALECT).csv(list(paths))
+        return cells.select(
             *(parse_as(text(name), sql_type).alias(name) for name, sql_type in table.types.items()),
             file_stamp("_metadata.file_name").alias("timestamp"),
             _path_segment(-2).alias("batch"),
