@@ -3,29 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.casts import parse_as, type_tests
-from smeltery.functions.csv_text import record_texts, split_cells
-from smeltery.functions.dates import leading_date
+from smeltery.functions.casts import fitting_types, narrowest_type
+from smeltery.functions.csv_text import split_file
 from smeltery.operators.joins import lookup
-from smeltery.sources.csv_table import by_table, cell, extra_columns, missing_columns, records, with_headers
+from smeltery.runtime import use_all_cores
+from smeltery.sources.csv_records import by_table, cell
+from smeltery.sources.csv_table import parse, records, with_header
 from smeltery.sources.listing import is_raw_file, raw_files
-from smeltery.tables import Table
-
-BAD_RECORD_TYPES = {
-    "path": "string",
-    "record_number": "int",
-    "header": "array<string>",
-    "cells": "array<string>",
-    "bad_columns": "array<string>",
-    "reason": "string",
-    "table_name": "string",
-    "batch": "string",
-}
 
 
 def manifest(files: DataFrame) -> DataFrame:
     """Every file with whether it is loaded, its records, and those with too few or too many cells."""
-    widths = F.when(is_raw_file(), F.transform(record_texts(F.col("content")), lambda text: F.size(split_cells(text))))
+    measured = use_all_cores(files, "path").select(
+        "path",
+        F.octet_length("content").cast("bigint").alias("n_bytes"),
+        F.when(is_raw_file(), F.transform(split_file(F.col("content")), F.size)).alias("widths"),
+    )
     status = (
         F.when(F.col("widths").isNull(), "ignored")
         .when(F.array_size("widths") == 0, "empty")
@@ -39,19 +32,15 @@ def manifest(files: DataFrame) -> DataFrame:
         "n_short": F.filter(record_widths, lambda width: width < header_width),
         "n_long": F.filter(record_widths, lambda width: width > header_width),
     }
-    return files.select("path", F.octet_length("content").cast("bigint").alias("n_bytes"), widths.alias("widths")).select(
-        "path",
-        status.alias("status"),
-        "n_bytes",
-        *(F.array_size(chosen).cast("bigint").alias(name) for name, chosen in counted.items()),
-    )
+    counts = (F.array_size(chosen).cast("bigint").alias(name) for name, chosen in counted.items())
+    return measured.select("path", status.alias("status"), "n_bytes", *counts)
 
 
 def header_drift(files: DataFrame) -> DataFrame:
     """Per table and batch, the declared columns that files lack and the undeclared ones they carry."""
-    findings = F.create_map(F.lit("missing"), missing_columns(), F.lit("extra"), extra_columns())
+    findings = F.create_map(F.lit("missing"), _missing_columns(), F.lit("extra"), _extra_columns())
     drifted = (
-        with_headers(files)
+        with_header(raw_files(files))
         .select("table_name", "batch", F.explode(findings).alias("status", "names"))
         .select("table_name", "batch", F.explode("names").alias("column_name"), "status")
         .groupBy("table_name", "batch", "column_name", "status")
@@ -63,53 +52,47 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 def column_types(files: DataFrame) -> DataFrame:
     """Per table, batch and header name, the narrowest type that fits all of its non-empty cells."""
-    text = F.col("text")
-    tests = type_tests(text)
-    # A file without records still yields one row of null cells, so that its columns are listed.
+    # Header lines stay in as records without values, so that a file with no others lists its columns.
+    text = F.when(F.col("record_number") > 0, F.nullif(F.get("cells", F.col("position")), F.lit("")))
     cells = (
-        records(with_headers(files), keep_headers=True)
-        .select("table_name", "batch", "cells", F.posexplode("header").alias("position", "column_name"))
-        .withColumn("text", F.nullif(F.get("cells", F.col("position")), F.lit("")))
+        records(parse(raw_files(files)), keep_headers=True)
+        .select("*", F.posexplode_outer("header").alias("position", "column_name"))
+        .withColumn("text", text)
     )
-    all_fit = (F.when(F.bool_and(F.when(text.isNotNull(), test)), name) for name, test in tests.items())
     return cells.groupBy("table_name", "batch", "column_name").agg(
-        F.coalesce(*all_fit, F.lit("string")).alias("inferred_type"), F.count(text).alias("n_values")
+        narrowest_type(F.bit_and(fitting_types(F.col("text")))).alias("inferred_type"),
+        F.count("text").alias("n_values"),
     )
 
 
-def bad_records(files: DataFrame) -> DataFrame:
-    """The records with a cell that does not fit its declared type, whole and with a reason."""
-    checked = records(with_headers(files)).withColumn("bad_columns", by_table(_bad_columns))
-    reason = F.concat(F.lit("unreadable "), F.array_join("bad_columns", ", "))
-    return checked.where("size(bad_columns) > 0").withColumn("reason", reason).select(*BAD_RECORD_TYPES)
-
-
-def bad_cells(quarantined: DataFrame) -> DataFrame:
-    """Sum up :func:`bad_records` by file, column and offending text."""
+def bad_cells(bad_records: DataFrame) -> DataFrame:
+    """Sum up quarantined records by file, column and offending text."""
     return (
-        quarantined.withColumn("column_name", F.explode("bad_columns"))
+        bad_records.withColumn("column_name", F.explode("bad_columns"))
         .groupBy("path", "column_name", cell(F.col("column_name")).alias("raw_value"), "table_name", "batch")
         .agg(F.count("*").alias("n_cells"))
     )
 
 
 def extra_values(files: DataFrame) -> DataFrame:
-    """Every non-empty cell under an undeclared header name, with the key of its record."""
-    drifted = with_headers(files).withColumn("extra", extra_columns()).where("size(extra) > 0")
+    """Every non-empty cell under an undeclared header name, with the key of its record.
+
+    Only the files that have such a name are parsed beyond their header.
+    """
+    drifted = with_header(raw_files(files)).where(F.size(_extra_columns()) > 0)
     record_key = cell(by_table(lambda table: F.lit(table.key))).alias("record_key")
     return (
-        records(drifted)
-        .withColumn("column_name", F.explode("extra"))
+        records(parse(drifted).withColumn("extra", _extra_columns()))
+        .withColumn("column_name", F.explode_outer("extra"))
         .select("table_name", "batch", "path", record_key, "column_name", cell(F.col("column_name")).alias("raw_value"))
         .where("raw_value IS NOT NULL")
     )
 
 
-def _bad_columns(table: Table) -> Column:
-    def is_bad(name: str) -> Column:
-        text = cell(name)
-        value = leading_date(text) if name in table.date_columns else parse_as(text, table.types[name])
-        return text.isNotNull() & value.isNull()
+def _missing_columns() -> Column:
+    return F.array_except(by_table(lambda table: F.lit(table.columns)), "header")
+
 
-    checked = [name for name in table.columns if name in table.date_columns or name not in table.text_columns]
-    return F.array_compact(F.array(*(F.when(is_bad(name), name) for name in checked)))
+def _extra_columns() -> Column:
+    """The header names that are not declared. A ``timestamp`` is expected, and replaced on loading."""
+    return F.array_except("header", by_table(lambda table: F.lit([*table.columns, "timestamp"])))

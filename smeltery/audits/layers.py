@@ -14,7 +14,11 @@ from smeltery.tables import TABLES, Table
 
 def bronze_contents(bronze: BatchSource) -> DataFrame:
     """Per table, batch and file stamp: rows, rows without a key, and distinct keys."""
-    keys = stack_tables(TABLES, lambda table: bronze.read(table).selectExpr("batch", "timestamp", f"{table.key} AS key"))
+
+    def keys_of(table: Table) -> DataFrame:
+        return bronze.read(table).select("batch", "timestamp", F.col(table.key).alias("key"))
+
+    keys = stack_tables(TABLES, keys_of)
     return keys.groupBy("table_name", "batch", "timestamp").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("key").isNull()).alias("n_null_keys"),
@@ -22,31 +26,33 @@ def bronze_contents(bronze: BatchSource) -> DataFrame:
     )
 
 
-def row_fates(bronze: BatchSource, silver: SilverLayer) -> DataFrame:
+def row_fates(bronze: BatchSource, silver: SilverLayer, tables: Iterable[Table] = TABLES) -> DataFrame:
     """Per table and batch, what became of the bronze rows.
 
-    Null keys and duplicates are counted in bronze, and the other fates in the written outputs. No
-    count is derived from another, so that they add up to ``n_bronze`` proves that no row was lost.
+    Rows and null keys are counted in bronze, and the three stored fates in the written outputs.
+    Duplicates are stored nowhere, so they are what remains. No row is shuffled.
     """
 
     def counts(table: Table) -> DataFrame:
-        dropped = (
-            bronze.read(table)
-            .groupBy("batch")
-            .agg(
-                F.count("*").alias("n_bronze"),
-                F.count_if(F.col(table.key).isNull()).alias("n_null_key"),
-                (F.count(table.key) - F.count_distinct(table.key)).alias("n_duplicate"),
-            )
-        )
+        null_keys = F.count_if(F.col(table.key).isNull()).alias("n_null_key")
+        loaded = bronze.read(table).groupBy("batch").agg(F.count("*").alias("n_bronze"), null_keys)
         outputs = {
             "n_orphan": silver.orphans(table).read(),
             "n_quarantined": silver.quarantine(table).read(),
             "n_silver": silver.read(table),
         }
-        return stack([dropped, *(count_per_batch(rows, name) for name, rows in outputs.items())])
-
-    return combine_counts([stack_tables(TABLES, counts)], ["table_name", "batch"])
+        return stack([loaded, *(count_per_batch(rows, name) for name, rows in outputs.items())])
+
+    return combine_counts([stack_tables(tables, counts)], ["table_name", "batch"]).selectExpr(
+        "table_name",
+        "batch",
+        "n_bronze",
+        "n_null_key",
+        "n_bronze - n_null_key - n_orphan - n_quarantined - n_silver AS n_duplicate",
+        "n_orphan",
+        "n_quarantined",
+        "n_silver",
+    )
 
 
 def rows_by_destination(silver: SilverLayer, table: Table) -> DataFrame:

@@ -14,13 +14,16 @@ from smeltery.plans.lake import Lake
 from smeltery.queries.catalog import named_queries
 from smeltery.session import cluster_session, local_session
 from smeltery.settings import SettingsError
+from smeltery.streaming.layers import stream_lake
+from smeltery.streaming.runner import Schedule
 
 JOBS = {
+    "run": Lake.run,
     "bronze": Lake.load_bronze,
     "silver": Lake.refine_silver,
     "gold": Lake.build_gold,
     "export": Lake.export_csv,
-    "run": Lake.run,
+    "status": Lake.backlog,
 }
 
 
@@ -30,7 +33,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = parser.parse_args(arguments)
     if options.command == "list":
         for name, query in named_queries().items():
-            print(f"{name:30} {query.__doc__}")
+            print(f"{name:30} {query.__doc__.splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -40,10 +43,17 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         _run_query(spark, options)
         return
     try:
-        lake = Lake.from_file(spark, options.settings)
+        _run_job(Lake.from_file(spark, options.settings), options)
     except SettingsError as error:
         parser.error(f"{options.settings}: {error}")
-    print(json.dumps(JOBS[options.command](lake), default=asdict))
+
+
+def _run_job(lake: Lake, options: argparse.Namespace) -> None:
+    if options.command == "stream":
+        stream_lake(lake, Schedule(options.checkpoint, options.every)).awaitTermination()
+        return
+    report = lake.redo(options.batches) if options.command == "redo" else JOBS[options.command](lake)
+    print(json.dumps(report, default=asdict))
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -57,9 +67,20 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="smeltery", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of under spark-submit")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def add_job(name: str, description: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=description)
+        command.add_argument("settings", help="path or URI of the JSON settings")
+        return command
+
     for name, job in JOBS.items():
-        commands.add_parser(name, help=job.__doc__).add_argument("settings", help="path or URI of the JSON settings")
+        add_job(name, job.__doc__)
+    add_job("redo", Lake.redo.__doc__).add_argument("batches", nargs="+", metavar="batch")
+    stream = add_job("stream", stream_lake.__doc__)
+    stream.add_argument("checkpoint", help="the stream's own folder on shared storage")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, stop when drained")
+
     commands.add_parser("list", help="List the named queries.")
     query = commands.add_parser("query", help="Run a named query.")
     query.add_argument("name", choices=named_queries(), metavar="name", help="as shown by the list command")

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import ISO_DATE, leading_date
 
+# The types that a CSV column can be inferred as, narrowest first.
+INFERRED_TYPES = ("int", "bigint", "decimal", "double", "boolean", "date", "timestamp")
+
 _INTEGER = r"^-?\d+\z"
 _NUMBER = r"^-?\d+(\.\d+)?\z"
 _CLOCK_TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -26,15 +29,32 @@ def parse_as(text: Column, sql_type: str) -> Column:
     return text.try_cast(sql_type)
 
 
-def type_tests(text: Column) -> dict[str, Column]:
-    """For each type that a column can be inferred as, narrowest first: does the text fit it?"""
+def fitting_types(text: Column) -> Column:
+    """The inferred types that the text fits, as bits. ``bit_and`` gives those that a column fits."""
+    number = text.try_cast("bigint")
+    integer_types = (
+        F.when(number.between(-(2**31), 2**31 - 1), _bits("int", "bigint"))
+        .when(number.isNotNull(), _bits("bigint"))
+        .otherwise(0)
+    )
+    n_digits = F.length(text) - text.startswith("-").cast("int")
+    wide_types = F.when(n_digits <= 38, _bits("decimal", "double")).otherwise(_bits("double"))
     has_date = leading_date(text).isNotNull()
-    return {
-        "int": parse_as(text, "int").isNotNull(),
-        "bigint": parse_as(text, "bigint").isNotNull(),
-        "decimal": text.rlike(r"^-?\d{1,38}\z"),
-        "double": text.rlike(_NUMBER),
-        "boolean": text.rlike(r"^(?i:true|false)\z"),
-        "date": text.rlike(rf"^{ISO_DATE}\z") & has_date,
-        "timestamp": text.rlike(rf"^{ISO_DATE}([ T]{_CLOCK_TIME})?\z") & has_date,
-    }
+    return (
+        F.when(text.rlike(_INTEGER), integer_types + wide_types)
+        .when(text.rlike(_NUMBER), _bits("double"))
+        .when(text.rlike(r"^(?i:true|false)\z"), _bits("boolean"))
+        .when(text.rlike(rf"^{ISO_DATE}\z") & has_date, _bits("date", "timestamp"))
+        .when(text.rlike(rf"^{ISO_DATE}[ T]{_CLOCK_TIME}\z") & has_date, _bits("timestamp"))
+        .when(text.isNotNull(), 0)
+    )
+
+
+def narrowest_type(fitting: Column) -> Column:
+    """The name of the first of the :func:`fitting_types`; ``string`` if there is none."""
+    names = (F.when(fitting.bitwiseAND(_bits(name)) != 0, name) for name in INFERRED_TYPES)
+    return F.coalesce(*names, F.lit("string"))
+
+
+def _bits(*type_names: str) -> int:
+    return sum(1 << INFERRED_TYPES.index(name) for name in type_names)

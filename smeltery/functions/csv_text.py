@@ -1,8 +1,9 @@
 """RFC 4180 text held in a column, split into records and cells.
 
 ``from_csv`` takes one record of a known layout. These files are whole texts with a layout each,
-and the audits need to tell a missing cell from an empty one. Every repetition in the patterns is
-possessive, so matching takes linear time and constant stack however long a cell is.
+and the audits need to tell a missing cell from an empty one. Text without quotes is simply split.
+Every repetition in the patterns for the rest is possessive, so matching takes linear time and
+constant stack however long a cell is.
 """
 
 from pyspark.sql import Column
@@ -15,9 +16,17 @@ _CELL = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+(?:\r?\n)*+({_CELL}(?:,{_CELL})*+)"
 
 
+def split_file(content: Column) -> Column:
+    """The cells of each of a file's records, header first."""
+    return F.transform(record_texts(content), split_cells)
+
+
 def record_texts(content: Column) -> Column:
     """The records of a file, header first, without a byte-order mark and empty lines."""
-    return F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
+    unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    lines = F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
+    texts = F.when(content.contains('"'), F.regexp_extract_all(content, F.lit(_RECORD), 1)).otherwise(lines)
+    return F.array_remove(texts, "")
 
 
 def split_cells(record: Column) -> Column:
@@ -28,8 +37,8 @@ def split_cells(record: Column) -> Column:
 
 def header_names(content: Column) -> Column:
     """The cells of a file's first record; an empty array if there is none."""
-    header = F.regexp_extract(content, _RECORD, 1)
-    return F.when(header != "", split_cells(header)).otherwise(F.array())
+    first_record = F.array_remove(F.array(F.regexp_extract(content, _RECORD, 1)), "")
+    return F.flatten(F.transform(first_record, split_cells))
 
 
 def cell_under(name: Column | str, header: Column, cells: Column) -> Column:

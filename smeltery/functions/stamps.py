@@ -13,7 +13,9 @@ SECONDS_PER_HOUR = 3600
 
 def file_stamp(file_name: Column | str) -> Column:
     """The first stamp in a file's name or path, or ``''``, which sorts before every stamp."""
-    return F.regexp_extract(file_name, FILE_STAMP, 1)
+    # This runs once per delivered row. Java skips ahead to a leading literal, so finding ".csv" and
+    # looking back is faster than trying the pattern at every position.
+    return F.regexp_extract(file_name, rf"\.csv(?<={FILE_STAMP})", 1)
 
 
 def stamp_seconds(stamp: Column) -> Column:

@@ -15,12 +15,13 @@ class Location:
     This is for metadata only: folder names, settings and progress files. Rows go through Spark.
     """
 
-    def __init__(self, spark: SparkSession, uri: str) -> None:
+    def __init__(self, spark: SparkSession, uri: str, ancestor: Location | None = None) -> None:
         self.spark = spark
         self.uri = str(uri).rstrip("/")
+        self._ancestor = ancestor
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri}/{name}")
+        return Location(self.spark, f"{self.uri}/{name}", self)
 
     def __repr__(self) -> str:
         return f"Location({self.uri!r})"
@@ -30,14 +31,6 @@ class Location:
         """The last segment of the path."""
         return self.uri.rpartition("/")[2]
 
-    @cached_property
-    def _path(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-
-    @cached_property
-    def _file_system(self) -> Any:
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)
@@ -60,7 +53,7 @@ class Location:
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         folder, separator, _ = self.uri.rpartition("/")
-        draft = Location(self.spark, f"{folder}{separator}.draft-{uuid.uuid4().hex}")
+        draft = Location(self.spark, f"{folder}{separator}.draft-{uuid.uuid4().hex}", self._ancestor)
         stream = self._file_system.create(draft._path, False)
         try:
             stream.write(text.encode("utf-8"))
@@ -82,3 +75,13 @@ class Location:
             raise FileExistsError(self.uri)
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+
+    @cached_property
+    def _path(self) -> Any:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _file_system(self) -> Any:
+        if self._ancestor is not None:
+            return self._ancestor._file_system
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())

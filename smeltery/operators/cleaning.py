@@ -11,7 +11,11 @@ from smeltery.tables import Frames, Table
 NULL_PARENT = "null_parent"
 UNKNOWN_PARENT = "unknown_parent"
 LATER_PARENT = "later_parent"
-ORPHAN_REASONS = (NULL_PARENT, UNKNOWN_PARENT, LATER_PARENT)
+
+
+def is_orphan() -> Column:
+    """Whether a row's ``reason`` is a failed parent check."""
+    return F.col("reason").isin(NULL_PARENT, UNKNOWN_PARENT, LATER_PARENT)
 
 
 def standardize(rows: DataFrame, table: Table) -> DataFrame:

@@ -26,6 +26,11 @@ def keep_matched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataF
     return lookup(rows, others.select(*on).distinct(), on, "left_semi")
 
 
+def keep_unmatched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is null or does not occur in ``others``."""
+    return lookup(rows, others.select(*on).distinct(), on, "left_anti")
+
+
 def flag_matched(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """All rows, with a boolean column ``flag`` that says whether their key occurs in ``others``."""
     keys = others.select(*on).distinct().withColumn(flag, F.lit(True))

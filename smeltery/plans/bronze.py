@@ -5,28 +5,43 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 
-from smeltery.sinks.layers import Layer
+from smeltery.settings import BronzeRules
+from smeltery.sinks.layers import BronzeLayer
+from smeltery.sinks.partitioned import by_folder
 from smeltery.sources.base import RawSource
+from smeltery.sources.csv_records import bad_records
 from smeltery.tables import Table
 
 log = logging.getLogger(__name__)
 
 
-def load_table(raw: RawSource, bronze: Layer, table: Table, skip: Collection[str] = ()) -> list[str]:
+def load_table(
+    raw: RawSource, bronze: BronzeLayer, table: Table, rules: BronzeRules = BronzeRules(), *, skip: Collection[str] = ()
+) -> list[str]:
     """Load the table's batches that are new or have gained a file, and return their names.
 
+    A delivered file belongs to one batch, so its rows go from the scan to their folder without a
+    shuffle.
+
     Args:
         raw: The deliveries.
         bronze: The layer to write.
         table: The table to load.
+        rules: Variations of the loading.
         skip: Batches to leave alone although this layer has no record of them.
     """
-    delivered = raw.versions(table)
+    bronze.claim(table, "the batch job")
     ledger = bronze.ledger(table)
-    batches = sorted(ledger.pending(delivered).difference(skip))
-    log.info("%s: %d batches pending for bronze", table.name, len(batches))
-    if batches:
-        raw.drift(table, batches).warn(table)
-        with ledger.building({batch: delivered[batch] for batch in batches}):
-            bronze.stored(table).replace(raw.read(table, batches), batches)
-    return batches
+    pending = ledger.pending({batch: version for batch, version in raw.versions(table).items() if batch not in skip})
+    log.info("%s: %d batches pending for bronze", table.name, len(pending))
+    if not pending:
+        return []
+
+    delivery = raw.open(table, pending)
+    rows = by_folder(delivery.rows.distinct(), "batch") if rules.drop_copies else delivery.rows
+    with ledger.building(pending):
+        bronze.stored(table).replace(rows, pending)
+        delivery.drift().report(table, rules.strict_columns)
+        if rules.quarantine_bad_cells and delivery.records is not None:
+            bronze.bad_records(table).replace(by_folder(bad_records(delivery.records, table), "batch"), pending)
+    return list(pending)

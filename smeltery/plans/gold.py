@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import is_missing
-from smeltery.operators.joins import flag_matched
+from smeltery.operators.joins import keep_unmatched
 from smeltery.operators.sales import clean_for_facts, fact_counts, restatements, sales_facts
 from smeltery.runtime import map_concurrently, materialize
 from smeltery.settings import GoldRules
 from smeltery.sinks.csv_export import CsvExport
 from smeltery.sinks.layers import GoldLayer
-from smeltery.sinks.ledger import Versions
+from smeltery.sinks.partitioned import by_folder
 from smeltery.sources.base import BatchSource
-from smeltery.tables import CUSTOMERS, ORDERS, TABLES, Table
+from smeltery.tables import CUSTOMERS, ORDERS, TABLES, Table, Versions
 
 log = logging.getLogger(__name__)
 
@@ -43,43 +43,89 @@ class GoldReport:
     n_lines_no_state: int = 0
     n_facts_unexpected_state: int = 0
 
+    def log(self) -> None:
+        """Log the counts, and warn of skipped batches and unexpected states."""
+        log.info("wrote %d facts from %d lines, %d without a state", self.n_facts, self.n_lines, self.n_lines_no_state)
+        if self.skipped:
+            log.warning("no sales facts in the batches %s", self.skipped)
+        if self.n_facts_unexpected_state:
+            log.warning("%d facts have a state outside the expected ones", self.n_facts_unexpected_state)
 
-def build_gold(
-    silver: BatchSource, gold: GoldLayer, rules: GoldRules = GoldRules(), only: Collection[str] | None = None
-) -> GoldReport:
-    """Write the facts of all pending batches in one Spark job.
 
-    A batch becomes done even if it has no sales in some state, or none at all. It is pending
-    again as soon as any of its four tables changes.
+class GoldJob:
+    """The building of the sales facts.
+
+    A batch becomes done even if it has no sales in some state, or none at all. It is pending again
+    as soon as any of its four tables changes.
 
     Args:
         silver: The cleaned tables.
         gold: The layer to write.
         rules: The default state and the expected ones.
-        only: If given, all other batches are left alone.
+        tables: The four tables, if their columns are not the usual ones.
     """
-    pending = _pending(silver, gold)
-    if only is not None:
-        pending = {batch: pending[batch] for batch in only if batch in pending}
-    return _write_facts(silver, gold, rules, pending)
-
 
-def restate_gold(silver: BatchSource, gold: GoldLayer, rules: GoldRules = GoldRules()) -> DataFrame:
-    """Like :func:`build_gold`, but return the facts that the run added, removed or changed."""
-    pending = _pending(silver, gold)
-    before = materialize(gold.read(pending))
-    _write_facts(silver, gold, rules, pending)
-    return restatements(before, gold.read(pending))
+    def __init__(
+        self, silver: BatchSource, gold: GoldLayer, rules: GoldRules = GoldRules(), tables: Sequence[Table] = TABLES
+    ) -> None:
+        self.silver = silver
+        self.gold = gold
+        self.rules = rules
+        self.tables = tables
+
+    def pending(self) -> Versions:
+        """The pending batches, each with the versions of its four inputs."""
+        inputs = map_concurrently(self.gold.spark, self.silver.versions, self.tables)
+        combined = {batch: "; ".join(table.get(batch, "absent") for table in inputs) for batch in set().union(*inputs)}
+        return self.gold.ledger.pending(combined)
+
+    def run(self, only: Collection[str] | None = None) -> GoldReport:
+        """Write the facts of all pending batches, or of those among ``only``, in one Spark job."""
+        pending = self.pending()
+        return self._write({batch: inputs for batch, inputs in pending.items() if only is None or batch in only})
+
+    def restate(self) -> DataFrame:
+        """Like :meth:`run`, but return the facts that the run added, removed or changed."""
+        pending = self.pending()
+        before = materialize(self.gold.read(pending))
+        self._write(pending)
+        return restatements(before, self.gold.read(pending))
+
+    def _write(self, pending: Versions) -> GoldReport:
+        batches = list(pending)
+        log.info("%d batches pending for gold", len(batches))
+        if not batches:
+            return GoldReport()
+
+        frames = map_concurrently(self.gold.spark, lambda table: self.silver.read(table, batches), self.tables)
+        facts = sales_facts(dict(zip(self.tables, frames, strict=True)), self.rules.default_state)
+        # The counts are taken after the last shuffle, where Spark counts a retried task only once.
+        written = Observation()
+        with self.gold.ledger.building(pending):
+            self.gold.stored.replace(by_folder(facts, "batch", "state").observe(written, *self._counts()), batches)
+
+        counts = dict(written.get)
+        report = GoldReport(batches, skipped=sorted(pending.keys() - counts.pop("filled")), **counts)
+        report.log()
+        return report
+
+    def _counts(self) -> list[Column]:
+        state, expected = F.col("customer_state"), self.rules.expected_states
+        unexpected = ~is_missing(state) & ~state.isin(*expected) if expected else F.lit(False)
+        return [
+            F.collect_set("batch").alias("filled"),
+            F.count_if(unexpected).alias("n_facts_unexpected_state"),
+            *fact_counts(),
+        ]
 
 
 def export_gold(gold: GoldLayer, export: CsvExport) -> list[str]:
     """Publish the gold batches that are new or were rebuilt as CSV, and return their names."""
-    built = gold.ledger.versions()
-    batches = sorted(export.ledger.pending(built))
-    if batches:
-        with export.ledger.building({batch: built[batch] for batch in batches}):
-            export.write(gold.read(batches), batches)
-    return batches
+    pending = export.ledger.pending(gold.ledger.versions())
+    if pending:
+        with export.ledger.building(pending):
+            export.write(gold.read(pending), pending)
+    return list(pending)
 
 
 class CleanedOnRead:
@@ -92,56 +138,12 @@ class CleanedOnRead:
     def versions(self, table: Table) -> Versions:
         """Bronze's versions. A batch of orders also changes when a missing customer turns up."""
         versions = self._bronze.versions(table)
-        if table is not ORDERS:
+        if table != ORDERS:
             return versions
-        orders = flag_matched(self._bronze.read(ORDERS), self._customers, ["customer_id"], "has_customer")
-        waiting = dict(orders.where("NOT has_customer").groupBy("batch").count().collect())
+        orphans = keep_unmatched(self._bronze.read(ORDERS), self._customers, ["customer_id"])
+        waiting = dict(orphans.groupBy("batch").count().collect())
         return {batch: f"{version}, {waiting.get(batch, 0)} waiting" for batch, version in versions.items()}
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """What the facts need of the given batches. Customers count as known from any batch."""
         return clean_for_facts(self._bronze.read(table, batches), table, self._customers)
-
-
-def _pending(silver: BatchSource, gold: GoldLayer) -> Versions:
-    """The pending batches, each with the versions of its four inputs."""
-    per_table = map_concurrently(gold.spark, silver.versions, TABLES)
-    inputs = {batch: "; ".join(table.get(batch, "absent") for table in per_table) for batch in set().union(*per_table)}
-    return {batch: inputs[batch] for batch in gold.ledger.pending(inputs)}
-
-
-def _write_facts(silver: BatchSource, gold: GoldLayer, rules: GoldRules, pending: Versions) -> GoldReport:
-    batches = sorted(pending)
-    log.info("%d batches pending for gold", len(batches))
-    if not batches:
-        return GoldReport()
-
-    frames = map_concurrently(gold.spark, lambda table: silver.read(table, batches), TABLES)
-    facts = sales_facts(dict(zip(TABLES, frames, strict=True)), rules.default_state)
-    with gold.ledger.building(pending):
-        gold.stored.replace(facts, batches)
-    report = _report(gold.read(batches), batches, rules)
-    _log(report)
-    return report
-
-
-def _report(written: DataFrame, batches: list[str], rules: GoldRules) -> GoldReport:
-    """Count in two narrow columns of the stored facts, which stays exact when tasks were retried."""
-    state = F.col("customer_state")
-    unexpected = ~is_missing(state) & ~state.isin(*rules.expected_states) if rules.expected_states else F.lit(False)
-    totals = written.agg(
-        F.collect_set("batch").alias("filled"), *fact_counts(), F.count_if(unexpected).alias("n_facts_unexpected_state")
-    )
-    counts = totals.first().asDict()
-    skipped = sorted(set(batches).difference(counts.pop("filled")))
-    return GoldReport(batches, skipped, **counts)
-
-
-def _log(report: GoldReport) -> None:
-    log.info(
-        "wrote %d facts from %d lines, %d lines without a state", report.n_facts, report.n_lines, report.n_lines_no_state
-    )
-    if report.skipped:
-        log.warning("no sales facts in the batches %s", report.skipped)
-    if report.n_facts_unexpected_state:
-        log.warning("%d facts have a state outside the expected ones", report.n_facts_unexpected_state)

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from smeltery.operators.sales import FACT_TYPES, sales_facts
 from smeltery.plans.bronze import load_table
-from smeltery.plans.gold import GoldReport, build_gold, export_gold
-from smeltery.plans.silver import refine_table
-from smeltery.runtime import map_concurrently
+from smeltery.plans.gold import GoldJob, GoldReport, export_gold
+from smeltery.plans.silver import SilverJob
+from smeltery.runtime import map_concurrently, small_frame
 from smeltery.settings import Settings
 from smeltery.sinks.csv_export import CsvExport
-from smeltery.sinks.layers import GoldLayer, Layer, SilverLayer
-from smeltery.sources.base import RawSource
+from smeltery.sinks.formats import FORMATS
+from smeltery.sinks.layers import BronzeLayer, GoldLayer, Layer, SilverLayer
+from smeltery.sources.base import BatchSource, RawSource
 from smeltery.sources.csv_folders import CsvFolders
 from smeltery.sources.csv_table import CsvFileTable, read_file_table
 from smeltery.sources.deliveries import ParquetDeliveries
-from smeltery.tables import TABLES, Table
+from smeltery.tables import TABLES, ColumnTypes, Table
 
 BatchesByTable = dict[str, list[str]]
-"""The batches that a job processed, by table name. Tables without any are left out."""
+"""Batches by table name. Tables without any are left out."""
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,16 @@ class RunReport:
         return not (self.bronze or self.silver or self.gold.batches or self.exported)
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """The batches by which each layer lags the one before it."""
+
+    bronze: BatchesByTable
+    silver: BatchesByTable
+    gold: list[str]
+    export: list[str]
+
+
 class Lake:
     """The deliveries and layers that one settings file describes.
 
@@ -48,50 +60,87 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
+        file_format, fact_types = FORMATS[settings.layer_format], _fact_types(spark, settings)
         self.spark = spark
         self.settings = settings
+        self.tables = {table.name: table for table in settings.tables}
         self.raw = _open_deliveries(spark, settings)
-        self.bronze = Layer(spark, settings.bronze_path) if settings.bronze_path else None
-        self.silver = SilverLayer(spark, settings.silver_path)
-        self.gold = GoldLayer(spark, settings.gold_path)
-        self.export = CsvExport(spark, settings.csv_path) if settings.csv_path else None
+        self.bronze = BronzeLayer(spark, settings.bronze_path, file_format) if settings.bronze_path else None
+        self.silver = SilverLayer(spark, settings.silver_path, file_format)
+        self.gold = GoldLayer(spark, settings.gold_path, fact_types)
+        self.export = CsvExport(spark, settings.csv_path, fact_types) if settings.csv_path else None
 
     @classmethod
     def from_file(cls, spark: SparkSession, settings_uri: str) -> Lake:
         """Open the lake that a JSON settings file describes."""
         return cls(spark, Settings.from_file(spark, settings_uri))
 
-    def load_bronze(self, tables: Sequence[Table] = TABLES) -> BatchesByTable:
+    def run(self) -> RunReport:
+        """Run all jobs in order."""
+        return RunReport(self.load_bronze(), self.refine_silver(), self.build_gold(), self.export_csv())
+
+    def load_bronze(self, tables: Iterable[Table] = TABLES) -> BatchesByTable:
         """Copy pending deliveries into bronze, if the lake has that layer."""
         if self.bronze is None:
             return {}
-        return self._for_each(tables, lambda table: load_table(self.raw, self.bronze, table))
+        rules = self.settings.bronze_rules
+        return self._for_each(tables, lambda table: load_table(self.raw, self.bronze, table, rules))
 
-    def refine_silver(self, tables: Sequence[Table] = TABLES) -> BatchesByTable:
+    def refine_silver(self, tables: Iterable[Table] = TABLES) -> BatchesByTable:
         """Clean pending batches into silver, the quarantine and the orphans."""
-        source = self.bronze or self.raw
-        return self._for_each(tables, lambda table: refine_table(source, self.silver, table, self.settings.silver_rules))
+        return self._for_each(tables, lambda table: self.silver_job(table).run())
 
     def build_gold(self) -> GoldReport:
         """Build the sales facts of pending batches."""
-        return build_gold(self.silver, self.gold, self.settings.gold_rules)
+        return self.gold_job().run()
 
     def export_csv(self) -> list[str]:
         """Publish new and rebuilt gold batches as CSV, if the settings name a place for it."""
         return export_gold(self.gold, self.export) if self.export else []
 
-    def run(self) -> RunReport:
-        """Run all jobs in order."""
-        return RunReport(self.load_bronze(), self.refine_silver(), self.build_gold(), self.export_csv())
+    def backlog(self) -> Backlog:
+        """Tell which batches each job would process now. Nothing is written."""
+
+        def lag(source: BatchSource, layer: Layer) -> BatchesByTable:
+            return self._for_each(TABLES, lambda table: list(layer.ledger(table).pending(source.versions(table))))
+
+        return Backlog(
+            bronze=lag(self.raw, self.bronze) if self.bronze else {},
+            silver=lag(self.bronze or self.raw, self.silver),
+            gold=list(self.gold_job().pending()),
+            export=list(self.export.ledger.pending(self.gold.ledger.versions())) if self.export else [],
+        )
 
-    def _for_each(self, tables: Sequence[Table], job: Callable[[Table], list[str]]) -> BatchesByTable:
-        processed = map_concurrently(self.spark, job, tables)
-        return {table.name: batches for table, batches in zip(tables, processed, strict=True) if batches}
+    def redo(self, batches: Collection[str]) -> RunReport:
+        """Take batches through all layers again, such as after a change of the settings."""
+        for table in self.tables.values():
+            (self.bronze or self.silver).ledger(table).reopen(self.raw.versions(table).keys() & set(batches))
+        return self.run()
+
+    def silver_job(self, table: Table) -> SilverJob:
+        """The cleaning of one table under this lake's settings."""
+        return SilverJob(self.bronze or self.raw, self.silver, self.tables[table.name], self.settings.silver_rules)
+
+    def gold_job(self) -> GoldJob:
+        """The building of the sales facts under this lake's settings."""
+        return GoldJob(self.silver, self.gold, self.settings.gold_rules, self.settings.tables)
+
+    def _for_each(self, tables: Iterable[Table], job: Callable[[Table], list[str]]) -> BatchesByTable:
+        declared = [self.tables[table.name] for table in tables]
+        processed = map_concurrently(self.spark, job, declared)
+        return {table.name: batches for table, batches in zip(declared, processed, strict=True) if batches}
 
 
 def _open_deliveries(spark: SparkSession, settings: Settings) -> RawSource:
     if settings.raw_format == "parquet":
         return ParquetDeliveries(spark, settings.raw_path)
     if settings.raw_format == "csv_table":
-        return CsvFileTable(read_file_table(spark, settings.raw_path))
-    return CsvFolders(spark, settings.raw_path)
+        return CsvFileTable(lambda: read_file_table(spark, settings.raw_path))
+    return CsvFolders(spark, settings.raw_path, settings.single_line_records)
+
+
+def _fact_types(spark: SparkSession, settings: Settings) -> ColumnTypes:
+    """The columns of the facts, which follow from those of the four tables."""
+    if not settings.columns:
+        return FACT_TYPES
+    return dict(sales_facts({table: small_frame(spark, table.stamped_types) for table in settings.tables}).dtypes)

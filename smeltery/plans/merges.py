@@ -49,7 +49,7 @@ class MergedTable(ABC):
         Progress is recorded after each of ``steps`` merges, so a long backlog can be resumed.
         """
         delivered = source.versions(self.source_table)
-        pending = sorted(self._ledger.pending(delivered))
+        pending = list(self._ledger.pending(delivered))
         step_size = max(1, math.ceil(len(pending) / steps))
         for start in range(0, len(pending), step_size):
             batches = pending[start : start + step_size]

@@ -12,72 +12,92 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.cleaning import NULL_PARENT, ORPHAN_REASONS, standardize, with_reason
+from smeltery.operators.cleaning import UNKNOWN_PARENT, is_orphan, quarantine_reason, standardize, with_reason
 from smeltery.operators.dedupe import latest_per_key, newest_per_batch
-from smeltery.runtime import cached, map_concurrently, partition_values
+from smeltery.runtime import partition_values
 from smeltery.settings import SilverRules
 from smeltery.sinks.layers import SilverLayer
+from smeltery.sinks.partitioned import by_folder
 from smeltery.sources.base import BatchSource
 from smeltery.tables import Table
 
 log = logging.getLogger(__name__)
 
 
-def refine_table(
-    bronze: BatchSource,
-    silver: SilverLayer,
-    table: Table,
-    rules: SilverRules = SilverRules(),
-    *,
-    parents: DataFrame | None = None,
-    skip: Collection[str] = (),
-) -> list[str]:
-    """Refine the table's pending batches and return their names. Rows stay in their own batch.
+class SilverJob:
+    """The cleaning of one table.
 
     Args:
         bronze: The stamped rows.
         silver: The layer to write.
-        table: The table to refine.
+        table: The table to clean.
         rules: Variations of the cleaning.
-        parents: The parent table's rows, if they are not in ``bronze``.
-        skip: Batches to leave alone although this layer has no record of them.
+        parents: Where the parent table is, if it is not in ``bronze``.
     """
-    if parents is None and table.parent is not None:
-        parents = bronze.read(table.parent)
-    loaded = bronze.versions(table)
-    ledger = silver.ledger(table)
-    pending = ledger.pending(loaded)
-    finished = loaded.keys() - pending
-    if finished and table.parent is not None:
-        pending.update(_batches_with_found_parents(silver.orphans(table).read(finished), table, parents, rules))
-
-    batches = sorted(pending.difference(skip))
-    log.info("%s: %d batches pending for silver", table.name, len(batches))
-    if batches:
-        dedupe = latest_per_key if rules.dedupe_backlog else newest_per_batch
-        kept = dedupe(bronze.read(table, batches), table)
-        if rules.standardize:
-            kept = standardize(kept, table)
-        with ledger.building({batch: loaded[batch] for batch in batches}):
-            _write_by_reason(with_reason(kept, table, parents, rules.replay_daily), silver, table, batches)
-    return batches
-
-
-def _batches_with_found_parents(orphans: DataFrame, table: Table, parents: DataFrame, rules: SilverRules) -> list[str]:
-    waiting = orphans.where(F.col("reason") != NULL_PARENT).withColumnRenamed("reason", "stored_reason")
-    rechecked = with_reason(waiting, table, parents, rules.replay_daily)
-    return partition_values(rechecked.where("reason IS DISTINCT FROM stored_reason"))
-
-
-def _write_by_reason(checked: DataFrame, silver: SilverLayer, table: Table, batches: list[str]) -> None:
-    reason = F.col("reason")
-    routes = [(silver.stored(table), reason.isNull())]
-    if table.parent is not None:
-        routes.append((silver.orphans(table), reason.isin(*ORPHAN_REASONS)))
-    if table.quarantine_rules:
-        routes.append((silver.quarantine(table), reason.isin(*table.quarantine_rules)))
-    if len(routes) == 1:
-        silver.stored(table).replace(checked, batches)
-        return
-    with cached(checked) as rows:
-        map_concurrently(silver.spark, lambda route: route[0].replace(rows.where(route[1]), batches), routes)
+
+    def __init__(
+        self,
+        bronze: BatchSource,
+        silver: SilverLayer,
+        table: Table,
+        rules: SilverRules = SilverRules(),
+        parents: BatchSource | None = None,
+    ) -> None:
+        self.bronze = bronze
+        self.silver = silver
+        self.table = table
+        self.rules = rules
+        self.parents = parents or bronze
+
+    def run(self, skip: Collection[str] = ()) -> list[str]:
+        """Refine all pending batches in one Spark job and return their names.
+
+        Rows stay in their own batch. Batches in ``skip`` are left alone although this layer has no
+        record of them.
+        """
+        if self.table.parent is not None:
+            self._reopen_batches_with_found_parents()
+        ledger = self.silver.ledger(self.table)
+        loaded = self.bronze.versions(self.table)
+        pending = ledger.pending({batch: version for batch, version in loaded.items() if batch not in skip})
+        log.info("%s: %d batches pending for silver", self.table.name, len(pending))
+        if pending:
+            with ledger.building(pending):
+                self.silver.replace(self.table, self._checked(self._kept(pending)), pending)
+        return list(pending)
+
+    def write_quarantine(self) -> None:
+        """Write only the quarantine anew, for all batches, to review it before anything is refined."""
+        batches = self.bronze.versions(self.table)
+        suspects = self._kept(batches).where(quarantine_reason(self.table).isNotNull())
+        quarantined = self._checked(suspects).where(~is_orphan())
+        self.silver.quarantine(self.table).replace(by_folder(quarantined, "batch"), batches)
+
+    def write_orphans(self) -> None:
+        """Write only the orphans anew, for all batches, to review them before anything is refined."""
+        self._reopen_batches_with_found_parents()
+        batches = self.bronze.versions(self.table)
+        orphans = self._checked(self._kept(batches)).where(is_orphan())
+        self.silver.orphans(self.table).replace(by_folder(orphans, "batch"), batches)
+
+    def _kept(self, batches: Collection[str]) -> DataFrame:
+        dedupe = latest_per_key if self.rules.dedupe_backlog else newest_per_batch
+        kept = dedupe(self.bronze.read(self.table, batches), self.table)
+        return standardize(kept, self.table) if self.rules.standardize else kept
+
+    def _checked(self, rows: DataFrame, parent_batches: Collection[str] | None = None) -> DataFrame:
+        parent = self.table.parent
+        parents = None if parent is None else self.parents.read(parent, parent_batches)
+        return with_reason(rows, self.table, parents, self.rules.replay_daily)
+
+    def _reopen_batches_with_found_parents(self) -> None:
+        """Hold the stored orphans against those parent batches only that are new since the last run."""
+        ledger, seen = self.silver.ledger(self.table), self.silver.parents_seen(self.table)
+        unseen = seen.pending(self.parents.versions(self.table.parent))
+        finished = ledger.versions()
+        if unseen and finished:
+            orphans = self.silver.orphans(self.table).read(finished).withColumnRenamed("reason", "stored_reason")
+            reason = F.col("reason")
+            unchanged = reason.eqNullSafe(UNKNOWN_PARENT) | reason.eqNullSafe(F.col("stored_reason"))
+            ledger.reopen(partition_values(self._checked(orphans, unseen).where(~unchanged)))
+        seen.record(unseen)

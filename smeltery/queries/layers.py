@@ -10,7 +10,7 @@ from smeltery.operators.dedupe import newest_per_batch
 from smeltery.operators.enrichment import enrich, with_list_price
 from smeltery.operators.sales import facts_across_batches
 from smeltery.queries import inputs
-from smeltery.sinks.layers import SilverLayer
+from smeltery.runtime import map_concurrently
 from smeltery.sources.deliveries import read_all_stamped, read_delivered, read_stamped
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, TABLES, Table
 
@@ -39,32 +39,36 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver customers: one row per customer and batch."""
-    return _refined(spark, data_dir, CUSTOMERS).read(CUSTOMERS)
+    return _refined(spark, data_dir, CUSTOMERS)
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver products: one row per product and batch."""
-    return _refined(spark, data_dir, PRODUCTS).read(PRODUCTS)
+    return _refined(spark, data_dir, PRODUCTS)
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver orders: one row per order and batch, of known customers only."""
-    return _refined(spark, data_dir, ORDERS).read(ORDERS)
+    return _refined(spark, data_dir, ORDERS)
 
 
 def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver items: one row per item and batch, of a known order and not negative."""
-    return _refined(spark, data_dir, ITEMS).read(ITEMS)
+    return _refined(spark, data_dir, ITEMS)
 
 
 def quarantine_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine: items with a negative quantity, under the batch that brought them."""
-    return _refined(spark, data_dir, ITEMS).quarantine(ITEMS).read()
+    lake = inputs.scratch_lake(spark, data_dir)
+    lake.silver_job(ITEMS).write_quarantine()
+    return lake.silver.quarantine(ITEMS).read()
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders and items that failed the parent check, and why."""
-    return stored_orphans(_refined(spark, data_dir, ORDERS, ITEMS), (ORDERS, ITEMS))
+    lake = inputs.scratch_lake(spark, data_dir)
+    map_concurrently(spark, lambda table: lake.silver_job(table).write_orphans(), (ORDERS, ITEMS))
+    return stored_orphans(lake.silver, (ORDERS, ITEMS))
 
 
 def daily_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,7 @@ def fact_sales_across_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts_across_batches(read_all_stamped(spark, data_dir))
 
 
-def _refined(spark: SparkSession, data_dir: str, *tables: Table) -> SilverLayer:
+def _refined(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     lake = inputs.scratch_lake(spark, data_dir)
-    lake.refine_silver(tables)
-    return lake.silver
+    lake.refine_silver([table])
+    return lake.silver.read(table)

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from smeltery.audits import folders
 from smeltery.functions.stamps import is_late
 from smeltery.plans.bronze import load_table
-from smeltery.plans.gold import CleanedOnRead, build_gold, restate_gold
-from smeltery.plans.silver import refine_table
+from smeltery.plans.gold import CleanedOnRead, GoldJob
+from smeltery.plans.silver import SilverJob
 from smeltery.queries import inputs
 from smeltery.runtime import partition_values, scratch_folder
 from smeltery.settings import TRADING_STATES, GoldRules, SilverRules
-from smeltery.sinks.layers import GoldLayer, Layer, SilverLayer
+from smeltery.sinks.layers import BronzeLayer, GoldLayer, SilverLayer
 from smeltery.sources.deliveries import FrameSource, ParquetDeliveries, read_all_stamped
 from smeltery.sources.listing import BRONZE, SILVER
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS
@@ -45,7 +45,7 @@ def late_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the item batches that the listing does not show in bronze, however old."""
     loaded = folders.listed_batches(inputs.listing(spark, data_dir), BRONZE, ITEMS)
-    bronze = Layer(spark, scratch_folder(spark))
+    bronze = BronzeLayer(spark, scratch_folder(spark))
     load_table(ParquetDeliveries(spark, data_dir), bronze, ITEMS, skip=loaded)
     return bronze.read(ITEMS)
 
@@ -53,10 +53,11 @@ def bronze_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the order batches listed in bronze but not in silver, as one backlog without repeats."""
     listing, deliveries = inputs.listing(spark, data_dir), ParquetDeliveries(spark, data_dir)
-    bronze = {table: deliveries.read(table, folders.listed_batches(listing, BRONZE, table)) for table in (ORDERS, CUSTOMERS)}
-    refined = folders.listed_batches(listing, SILVER, ORDERS)
+    loaded = {table: folders.listed_batches(listing, BRONZE, table) for table in (ORDERS, CUSTOMERS)}
+    bronze = FrameSource({table: deliveries.read(table, batches) for table, batches in loaded.items()})
     silver = SilverLayer(spark, scratch_folder(spark))
-    refine_table(FrameSource(bronze), silver, ORDERS, SilverRules(dedupe_backlog=True), skip=refined)
+    job = SilverJob(bronze, silver, ORDERS, SilverRules(dedupe_backlog=True))
+    job.run(skip=folders.listed_batches(listing, SILVER, ORDERS))
     return silver.read(ORDERS)
 
 
@@ -64,7 +65,7 @@ def gold_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the facts of only those batches that the listing shows as incomplete in gold."""
     incomplete = partition_values(folders.incomplete_gold(inputs.listing(spark, data_dir), TRADING_STATES))
     gold = GoldLayer(spark, scratch_folder(spark))
-    build_gold(CleanedOnRead(ParquetDeliveries(spark, data_dir)), gold, GoldRules(TRADING_STATES), only=incomplete)
+    GoldJob(CleanedOnRead(ParquetDeliveries(spark, data_dir)), gold, GoldRules(TRADING_STATES)).run(only=incomplete)
     return gold.read()
 
 
@@ -73,5 +74,5 @@ def gold_late_file_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = read_all_stamped(spark, data_dir)
     on_time = {table: rows.where(~is_late(F.col("timestamp"), F.col("batch"))) for table, rows in delivered.items()}
     gold = GoldLayer(spark, scratch_folder(spark))
-    build_gold(CleanedOnRead(FrameSource(on_time)), gold)
-    return restate_gold(CleanedOnRead(FrameSource(delivered)), gold)
+    GoldJob(CleanedOnRead(FrameSource(on_time)), gold).run()
+    return GoldJob(CleanedOnRead(FrameSource(delivered)), gold).restate()

@@ -1,4 +1,4 @@
-"""What jobs need from the session they are given: scratch space, checkpoints and concurrency."""
+"""What jobs need from the session they are given: scratch space, parallelism and scoped settings."""
 
 from __future__ import annotations
 
@@ -51,11 +51,13 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, which outlives any executor."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    """Compute ``rows`` once into a scratch table, which outlives any executor.
+
+    Later steps read only the columns they need, and their joins are planned on its real size.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -124,3 +126,13 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *columns)
+
+
+def use_all_cores(scan: DataFrame, column: str) -> DataFrame:
+    """Cut a small scan into one range of ``column`` per core, ahead of costly work on each row.
+
+    A few Parquet row groups would otherwise leave most cores idle. A scan that has more tasks than
+    there are cores is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartitionByRange(cores, column) if scan.rdd.getNumPartitions() <= cores else scan

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, field, fields
+from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 
 from smeltery.locations import Location
+from smeltery.tables import TABLE_NAMES, ColumnTypes, Table, declare_tables
 
 # The folder for sales without a state, the states assumed when nothing else is known, and the
 # states in which the shop trades.
@@ -18,12 +19,32 @@ DEFAULT_EXPECTED_STATES = ("CA", "FL", "GA")
 TRADING_STATES = ("CA", "FL", "GA", "IL", "MA", "NC", "NY", "OH", "TX", "WA")
 
 RAW_FORMATS = ("csv", "csv_table", "parquet")
+LAYER_FORMATS = ("parquet", "csv")
+
+_RESERVED_COLUMNS = ("arrival", "batch", "file_name", "place", "reason", "table", "timestamp")
+
+Rules = TypeVar("Rules")
 
 
 class SettingsError(ValueError):
     """The settings are incomplete or malformed."""
 
 
+@dataclass(frozen=True)
+class BronzeRules:
+    """Optional variations of the loading. All are off by default.
+
+    Attributes:
+        strict_columns: Fail on missing or extra columns instead of warning of them.
+        drop_copies: Store exact copies of a row only once. Silver is the same either way.
+        quarantine_bad_cells: Also keep the text of CSV records with a cell that does not fit its type.
+    """
+
+    strict_columns: bool = False
+    drop_copies: bool = False
+    quarantine_bad_cells: bool = False
+
+
 @dataclass(frozen=True)
 class SilverRules:
     """Optional variations of the cleaning. All are off by default.
@@ -60,35 +81,45 @@ class Settings:
     Attributes:
         raw_format: ``csv`` for folders of CSV files, ``csv_table`` for a Parquet table with one
             row per CSV file, or ``parquet`` for deliveries that are already typed.
+        single_line_records: A promise that no CSV cell holds a line break, which lets several
+            tasks read one large file.
         bronze_path: Without it there is no bronze layer and silver reads the deliveries.
-        csv_path: Where to publish gold as CSV, if anywhere.
+        csv_path: Where to publish gold as CSV, if anywhere. It may be the gold path itself.
+        layer_format: The file format of bronze and silver.
+        columns: By table name, the columns to add or to give another type.
     """
 
     raw_path: str
     silver_path: str
     gold_path: str
     raw_format: str = "csv"
+    single_line_records: bool = False
     bronze_path: str | None = None
     csv_path: str | None = None
+    layer_format: str = "parquet"
+    columns: Mapping[str, ColumnTypes] = field(default_factory=dict)
+    bronze_rules: BronzeRules = BronzeRules()
     silver_rules: SilverRules = SilverRules()
     gold_rules: GoldRules = GoldRules()
 
     def __post_init__(self) -> None:
-        for name in ("raw_path", "silver_path", "gold_path"):
-            if not getattr(self, name):
-                raise SettingsError(f"{name} is required")
         if self.raw_format not in RAW_FORMATS:
             raise SettingsError(f"the raw format must be one of {RAW_FORMATS}, not {self.raw_format!r}")
-        paths = [self.raw_path, self.bronze_path, self.silver_path, self.gold_path, self.csv_path]
-        given = [path.rstrip("/") for path in paths if path]
-        if len(set(given)) < len(given):
-            raise SettingsError("each layer needs a path of its own")
+        if self.layer_format not in LAYER_FORMATS:
+            raise SettingsError(f"the layer format must be one of {LAYER_FORMATS}, not {self.layer_format!r}")
+        self._check_paths()
+        self._check_columns()
+
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        """The four tables with the columns that these settings give them."""
+        return declare_tables(self.columns)
 
     @classmethod
     def from_dict(cls, document: Mapping[str, Any]) -> Settings:
         """Build settings from a parsed settings file. Unknown keys are ignored."""
-        raw, bronze, silver, gold, paths = (
-            document.get(section) or {} for section in ("raw", "bronze", "silver", "gold", "paths")
+        raw, bronze, silver, gold, paths, columns = (
+            _section(document, name) for name in ("raw", "bronze", "silver", "gold", "paths", "columns")
         )
         states = document.get("expected_states") or []
         if not isinstance(states, list) or not all(isinstance(state, str) for state in states):
@@ -96,22 +127,60 @@ class Settings:
         return cls(
             raw_path=raw.get("raw_path") or paths.get("output_folder"),
             raw_format=raw.get("format", "csv"),
+            single_line_records=_switch(raw, "single_line_records"),
             bronze_path=bronze.get("bronze_path"),
             silver_path=silver.get("silver_path"),
             gold_path=gold.get("gold_path"),
             csv_path=gold.get("csv_path"),
-            silver_rules=SilverRules(
-                standardize=_switch(silver, "standardize"),
-                dedupe_backlog=_switch(silver, "dedupe_backlog"),
-                replay_daily=_switch(silver, "replay_daily"),
-            ),
+            layer_format=document.get("layer_format", "parquet"),
+            columns={name: _section(columns, name) for name in columns},
+            bronze_rules=_switches(BronzeRules, bronze),
+            silver_rules=_switches(SilverRules, silver),
             gold_rules=GoldRules(tuple(sorted(set(states))), document.get("default_state") or DEFAULT_STATE),
         )
 
     @classmethod
     def from_file(cls, spark: SparkSession, uri: str) -> Settings:
         """Read a JSON settings file from any file system that Spark can open."""
-        return cls.from_dict(json.loads(Location(spark, uri).read_text()))
+        file = Location(spark, uri)
+        if not file.exists():
+            raise SettingsError("there is no such file")
+        try:
+            return cls.from_dict(json.loads(file.read_text()))
+        except json.JSONDecodeError as error:
+            raise SettingsError(f"not valid JSON: {error}") from error
+
+    def _check_paths(self) -> None:
+        for name in ("raw_path", "silver_path", "gold_path"):
+            if not getattr(self, name):
+                raise SettingsError(f"{name} is required")
+        paths = [self.raw_path, self.bronze_path, self.silver_path, self.gold_path]
+        given = [path.rstrip("/") for path in paths if path]
+        if len(set(given)) < len(given):
+            raise SettingsError("each layer needs a path of its own")
+
+    def _check_columns(self) -> None:
+        for table_name, types in self.columns.items():
+            if table_name not in TABLE_NAMES:
+                raise SettingsError(f"there is no table {table_name!r}")
+            for name in types:
+                if not name.isidentifier() or name.lower() in _RESERVED_COLUMNS:
+                    raise SettingsError(f"{name!r} cannot be the name of a column")
+        tables = self.tables
+        for key in (table.key for table in tables):
+            if len({table.types[key] for table in tables if key in table.types}) > 1:
+                raise SettingsError(f"{key} must have the same type in every table")
+
+
+def _section(document: Mapping[str, Any], name: str) -> Mapping[str, Any]:
+    section = document.get(name) or {}
+    if not isinstance(section, Mapping):
+        raise SettingsError(f"{name} must be an object")
+    return section
+
+
+def _switches(rules: type[Rules], section: Mapping[str, Any]) -> Rules:
+    return rules(**{switch.name: _switch(section, switch.name) for switch in fields(rules)})
 
 
 def _switch(section: Mapping[str, Any], name: str) -> bool:

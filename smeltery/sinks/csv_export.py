@@ -13,19 +13,12 @@ from pyspark.sql import functions as F
 from smeltery.locations import Location
 from smeltery.operators.sales import FACT_TYPES
 from smeltery.runtime import map_concurrently, one_listing_task_per_core, small_frame
-from smeltery.sinks.layers import FACT_TABLE
+from smeltery.sinks.formats import CSV
 from smeltery.sinks.ledger import Ledger
-from smeltery.sinks.partitioned import folder_value, write_folders
-from smeltery.tables import ddl
-
-FILE_TYPES = {name: sql_type for name, sql_type in FACT_TYPES.items() if name not in ("state", "batch")}
-
-# RFC 4180 quoting. Quoting every cell and fixing the line end lets any text survive, even a lone
-# carriage return.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-_WRITE_OPTIONS = {**_DIALECT, "quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "recursiveFileLookup": True}
+from smeltery.sinks.partitioned import by_folder, folder_value, write_folders
+from smeltery.tables import FACT_TABLE, ColumnTypes, ddl
 
+_FOLDER_COLUMNS = ("state", "batch")
 _EMPTY_NAME = "%"
 _HIDES_A_FOLDER = re.compile(r"^[._]|\.(?=_COPYING_$)")
 
@@ -38,10 +31,12 @@ def folder_name(value: str) -> str:
 class CsvExport:
     """A published copy of gold. Each file has a header; state and batch are in the folder names."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, types: ColumnTypes = FACT_TYPES) -> None:
         self.spark = spark
         self.location = Location(spark, root) / FACT_TABLE
         self.ledger = Ledger(self.location)
+        self.types = types
+        self.file_types = {name: sql_type for name, sql_type in types.items() if name not in _FOLDER_COLUMNS}
 
     def write(self, facts: DataFrame, batches: Collection[str] | None = None) -> None:
         """Make ``facts`` the whole content of the given batches, by default of those they are in.
@@ -51,43 +46,41 @@ class CsvExport:
         instead, with just a header if it no longer has facts.
         """
         staged = self._stage(facts)
-        names = {batch for _, batch in staged} if batches is None else set(map(folder_name, batches))
-        published = {folder for folder in self._published() if folder[1] in names}
-
-        def overwrite(folder: tuple[str, str]) -> None:
-            rows = self._read_files(staged[folder].uri) if folder in staged else small_frame(self.spark, FILE_TYPES)
-            rows.write.options(**_WRITE_OPTIONS).csv((self.location / "/".join(folder)).uri, mode="overwrite")
-
-        map_concurrently(self.spark, overwrite, published)
-        for state, batch in staged.keys() - published:
-            staged[state, batch].move_to(self.location / state / batch)
+        names = set().union(*staged.values()) if batches is None else set(map(folder_name, batches))
+        states = staged.keys() | {folder.name for folder in self.location.children()}
+        map_concurrently(self.spark, lambda state: self._publish(state, staged.get(state, {}), names), states)
 
     def read(self) -> DataFrame:
         """The published facts. CSV cannot tell empty text from null, so both come back as null."""
         if not self.location.children():
-            return small_frame(self.spark, FACT_TYPES)
-        return self._read_files(self.location.uri).select(
-            *FILE_TYPES, _value_of_folder(-3).alias("state"), _value_of_folder(-2).alias("batch")
+            return small_frame(self.spark, self.types)
+        return self._read_files(f"{self.location.uri}/[^_]*/*").select(
+            *self.file_types, _value_of_folder(-3).alias("state"), _value_of_folder(-2).alias("batch")
         )
 
-    def _stage(self, facts: DataFrame) -> dict[tuple[str, str], Location]:
-        """Write the facts aside; gives each written folder under its published state and batch name."""
+    def _stage(self, facts: DataFrame) -> dict[str, dict[str, Location]]:
+        """Write the facts aside; gives the written folders by their published state and batch name."""
         staging = self.location / f"_staging-{uuid.uuid4().hex}"
         staging.make_temporary_folder()
-        options = {**_WRITE_OPTIONS, "format": "csv", "mode": "append"}
-        write_folders(facts.select(*FACT_TYPES), staging.uri, ("state", "batch"), **options)
-        return {
-            (folder_name(folder_value(state)), folder_name(folder_value(batch))): batch
-            for state in staging.children()
-            for batch in state.children()
-        }
-
-    def _published(self) -> list[tuple[str, str]]:
-        return [(state.name, batch.name) for state in self.location.children() for batch in state.children()]
-
-    def _read_files(self, folder: str) -> DataFrame:
+        write_folders(by_folder(facts.select(*self.types), *_FOLDER_COLUMNS), staging.uri, _FOLDER_COLUMNS, CSV)
+        return {name: _by_published_name(state) for name, state in _by_published_name(staging).items()}
+
+    def _publish(self, state: str, staged: dict[str, Location], batches: set[str]) -> None:
+        folder = self.location / state
+        published = batches.intersection(child.name for child in folder.children())
+        for batch in staged.keys() - published:
+            staged[batch].move_to(folder / batch)
+        for batch in published:
+            rows = self._read_files(staged[batch].uri) if batch in staged else small_frame(self.spark, self.file_types)
+            rows.write.save((folder / batch).uri, mode="overwrite", **CSV)
+
+    def _read_files(self, folders: str) -> DataFrame:
         with one_listing_task_per_core(self.spark):
-            return self.spark.read.schema(ddl(FILE_TYPES)).options(**_READ_OPTIONS).csv(folder)
+            return self.spark.read.load(folders, schema=ddl(self.file_types), recursiveFileLookup=True, **CSV)
+
+
+def _by_published_name(staged: Location) -> dict[str, Location]:
+    return {folder_name(folder_value(child)): child for child in staged.children()}
 
 
 def _value_of_folder(position: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.sinks.ledger import Ledger
+from smeltery.sinks.ledger import ProgressFile
 from smeltery.sinks.partitioned import PartitionedTable
 
 # An id sets six bits of one 64-bit word. At three ids per word, about 0.2% of other ids pass.
@@ -28,21 +28,22 @@ class IdFilter:
     def __init__(self, spark: SparkSession, path: str) -> None:
         types = {"word": "bigint", "bits": "bigint", "n_words": "bigint", "addition": "string"}
         self._stored = PartitionedTable(spark, path, types, ("addition",))
-        self._ledger = Ledger(self._stored.location)
+        # For each complete addition, about how many ids the filter held after it.
+        self._sizes = ProgressFile(self._stored.location)
 
     def add(self, rows: DataFrame, column: str) -> None:
         """Add the non-null ids in a column."""
         ids = rows.select(column).where(F.col(column).isNotNull())
-        sizes = self._sizes()
+        sizes = self._sizes.load()
         n_ids = max(sizes.values(), default=0) + ids.select(F.approx_count_distinct(column)).first()[0]
-        n_words, addition = _generation_size(n_ids), str(len(sizes))
-        words = ids.groupBy(_word(column, F.lit(n_words)).alias("word")).agg(F.bit_or(_bits(column)).alias("bits"))
-        self._stored.replace(words.withColumns({"n_words": F.lit(n_words).cast("bigint"), "addition": F.lit(addition)}), [addition])
-        self._ledger.record({addition: str(n_ids)})
+        n_words, addition = F.lit(_generation_size(n_ids)).cast("bigint"), str(len(sizes))
+        words = ids.groupBy(_word(column, n_words).alias("word")).agg(F.bit_or(_bits(column)).alias("bits"))
+        self._stored.replace(words.withColumns({"n_words": n_words, "addition": F.lit(addition)}), [addition])
+        self._sizes.update({addition: n_ids})
 
     def screen(self, rows: DataFrame, column: str, flag: str) -> DataFrame:
         """Add the boolean ``flag`` to rows with distinct ids: true for every id that was added."""
-        sizes = self._sizes()
+        sizes = self._sizes.load()
         generations = sorted({_generation_size(n_ids) for n_ids in sizes.values()}) or [MIN_WORDS]
         words = self._stored.read(sizes).groupBy("n_words", "word").agg(F.bit_or("bits").alias("bits"))
         probes = rows.withColumn("n_words", F.explode(F.lit(generations).cast("array<bigint>")))
@@ -50,10 +51,6 @@ class IdFilter:
         passes = F.col("bits").bitwiseAND(_bits(column)).eqNullSafe(_bits(column))
         return probed.groupBy(*rows.columns).agg(F.bool_or(passes).alias(flag))
 
-    def _sizes(self) -> dict[str, int]:
-        """For each complete addition, about how many ids the filter held after it."""
-        return {addition: int(entry.built_from) for addition, entry in self._ledger.entries().items()}
-
 
 def _generation_size(n_ids: int) -> int:
     return max(MIN_WORDS, 1 << (n_ids // IDS_PER_WORD).bit_length())

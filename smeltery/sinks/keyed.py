@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.runtime import partition_values
-from smeltery.sinks.ledger import Ledger
-from smeltery.sinks.partitioned import PartitionedTable
+from smeltery.sinks.ledger import ProgressFile
+from smeltery.sinks.partitioned import PartitionedTable, by_folder
 from smeltery.tables import ColumnTypes
 
 # Runs of neighbouring ids share a bucket, so a day of new orders touches only a few buckets.
@@ -17,40 +17,39 @@ from smeltery.tables import ColumnTypes
 BUCKETS = 256
 IDS_PER_RUN = 1 << 20
 
+# Up to this many buckets, a file from every task costs less than another shuffle.
+_FEW_BUCKETS = 8
+
 
 class KeyedTable:
     """Rows in buckets by an integer key. A merge rewrites only the buckets that it touches.
 
-    Each bucket has two folders. A merge reads the current one and writes the other, and one ledger
-    entry then switches all touched buckets together. A merge that fails therefore changes nothing.
+    Each bucket has two folders. A merge reads the current one and writes the other, and one change
+    of the progress file then switches all touched buckets. A merge that fails changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, types: ColumnTypes, key: str) -> None:
         self.key = key
         self._stored = PartitionedTable(spark, path, {**types, "folder": "string"}, ("folder",))
-        self._ledger = Ledger(self._stored.location)
+        self._current_folders = ProgressFile(self._stored.location)
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame stays readable during the next merge, but no longer."""
-        return self._stored.read(self._current_folders().values()).drop("folder")
+        return self._stored.read(self._current_folders.load().values()).drop("folder")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the buckets that ``changes`` touch with ``combine(their stored rows, changes)``."""
+        bucket = F.expr(f"CAST(pmod({self.key} DIV {IDS_PER_RUN}, {BUCKETS}) AS STRING)")
         changes = changes.where(F.col(self.key).isNotNull())
-        touched = partition_values(changes.select(self._bucket().alias("bucket")), "bucket")
+        touched = partition_values(changes.select(bucket.alias("bucket")), "bucket")
         if not touched:
             return
-        current = self._current_folders()
-        stored = self._stored.read([current[bucket] for bucket in touched if bucket in current]).drop("folder")
-
-        at_a = [bucket for bucket in touched if current.get(bucket) == f"{bucket}a"]
-        targets = {bucket: bucket + ("b" if bucket in at_a else "a") for bucket in touched}
-        folder = F.concat(self._bucket(), F.when(self._bucket().isin(at_a), "b").otherwise("a"))
-        self._stored.replace(combine(stored, changes).withColumn("folder", folder), targets.values())
-        self._ledger.record(targets)
-
-    def _current_folders(self) -> Mapping[str, str]:
-        return {bucket: entry.built_from for bucket, entry in self._ledger.entries().items()}
-
-    def _bucket(self) -> Column:
-        return F.expr(f"CAST(pmod({self.key} DIV {IDS_PER_RUN}, {BUCKETS}) AS STRING)")
+        current = self._current_folders.load()
+        stored = self._stored.read([current[name] for name in touched if name in current]).drop("folder")
+
+        at_a = [name for name in touched if current.get(name) == f"{name}a"]
+        targets = {name: name + ("b" if name in at_a else "a") for name in touched}
+        folder = F.concat(bucket, F.when(bucket.isin(at_a), "b").otherwise("a"))
+        merged = combine(stored, changes).withColumn("folder", folder)
+        self._stored.replace(by_folder(merged, "folder") if len(touched) > _FEW_BUCKETS else merged, targets.values())
+        self._current_folders.update(targets)

@@ -4,31 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.locations import Location
+from smeltery.operators.cleaning import is_orphan
 from smeltery.operators.sales import FACT_TYPES
-from smeltery.sinks.ledger import Ledger, Versions
-from smeltery.sinks.partitioned import PartitionedTable
-from smeltery.tables import Table
-
-FACT_TABLE = "fact_sales"
+from smeltery.settings import SettingsError
+from smeltery.sinks.formats import PARQUET, Options
+from smeltery.sinks.ledger import Ledger, ProgressFile
+from smeltery.sinks.partitioned import PartitionedTable, by_folder, write_folders
+from smeltery.sources.csv_records import BAD_RECORD_TYPES
+from smeltery.tables import FACT_TABLE, ColumnTypes, Table, Versions
 
 
 class Layer:
-    """Stamped rows under ``<root>/<table>/batch=<batch>/``. It is the next layer's source."""
+    """Stamped rows under ``<root>/table=<name>/batch=<batch>/``. It is the next layer's source."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, file_format: Options = PARQUET) -> None:
         self.spark = spark
         self.root = Location(spark, root)
+        self.file_format = file_format
 
     def stored(self, table: Table) -> PartitionedTable:
         """The table's files."""
-        return PartitionedTable(self.spark, (self.root / table.name).uri, table.stamped_types)
+        return self._files(table.name, table.stamped_types)
 
     def ledger(self, table: Table) -> Ledger:
         """The table's progress."""
-        return Ledger(self.root / table.name)
+        return Ledger(self._folder(table.name))
 
     def versions(self, table: Table) -> Versions:
         """The table's complete batches."""
@@ -36,43 +40,101 @@ class Layer:
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """The table's rows, optionally of some batches only. Unfinished batches are left out."""
-        return _read_complete(self.stored(table), self.ledger(table), batches)
+        return self.stored(table).read(_complete(self.ledger(table), batches)).select(*table.stamped_types)
+
+    def _folder(self, name: str) -> Location:
+        return self.root / f"table={name}"
+
+    def _files(self, name: str, types: ColumnTypes) -> PartitionedTable:
+        return PartitionedTable(self.spark, self._folder(name).uri, types, file_format=self.file_format)
+
+
+class BronzeLayer(Layer):
+    """Delivered rows as they came, and beside them the CSV records that could not be read whole.
+
+    A table is fed either by the batch job, which replaces whole batches, or by one stream, which
+    appends to them.
+    """
+
+    def append(self, table: Table, rows: DataFrame, arrival: int) -> None:
+        """Add a micro-batch to its batches, in subfolders of its own so that a replay doubles nothing."""
+        types = {**table.stamped_types, "arrival": "bigint"}
+        folder = self._folder(table.name).uri
+        arrivals = PartitionedTable(self.spark, folder, types, ("batch", "arrival"), self.file_format)
+        written = Observation()
+        counted = rows.observe(written, F.collect_set("batch").alias("batches"))
+        arrivals.write(counted.withColumn("arrival", F.lit(arrival)))
+        self.ledger(table).record(dict.fromkeys(written.get["batches"], f"arrival {arrival}"))
+
+    def claim(self, table: Table, feeder: str) -> None:
+        """Note who feeds a table, and refuse if someone else does. Two feeders would double its rows."""
+        owner = ProgressFile(self._folder(table.name), "_feeder")
+        current = owner.load().get("feeder", feeder)
+        if current != feeder:
+            raise SettingsError(f"{table.name} in {self.root.uri} is fed by {current}, not by {feeder}")
+        owner.update({"feeder": feeder})
+
+    def bad_records(self, table: Table) -> PartitionedTable:
+        """The texts of records with a cell that does not fit its type. They are always Parquet."""
+        return PartitionedTable(self.spark, self._folder(f"{table.name}_quarantine").uri, BAD_RECORD_TYPES)
 
 
 class SilverLayer(Layer):
-    """Cleaned rows, and beside them the rejected ones with a ``reason``."""
+    """Cleaned rows, and in tables beside them the rejected ones.
+
+    One job writes all three, so all have the column ``reason``. It is null for the cleaned rows.
+    """
+
+    def stored(self, table: Table) -> PartitionedTable:
+        """The files of the cleaned rows."""
+        return self._checked(table.name, table)
 
     def quarantine(self, table: Table) -> PartitionedTable:
         """Rows that break one of the table's rules."""
-        return self._rejects("quarantine", table)
+        return self._checked(f"{table.name}_quarantine", table)
 
     def orphans(self, table: Table) -> PartitionedTable:
         """Rows that failed the parent check."""
-        return self._rejects("orphans", table)
+        return self._checked(f"{table.name}_orphans", table)
+
+    def parents_seen(self, table: Table) -> Ledger:
+        """The batches of the parent table against which the orphans have been checked."""
+        return Ledger(self.orphans(table).location)
+
+    def replace(self, table: Table, checked: DataFrame, batches: Collection[str]) -> None:
+        """Make ``checked`` the whole content of ``batches``, routing each row by its ``reason``."""
+        suffix = F.when(F.col("reason").isNull(), "").when(is_orphan(), "_orphans").otherwise("_quarantine")
+        rows = by_folder(checked, "batch") if len(batches) > 1 else checked
+        routed = rows.select(*table.stamped_types, "reason", F.concat(F.lit(table.name), suffix).alias("table"))
+        with (
+            self.stored(table).replacing(batches),
+            self.quarantine(table).replacing(batches),
+            self.orphans(table).replacing(batches),
+        ):
+            write_folders(routed, self.root.uri, ("table", "batch"), self.file_format)
 
-    def _rejects(self, folder: str, table: Table) -> PartitionedTable:
-        types = {**table.stamped_types, "reason": "string"}
-        return PartitionedTable(self.spark, (self.root / folder / table.name).uri, types)
+    def _checked(self, name: str, table: Table) -> PartitionedTable:
+        return self._files(name, {**table.stamped_types, "reason": "string"})
 
 
 class GoldLayer:
-    """Sales facts under ``<root>/fact_sales/batch=<batch>/state=<state>/``.
+    """Sales facts under ``<root>/table=fact_sales/batch=<batch>/state=<state>/``.
 
     The batch is the outer level because it is the unit of work: a run lists and replaces only its
     own batches' folders. Readers can prune by either column.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, types: ColumnTypes = FACT_TYPES) -> None:
         self.spark = spark
-        folder = Location(spark, root) / FACT_TABLE
-        self.stored = PartitionedTable(spark, folder.uri, FACT_TYPES, ("batch", "state"))
+        folder = Location(spark, root) / f"table={FACT_TABLE}"
+        self.stored = PartitionedTable(spark, folder.uri, types, ("batch", "state"))
         self.ledger = Ledger(folder)
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """The facts, optionally of some batches only. Unfinished batches are left out."""
-        return _read_complete(self.stored, self.ledger, batches)
+        return self.stored.read(_complete(self.ledger, batches))
 
 
-def _read_complete(stored: PartitionedTable, ledger: Ledger, batches: Collection[str] | None) -> DataFrame:
+def _complete(ledger: Ledger, batches: Collection[str] | None) -> set[str]:
     complete = set(ledger.versions())
-    return stored.read(complete if batches is None else complete.intersection(batches))
+    return complete if batches is None else complete.intersection(batches)

@@ -11,56 +11,63 @@ import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import Any
 
 from smeltery.locations import Location
+from smeltery.tables import Versions
 
-Versions = Mapping[str, str]
-"""For each batch, a token that changes whenever the batch's content does."""
 
+class ProgressFile:
+    """A small JSON object in a hidden folder of a table, which changes all at once or not at all.
 
-class Entry(NamedTuple):
-    """A complete batch: the version of its input, and its own version for the next layer."""
+    Each change is a new numbered file with the whole object, so all but the last are only history.
+    A table may have one writer at a time.
+    """
 
-    built_from: str
-    version: str
+    def __init__(self, table_folder: Location, name: str = "_progress") -> None:
+        self.folder = table_folder / name
 
+    def load(self) -> dict[str, Any]:
+        """The current object; empty before the first change."""
+        return self._latest()[1]
 
-class Ledger:
-    """Numbered JSON files in a table's ``_progress`` folder; the highest number is current.
+    def update(self, changed: Mapping[str, Any], without: Collection[str] = ()) -> None:
+        """Set some entries and leave out others. Nothing is written if that changes nothing."""
+        number, before = self._latest()
+        after = {key: value for key, value in before.items() if key not in without} | dict(changed)
+        if after != before:
+            (self.folder / f"{number + 1:012d}.json").write_text(json.dumps(after, indent=1, sort_keys=True))
 
-    Each file lists all complete batches, so older ones are only history. A table may have one
-    writer at a time.
-    """
+    def _latest(self) -> tuple[int, dict[str, Any]]:
+        files = self.folder.children()
+        if not files:
+            return 0, {}
+        return int(files[-1].name.removesuffix(".json")), json.loads(files[-1].read_text())
 
-    def __init__(self, table_folder: Location) -> None:
-        self.folder = table_folder / "_progress"
 
-    def entries(self) -> dict[str, Entry]:
-        """The complete batches."""
-        return self._current()[1]
+class Ledger:
+    """A table's complete batches, each with the version of its input and a version of its own."""
+
+    def __init__(self, table_folder: Location) -> None:
+        self.file = ProgressFile(table_folder)
 
     def versions(self) -> Versions:
-        """The version of each complete batch."""
-        return {batch: entry.version for batch, entry in self.entries().items()}
+        """The version of each complete batch, which is new whenever the batch was written again."""
+        return {batch: entry["version"] for batch, entry in self.file.load().items()}
 
-    def pending(self, inputs: Versions) -> set[str]:
-        """The batches of the input that are new here, unfinished, or have changed since."""
-        built_from = {batch: entry.built_from for batch, entry in self.entries().items()}
-        return {batch for batch, version in inputs.items() if built_from.get(batch) != version}
+    def pending(self, inputs: Versions) -> Versions:
+        """The batches of the input, in order, that are new here, unfinished, or have changed since."""
+        built_from = {batch: entry["built_from"] for batch, entry in self.file.load().items()}
+        return {batch: version for batch, version in sorted(inputs.items()) if built_from.get(batch) != version}
 
     def record(self, inputs: Versions) -> None:
         """Mark batches as complete and built from these versions of their input."""
-        number, entries = self._current()
         version = uuid.uuid4().hex
-        self._save(number + 1, entries | {batch: Entry(built_from, version) for batch, built_from in inputs.items()})
+        self.file.update({batch: {"built_from": source, "version": version} for batch, source in inputs.items()})
 
     def reopen(self, batches: Collection[str]) -> None:
         """Make batches pending again."""
-        number, entries = self._current()
-        remaining = {batch: entry for batch, entry in entries.items() if batch not in batches}
-        if len(remaining) < len(entries):
-            self._save(number + 1, remaining)
+        self.file.update({}, without=batches)
 
     @contextmanager
     def building(self, inputs: Versions) -> Iterator[None]:
@@ -68,14 +75,3 @@ class Ledger:
         self.reopen(inputs)
         yield
         self.record(inputs)
-
-    def _current(self) -> tuple[int, dict[str, Entry]]:
-        files = self.folder.children()
-        if not files:
-            return 0, {}
-        document = json.loads(files[-1].read_text())
-        return int(files[-1].name.removesuffix(".json")), {batch: Entry(**entry) for batch, entry in document.items()}
-
-    def _save(self, number: int, entries: Mapping[str, Entry]) -> None:
-        document = {batch: entry._asdict() for batch, entry in sorted(entries.items())}
-        (self.folder / f"{number:012d}.json").write_text(json.dumps(document, indent=1))

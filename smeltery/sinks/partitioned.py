@@ -1,14 +1,16 @@
-"""A Parquet table whose folders are read and replaced one partition at a time."""
+"""A stored table whose folders are read and replaced one partition at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.locations import Location
 from smeltery.runtime import map_concurrently, one_listing_task_per_core, session_default, small_frame
+from smeltery.sinks.formats import PARQUET, Options
 from smeltery.tables import ColumnTypes, ddl
 
 _EMPTY_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -20,15 +22,22 @@ def folder_value(folder: Location) -> str:
     return "" if value == _EMPTY_VALUE_FOLDER else value
 
 
-def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str], **options: str | bool) -> None:
-    """Write one folder per value of the partition columns, with the given writer options.
+def by_folder(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows so that a small folder gets one file and a large one is spread over many tasks.
 
-    Rebalancing gives a small folder one file and spreads a large one over many tasks. Creating a
-    file costs the same however few rows go into it, so Spark is kept from handing hundreds of small
-    folders to a single task.
+    Rows that a join has scattered need this before a write, or every task adds a file to every
+    folder. Rows that all go to one folder, or still lie as they were delivered, do not.
     """
+    return rows.hint("rebalance", *columns)
+
+
+def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: Options) -> None:
+    """Replace the folders into which ``rows`` fall and leave all others as they are."""
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    # Creating a file costs the same however few rows go into it, so Spark is kept from handing
+    # hundreds of small folders to a single task.
     with session_default(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
-        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).save(path, **options)
+        writer.save(path, mode="overwrite", **file_format)
 
 
 class PartitionedTable:
@@ -39,35 +48,46 @@ class PartitionedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, types: ColumnTypes, partition_by: Sequence[str] = ("batch",)
+        self,
+        spark: SparkSession,
+        path: str,
+        types: ColumnTypes,
+        partition_by: Sequence[str] = ("batch",),
+        file_format: Options = PARQUET,
     ) -> None:
         self.spark = spark
         self.location = Location(spark, path)
         self.types = types
         self.partition_by = tuple(partition_by)
+        self.file_format = file_format
 
     def read(self, parts: Collection[object] | None = None) -> DataFrame:
         """The rows of the given parts, or all rows. Folders of other parts are not even listed."""
         folders = [folder.uri for folder in self._part_folders(parts)]
         if not folders:
             return small_frame(self.spark, self.types)
+        reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.location.uri)
         with one_listing_task_per_core(self.spark):
-            stored = self.spark.read.schema(ddl(self.types)).option("basePath", self.location.uri).parquet(*folders)
-        return stored.selectExpr(*map(self._restored, self.types))
+            return reader.load(folders, **self.file_format).selectExpr(*map(self._restored, self.types))
 
     def write(self, rows: DataFrame) -> None:
         """Replace the folders into which ``rows`` fall and leave all others as they are."""
-        options = {"format": "parquet", "mode": "overwrite", "partitionOverwriteMode": "dynamic"}
-        write_folders(rows.select(*self.types), self.location.uri, self.partition_by, **options)
+        write_folders(rows.select(*self.types), self.location.uri, self.partition_by, self.file_format)
 
     def replace(self, rows: DataFrame, parts: Collection[object]) -> None:
-        """Make ``rows`` the whole content of the given parts.
+        """Make ``rows`` the whole content of the given parts."""
+        with self.replacing(parts):
+            self.write(rows)
+
+    @contextmanager
+    def replacing(self, parts: Collection[object]) -> Iterator[None]:
+        """Make what a block writes the whole content of the given parts.
 
         A folder of these parts that gets no new rows, such as a state that the batch's last order
-        has left, would keep its old ones under :meth:`write`. Here it is written anew without rows.
+        has left, would keep its old ones. It is written anew without rows.
         """
         before = [leaf for folder in self._part_folders(parts) for leaf in self._leaves(folder, 1)]
-        self.write(rows)
+        yield
         outdated = [folder for folder, old_file in before if old_file.exists()]
         map_concurrently(self.spark, self._write_without_rows, outdated)
 
@@ -88,7 +108,8 @@ class PartitionedTable:
             yield folder, children[0]
 
     def _write_without_rows(self, folder: Location) -> None:
-        small_frame(self.spark, self.types).drop(*self.partition_by).write.parquet(folder.uri, mode="overwrite")
+        nothing = small_frame(self.spark, self.types).drop(*self.partition_by)
+        nothing.write.save(folder.uri, mode="overwrite", **self.file_format)
 
     def _restored(self, column: str) -> str:
         """Partition values are never null here, but Spark reads an empty one back as null."""

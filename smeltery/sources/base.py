@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.sinks.ledger import Versions
-from smeltery.tables import Table
+from smeltery.tables import Table, Versions
 
 log = logging.getLogger(__name__)
 
 
+class DriftError(ValueError):
+    """Deliveries do not have exactly the declared columns, and the settings demand that they do."""
+
+
 class Drift(NamedTuple):
     """The declared columns that deliveries lack, and the undeclared ones that they carry."""
 
@@ -28,12 +31,29 @@ class Drift(NamedTuple):
         missing = frozenset(name for header in headers for name in declared.difference(header))
         return cls(missing, frozenset().union(*headers) - declared - {"timestamp"})
 
-    def warn(self, table: Table) -> None:
-        """Log the findings. Drift never rejects a row: missing columns are loaded as null."""
-        if self.missing:
-            log.warning("%s: deliveries lack the columns %s", table.name, sorted(self.missing))
-        if self.extra:
-            log.warning("%s: deliveries have the extra columns %s", table.name, sorted(self.extra))
+    def report(self, table: Table, strict: bool = False) -> None:
+        """Warn of the findings, or if ``strict`` raise them. Missing columns are loaded as null."""
+        findings = {"lack the columns": self.missing, "have the extra columns": self.extra}
+        message = " and ".join(f"{finding} {sorted(names)}" for finding, names in findings.items() if names)
+        if message and strict:
+            raise DriftError(f"{table.name}: deliveries {message}")
+        if message:
+            log.warning("%s: deliveries %s", table.name, message)
+
+
+class Delivery(NamedTuple):
+    """Some batches of a table, opened for loading.
+
+    Attributes:
+        rows: The typed, stamped rows.
+        drift: How their columns differ from the declared ones. Headers are noted while ``rows`` are
+            computed, which saves reading all files twice, so call this only afterwards.
+        records: For CSV, the records that the rows are read from.
+    """
+
+    rows: DataFrame
+    drift: Callable[[], Drift]
+    records: DataFrame | None = None
 
 
 class BatchSource(Protocol):
@@ -49,8 +69,8 @@ class BatchSource(Protocol):
 class RawSource(BatchSource, Protocol):
     """Deliveries, whose columns may differ from the declared ones."""
 
-    def drift(self, table: Table, batches: Collection[str] | None = None) -> Drift:
-        """How the columns of the given batches differ from the table's."""
+    def open(self, table: Table, batches: Collection[str] | None = None) -> Delivery:
+        """The given batches, or all, with a check of their columns."""
 
 
 def in_batches(rows: DataFrame, batches: Collection[str] | None) -> DataFrame:

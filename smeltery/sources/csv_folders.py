@@ -1,131 +1,174 @@
-"""CSV files in folders: ``<root>/<table>/<batch>/<name>.csv``, with a header, of any size."""
+"""CSV files in folders: ``<root>/<table>/<batch>/<name>.csv``, with a header, of any size.
+
+``<name>.csv`` may also be a folder of part files, as an export from Spark leaves it.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.casts import parse_as
 from smeltery.functions.csv_text import BYTE_ORDER_MARK, header_names
 from smeltery.functions.stamps import file_stamp
 from smeltery.locations import Location
 from smeltery.operators.counting import stack
-from smeltery.runtime import one_listing_task_per_core, small_frame
-from smeltery.sinks.ledger import Versions
-from smeltery.sources.base import Drift
-from smeltery.sources.csv_table import FILE_TABLE_TYPES, CsvFileTable
-from smeltery.sources.listing import RAW
-from smeltery.tables import TABLES, Table, ddl
+from smeltery.runtime import one_listing_task_per_core
+from smeltery.sources.base import Delivery, Drift
+from smeltery.sources.csv_records import typed_rows
+from smeltery.sources.csv_table import HeaderWatch, parse, records
+from smeltery.sources.listing import RAW, raw_files
+from smeltery.tables import TABLE_NAMES, TABLES, Table, Versions, ddl
 
 SMALL_FILE_BYTES = 8 * 1024**2
 
+# What Spark's binaryFile source gives.
+BINARY_FILE_TYPES = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+
+_DELIVERED_PATH = rf"/((?:{'|'.join(TABLE_NAMES)})/[^/]+/[^/]+\.csv)(?:/[^/]+)?\z"
+
 # RFC 4180. Splitting at line feeds alone leaves line breaks within quoted cells as they are. An
 # empty CRLF line is then a lone carriage return, which is skipped as a comment.
-_DIALECT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "comment": "\r"}
+_SINGLE_LINE = {"header": True, "escape": '"'}
+_MULTI_LINE = {**_SINGLE_LINE, "multiLine": True, "lineSep": "\n", "comment": "\r"}
 
 Header = tuple[str, ...]
 
 
+def as_file_table(binary_files: DataFrame) -> DataFrame:
+    """The delivered files in a scan or stream of whole files, as a table of files."""
+    return _delivered(binary_files).select(
+        _delivered_path(F.col("uri")).alias("path"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+        F.col("content").cast("string"),
+    )
+
+
 class CsvFolders:
     """Delivery folders as a source of batches. Every file is read by its own header.
 
     Small files, of which there may be very many, are read whole in one scan and parsed like a table
-    of files. Large ones are streamed through Spark's CSV reader. That applies one column order to
-    all files of a scan, so they are first grouped by header, and each header gets one scan.
+    of files. Large and compressed ones are streamed through Spark's CSV reader. That applies one
+    column order to all files of a scan, so each of their headers gets a scan of its own.
+
+    Args:
+        spark: The session.
+        root: The folder that holds the four tables' folders.
+        single_line_records: No cell holds a line break, so several tasks can read one large file.
+        small_file_bytes: The size up to which a file is read whole.
     """
 
-    def __init__(self, spark: SparkSession, root: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        single_line_records: bool = False,
+        small_file_bytes: int = SMALL_FILE_BYTES,
+    ) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        self._is_small = F.col("_metadata.file_size") <= small_file_bytes
+        self._dialect = _SINGLE_LINE if single_line_records else _MULTI_LINE
+        is_plain = F.col("_metadata.file_name").endswith(".csv")
+        self._is_small = is_plain & (F.col("_metadata.file_size") <= small_file_bytes)
 
     def versions(self, table: Table) -> Versions:
         """The batches that have non-empty files. Only the listing is read."""
-        files = self._scan("binaryFile", table)
-        if files is None:
-            return {}
         newest = F.max(F.unix_millis("modificationTime"))
         version = F.format_string("%d files, %d bytes, until %d", F.count("*"), F.sum("length"), newest)
-        return dict(files.groupBy(_path_segment(-2)).agg(version).collect())
+        files = _delivered(self._scan(table)).withColumn("path", _delivered_path(F.col("uri")))
+        return dict(raw_files(files).groupBy("batch").agg(version).collect())
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
-        """The typed, stamped records. A cell that does not fit its declared type becomes null."""
-        small = CsvFileTable(self._whole_files(table, batches, self._is_small)).read(table)
-        large = [self._stream(table, header, paths) for header, paths in self._large_files(table, batches).items()]
-        return stack([small, *large])
-
-    def drift(self, table: Table, batches: Collection[str] | None = None) -> Drift:
-        """How the headers of the given batches differ from the table's columns."""
-        small = CsvFileTable(self._whole_files(table, batches, self._is_small)).drift(table)
-        large = Drift.of(table, self._large_files(table, batches))
-        return Drift(small.missing | large.missing, small.extra | large.extra)
-
-    def as_file_table(self) -> DataFrame:
+        """The typed, stamped records of the given batches, or of all."""
+        return typed_rows(self.open(table, batches).records, table)
+
+    def open(self, table: Table, batches: Collection[str] | None = None) -> Delivery:
+        """The given batches, or all, with a check of their headers."""
+        files = self._scan(table, batches)
+        small = parse(raw_files(as_file_table(files.where(self._is_small))))
+        watch = HeaderWatch(small)
+        large = self._by_header(_delivered(files.where(~self._is_small)))
+        streamed = [self._stream(header, paths) for header, paths in large.items()]
+        return Delivery(
+            typed_rows(stack([records(watch.files), *streamed]), table),
+            lambda: Drift.of(table, [*watch.headers(), *large]),
+            stack([records(small), *streamed]),
+        )
+
+    def files(self) -> DataFrame:
         """The non-empty files as a table of files, for the CSV audits. Each must fit into a row."""
-        return stack(self._whole_files(table, None, F.lit(True)) for table in TABLES)
+        return stack(as_file_table(self._scan(table)) for table in TABLES)
 
-    def _scan(self, file_format: str, table: Table, batches: Collection[str] | None = None) -> DataFrame | None:
-        """A scan of the CSV files directly in the batch folders; ``None`` if there is no folder."""
+    def _scan(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
+        """The files in the batch folders. Filters on ``_metadata`` apply before a file is opened."""
         folders = [child for child in (self.root / table.name).children() if batches is None or child.name in batches]
-        if not folders:
-            return None
-        reader = self.spark.read.format(file_format).options(pathGlobFilter="?*.csv", recursiveFileLookup=True)
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         with one_listing_task_per_core(self.spark):
-            files = reader.load([_literal_path(folder.uri) for folder in folders])
-        return files.where(_path_segment(-3) == table.name)
-
-    def _whole_files(self, table: Table, batches: Collection[str] | None, condition: Column) -> DataFrame:
-        files = self._scan("binaryFile", table, batches)
-        if files is None:
-            return small_frame(self.spark, FILE_TABLE_TYPES)
-        return files.where(condition).select(
-            F.concat_ws("/", F.lit(f"{RAW}/{table.name}"), _path_segment(-2), _path_segment(-1)).alias("path"),
-            F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-            F.col("content").cast("string"),
-        )
-
-    def _large_files(self, table: Table, batches: Collection[str] | None) -> dict[Header, list[str]]:
-        """The paths of the large files by header: a part of the listing that the scan holds anyway."""
-        lines = self._scan("text", table, batches)
-        if lines is None:
-            return {}
-        headers = (
-            lines.where(~self._is_small & (F.col("_metadata.file_block_start") == 0))
-            .where(~F.col("value").isin("", BYTE_ORDER_MARK))
-            .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-            .groupBy("file_path")
-            .agg(header_names(F.min_by("value", "position")))
-        )
-        paths = defaultdict(list)
-        for path, header in headers.collect():
-            paths[tuple(header)].append(_literal_path(unquote(path)))
-        return paths
-
-    def _stream(self, table: Table, header: Header, paths: Sequence[str]) -> DataFrame:
-        def text(name: str) -> Column:
-            if name not in header:
-                return F.lit(None).cast("string")
-            return F.nullif(F.regexp_replace(f"_c{header.index(name)}", r"\r\z", ""), F.lit(""))
-
-        positions = ddl({f"_c{position}": "string" for position in range(len(header))})
+            return reader.load([_literal_path(folder.uri) for folder in folders])
+
+    def _by_header(self, files: DataFrame) -> dict[Header, list[str]]:
+        """The files' paths by header. They are part of the listing that Spark holds for any scan."""
+        paths = [_literal_path(unquote(uri)) for (uri,) in files.select("uri").collect()]
+        headers = _first_lines(self.spark, paths).select("uri", header_names(F.col("value"))).collect() if paths else []
+        grouped = defaultdict(list)
+        for uri, header in headers:
+            grouped[tuple(header)].append(_literal_path(unquote(uri)))
+        return grouped
+
+    def _stream(self, header: Header, paths: Sequence[str]) -> DataFrame:
+        """The records of files that share a header."""
+        positions = {f"_c{position}": "string" for position in range(len(header))}
         with one_listing_task_per_core(self.spark):
-            cells = self.spark.read.schema(positions).options(**_DIALECT).csv(list(paths))
-        return cells.select(
-            *(parse_as(text(name), sql_type).alias(name) for name, sql_type in table.types.items()),
-            file_stamp("_metadata.file_name").alias("timestamp"),
-            _path_segment(-2).alias("batch"),
+            lines = self.spark.read.schema(ddl(positions)).options(**self._dialect).csv(list(paths))
+        path = F.col("path")
+        return lines.select(
+            _delivered_path(F.col("_metadata.file_path")).alias("path"),
+            F.lit(list(header)).alias("header"),
+            F.array(*map(_without_line_end, map(F.col, positions))).alias("cells"),
+        ).withColumns(
+            {
+                "table_name": F.split_part(path, F.lit("/"), F.lit(2)),
+                "batch": F.split_part(path, F.lit("/"), F.lit(3)),
+                "timestamp": file_stamp(path),
+            }
         )
 
 
-def _path_segment(position: int) -> Column:
-    """A segment of the scanned file's path, counted from the end, without its URI encoding."""
-    encoded = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(position))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def _first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each file's ``uri`` and first non-empty line. One task opens each file and stops right there."""
+
+    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.slice(0, 1)
+            return
+
+    session = spark.newSession()
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        session.conf.set(setting, "1t")
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = session.read.text(list(paths)).where(F.col("_metadata.file_block_start") == 0)
+    filled = lines.where(~F.col("value").isin("", BYTE_ORDER_MARK)).selectExpr("_metadata.file_path AS uri", "value")
+    return filled.mapInArrow(first_line, "uri string, value string")
+
+
+def _delivered(binary_files: DataFrame) -> DataFrame:
+    uri = F.col("_metadata.file_path")
+    return binary_files.where(uri.rlike(_DELIVERED_PATH)).withColumn("uri", uri)
+
+
+def _delivered_path(uri: Column) -> Column:
+    """``Raw/<table>/<batch>/<name>.csv`` for a file's URI, without its encoding."""
+    encoded = F.regexp_extract(uri, _DELIVERED_PATH, 1)
+    return F.concat(F.lit(f"{RAW}/"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
+
+
+def _without_line_end(cell: Column) -> Column:
+    return F.when(cell.endswith("\r"), F.left(cell, F.length(cell) - 1)).otherwise(cell)
 
 
 def _literal_path(path: str) -> str:

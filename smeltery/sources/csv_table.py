@@ -1,28 +1,25 @@
-"""CSV files held in a table with one row per file: ``path``, ``modified_at`` and ``content``.
-
-Every file is read by its own header, so files with reordered, missing or extra columns can share
-a batch. All parsing is done by Spark expressions, without a shuffle.
-"""
+"""CSV files held in a table with one row per file: ``path``, ``modified_at`` and ``content``."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.casts import parse_as
-from smeltery.functions.csv_text import cell_under, header_names, record_texts, split_cells
+from smeltery.functions.csv_text import header_names, split_file
 from smeltery.functions.stamps import file_stamp
-from smeltery.sinks.ledger import Versions
-from smeltery.sources.base import Drift, in_batches
-from smeltery.sources.listing import raw_files
-from smeltery.tables import TABLES, Table, ddl
+from smeltery.runtime import use_all_cores
+from smeltery.sources.base import Delivery, Drift, in_batches
+from smeltery.sources.csv_records import typed_rows
+from smeltery.sources.listing import RAW, raw_files
+from smeltery.tables import Table, Versions, ddl
 
 FILE_TABLE_TYPES = {"path": "string", "modified_at": "timestamp_ntz", "content": "string"}
 
-# A log line names at most this many drifted columns. The drift report has all of them.
-_LOGGED_FINDINGS = 100
+# A warning draws on this many different headers, the most common ones. The drift report has all.
+_HEADERS_PER_WARNING = 1000
 
 
 def read_file_table(spark: SparkSession, path: str) -> DataFrame:
@@ -30,51 +27,46 @@ def read_file_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ddl(FILE_TABLE_TYPES)).parquet(path)
 
 
-def with_headers(files: DataFrame) -> DataFrame:
-    """The delivered CSV files among ``files``, with ``table_name``, ``batch`` and ``header``."""
-    return raw_files(files).withColumn("header", header_names(F.col("content")))
-
-
-def records(files: DataFrame, keep_headers: bool = False) -> DataFrame:
-    """One row per record, with its ``record_number`` and ``cells`` in place of the file's ``content``.
+def with_header(files: DataFrame) -> DataFrame:
+    """Add each file's ``header`` without parsing the rest of it."""
+    return files.withColumn("header", header_names(F.col("content")))
 
-    Args:
-        files: Files from :func:`with_headers`.
-        keep_headers: Also give each header line a row, as record 0 with null cells.
-    """
-    kept = [name for name in files.columns if name != "content"]
-    is_record = F.col("record_number") > 0
-    lines = files.select(*kept, F.posexplode(record_texts(F.col("content"))).alias("record_number", "text"))
-    # As the output of a generator the cells are split once, not again in every filter on them.
-    cells = F.explode(F.array(F.when(is_record, split_cells(F.col("text")))))
-    return (lines if keep_headers else lines.where(is_record)).select(*kept, "record_number", cells.alias("cells"))
 
+def parse(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` with its ``timestamp``, ``header`` and ``lines`` of cells."""
+    parsed = {"timestamp": file_stamp("path"), "lines": split_file(F.col("content"))}
+    header = F.coalesce(F.get("lines", 0), F.array())
+    return use_all_cores(files, "path").withColumns(parsed).drop("content").withColumn("header", header)
 
-def cell(name: Column | str) -> Column:
-    """The text of one of the :func:`records` under a header name; null if absent or empty."""
-    return cell_under(name, F.col("header"), F.col("cells"))
 
+def records(parsed: DataFrame, keep_headers: bool = False) -> DataFrame:
+    """One row per record of the files from :func:`parse`, with its ``record_number`` and ``cells``.
 
-def by_table(value: Callable[[Table], Column]) -> Column:
-    """``value(table)`` for the table that a row's ``table_name`` names."""
-    return F.coalesce(*(F.when(F.col("table_name") == table.name, value(table)) for table in TABLES))
+    With ``keep_headers``, each header line has a row too, as record 0.
+    """
+    # The plain explode would make Spark parse each file again, only to test it for emptiness.
+    lines = parsed.select("*", F.posexplode_outer("lines").alias("record_number", "cells")).drop("lines")
+    return lines.where(F.col("record_number") >= (0 if keep_headers else 1))
 
 
-def missing_columns() -> Column:
-    """The declared columns that a file's header lacks."""
-    return F.array_except(by_table(lambda table: F.lit(table.columns)), "header")
+class HeaderWatch:
+    """Notes the different headers of parsed files while a job passes through them."""
 
+    def __init__(self, parsed: DataFrame) -> None:
+        self._seen = Observation()
+        most_common = F.expr(f"approx_top_k(to_json(sort_array(header)), {_HEADERS_PER_WARNING}).item")
+        self.files = parsed.observe(self._seen, F.to_json(most_common).alias("headers"))
 
-def extra_columns() -> Column:
-    """The header names that are not declared. A ``timestamp`` is expected, and replaced on loading."""
-    return F.array_except("header", by_table(lambda table: F.lit([*table.columns, "timestamp"])))
+    def headers(self) -> list[list[str]]:
+        """The names in each header. This waits until a job on :attr:`files` has ended."""
+        return [json.loads(header) for header in json.loads(self._seen.get["headers"])]
 
 
 class CsvFileTable:
-    """A table of CSV files as a source of batches."""
+    """A table of CSV files as a source of batches. It is opened for each use, to see new files."""
 
-    def __init__(self, files: DataFrame) -> None:
-        self._files = with_headers(files)
+    def __init__(self, open_files: Callable[[], DataFrame]) -> None:
+        self._open_files = open_files
 
     def versions(self, table: Table) -> Versions:
         """The batches that have files. Their content is not read."""
@@ -82,17 +74,16 @@ class CsvFileTable:
         return dict(self._of(table).groupBy("batch").agg(version).collect())
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
-        """The typed, stamped records. A cell that does not fit its declared type becomes null."""
-        texts = records(self._of(table, batches).withColumn("timestamp", file_stamp("path"))).select(
-            *(cell(name).alias(name) for name in table.columns), "timestamp", "batch"
-        )
-        return texts.withColumns({name: parse_as(F.col(name), sql_type) for name, sql_type in table.types.items()})
-
-    def drift(self, table: Table, batches: Collection[str] | None = None) -> Drift:
-        """How the headers of the given batches differ from the table's columns."""
-        drifted = self._of(table, batches).select(F.explode(F.concat(missing_columns(), extra_columns())))
-        names = frozenset(name for (name,) in drifted.distinct().take(_LOGGED_FINDINGS))
-        return Drift(missing=names.intersection(table.columns), extra=names.difference(table.columns))
+        """The typed, stamped records of the given batches, or of all."""
+        return typed_rows(records(parse(self._of(table, batches))), table)
+
+    def open(self, table: Table, batches: Collection[str] | None = None) -> Delivery:
+        """The given batches, or all, with a check of their headers."""
+        parsed = parse(self._of(table, batches))
+        watch = HeaderWatch(parsed)
+        rows = typed_rows(records(watch.files), table)
+        return Delivery(rows, lambda: Drift.of(table, watch.headers()), records(parsed))
 
     def _of(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
-        return in_batches(self._files.where(F.col("path").startswith(f"Raw/{table.name}/")), batches)
+        files = self._open_files().where(F.col("path").startswith(f"{RAW}/{table.name}/"))
+        return in_batches(raw_files(files), batches)

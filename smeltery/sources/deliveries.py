@@ -7,9 +7,8 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.stamps import file_stamp
-from smeltery.sinks.ledger import Versions
-from smeltery.sources.base import Drift, in_batches
-from smeltery.tables import TABLES, Frames, Table, ddl
+from smeltery.sources.base import Delivery, Drift, in_batches
+from smeltery.tables import TABLES, Frames, Table, Versions, ddl
 
 
 def delivery_path(folder: str, table: Table) -> str:
@@ -72,7 +71,10 @@ class ParquetDeliveries:
         """The stamped rows of the given batches, or of all."""
         return in_batches(read_stamped(self.spark, self.folder, table), batches)
 
-    def drift(self, table: Table, batches: Collection[str] | None = None) -> Drift:
-        """How the stored schema, which all batches share, differs from the declared one."""
+    def open(self, table: Table, batches: Collection[str] | None = None) -> Delivery:
+        """The given batches, or all, with a check of the stored schema, which all batches share."""
+        return Delivery(self.read(table, batches), lambda: self._drift(table))
+
+    def _drift(self, table: Table) -> Drift:
         stored = self.spark.read.parquet(delivery_path(self.folder, table))
         return Drift.of(table, [set(stored.columns) - {"batch", "file_name"}])

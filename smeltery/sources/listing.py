@@ -7,8 +7,7 @@ starts with it, so a placeholder or a leftover of a failed write is enough.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.sinks.layers import FACT_TABLE
-from smeltery.tables import TABLE_NAMES, ddl
+from smeltery.tables import FACT_TABLE, TABLE_NAMES, ddl
 
 LISTING_TYPES = {"path": "string", "size_bytes": "bigint", "modified_at": "timestamp_ntz"}
 

@@ -6,92 +6,112 @@ those batches pending and redo them, so both ways of running share one set of ru
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.operators.counting import stack
-from smeltery.plans.gold import CleanedOnRead, build_gold
-from smeltery.plans.silver import refine_table
-from smeltery.runtime import cached, map_concurrently, partition_values
-from smeltery.settings import GoldRules
-from smeltery.sinks.layers import GoldLayer, Layer, SilverLayer
-from smeltery.sinks.partitioned import PartitionedTable
+from smeltery.operators.counting import stack_tables
+from smeltery.plans.gold import CleanedOnRead, GoldJob
+from smeltery.plans.lake import Lake
+from smeltery.plans.silver import SilverJob
+from smeltery.runtime import cached, map_concurrently
+from smeltery.settings import GoldRules, SettingsError
+from smeltery.sinks.layers import BronzeLayer, GoldLayer, SilverLayer
+from smeltery.sources.base import BatchSource
 from smeltery.sources.csv_table import CsvFileTable
-from smeltery.streaming.runner import Schedule
+from smeltery.streaming.runner import Schedule, stream_csv_folders, stream_deliveries, stream_file_table
 from smeltery.tables import TABLES, Frames, Table
 
+Refresh = Callable[[], object]
+"""Brings the later layers up to date after a micro-batch. It must be safe to repeat."""
 
-class StreamedBronze(Layer):
-    """A bronze layer that one stream feeds. Each batch has a subfolder per micro-batch."""
 
-    def append(self, table: Table, rows: DataFrame, batches: Collection[str], arrival: int) -> None:
-        """Add a micro-batch's rows to their ``batches``. Adding it again changes no rows."""
-        if not batches:
-            return
-        types = {**table.stamped_types, "arrival": "bigint"}
-        arrivals = PartitionedTable(self.spark, (self.root / table.name).uri, types, ("batch", "arrival"))
-        arrivals.write(rows.withColumn("arrival", F.lit(arrival)))
-        self.ledger(table).record(dict.fromkeys(batches, f"arrival {arrival}"))
+def stream_lake(lake: Lake, schedule: Schedule) -> StreamingQuery:
+    """Take in each delivered file once, and after each micro-batch bring all layers up to date."""
+    if lake.bronze is None:
+        raise SettingsError("streaming needs a bronze_path")
+
+    def refresh() -> None:
+        lake.refine_silver()
+        lake.build_gold()
+        lake.export_csv()
+
+    spark, settings = lake.spark, lake.settings
+    if settings.raw_format == "parquet":
+        streams = {table: stream_deliveries(spark, settings.raw_path, table) for table in settings.tables}
+        return stream_to_bronze(streams, lake.bronze, schedule, refresh)
+    open_files = stream_file_table if settings.raw_format == "csv_table" else stream_csv_folders
+    return stream_csv_to_bronze(open_files(spark, settings.raw_path), lake.bronze, schedule, refresh, settings.tables)
 
 
 def stream_to_bronze(
-    streams: Frames, bronze: StreamedBronze, schedule: Schedule, then: Callable[[], object] | None = None
+    streams: Frames, bronze: BronzeLayer, schedule: Schedule, refresh: Refresh | None = None
 ) -> StreamingQuery:
-    """Append streams of stamped rows to bronze, and call ``then`` after each micro-batch.
+    """Append streams of stamped rows to bronze.
 
-    The tables travel in one query, so that ``then`` never runs twice at the same time.
+    The tables travel in one query, so that they share a checkpoint and one refresh serves them all.
     """
 
     def append_all(mixed: DataFrame, arrival: int) -> None:
         def append(table: Table) -> None:
-            rows = mixed.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
-            bronze.append(table, rows, partition_values(rows), arrival)
+            bronze.append(table, mixed.where(F.col("table_name") == table.name), arrival)
 
-        with cached(mixed):
-            map_concurrently(bronze.spark, append, streams)
-        if then is not None:
-            then()
+        map_concurrently(bronze.spark, append, streams)
+        if refresh is not None:
+            refresh()
 
-    mixed_stream = stack(rows.select(F.struct(*rows.columns).alias(table.name)) for table, rows in streams.items())
-    return schedule.start(mixed_stream, append_all)
+    _claim(bronze, streams, schedule)
+    return schedule.start(stack_tables(streams, streams.get), append_all)
 
 
-def stream_csv_to_bronze(files: DataFrame, bronze: StreamedBronze, schedule: Schedule) -> StreamingQuery:
+def stream_csv_to_bronze(
+    files: DataFrame,
+    bronze: BronzeLayer,
+    schedule: Schedule,
+    refresh: Refresh | None = None,
+    tables: Sequence[Table] = TABLES,
+) -> StreamingQuery:
     """Parse a stream of CSV files and append their records to the four bronze tables."""
 
     def append_all(arrived: DataFrame, arrival: int) -> None:
-        source = CsvFileTable(arrived)
-
         def append(table: Table) -> None:
-            source.drift(table).warn(table)
-            bronze.append(table, source.read(table), source.versions(table), arrival)
+            delivery = CsvFileTable(lambda: arrived).open(table)
+            bronze.append(table, delivery.rows, arrival)
+            delivery.drift().report(table)
 
         with cached(arrived):
-            map_concurrently(bronze.spark, append, TABLES)
+            map_concurrently(bronze.spark, append, tables)
+        if refresh is not None:
+            refresh()
 
+    _claim(bronze, tables, schedule)
     return schedule.start(files, append_all)
 
 
 def stream_to_silver(
     rows: DataFrame,
     table: Table,
-    bronze: StreamedBronze,
+    bronze: BronzeLayer,
     silver: SilverLayer,
     schedule: Schedule,
-    parents: DataFrame | None = None,
+    parents: BatchSource | None = None,
 ) -> StreamingQuery:
     """Keep one table's silver, quarantine and orphans right while rows and corrections arrive.
 
-    ``parents`` are the parent table's rows, if they are not in ``bronze``.
+    ``parents`` is where the parent table is, if it is not in ``bronze``.
     """
-    return stream_to_bronze({table: rows}, bronze, schedule, lambda: refine_table(bronze, silver, table, parents=parents))
+    return stream_to_bronze({table: rows}, bronze, schedule, SilverJob(bronze, silver, table, parents=parents).run)
 
 
 def stream_to_gold(
-    streams: Frames, bronze: StreamedBronze, gold: GoldLayer, schedule: Schedule, rules: GoldRules = GoldRules()
+    streams: Frames, bronze: BronzeLayer, gold: GoldLayer, schedule: Schedule, rules: GoldRules = GoldRules()
 ) -> StreamingQuery:
-    """Keep the sales facts current, rewriting only the batches that arriving rows affect."""
-    return stream_to_bronze(streams, bronze, schedule, lambda: build_gold(CleanedOnRead(bronze), gold, rules))
+    """Keep the sales facts current without storing silver, rewriting only the affected batches."""
+    return stream_to_bronze(streams, bronze, schedule, lambda: GoldJob(CleanedOnRead(bronze), gold, rules).run())
+
+
+def _claim(bronze: BronzeLayer, tables: Iterable[Table], schedule: Schedule) -> None:
+    for table in tables:
+        bronze.claim(table, f"the stream with the checkpoint {schedule.checkpoint.rstrip('/')}")

@@ -12,7 +12,7 @@ from smeltery.functions.stamps import SECONDS_PER_HOUR, stamp_seconds
 from smeltery.operators.counting import stack
 from smeltery.operators.joins import lookup
 from smeltery.runtime import cached, partition_values
-from smeltery.sinks.partitioned import PartitionedTable
+from smeltery.sinks.partitioned import PartitionedTable, by_folder
 from smeltery.streaming.runner import Schedule
 
 # An item matches from this long before its order's export until this long after it.
@@ -69,7 +69,7 @@ class OrderItemMatches:
                 .groupBy(*_SIGHTING_TYPES)
                 .agg(F.min("arrival").alias("arrival"))
             )
-            self._sightings.write(first_arrivals.where(F.col("arrival") == arrival))
+            self._sightings.write(by_folder(first_arrivals.where(F.col("arrival") == arrival), "period"))
 
         nearby = self._sightings.read({period + step for period in periods for step in (-1, 0, 1)})
         new, old = nearby.where(F.col("arrival") == arrival), nearby.where(F.col("arrival") < arrival)

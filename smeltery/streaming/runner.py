@@ -6,15 +6,20 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from smeltery.sources.csv_folders import BINARY_FILE_TYPES, as_file_table
 from smeltery.sources.csv_table import FILE_TABLE_TYPES
 from smeltery.sources.deliveries import delivery_path, stamp
-from smeltery.tables import ColumnTypes, Table, ddl
+from smeltery.tables import TABLE_NAMES, ColumnTypes, Table, ddl
 
 # The most input that one micro-batch takes on, so that a backlog is worked off in restartable steps.
 MAX_BYTES_PER_MICRO_BATCH = 64 * 1024**3
 
+# By default Spark ignores a file whose modification time is a week behind the newest one's. A late
+# file that is moved into place keeps its old time, and must not be lost for that.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -38,13 +43,20 @@ class Schedule:
 
 def stream_deliveries(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The stamped rows of the Parquet files that arrive in ``<folder>/<table>.parquet/``."""
-    return stamp(_stream_parquet(spark, delivery_path(folder, table), table.delivered_types), table)
+    return stamp(_reader(spark, table.delivered_types).parquet(delivery_path(folder, table)), table)
 
 
 def stream_file_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows that are added to a Parquet table of CSV files."""
-    return _stream_parquet(spark, path, FILE_TABLE_TYPES)
+    return _reader(spark, FILE_TABLE_TYPES).parquet(path)
+
+
+def stream_csv_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV files that arrive in ``<root>/<table>/<batch>/``, one per row. Each is read whole."""
+    reader = _reader(spark, BINARY_FILE_TYPES).format("binaryFile").option("recursiveFileLookup", True)
+    return as_file_table(reader.load(f"{root.rstrip('/')}/{{{','.join(TABLE_NAMES)}}}"))
 
 
-def _stream_parquet(spark: SparkSession, path: str, types: ColumnTypes) -> DataFrame:
-    return spark.readStream.schema(ddl(types)).option("maxBytesPerTrigger", MAX_BYTES_PER_MICRO_BATCH).parquet(path)
+def _reader(spark: SparkSession, types: ColumnTypes) -> DataStreamReader:
+    options = {"maxBytesPerTrigger": MAX_BYTES_PER_MICRO_BATCH, "maxFileAge": MAX_FILE_AGE}
+    return spark.readStream.schema(ddl(types)).options(**options)

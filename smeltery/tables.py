@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
 ColumnTypes = Mapping[str, str]
 """Column names with their Spark SQL types, in column order."""
 
+Versions = Mapping[str, str]
+"""For each batch of a table, a token that changes whenever the batch's content does."""
+
+FACT_TABLE = "fact_sales"
+
 
 def ddl(types: ColumnTypes) -> str:
     """The schema string that Spark's readers take."""
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Table:
-    """One kind of delivered record.
+    """One kind of delivered record. Tables with the same name are equal, whatever their columns.
 
     Attributes:
         name: The table's folder name in every layer.
@@ -29,10 +34,10 @@ class Table:
     """
 
     name: str
-    types: ColumnTypes
-    parent: Table | None = None
-    quarantine_rules: Mapping[str, str] = field(default_factory=dict)
-    date_columns: tuple[str, ...] = ()
+    types: ColumnTypes = field(compare=False)
+    parent: Table | None = field(default=None, compare=False)
+    quarantine_rules: Mapping[str, str] = field(default_factory=dict, compare=False)
+    date_columns: tuple[str, ...] = field(default=(), compare=False)
 
     @property
     def columns(self) -> list[str]:
@@ -118,3 +123,12 @@ PRODUCTS = Table(
 
 TABLES = (CUSTOMERS, ORDERS, ITEMS, PRODUCTS)
 TABLE_NAMES = tuple(table.name for table in TABLES)
+
+
+def declare_tables(columns: Mapping[str, ColumnTypes]) -> tuple[Table, ...]:
+    """The four tables with some columns retyped or added, given by table name."""
+    declared: dict[Table, Table] = {}
+    for table in TABLES:
+        types = {**table.types, **columns.get(table.name, {})}
+        declared[table] = replace(table, types=types, parent=declared.get(table.parent))
+    return tuple(declared.values())

@@ -61,3 +61,10 @@ def values(frame, *columns):
 def files_under(folder):
     """Every file below a folder with its time of change, to tell whether anything was written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def put(root, path, content):
+    """Write a text file exactly as given, and the folders above it."""
+    file = Path(root, path)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(content.encode())

@@ -1,32 +1,30 @@
 """CSV files on disk: reading delivery folders and publishing gold."""
 
 import csv
+import gzip
 import io
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery import Lake, Settings
 from smeltery.operators.sales import FACT_TYPES
 from smeltery.queries import inputs
 from smeltery.queries.statements import statement
 from smeltery.runtime import small_frame
-from smeltery.sinks.csv_export import FILE_TYPES, CsvExport
+from smeltery.settings import BronzeRules
+from smeltery.sinks.csv_export import CsvExport
+from smeltery.sources.base import DriftError
 from smeltery.sources.csv_folders import CsvFolders
-from smeltery.sources.csv_table import CsvFileTable, records, with_headers
+from smeltery.sources.csv_table import CsvFileTable, parse, records
 from smeltery.sources.listing import raw_files
-from smeltery.tables import ORDERS, TABLES
+from smeltery.tables import ITEMS, ORDERS, TABLES
 from tests.awkward_data import BOM, TEXTS
 from tests.comparison import assert_matches_sql
-from tests.rows import DAY_1, DAY_2, files_under, values
-
-
-def put(root, path, content):
-    file = Path(root, path)
-    file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_bytes(content.encode())
+from tests.rows import DAY_1, DAY_2, files_under, put, values
 
 
 def lay_out(data_dir, root):
@@ -39,32 +37,47 @@ def fact(order_id, state="CA", batch=DAY_1, name="Ann"):
     return (order_id, 1, name, "Oak", state, "20240301", "SHIPPED", Decimal("0.00"), 1, state, batch)
 
 
+def drift(source, table):
+    delivery = source.open(table)
+    delivery.rows.collect()
+    return delivery.drift()
+
+
+@pytest.fixture
+def open_lake(spark, tmp_path):
+    def open_with(**options):
+        paths = {f"{layer}_path": str(tmp_path / layer) for layer in ("bronze", "silver", "gold")}
+        return Lake(spark, Settings(str(tmp_path / "Raw"), **paths, **options))
+
+    return open_with
+
+
 def test_records_equal_those_of_pythons_csv_reader(spark, awkward_dir):
-    files = with_headers(inputs.csv_files(spark, awkward_dir))
+    files = raw_files(inputs.csv_files(spark, awkward_dir))
     expected = []
     for path, content in values(files, "path", "content"):
         lines = [cells for cells in csv.reader(io.StringIO(content.removeprefix(BOM), newline="")) if cells]
         expected += [(path, number, lines[0], cells) for number, cells in enumerate(lines) if number]
-    assert values(records(files), "path", "record_number", "header", "cells") == expected
+    assert values(records(parse(files)), "path", "record_number", "header", "cells") == expected
 
 
 @pytest.mark.parametrize("small_file_bytes", [0, 500], ids=["all large", "mixed"])
 @pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
 def test_folders_read_like_the_table_of_the_same_files(spark, awkward_dir, tmp_path, table, small_file_bytes):
-    folders = CsvFolders(spark, lay_out(awkward_dir, tmp_path), small_file_bytes)
+    folders = CsvFolders(spark, lay_out(awkward_dir, tmp_path), small_file_bytes=small_file_bytes)
     assert_matches_sql(folders.read(table), awkward_dir, statement(table.name.replace("raw_", "bronze_")))
-    assert folders.drift(table) == CsvFileTable(inputs.csv_files(spark, awkward_dir)).drift(table)
+    assert drift(folders, table) == drift(CsvFileTable(lambda: inputs.csv_files(spark, awkward_dir)), table)
 
 
 def test_folders_can_be_audited_as_a_table_of_files(spark, awkward_dir, tmp_path):
-    files = CsvFolders(spark, lay_out(awkward_dir, tmp_path)).as_file_table()
+    files = CsvFolders(spark, lay_out(awkward_dir, tmp_path)).files()
     expected = inputs.csv_files(spark, awkward_dir).where("content != ''")
     assert values(raw_files(files), "path", "content") == values(raw_files(expected), "path", "content")
 
 
 def test_folders_go_to_published_gold_and_a_late_file_is_noticed(spark, small_dir, tmp_path, caplog):
-    paths = {f"{layer}_path": str(tmp_path / layer) for layer in ("bronze", "silver", "gold", "csv")}
-    lake = Lake(spark, Settings(lay_out(small_dir, tmp_path), **paths))
+    lay_out(small_dir, tmp_path)
+    lake = open_lake(csv_path=str(tmp_path / "gold"))
     batch = lake.run().bronze[ORDERS.name][0]
     assert_matches_sql(lake.gold.read(), small_dir, statement("csv_to_gold"))
     assert lake.export.read().count() == lake.gold.read().count() > 0
@@ -77,6 +90,68 @@ def test_folders_go_to_published_gold_and_a_late_file_is_noticed(spark, small_di
     assert "gift_wrap" in caplog.text
 
 
+def test_a_delivery_may_be_a_folder_of_plain_or_compressed_parts(spark, tmp_path):
+    folder = f"raw_orders/{DAY_1}/export_20240301_080000.csv"
+    put(tmp_path, f"{folder}/part-0.csv", "order_id,customer_id\n1,5\n")
+    put(tmp_path, f"{folder}/_SUCCESS", "")
+    put(tmp_path, f"{folder}/_temporary/part-2.csv", "order_id\n9\n")
+    Path(tmp_path, folder, "part-1.csv.gz").write_bytes(gzip.compress(b"customer_id,order_id\n6,2\n"))
+    loaded = CsvFolders(spark, str(tmp_path)).read(ORDERS)
+    assert values(loaded, "order_id", "customer_id") == [(1, 5), (2, 6)]
+    assert values(loaded.select("batch", "timestamp").distinct()) == [(DAY_1, "20240301_080000")]
+
+
+def test_a_large_file_of_single_line_records_is_read_by_several_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    lines = "".join(f'"a, b",{number}\r\n' for number in range(2000))
+    put(tmp_path, f"raw_orders/{DAY_1}/large.csv", f"{BOM}order_status,order_id\r\n{lines}")
+    loaded = CsvFolders(spark, str(tmp_path), single_line_records=True, small_file_bytes=100).read(ORDERS)
+    assert values(loaded, "order_id", "order_status") == [(number, "a, b") for number in range(2000)]
+    assert loaded.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_declared_columns_can_be_retyped_and_added_and_layers_can_be_csv(open_lake, tmp_path):
+    files = {
+        "raw_customers": "customer_id,state,tier\nC-1,CA,gold\n",
+        "raw_orders": "order_id,customer_id,order_status\nO-1,C-1,SHIPPED\n",
+        "raw_order_items": "order_item_id,order_id,product_id,quantity,unit_price\n1,O-1,1,3,0.125\n2,O-1,1,-1,1\n",
+        "raw_products": "product_id\n1\n",
+    }
+    for name, content in files.items():
+        put(tmp_path, f"Raw/{name}/{DAY_1}/file.csv", content)
+    columns = {
+        "raw_customers": {"customer_id": "string", "tier": "string"},
+        "raw_orders": {"order_id": "string", "customer_id": "string"},
+        "raw_order_items": {"order_id": "string", "unit_price": "decimal(10,3)"},
+    }
+    lake = open_lake(columns=columns, layer_format="csv", csv_path=str(tmp_path / "gold"))
+    lake.run()
+    assert values(lake.silver.read(lake.tables["raw_customers"]), "tier") == ["gold"]
+    assert values(lake.silver.quarantine(lake.tables["raw_order_items"]).read(), "order_item_id") == [2]
+    assert values(lake.export.read(), "order_id", "customer_id", "order_total") == [("O-1", "C-1", Decimal("0.375"))]
+    assert {file.suffix for layer in ("bronze", "silver") for file in tmp_path.glob(f"{layer}/*/*/part-*")} == {".csv"}
+
+
+def test_strict_columns_keep_a_drifted_batch_out_until_it_is_mended(open_lake, tmp_path):
+    lake, path = open_lake(bronze_rules=BronzeRules(strict_columns=True)), f"Raw/raw_orders/{DAY_1}/file.csv"
+    put(tmp_path, path, "order_id,coupon\n1,x\n")
+    with pytest.raises(DriftError, match="lack the columns .* and have the extra columns"):
+        lake.load_bronze([ORDERS])
+    assert lake.bronze.read(ORDERS).count() == 0
+
+    put(tmp_path, path, ",".join(ORDERS.columns) + "\n2\n")
+    lake.load_bronze([ORDERS])
+    assert values(lake.bronze.read(ORDERS), "order_id") == [2]
+
+
+def test_bronze_can_drop_copies_and_keep_the_text_of_bad_cells(open_lake, tmp_path):
+    lake = open_lake(bronze_rules=BronzeRules(drop_copies=True, quarantine_bad_cells=True))
+    put(tmp_path, f"Raw/raw_order_items/{DAY_1}/file.csv", "order_item_id,quantity\n1,1\n1,1\n2,two\n")
+    lake.load_bronze([ITEMS])
+    assert values(lake.bronze.read(ITEMS), "order_item_id", "quantity") == [(1, 1), (2, None)]
+    assert values(lake.bronze.bad_records(ITEMS).read(), "cells", "reason") == [(["2", "two"], "unreadable quantity")]
+
+
 def test_missing_table_folders_are_no_error(spark, tmp_path):
     folders = CsvFolders(spark, str(tmp_path))
     assert folders.versions(ORDERS) == {}
@@ -88,7 +163,7 @@ def test_export_has_plain_folders_and_a_header(spark, tmp_path):
     files = sorted(tmp_path.glob("fact_sales/*/*/*.csv"))
     assert [file.parts[-3:-1] for file in files] == [("CA", DAY_1), ("N%2FY", DAY_1)]
     header, row = csv.reader(files[0].read_text().splitlines())
-    assert header == list(FILE_TYPES)
+    assert [*header, "state", "batch"] == list(FACT_TYPES)
     assert row == ["1", "1", "Ann", "Oak", "CA", "20240301", "SHIPPED", "0.00", "1"]
 
 

@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from smeltery.functions.casts import parse_as, type_tests
-from smeltery.functions.csv_text import BYTE_ORDER_MARK, header_names, record_texts, split_cells
+from smeltery.functions.casts import fitting_types, narrowest_type, parse_as
+from smeltery.functions.csv_text import BYTE_ORDER_MARK, header_names, split_file
 from smeltery.functions.dates import date_key, key_date, leading_date, week_start
 from smeltery.functions.stamps import file_stamp, is_late, stamp_seconds
 from smeltery.functions.text import ascii_upper, match_form, or_default
@@ -26,15 +26,12 @@ def check(spark, expression, expected):
     assert evaluate(spark, expression, expected) == expected
 
 
-def parsed(content):
-    return F.transform(record_texts(content), split_cells)
-
-
 def test_file_stamp_is_the_first_one_before_csv(spark):
     expected = {
         "orders_20240210_230327.csv": "20240210_230327",
         "a_00000000_999999.csv_20240210_230327.csv": "00000000_999999",
         "orders_20240210_230327.csv.tmp": "20240210_230327",
+        "old.csv_20240210_230327.csv": "20240210_230327",
         "orders_20240210_230327 (1).csv": "",
         "orders_20240210_230327.CSV": "",
         "orders_٢٠٢٤٠٢١٠_230327.csv": "",
@@ -89,10 +86,7 @@ def test_numbers_are_read_strictly(spark):
     check(spark, lambda text: parse_as(text, "decimal(18,2)"), amounts)
 
 
-def test_type_tests_go_from_narrow_to_wide(spark):
-    def narrowest(text):
-        return F.coalesce(*(F.when(fits, name) for name, fits in type_tests(text).items()))
-
+def test_types_are_inferred_from_narrow_to_wide(spark):
     expected = {
         "-7": "int",
         "2147483648": "bigint",
@@ -102,9 +96,9 @@ def test_type_tests_go_from_narrow_to_wide(spark):
         "tRUE": "boolean",
         "2024-02-29": "date",
         "2024-03-10T02:30:00": "timestamp",
-        **dict.fromkeys(["2024-02-30", "2024-02-29 24:00:00", ".5", "falſe"]),
+        **dict.fromkeys(["2024-02-30", "2024-02-29 24:00:00", ".5", "falſe", None], "string"),
     }
-    check(spark, narrowest, expected)
+    check(spark, lambda text: narrowest_type(fitting_types(text)), expected)
 
 
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
@@ -117,10 +111,10 @@ def test_csv_text_reads_back_whatever_a_csv_writer_wrote(spark, lines, quoting,
     written = io.StringIO(newline="")
     csv.writer(written, quoting=quoting).writerows(lines)
     content = start + written.getvalue()
-    found = evaluate(spark, lambda text: F.struct(parsed(text), header_names(text)), [content])[content]
+    found = evaluate(spark, lambda text: F.struct(split_file(text), header_names(text)), [content])[content]
     assert tuple(found) == (lines, lines[0] if lines else [])
 
 
 def test_csv_text_handles_a_huge_cell_and_a_huge_record(spark):
     content = '"' + 'a""\n' * 300_000 + '"' + ",b" * 100_000
-    assert evaluate(spark, parsed, [content])[content] == [['a"\n' * 300_000, *["b"] * 100_000]]
+    assert evaluate(spark, split_file, [content])[content] == [['a"\n' * 300_000, *["b"] * 100_000]]

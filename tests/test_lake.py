@@ -11,10 +11,11 @@ import pytest
 from smeltery import Lake, Settings
 from smeltery.cli import main
 from smeltery.plans.gold import GoldReport
+from smeltery.plans.lake import Backlog
 from smeltery.queries.statements import statement
 from smeltery.settings import GoldRules, SilverRules
+from smeltery.sinks.layers import SilverLayer
 from smeltery.sinks.ledger import Ledger
-from smeltery.sinks.partitioned import PartitionedTable
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, TABLE_NAMES, TABLES
 from tests import awkward_data
 from tests.comparison import assert_matches_sql
@@ -54,7 +55,7 @@ def test_late_corrections_leave_nothing_stale_for_any_reader(spark, open_lake, i
     inbox.deliver(deliveries([customer(1, "TX", file=EVENING)], items=[item(2, 1, file=EVENING)]))
     assert lake.run().exported == [DAY_1]
     assert lake.silver.quarantine(ITEMS).read().count() == 0
-    for facts in (spark.read.parquet(str(tmp_path / "gold/fact_sales")), lake.gold.read(), lake.export.read()):
+    for facts in (spark.read.parquet(str(tmp_path / "gold/table=fact_sales")), lake.gold.read(), lake.export.read()):
         assert values(facts, "state", "order_count") == [("TX", 2)]
 
 
@@ -84,7 +85,7 @@ def test_runs_on_files_in_any_order_end_like_one_run_on_all(open_lake, inbox, aw
 @pytest.mark.parametrize("layer", ["bronze", "silver", "gold"])
 def test_a_stop_between_writing_and_recording_is_made_good(open_lake, inbox, tmp_path, monkeypatch, layer):
     def record_elsewhere(ledger, versions, record=Ledger.record):
-        if ledger.folder.uri.startswith(str(tmp_path / layer)):
+        if ledger.file.folder.uri.startswith(str(tmp_path / layer)):
             raise OSError("stopped")
         record(ledger, versions)
 
@@ -99,18 +100,18 @@ def test_a_stop_between_writing_and_recording_is_made_good(open_lake, inbox, tmp
     assert values(open_lake().gold.read(), "order_id", "order_count") == [(1, 1)]
 
 
-def test_a_failure_in_one_table_fails_the_job_and_loses_no_readmission(open_lake, inbox, tmp_path, monkeypatch):
-    def write_elsewhere(stored, rows, write=PartitionedTable.write):
-        if stored.location.uri == str(tmp_path / "silver" / ORDERS.name):
+def test_a_failure_in_one_table_fails_the_job_and_loses_no_readmission(open_lake, inbox, monkeypatch):
+    def write_others(silver, table, *arguments, replace=SilverLayer.replace):
+        if table == ORDERS:
             raise OSError("disk full")
-        write(stored, rows)
+        replace(silver, table, *arguments)
 
     lake = open_lake(bronze_path=None)
     inbox.deliver(deliveries(orders=[order(1, 1)]))
     lake.refine_silver()
     inbox.deliver(deliveries([customer(1, batch=DAY_2)]))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(PartitionedTable, "write", write_elsewhere)
+        patch.setattr(SilverLayer, "replace", write_others)
         lake.refine_silver()
     assert lake.refine_silver() == {ORDERS.name: [DAY_1]}
     assert values(lake.silver.read(ORDERS), "order_id") == [1]
@@ -128,7 +129,7 @@ def test_gold_reports_counts_and_finishes_batches_without_sales(open_lake, inbox
 def test_quarantine_has_folders_only_for_batches_with_such_rows(open_lake, inbox, tmp_path):
     inbox.deliver(one_sale(1), deliveries(items=[item(2, 1, quantity=-1, batch=DAY_2)]))
     open_lake(bronze_path=None).refine_silver([ITEMS])
-    assert [path.name for path in tmp_path.glob("silver/quarantine/*/batch=*")] == [f"batch={DAY_2}"]
+    assert [path.name for path in tmp_path.glob("silver/table=*_quarantine/batch=*")] == [f"batch={DAY_2}"]
 
 
 def test_optional_silver_rules(open_lake, inbox):
@@ -138,6 +139,37 @@ def test_optional_silver_rules(open_lake, inbox):
     assert values(lake.silver.read(CUSTOMERS), "batch", "state") == [(DAY_2, "TX")]
 
 
+def test_daily_replay_admits_a_row_only_for_a_parent_that_is_not_later(open_lake, inbox):
+    lake = open_lake(bronze_path=None, silver_rules=SilverRules(replay_daily=True))
+    inbox.deliver(deliveries(orders=[order(1, 1, batch=DAY_2)]))
+    steps = [([], ["unknown_parent"]), ([customer(1, batch=DAY_3)], ["later_parent"]), ([customer(1)], [])]
+    for customers, reasons in steps:
+        inbox.deliver(deliveries(customers))
+        lake.refine_silver([ORDERS])
+        assert values(lake.silver.orphans(ORDERS).read(), "reason") == reasons
+    assert values(lake.silver.read(ORDERS), "order_id") == [1]
+
+
+def test_the_backlog_moves_from_layer_to_layer(open_lake, inbox, tmp_path):
+    lake, everywhere = open_lake(), dict.fromkeys(TABLE_NAMES, [DAY_1])
+    inbox.deliver(one_sale(1))
+    delivered = files_under(tmp_path)
+    assert lake.backlog() == Backlog(everywhere, {}, [], [])
+    assert files_under(tmp_path) == delivered
+    lake.load_bronze()
+    assert lake.backlog() == Backlog({}, everywhere, [], [])
+    lake.refine_silver()
+    assert lake.backlog() == Backlog({}, {}, [DAY_1], [])
+
+
+def test_redo_applies_changed_rules_to_the_named_batches_only(open_lake, inbox):
+    inbox.deliver(one_sale(1, "ca"), one_sale(2, "ca", DAY_2))
+    open_lake().run()
+    lake = open_lake(silver_rules=SilverRules(standardize=True))
+    assert lake.redo([DAY_2, "never delivered"]).gold.batches == [DAY_2]
+    assert values(lake.gold.read(), "batch", "state") == [(DAY_1, "ca"), (DAY_2, "CA")]
+
+
 def test_drifted_deliveries_are_loaded_with_a_warning(open_lake, inbox, caplog):
     (file,) = Path(inbox.path, "raw_products.parquet").iterdir()
     pq.write_table(pa.table({"batch": [DAY_1], "colour": ["red"], "product_id": [1], "file_name": ["p.csv"]}), file)

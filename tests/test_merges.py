@@ -7,7 +7,7 @@ from smeltery.plans.merges import ActiveOrders, AddressHistory, CurrentCustomers
 from smeltery.queries.statements import statement
 from smeltery.runtime import small_frame
 from smeltery.sinks.keyed import IDS_PER_RUN, KeyedTable
-from smeltery.sinks.ledger import Ledger
+from smeltery.sinks.ledger import ProgressFile
 from smeltery.sources.deliveries import ParquetDeliveries
 from smeltery.tables import ORDERS
 from tests.comparison import assert_matches_sql
@@ -77,7 +77,7 @@ class TestKeyedTable:
 
     def test_a_merge_that_stops_before_its_commit_changes_nothing(self, spark, table, monkeypatch):
         with monkeypatch.context() as patch:
-            patch.setattr(Ledger, "record", lambda ledger, versions: None)
+            patch.setattr(ProgressFile, "update", lambda file, changed: None)
             table.merge(self.ids(spark, 1, 3), self.toggle)
         assert values(table.read(), "id") == [1, IDS_PER_RUN]
         table.merge(self.ids(spark, 2), self.toggle)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.dedupe import newest_per_batch
 from smeltery.operators.joins import flag_matched, keep_matched
 from smeltery.queries import layers, quality, reports
-from smeltery.sinks.partitioned import PartitionedTable
+from smeltery.sinks.partitioned import PartitionedTable, by_folder
 from smeltery.sources.deliveries import ParquetDeliveries
 from smeltery.tables import ITEMS, PRODUCTS
 
@@ -48,7 +48,7 @@ def test_dedupe_thins_out_a_hot_key_before_the_shuffle(spark, small_dir):
 def test_a_hot_folder_is_written_by_several_tasks_and_a_small_one_by_one(spark, configure, skewed, tmp_path):
     configure(TINY_PARTITIONS)
     table = PartitionedTable(spark, str(tmp_path), {"payload": "bigint", "batch": "string"})
-    table.write(skewed.selectExpr("payload", "if(key = 1, 'small', 'hot') AS batch"))
+    table.write(by_folder(skewed.selectExpr("payload", "if(key = 1, 'small', 'hot') AS batch"), "batch"))
     assert len(list(tmp_path.glob("batch=hot/*.parquet"))) > 3
     assert len(list(tmp_path.glob("batch=small/*.parquet"))) == 1
     assert len(table.read(["small"]).inputFiles()) == 1

@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped after every delivery, and made to repeat a micro-batch."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -7,12 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from smeltery import Lake, Settings
 from smeltery.audits.layers import rows_by_destination
-from smeltery.sinks.layers import GoldLayer, SilverLayer
+from smeltery.settings import SettingsError
+from smeltery.sinks.layers import BronzeLayer, GoldLayer, SilverLayer
 from smeltery.sources.csv_table import FILE_TABLE_TYPES
+from smeltery.sources.deliveries import FrameSource
 from smeltery.streaming.layers import (
-    StreamedBronze,
     stream_csv_to_bronze,
+    stream_lake,
     stream_to_bronze,
     stream_to_gold,
     stream_to_silver,
@@ -33,6 +37,7 @@ from tests.rows import (
     item,
     one_sale,
     order,
+    put,
     stamped,
     values,
 )
@@ -56,7 +61,7 @@ def streams(spark, inbox):
 
 @pytest.fixture
 def bronze(spark, tmp_path):
-    return StreamedBronze(spark, str(tmp_path / "bronze"))
+    return BronzeLayer(spark, str(tmp_path / "bronze"))
 
 
 @pytest.fixture
@@ -121,11 +126,32 @@ def test_csv_files_are_routed_by_table_and_read_by_their_own_header(spark, bronz
     assert "extra columns ['coupon']" in caplog.text
 
 
+def test_a_lake_is_streamed_from_csv_folders_and_refuses_a_second_feeder(spark, drain, tmp_path):
+    paths = {f"{layer}_path": str(tmp_path / layer) for layer in ("raw", "bronze", "silver", "gold", "csv")}
+    lake = Lake(spark, Settings(**paths))
+    put(tmp_path, f"raw/raw_customers/{DAY_1}/a.csv", "customer_id,state\n1,CA\n")
+    put(tmp_path, f"raw/raw_orders/{DAY_1}/a.csv", "order_id,customer_id,order_status\n1,1,SHIPPED\n")
+    put(tmp_path, f"raw/raw_order_items/{DAY_1}/a.csv", "order_item_id,order_id,product_id\n1,1,1\n")
+    put(tmp_path, f"raw/raw_products/{DAY_1}/a.csv", "product_id\n1\n")
+    drain(lambda schedule: stream_lake(lake, schedule))
+    assert values(lake.export.read(), "state", "order_count") == [("CA", 1)]
+
+    put(tmp_path, f"raw/raw_order_items/{DAY_1}/late.csv", "product_id,order_id,order_item_id\n1,1,2\n")
+    os.utime(tmp_path / f"raw/raw_order_items/{DAY_1}/late.csv", (1_000_000, 1_000_000))
+    drain(lambda schedule: stream_lake(lake, schedule))
+    assert values(lake.export.read(), "state", "order_count") == [("CA", 2)]
+
+    with pytest.raises(SettingsError, match="not by the batch job"):
+        lake.load_bronze()
+    with pytest.raises(SettingsError, match="is fed by the stream"):
+        stream_lake(lake, Schedule(str(tmp_path / "another checkpoint")))
+
+
 def test_corrections_move_items_between_silver_and_quarantine(spark, inbox, streams, bronze, drain, tmp_path):
     silver, orders = SilverLayer(spark, str(tmp_path / "silver")), stamped(spark, ORDERS, [order(1, 1)])
 
     def start(schedule):
-        return stream_to_silver(streams[ITEMS], ITEMS, bronze, silver, schedule, parents=orders)
+        return stream_to_silver(streams[ITEMS], ITEMS, bronze, silver, schedule, parents=FrameSource({ORDERS: orders}))
 
     inbox.deliver(deliveries(items=[item(1, 1), item(2, 1, quantity=-1), item(3, 1), item(4, 9, file=EVENING)]))
     drain(start)
@@ -143,12 +169,12 @@ def test_gold_follows_late_rows_and_rewrites_only_affected_batches(spark, inbox,
 
     inbox.deliver(one_sale(1), one_sale(2), {**one_sale(3, batch=DAY_2), CUSTOMERS: []}, one_sale(4, batch=DAY_3))
     drain(start)
-    unaffected = files_under(tmp_path / "gold/fact_sales" / f"batch={DAY_3}")
+    unaffected = files_under(tmp_path / "gold/table=fact_sales" / f"batch={DAY_3}")
     late_customers = [customer(1, "TX", file=EVENING), customer(3)]
     inbox.deliver(deliveries(late_customers, [order(2, 2, "CANCELLED", file=EVENING)]))
     drain(start, with_failure=True)
     assert values(gold.read(), "order_id", "state") == [(1, "TX"), (3, "Unknown"), (4, "CA")]
-    assert unaffected and files_under(tmp_path / "gold/fact_sales" / f"batch={DAY_3}") == unaffected
+    assert unaffected and files_under(tmp_path / "gold/table=fact_sales" / f"batch={DAY_3}") == unaffected
 
 
 def test_matches_include_both_bounds_whichever_side_comes_first(spark, inbox, streams, drain, tmp_path):
