@@ -8,7 +8,7 @@ from smeltery.functions.csv_text import split_file
 from smeltery.operators.joins import lookup
 from smeltery.runtime import use_all_cores
 from smeltery.sources.csv_records import by_table, cell
-from smeltery.sources.csv_table import parse, records, with_header
+from smeltery.sources.csv_table import file_records, with_header
 from smeltery.sources.listing import is_raw_file, raw_files
 
 
@@ -55,7 +55,7 @@ def column_types(files: DataFrame) -> DataFrame:
     # Header lines stay in as records without values, so that a file with no others lists its columns.
     text = F.when(F.col("record_number") > 0, F.nullif(F.get("cells", F.col("position")), F.lit("")))
     cells = (
-        records(parse(raw_files(files)), keep_headers=True)
+        file_records(raw_files(files), keep_headers=True)
         .select("*", F.posexplode_outer("header").alias("position", "column_name"))
         .withColumn("text", text)
     )
@@ -79,10 +79,10 @@ def extra_values(files: DataFrame) -> DataFrame:
 
     Only the files that have such a name are parsed beyond their header.
     """
-    drifted = with_header(raw_files(files)).where(F.size(_extra_columns()) > 0)
+    drifted = with_header(raw_files(files)).withColumn("extra", _extra_columns()).where("size(extra) > 0")
     record_key = cell(by_table(lambda table: F.lit(table.key))).alias("record_key")
     return (
-        records(parse(drifted).withColumn("extra", _extra_columns()))
+        file_records(drifted)
         .withColumn("column_name", F.explode_outer("extra"))
         .select("table_name", "batch", "path", record_key, "column_name", cell(F.col("column_name")).alias("raw_value"))
         .where("raw_value IS NOT NULL")

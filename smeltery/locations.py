@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Options for a writer. On a mounted disk, Hadoop would put a hidden checksum file beside every file
+# that it writes, doubling their number. HDFS and object stores are not affected.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class Location:
     """A path such as ``gs://bucket/Bronze``, ``hdfs:///lake`` or ``/data/lake``.
@@ -50,16 +53,15 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        folder, separator, _ = self.uri.rpartition("/")
-        draft = Location(self.spark, f"{folder}{separator}.draft-{uuid.uuid4().hex}", self._ancestor)
-        stream = self._file_system.create(draft._path, False)
+    def write_text(self, text: str, replace: bool = False) -> None:
+        """Write a small UTF-8 file, which must be new unless ``replace`` is set."""
+        if not replace and self.exists():
+            raise FileExistsError(self.uri)
+        stream = self._file_system.create(self._path, replace)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. Nothing is replaced: the target must not exist."""

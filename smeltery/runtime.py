@@ -8,14 +8,14 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.locations import Location
+from smeltery.locations import NO_CHECKSUM_FILES, Location
 from smeltery.tables import ColumnTypes, ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -55,9 +55,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later steps read only the columns they need, and their joins are planned on its real size.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+    with small_file_settings(spark):
+        rows.write.options(**NO_CHECKSUM_FILES).parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -92,10 +93,19 @@ def session_default(spark: SparkSession, key: str, value: str) -> Iterator[None]
                     spark.conf.unset(key)
 
 
-def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """For opening a table of many folders, where Spark would start a task for each one."""
+@contextmanager
+def small_file_settings(spark: SparkSession) -> Iterator[None]:
+    """For a block that may list or read thousands of small files.
+
+    Spark would start a task to list each folder and another for every 32 files, yet read a file of
+    a few megabytes with one task. Here both get about a task per core. Large scans stay as they are.
+    """
     cores = str(spark.sparkContext.defaultParallelism)
-    return session_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    with (
+        session_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores),
+        session_default(spark, "spark.sql.files.openCostInBytes", "512k"),
+    ):
+        yield
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -129,10 +139,10 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame, column: str) -> DataFrame:
-    """Cut a small scan into one range of ``column`` per core, ahead of costly work on each row.
+    """Deal a small scan over all cores by a unique ``column``, ahead of costly work on each row.
 
     A few Parquet row groups would otherwise leave most cores idle. A scan that has more tasks than
     there are cores is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartitionByRange(cores, column) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, column) if scan.rdd.getNumPartitions() <= cores else scan

@@ -10,9 +10,9 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.locations import Location
+from smeltery.locations import NO_CHECKSUM_FILES, Location
 from smeltery.operators.sales import FACT_TYPES
-from smeltery.runtime import map_concurrently, one_listing_task_per_core, small_frame
+from smeltery.runtime import map_concurrently, small_file_settings, small_frame
 from smeltery.sinks.formats import CSV
 from smeltery.sinks.ledger import Ledger
 from smeltery.sinks.partitioned import by_folder, folder_value, write_folders
@@ -72,10 +72,10 @@ class CsvExport:
             staged[batch].move_to(folder / batch)
         for batch in published:
             rows = self._read_files(staged[batch].uri) if batch in staged else small_frame(self.spark, self.file_types)
-            rows.write.save((folder / batch).uri, mode="overwrite", **CSV)
+            rows.write.options(**NO_CHECKSUM_FILES).save((folder / batch).uri, mode="overwrite", **CSV)
 
     def _read_files(self, folders: str) -> DataFrame:
-        with one_listing_task_per_core(self.spark):
+        with small_file_settings(self.spark):
             return self.spark.read.load(folders, schema=ddl(self.file_types), recursiveFileLookup=True, **CSV)
 
 

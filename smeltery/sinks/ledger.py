@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from operator import itemgetter
 from typing import Any
 
 from smeltery.locations import Location
@@ -20,12 +21,14 @@ from smeltery.tables import Versions
 class ProgressFile:
     """A small JSON object in a hidden folder of a table, which changes all at once or not at all.
 
-    Each change is a new numbered file with the whole object, so all but the last are only history.
-    A table may have one writer at a time.
+    There are two numbered copies, and each change overwrites the older one. A write that is cut off
+    leaves invalid JSON, so the other copy stays in force. That needs no atomic rename, which object
+    stores lack, and nothing piles up however long a stream runs. A table may have one writer at a time.
     """
 
     def __init__(self, table_folder: Location, name: str = "_progress") -> None:
         self.folder = table_folder / name
+        self._copies = (self.folder / "even.json", self.folder / "odd.json")
 
     def load(self) -> dict[str, Any]:
         """The current object; empty before the first change."""
@@ -36,13 +39,16 @@ class ProgressFile:
         number, before = self._latest()
         after = {key: value for key, value in before.items() if key not in without} | dict(changed)
         if after != before:
-            (self.folder / f"{number + 1:012d}.json").write_text(json.dumps(after, indent=1, sort_keys=True))
+            text = json.dumps({"number": number + 1, "entries": after}, indent=1, sort_keys=True)
+            self._copies[(number + 1) % 2].write_text(text, replace=True)
 
     def _latest(self) -> tuple[int, dict[str, Any]]:
-        files = self.folder.children()
-        if not files:
-            return 0, {}
-        return int(files[-1].name.removesuffix(".json")), json.loads(files[-1].read_text())
+        intact = [{"number": 0, "entries": {}}]
+        for copy in filter(Location.exists, self._copies):
+            with suppress(json.JSONDecodeError):
+                intact.append(json.loads(copy.read_text()))
+        latest = max(intact, key=itemgetter("number"))
+        return latest["number"], latest["entries"]
 
 
 class Ledger:

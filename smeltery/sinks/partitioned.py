@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from posixpath import dirname
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.locations import Location
-from smeltery.runtime import map_concurrently, one_listing_task_per_core, session_default, small_frame
+from smeltery.locations import NO_CHECKSUM_FILES, Location
+from smeltery.runtime import map_concurrently, session_default, small_file_settings, small_frame
 from smeltery.sinks.formats import PARQUET, Options
 from smeltery.tables import ColumnTypes, ddl
 
@@ -33,10 +34,14 @@ def by_folder(rows: DataFrame, *columns: str) -> DataFrame:
 
 def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: Options) -> None:
     """Replace the folders into which ``rows`` fall and leave all others as they are."""
-    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    spark = rows.sparkSession
+    writer = rows.write.partitionBy(*partition_by).options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
     # Creating a file costs the same however few rows go into it, so Spark is kept from handing
     # hundreds of small folders to a single task.
-    with session_default(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
+    with (
+        session_default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"),
+        small_file_settings(spark),
+    ):
         writer.save(path, mode="overwrite", **file_format)
 
 
@@ -67,7 +72,7 @@ class PartitionedTable:
         if not folders:
             return small_frame(self.spark, self.types)
         reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.location.uri)
-        with one_listing_task_per_core(self.spark):
+        with small_file_settings(self.spark):
             return reader.load(folders, **self.file_format).selectExpr(*map(self._restored, self.types))
 
     def write(self, rows: DataFrame) -> None:
@@ -84,12 +89,14 @@ class PartitionedTable:
         """Make what a block writes the whole content of the given parts.
 
         A folder of these parts that gets no new rows, such as a state that the batch's last order
-        has left, would keep its old ones. It is written anew without rows.
+        has left, would keep its old ones. No two writes use the same file name, so such a folder is
+        known by its unchanged files. It is written anew without rows.
         """
-        before = [leaf for folder in self._part_folders(parts) for leaf in self._leaves(folder, 1)]
+        old_files = set(self.read(parts).inputFiles())
         yield
-        outdated = [folder for folder, old_file in before if old_file.exists()]
-        map_concurrently(self.spark, self._write_without_rows, outdated)
+        if old_files:
+            unchanged = old_files.intersection(self.read(parts).inputFiles())
+            map_concurrently(self.spark, self._write_without_rows, {unquote(dirname(uri)) for uri in unchanged})
 
     def _part_folders(self, parts: Collection[object] | None) -> list[Location]:
         folders = [child for child in self.location.children() if child.name.startswith(f"{self.partition_by[0]}=")]
@@ -98,18 +105,9 @@ class PartitionedTable:
         wanted = set(map(str, parts))
         return [folder for folder in folders if folder_value(folder) in wanted]
 
-    def _leaves(self, folder: Location, depth: int) -> Iterator[tuple[Location, Location]]:
-        """Each innermost folder with one of its files. No two writes use the same file name."""
-        children = folder.children()
-        if depth < len(self.partition_by):
-            for child in children:
-                yield from self._leaves(child, depth + 1)
-        elif children:
-            yield folder, children[0]
-
-    def _write_without_rows(self, folder: Location) -> None:
+    def _write_without_rows(self, folder: str) -> None:
         nothing = small_frame(self.spark, self.types).drop(*self.partition_by)
-        nothing.write.save(folder.uri, mode="overwrite", **self.file_format)
+        nothing.write.options(**NO_CHECKSUM_FILES).save(folder, mode="overwrite", **self.file_format)
 
     def _restored(self, column: str) -> str:
         """Partition values are never null here, but Spark reads an empty one back as null."""

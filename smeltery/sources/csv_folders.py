@@ -18,10 +18,10 @@ from smeltery.functions.csv_text import BYTE_ORDER_MARK, header_names
 from smeltery.functions.stamps import file_stamp
 from smeltery.locations import Location
 from smeltery.operators.counting import stack
-from smeltery.runtime import one_listing_task_per_core
+from smeltery.runtime import small_file_settings
 from smeltery.sources.base import Delivery, Drift
 from smeltery.sources.csv_records import typed_rows
-from smeltery.sources.csv_table import HeaderWatch, parse, records
+from smeltery.sources.csv_table import HeaderWatch, by_batch, parse, records
 from smeltery.sources.listing import RAW, raw_files
 from smeltery.tables import TABLE_NAMES, TABLES, Table, Versions, ddl
 
@@ -81,7 +81,8 @@ class CsvFolders:
         newest = F.max(F.unix_millis("modificationTime"))
         version = F.format_string("%d files, %d bytes, until %d", F.count("*"), F.sum("length"), newest)
         files = _delivered(self._scan(table)).withColumn("path", _delivered_path(F.col("uri")))
-        return dict(raw_files(files).groupBy("batch").agg(version).collect())
+        with small_file_settings(self.spark):
+            return dict(raw_files(files).groupBy("batch").agg(version).collect())
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """The typed, stamped records of the given batches, or of all."""
@@ -90,7 +91,7 @@ class CsvFolders:
     def open(self, table: Table, batches: Collection[str] | None = None) -> Delivery:
         """The given batches, or all, with a check of their headers."""
         files = self._scan(table, batches)
-        small = parse(raw_files(as_file_table(files.where(self._is_small))))
+        small = parse(by_batch(raw_files(as_file_table(files.where(self._is_small)))))
         watch = HeaderWatch(small)
         large = self._by_header(_delivered(files.where(~self._is_small)))
         streamed = [self._stream(header, paths) for header, paths in large.items()]
@@ -108,7 +109,7 @@ class CsvFolders:
         """The files in the batch folders. Filters on ``_metadata`` apply before a file is opened."""
         folders = [child for child in (self.root / table.name).children() if batches is None or child.name in batches]
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        with one_listing_task_per_core(self.spark):
+        with small_file_settings(self.spark):
             return reader.load([_literal_path(folder.uri) for folder in folders])
 
     def _by_header(self, files: DataFrame) -> dict[Header, list[str]]:
@@ -123,7 +124,7 @@ class CsvFolders:
     def _stream(self, header: Header, paths: Sequence[str]) -> DataFrame:
         """The records of files that share a header."""
         positions = {f"_c{position}": "string" for position in range(len(header))}
-        with one_listing_task_per_core(self.spark):
+        with small_file_settings(self.spark):
             lines = self.spark.read.schema(ddl(positions)).options(**self._dialect).csv(list(paths))
         path = F.col("path")
         return lines.select(

@@ -32,11 +32,19 @@ def with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", header_names(F.col("content")))
 
 
+def by_batch(files: DataFrame) -> DataFrame:
+    """Bring each batch's files together in tasks of a normal size.
+
+    A scan deals small files out at random, so each would otherwise become a small file in bronze too.
+    """
+    return files.hint("rebalance", "batch")
+
+
 def parse(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` with its ``timestamp``, ``header`` and ``lines`` of cells."""
     parsed = {"timestamp": file_stamp("path"), "lines": split_file(F.col("content"))}
     header = F.coalesce(F.get("lines", 0), F.array())
-    return use_all_cores(files, "path").withColumns(parsed).drop("content").withColumn("header", header)
+    return files.withColumns(parsed).drop("content").withColumn("header", header)
 
 
 def records(parsed: DataFrame, keep_headers: bool = False) -> DataFrame:
@@ -49,6 +57,11 @@ def records(parsed: DataFrame, keep_headers: bool = False) -> DataFrame:
     return lines.where(F.col("record_number") >= (0 if keep_headers else 1))
 
 
+def file_records(files: DataFrame, keep_headers: bool = False) -> DataFrame:
+    """The :func:`records` in a scan of files, parsed on all cores."""
+    return records(parse(use_all_cores(files, "path")), keep_headers)
+
+
 class HeaderWatch:
     """Notes the different headers of parsed files while a job passes through them."""
 
@@ -75,11 +88,11 @@ class CsvFileTable:
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """The typed, stamped records of the given batches, or of all."""
-        return typed_rows(records(parse(self._of(table, batches))), table)
+        return typed_rows(file_records(self._of(table, batches)), table)
 
     def open(self, table: Table, batches: Collection[str] | None = None) -> Delivery:
         """The given batches, or all, with a check of their headers."""
-        parsed = parse(self._of(table, batches))
+        parsed = parse(by_batch(self._of(table, batches)))
         watch = HeaderWatch(parsed)
         rows = typed_rows(records(watch.files), table)
         return Delivery(rows, lambda: Drift.of(table, watch.headers()), records(parsed))

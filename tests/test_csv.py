@@ -75,7 +75,7 @@ def test_folders_can_be_audited_as_a_table_of_files(spark, awkward_dir, tmp_path
     assert values(raw_files(files), "path", "content") == values(raw_files(expected), "path", "content")
 
 
-def test_folders_go_to_published_gold_and_a_late_file_is_noticed(spark, small_dir, tmp_path, caplog):
+def test_folders_go_to_published_gold_and_a_late_file_is_noticed(open_lake, small_dir, tmp_path, caplog):
     lay_out(small_dir, tmp_path)
     lake = open_lake(csv_path=str(tmp_path / "gold"))
     batch = lake.run().bronze[ORDERS.name][0]
