@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.stamps import file_stamp
 from smeltery.operators.cleaning import valid_rows
-from smeltery.operators.counting import combine_counts, count_per_batch, stack_tables
+from smeltery.operators.counting import combine_counts, count_per_batch, stack, stack_tables
 from smeltery.operators.dedupe import newest_per_batch
 from smeltery.operators.joins import lookup
 from smeltery.tables import Frames, Table
@@ -43,28 +43,41 @@ def key_conflicts(delivered: Frames) -> DataFrame:
 
 
 def profile_columns(delivered: Frames) -> DataFrame:
-    """Per table, batch and column: rows, nulls, empty texts, exact distinct values and longest text."""
+    """Per table, batch and column: rows, nulls, empty texts, exact distinct values and longest text.
 
-    def cells(table: Table) -> DataFrame:
-        described = (
-            f"struct('{name}', {name in table.text_columns}, CAST({name} AS STRING))" for name in table.columns
-        )
-        return delivered[table].selectExpr(
-            "batch", f"inline(array({', '.join(described)})) AS (column_name, is_text, value)"
+    Columns of one type are counted together under a number each, so that no value is converted and
+    no name is shuffled.
+    """
+    columns = [(table, name) for table in delivered for name in table.columns]
+
+    def profile(sql_type: str) -> DataFrame:
+        def cells(table: Table) -> DataFrame:
+            numbered = ", ".join(f"{columns.index((table, name))}, {name}" for name in table.columns_of(sql_type))
+            return delivered[table].selectExpr(
+                "batch", f"stack({len(table.columns_of(sql_type))}, {numbered}) AS (number, value)"
+            )
+
+        length = F.length("value") if sql_type == "string" else F.lit(None).cast("int")
+        return (
+            stack(cells(table) for table in delivered if table.columns_of(sql_type))
+            .groupBy("number", "batch", "value")
+            .count()
+            .groupBy("number", "batch")
+            .agg(
+                F.sum("count").alias("n_rows"),
+                F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("n_null"),
+                F.sum(F.when(length == 0, F.col("count")).otherwise(0)).alias("n_empty"),
+                F.count("value").alias("n_distinct"),
+                F.max(length).alias("max_length"),
+            )
         )
 
-    return (
-        stack_tables(delivered, cells)
-        .groupBy("table_name", "batch", "column_name", "is_text", "value")
-        .count()
-        .groupBy("table_name", "batch", "column_name")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.expr("sum(if(value IS NULL, count, 0)) AS n_null"),
-            F.expr("sum(if(value = '', count, 0)) AS n_empty"),
-            F.count("value").alias("n_distinct"),
-            F.expr("max(length(value)) FILTER (WHERE is_text) AS max_length"),
-        )
+    profiles = stack(map(profile, sorted({table.types[name] for table, name in columns})))
+    return profiles.select(
+        F.get(F.lit([table.name for table, _ in columns]), "number").alias("table_name"),
+        "batch",
+        F.get(F.lit([name for _, name in columns]), "number").alias("column_name"),
+        *profiles.drop("number", "batch").columns,
     )
 
 

@@ -1,44 +1,50 @@
-"""Where rows drop out between silver and the sales facts."""
+"""Where rows drop out between silver and the sales facts.
 
-from pyspark.sql import DataFrame
+Items are counted per order first, so the questions about orders are asked of far fewer rows.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.money import line_total, total
-from smeltery.operators.cleaning import silver_rows
-from smeltery.operators.counting import combine_counts, count_per_batch
+from smeltery.functions.text import is_missing
+from smeltery.operators.cleaning import silver_rows, valid_rows
+from smeltery.operators.counting import combine_counts
 from smeltery.operators.dedupe import newest_per_batch
 from smeltery.operators.joins import flag_matched, lookup
-from smeltery.operators.sales import fact_counts, is_active, is_cancelled, product_keys, sales_facts
+from smeltery.operators.sales import is_active, is_cancelled
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Frames
 
+_ORDER = ["order_id", "batch"]
+_STAGES = ("orders", "items", "products", "customers", "active_orders", "lines", "lines_no_state", "facts")
+
 
 def stage_counts(bronze: Frames) -> DataFrame:
     """For every delivered batch, its silver rows, active orders, sold lines and facts."""
-    silver = {table: silver_rows(bronze, table) for table in (CUSTOMERS, ORDERS, ITEMS)}
-    silver[PRODUCTS] = product_keys(bronze[PRODUCTS])
-    counts = [
-        count_per_batch(silver[ORDERS], "n_orders"),
-        count_per_batch(silver[ITEMS], "n_items"),
-        count_per_batch(silver[PRODUCTS], "n_products"),
-        count_per_batch(silver[CUSTOMERS], "n_customers"),
-        count_per_batch(silver[ORDERS].where(is_active()), "n_active_orders"),
-        sales_facts(silver).groupBy("batch").agg(*fact_counts()),
-    ]
-    delivered = [rows.select("batch").distinct() for rows in bronze.values()]
-    return combine_counts(counts + delivered, ["batch"])
+    states = silver_rows(bronze, CUSTOMERS).select("customer_id", "batch", "state")
+    sales = (
+        lookup(_orders_with_items(bronze), states, ["customer_id", "batch"])
+        .groupBy("batch")
+        .agg(*_sales_counts(), F.sum(F.when(is_missing(F.col("state")), F.col("n_lines"))).alias("n_lines_no_state"))
+    )
+    products = bronze[PRODUCTS].groupBy("batch").agg(F.count_distinct("product_id").alias("n_products"))
+    customers = bronze[CUSTOMERS].groupBy("batch").agg(F.count_distinct("customer_id").alias("n_customers"))
+    return _for_all_batches(bronze, sales, products, customers).select("batch", *(f"n_{stage}" for stage in _STAGES))
 
 
-def batches_without_facts(counts: DataFrame) -> DataFrame:
-    """The batches in :func:`stage_counts` that give no facts, with the first reason that applies."""
+def batches_without_facts(bronze: Frames) -> DataFrame:
+    """The delivered batches that give no facts, with the first reason that applies."""
+    sales = _orders_with_items(bronze).groupBy("batch").agg(*_sales_counts())
+    products = bronze[PRODUCTS].groupBy("batch").agg(F.count("product_id").alias("n_products"))
     needed = ("orders", "items", "products", "facts")
-    reason = F.coalesce(*(F.when(F.col(f"n_{name}") == 0, f"no_{name}") for name in needed))
-    return counts.select("batch", reason.alias("reason")).where("reason IS NOT NULL")
+    reason = F.coalesce(*(F.when(F.col(f"n_{stage}") == 0, f"no_{stage}") for stage in needed))
+    return _for_all_batches(bronze, sales, products).select("batch", reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def item_outcomes(bronze: Frames) -> DataFrame:
     """Per batch, how many silver items reach gold and why the others do not, with their amounts."""
     orders = flag_matched(newest_per_batch(bronze[ORDERS], ORDERS), bronze[CUSTOMERS], ["customer_id"], "accepted")
-    items = flag_matched(silver_rows(bronze, ITEMS), bronze[PRODUCTS], ["product_id", "batch"], "has_product")
+    items = _silver_items_by(bronze, [*_ORDER, "has_product"], F.sum(line_total()).alias("amount"))
     outcome = (
         F.when(F.col("accepted").isNull(), "order_in_other_batch")
         .when(~F.col("accepted"), "order_rejected")
@@ -48,7 +54,37 @@ def item_outcomes(bronze: Frames) -> DataFrame:
         .otherwise("in_gold")
     )
     return (
-        lookup(items, orders.select("order_id", "batch", "order_status", "accepted"), ["order_id", "batch"])
+        lookup(items, orders.select(*_ORDER, "order_status", "accepted"), _ORDER)
         .groupBy("batch", outcome.alias("outcome"))
-        .agg(F.count("*").alias("n_items"), total(line_total()).alias("amount"))
+        .agg(F.sum("n_items").alias("n_items"), total("amount").alias("amount"))
     )
+
+
+def _silver_items_by(bronze: Frames, group: list[str], measure: Column) -> DataFrame:
+    """``n_items`` and one more ``measure`` per ``group``, which includes the order."""
+    items = valid_rows(newest_per_batch(bronze[ITEMS], ITEMS), ITEMS)
+    flagged = flag_matched(items, bronze[PRODUCTS], ["product_id", "batch"], "has_product")
+    groups = flagged.groupBy(*group).agg(F.count("*").alias("n_items"), measure)
+    return lookup(groups, bronze[ORDERS].select("order_id").distinct(), ["order_id"], "inner")
+
+
+def _orders_with_items(bronze: Frames) -> DataFrame:
+    """One row per batch and order id in silver orders or items. Only a sale has ``n_lines``."""
+    items = _silver_items_by(bronze, _ORDER, F.count_if("has_product").alias("n_with_product"))
+    both = silver_rows(bronze, ORDERS).join(items, _ORDER, "full")
+    return both.withColumn("n_lines", F.when(is_active(), F.col("n_with_product")))
+
+
+def _sales_counts() -> list[Column]:
+    """Aggregates over :func:`_orders_with_items`, where exactly the silver orders have a customer."""
+    return [
+        F.count("customer_id").alias("n_orders"),
+        F.sum("n_items").alias("n_items"),
+        F.count_if(is_active()).alias("n_active_orders"),
+        F.sum("n_lines").alias("n_lines"),
+        F.count_if(F.col("n_lines") > 0).alias("n_facts"),
+    ]
+
+
+def _for_all_batches(bronze: Frames, *counts: DataFrame) -> DataFrame:
+    return combine_counts([*counts, *(rows.select("batch").distinct() for rows in bronze.values())], ["batch"])

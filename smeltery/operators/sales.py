@@ -4,7 +4,7 @@ Orders, items, products and customers meet within their own batch. The batch is
 key, so any number of batches is one Spark job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from smeltery.operators.cleaning import valid_rows
 from smeltery.operators.dedupe import latest_per_key, newest_per_batch
 from smeltery.operators.joins import keep_matched, lookup
 from smeltery.settings import DEFAULT_STATE
-from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, TABLES, Frames, Table
+from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Frames, Table
 
 CANCELLED = "CANCELLED"
 
@@ -35,6 +35,30 @@ FACT_TYPES = {
     "batch": "string",
 }
 
+LINE_COLUMNS = (
+    "batch",
+    "order_item_id",
+    "order_id",
+    "customer_id",
+    "customer_name",
+    "customer_city",
+    "customer_state",
+    "order_date",
+    "order_status",
+    "product_id",
+    "product_name",
+    "category",
+    "quantity",
+    "unit_price",
+    "total_sales",
+)
+
+ALL_DETAILS = (CUSTOMERS, PRODUCTS)
+
+# What rows must share, apart from an id, in order to meet.
+_SAME_BATCH = ("batch",)
+_ANY_BATCH = ()
+
 
 def is_cancelled() -> Column:
     """Whether an order's status is exactly ``CANCELLED``; null if it has no status."""
@@ -46,37 +70,39 @@ def is_active() -> Column:
     return ~is_cancelled()
 
 
-def sales_lines(silver: Frames) -> DataFrame:
-    """One row per item whose active order and product are in its batch, with their details."""
-    orders = _with_customer(_active_orders(silver[ORDERS]), silver[CUSTOMERS], ["batch"], "left")
-    products = silver[PRODUCTS].select("product_id", "batch", "product_name", "category")
+def sales_lines(silver: Frames, details: Collection[Table] = ALL_DETAILS) -> DataFrame:
+    """One row per item whose active order and product are in its batch.
+
+    ``details`` are the tables whose descriptive columns are wanted. Each costs a wide join.
+    """
+    orders = _active_orders(silver[ORDERS])
+    if CUSTOMERS in details:
+        orders = _with_customer(orders, silver[CUSTOMERS], _SAME_BATCH, "left")
+    described = ["product_name", "category"] if PRODUCTS in details else []
+    products = silver[PRODUCTS].select("product_id", "batch", *described)
     ordered = lookup(silver[ITEMS], orders, ["order_id", "batch"], "inner")
-    return lookup(ordered, products, ["product_id", "batch"], "inner").select(
-        "batch",
-        "order_item_id",
-        "order_id",
-        "customer_id",
-        "customer_name",
-        "customer_city",
-        "customer_state",
-        "order_date",
-        "order_status",
-        "product_id",
-        "product_name",
-        "category",
-        "quantity",
-        "unit_price",
-        line_total().alias("total_sales"),
-    )
+    lines = lookup(ordered, products, ["product_id", "batch"], "inner").withColumn("total_sales", line_total())
+    return lines.select(*(name for name in LINE_COLUMNS if name in lines.columns))
 
 
-def sales_facts(silver: Frames, default_state: str = DEFAULT_STATE) -> DataFrame:
-    """One row per batch and order with a sold line: :func:`sales_lines` summed by order.
+def order_totals(silver: Frames, scope: Sequence[str] = _SAME_BATCH) -> DataFrame:
+    """The sales facts without the customer's name, city and state.
 
-    Items are summed before they meet their order, so customer text is never copied onto items
-    and even a huge order crosses the network as one row per task.
+    Items are summed before they meet their order, so no text is ever copied onto items and even a
+    huge order crosses the network as one row per task.
     """
-    return _facts(silver, ["batch"], "left", default_state)
+    product_key, order_key = ["product_id", *scope], ["order_id", *scope]
+    totals = (
+        lookup(silver[ITEMS], silver[PRODUCTS].select(*product_key), product_key, "left_semi")
+        .groupBy(*order_key)
+        .agg(F.sum(line_total()).alias("order_total"), F.count("*").alias("order_count"))
+    )
+    return _active_orders(silver[ORDERS]).join(totals, order_key)
+
+
+def sales_facts(silver: Frames, default_state: str = DEFAULT_STATE) -> DataFrame:
+    """One row per batch and order with a sold line: :func:`sales_lines` summed by order."""
+    return _routed(_with_customer(order_totals(silver), silver[CUSTOMERS], _SAME_BATCH, "left"), default_state)
 
 
 def facts_across_batches(bronze: Frames, default_state: str = DEFAULT_STATE) -> DataFrame:
@@ -84,8 +110,9 @@ def facts_across_batches(bronze: Frames, default_state: str = DEFAULT_STATE) ->
 
     Unlike :func:`sales_facts`, this lets late items and later cancellations reach their order.
     """
-    latest = {table: valid_rows(latest_per_key(bronze[table], table), table) for table in TABLES}
-    return _facts(latest, [], "inner", default_state)
+    latest = {table: valid_rows(latest_per_key(bronze[table], table), table) for table in (CUSTOMERS, ORDERS, ITEMS)}
+    totals = order_totals({**latest, PRODUCTS: bronze[PRODUCTS].select("product_id").distinct()}, _ANY_BATCH)
+    return _routed(_with_customer(totals, latest[CUSTOMERS], _ANY_BATCH, "inner"), default_state)
 
 
 def restatements(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
@@ -124,48 +151,41 @@ def dated(sales: DataFrame) -> DataFrame:
     return sales.where("order_date IS NOT NULL").withColumn("sales_date", key_date(F.col("order_date")))
 
 
-def clean_for_lines(rows: DataFrame, table: Table, all_customers: DataFrame) -> DataFrame:
-    """Clean bronze rows as far as it shows in the sold lines.
+def clean_for_sales(
+    rows: DataFrame, table: Table, all_customers: DataFrame, details: Collection[Table] = ()
+) -> DataFrame:
+    """Clean a table's bronze rows only as far as it shows in the sales.
 
-    The items' parent check is left out: an item that meets its order has passed it.
+    The items' parent check is left out, since an item that meets its order has passed it. Unless
+    their ``details`` are wanted, it is enough to know which products exist.
     """
+    if table == PRODUCTS and table not in details:
+        return rows.select("product_id", "batch").dropna().distinct()
     kept = valid_rows(newest_per_batch(rows, table), table)
-    return keep_matched(kept, all_customers, ["customer_id"]) if table is ORDERS else kept
+    return keep_matched(kept, all_customers, ["customer_id"]) if table == ORDERS else kept
 
 
-def clean_for_facts(rows: DataFrame, table: Table, all_customers: DataFrame) -> DataFrame:
-    """Like :func:`clean_for_lines`, but of products the facts only need to know that they exist."""
-    return product_keys(rows) if table is PRODUCTS else clean_for_lines(rows, table, all_customers)
+def lines_from_bronze(bronze: Frames, details: Collection[Table] = ALL_DETAILS) -> DataFrame:
+    """:func:`sales_lines` in one plan, without storing silver."""
+    return sales_lines(_cleaned(bronze, details), details)
 
 
-def product_keys(products: DataFrame) -> DataFrame:
-    """The keys of silver's products, found without choosing among their rows."""
-    return products.select("product_id", "batch").dropna().distinct()
+def totals_from_bronze(bronze: Frames) -> DataFrame:
+    """:func:`order_totals` in one plan, without storing silver."""
+    return order_totals(_cleaned(bronze))
 
 
-def lines_from_bronze(bronze: Frames) -> DataFrame:
-    """The sold lines in one plan, without storing silver."""
-    return sales_lines({table: clean_for_lines(bronze[table], table, bronze[CUSTOMERS]) for table in TABLES})
+def facts_from_bronze(bronze: Frames) -> DataFrame:
+    """:func:`sales_facts` in one plan, without storing silver."""
+    return sales_facts(_cleaned(bronze))
 
 
-def facts_from_bronze(bronze: Frames) -> DataFrame:
-    """The sales facts in one plan, without storing silver."""
-    return sales_facts({table: clean_for_facts(bronze[table], table, bronze[CUSTOMERS]) for table in TABLES})
+def _cleaned(bronze: Frames, details: Collection[Table] = ()) -> Frames:
+    return {table: clean_for_sales(rows, table, bronze[CUSTOMERS], details) for table, rows in bronze.items()}
 
 
-def _facts(cleaned: Frames, scope: Sequence[str], customer_join: str, default_state: str) -> DataFrame:
-    product_key, order_key = ["product_id", *scope], ["order_id", *scope]
-    totals = (
-        lookup(cleaned[ITEMS], cleaned[PRODUCTS].select(*product_key), product_key, "left_semi")
-        .groupBy(*order_key)
-        .agg(F.sum(line_total()).alias("order_total"), F.count("*").alias("order_count"))
-    )
-    sold = _active_orders(cleaned[ORDERS]).join(totals, order_key)
-    return (
-        _with_customer(sold, cleaned[CUSTOMERS], scope, customer_join)
-        .withColumn("state", or_default(F.col("customer_state"), default_state))
-        .select(*FACT_TYPES)
-    )
+def _routed(facts: DataFrame, default_state: str) -> DataFrame:
+    return facts.withColumn("state", or_default(F.col("customer_state"), default_state)).select(*FACT_TYPES)
 
 
 def _active_orders(orders: DataFrame) -> DataFrame:

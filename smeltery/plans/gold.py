@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import is_missing
 from smeltery.operators.joins import keep_unmatched
-from smeltery.operators.sales import clean_for_facts, fact_counts, restatements, sales_facts
+from smeltery.operators.sales import clean_for_sales, fact_counts, restatements, sales_facts
 from smeltery.runtime import map_concurrently, materialize
 from smeltery.settings import GoldRules
 from smeltery.sinks.csv_export import CsvExport
@@ -146,4 +146,4 @@ class CleanedOnRead:
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """What the facts need of the given batches. Customers count as known from any batch."""
-        return clean_for_facts(self._bronze.read(table, batches), table, self._customers)
+        return clean_for_sales(self._bronze.read(table, batches), table, self._customers)

@@ -1,18 +1,19 @@
 """The inputs that the named queries share."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.locations import Location
-from smeltery.operators.sales import facts_from_bronze, lines_from_bronze
+from smeltery.operators.sales import ALL_DETAILS, facts_from_bronze, lines_from_bronze, totals_from_bronze
 from smeltery.plans.lake import Lake
 from smeltery.runtime import scratch_folder
 from smeltery.settings import DEFAULT_STATE, TRADING_STATES
 from smeltery.sources.csv_table import read_file_table
 from smeltery.sources.deliveries import read_all_stamped
 from smeltery.sources.listing import read_listing
+from smeltery.tables import Table
 
 CSV_FILE_TABLE = "raw_csv_files.parquet"
 OBJECT_LISTING = "bucket_objects.parquet"
@@ -33,9 +34,14 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts_from_bronze(read_all_stamped(spark, data_dir))
 
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sold lines of the typed deliveries."""
-    return lines_from_bronze(read_all_stamped(spark, data_dir))
+def totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales facts of the typed deliveries, without customer details."""
+    return totals_from_bronze(read_all_stamped(spark, data_dir))
+
+
+def lines(spark: SparkSession, data_dir: str, details: Collection[Table] = ALL_DETAILS) -> DataFrame:
+    """The sold lines of the typed deliveries, described from the tables in ``details``."""
+    return lines_from_bronze(read_all_stamped(spark, data_dir), details)
 
 
 def scratch_lake(

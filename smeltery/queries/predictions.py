@@ -21,7 +21,7 @@ DEMAND_TRAINING_DAYS = (date(2024, 2, 5), date(2024, 3, 24))
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments, learned from recency, frequency and spend."""
-    customers = recency_frequency_spend(inputs.facts(spark, data_dir))
+    customers = recency_frequency_spend(inputs.totals(spark, data_dir))
     return assign_segments(customers.select("customer_id", "recency_days", "n_orders", "revenue"))
 
 
@@ -42,4 +42,4 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each customer that they have not bought yet."""
-    return recommend(inputs.lines(spark, data_dir).where(F.col("batch") < FIRST_HELD_OUT_BATCH))
+    return recommend(inputs.lines(spark, data_dir, details=[PRODUCTS]).where(F.col("batch") < FIRST_HELD_OUT_BATCH))

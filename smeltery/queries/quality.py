@@ -35,7 +35,7 @@ def gold_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that give no sales facts, and why."""
-    return funnel.batches_without_facts(gold_run_audit(spark, data_dir))
+    return funnel.batches_without_facts(read_all_stamped(spark, data_dir))
 
 
 def items_lost_before_gold(spark: SparkSession, data_dir: str) -> DataFrame:

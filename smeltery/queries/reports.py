@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.queries import inputs
 from smeltery.reports import accounts, customers, orders, products, sales
 from smeltery.sources.deliveries import read_stamped
-from smeltery.tables import CUSTOMERS, ITEMS, ORDERS
+from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
 
 
 def state_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,22 +20,22 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest revenue in each state."""
-    return sales.top_products(inputs.lines(spark, data_dir))
+    return sales.top_products(inputs.lines(spark, data_dir, details=[CUSTOMERS]))
 
 
 def category_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales per category, with its share and the week before."""
-    return sales.weekly_by_category(inputs.lines(spark, data_dir))
+    return sales.weekly_by_category(inputs.lines(spark, data_dir, details=[PRODUCTS]))
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency, frequency, spend and spend quintile."""
-    return customers.spend_quintiles(inputs.facts(spark, data_dir))
+    return customers.spend_quintiles(inputs.totals(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-purchase week buy again in later weeks."""
-    return customers.weekly_cohorts(inputs.facts(spark, data_dir))
+    return customers.weekly_cohorts(inputs.totals(spark, data_dir))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +75,4 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by revenue and classed as A, B or C."""
-    return products.revenue_classes(inputs.lines(spark, data_dir))
+    return products.revenue_classes(inputs.lines(spark, data_dir, details=[]))

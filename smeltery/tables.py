@@ -57,7 +57,7 @@ class Table:
     @property
     def text_columns(self) -> list[str]:
         """The delivered columns that hold text."""
-        return [name for name, sql_type in self.types.items() if sql_type == "string"]
+        return self.columns_of("string")
 
     @property
     def delivered_types(self) -> ColumnTypes:
@@ -69,6 +69,10 @@ class Table:
         """The columns in bronze and silver, where the file's stamp takes the place of its name."""
         return {**self.types, "timestamp": "string", "batch": "string"}
 
+    def columns_of(self, sql_type: str) -> list[str]:
+        """The delivered columns of one type."""
+        return [name for name, declared in self.types.items() if declared == sql_type]
+
 
 Frames = Mapping[Table, DataFrame]
 """The rows of several tables at the same stage of cleaning."""
