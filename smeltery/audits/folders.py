@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.runtime import partition_values
-from smeltery.sources.listing import BRONZE, RAW, SILVER, batch_objects, output_objects, raw_files
+from smeltery.sources.listing import BRONZE, GOLD, RAW, SILVER, batch_objects, output_objects, raw_files
 from smeltery.tables import ORDERS, Table
 
+TARGET_FILE_BYTES = 128 * 1024**2
+
 
 def batch_folders(listing: DataFrame) -> DataFrame:
     """Every layer's and table's batches with their size and last change. Gold's states count together."""
@@ -83,5 +85,32 @@ def late_files(listing: DataFrame) -> DataFrame:
     )
 
 
+def layer_times(listing: DataFrame) -> DataFrame:
+    """Per delivered batch: when its first file landed, when each layer last wrote to it, and the wait for gold."""
+    arrivals = raw_files(listing).groupBy("batch").agg(F.min("modified_at").alias("first_file_at"))
+    last_writes = (
+        F.max(F.when(F.col("layer") == layer, F.col("modified_at"))).alias(f"{layer.lower()}_at")
+        for layer in (BRONZE, SILVER, GOLD)
+    )
+    timeline = arrivals.join(batch_objects(listing).groupBy("batch").agg(*last_writes), "batch", "left")
+    return timeline.withColumn("seconds_to_gold", (F.col("gold_at") - F.col("first_file_at")).cast("bigint"))
+
+
+def fragmented_folders(listing: DataFrame, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Output folders with over twice as many data files as they would need at ``file_bytes`` each.
+
+    Placeholders, markers and whatever else Spark skips as hidden are no data files.
+    """
+    inner_path = F.substr("path", F.length("folder"))
+    return (
+        output_objects(listing)
+        .where(~inner_path.rlike(r"/([._]|\z)"))
+        .groupBy("folder")
+        .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("total_bytes"))
+        .withColumn("n_files_needed", F.greatest(F.ceil(F.col("total_bytes") / file_bytes), F.lit(1)))
+        .where("n_files > 2 * n_files_needed")
+    )
+
+
 def _under(listing: DataFrame, prefix: str) -> DataFrame:
     return listing.where(F.col("path").startswith(prefix))

@@ -1,4 +1,4 @@
-"""Where rows drop out between silver and the sales facts.
+"""Where rows drop out between silver and the sales facts, and which facts did not last.
 
 Items are counted per order first, so the questions about orders are asked of far fewer rows.
 """
@@ -10,7 +10,7 @@ from smeltery.functions.money import line_total, total
 from smeltery.functions.text import is_missing
 from smeltery.operators.cleaning import silver_rows, valid_rows
 from smeltery.operators.counting import combine_counts
-from smeltery.operators.dedupe import newest_per_batch
+from smeltery.operators.dedupe import latest_per_key, newest_per_batch
 from smeltery.operators.joins import flag_matched, lookup
 from smeltery.operators.sales import is_active, is_cancelled
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Frames
@@ -60,6 +60,25 @@ def item_outcomes(bronze: Frames) -> DataFrame:
     )
 
 
+def cancelled_after_sale(facts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per batch of facts, those whose order's latest delivered row is cancelled, with their revenue.
+
+    A fact sees only its own batch, so gold goes on counting a sale that a later batch cancels.
+    """
+    outcomes = latest_per_key(orders, ORDERS).select("order_id", is_cancelled().alias("cancelled"))
+    return (
+        facts.join(outcomes.where("cancelled"), "order_id", "left")
+        .groupBy("batch")
+        .agg(
+            F.count("*").alias("n_facts"),
+            F.count("cancelled").alias("n_cancelled"),
+            total("order_total").alias("revenue"),
+            total(F.when(F.col("cancelled"), F.col("order_total"))).alias("cancelled_revenue"),
+        )
+        .withColumn("net_revenue", F.col("revenue") - F.col("cancelled_revenue"))
+    )
+
+
 def _silver_items_by(bronze: Frames, group: list[str], measure: Column) -> DataFrame:
     """``n_items`` and one more ``measure`` per ``group``, which includes the order."""
     items = valid_rows(newest_per_batch(bronze[ITEMS], ITEMS), ITEMS)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.money import total
+from smeltery.operators.cleaning import LATER_PARENT
 from smeltery.operators.counting import combine_counts, count_per_batch, stack, stack_tables
 from smeltery.sinks.layers import SilverLayer
 from smeltery.sources.base import BatchSource
-from smeltery.tables import TABLES, Table
+from smeltery.tables import ITEMS, ORDERS, TABLES, Table
 
 
 def bronze_contents(bronze: BatchSource) -> DataFrame:
@@ -55,6 +56,20 @@ def row_fates(bronze: BatchSource, silver: SilverLayer, tables: Iterable[Table]
     )
 
 
+def early_arrivals(bronze: BatchSource, silver: SilverLayer) -> DataFrame:
+    """Per batch of a daily replay: the accepted orders and items, and those that came before their parent."""
+    is_early = F.col("reason") == LATER_PARENT
+    counted = {
+        "n_orders": silver.read(ORDERS),
+        "n_items": silver.read(ITEMS),
+        "n_quarantined": silver.quarantine(ITEMS).read(),
+        "n_early_orders": silver.orphans(ORDERS).read().where(is_early),
+        "n_early_items": silver.orphans(ITEMS).read().where(is_early),
+    }
+    delivered = [bronze.read(table).select("batch").distinct() for table in (ORDERS, ITEMS)]
+    return combine_counts(delivered + [count_per_batch(rows, name) for name, rows in counted.items()], ["batch"])
+
+
 def rows_by_destination(silver: SilverLayer, table: Table) -> DataFrame:
     """A table's silver and quarantined rows together, each with its ``destination``."""
     outputs = {"silver": silver.read(table), "quarantine": silver.quarantine(table).read().drop("reason")}

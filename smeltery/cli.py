@@ -1,4 +1,4 @@
-"""The command line: run a job on a lake, or a named query on a folder of tables."""
+"""The command line: run a job on a lake, or a named query on a lake or a folder of tables."""
 
 from __future__ import annotations
 
@@ -12,8 +12,11 @@ from pyspark.sql import SparkSession
 
 from smeltery.plans.lake import Lake
 from smeltery.queries.catalog import named_queries
+from smeltery.queries.inputs import OBJECT_LISTING
 from smeltery.session import cluster_session, local_session
 from smeltery.settings import SettingsError
+from smeltery.sources.base import DriftError
+from smeltery.sources.inventory import list_store
 from smeltery.streaming.layers import stream_lake
 from smeltery.streaming.runner import Schedule
 
@@ -39,16 +42,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
     spark = spark or (local_session(options.local) if options.local else cluster_session())
-    if options.command == "query":
-        _run_query(spark, options)
-        return
+    run = {"query": _run_query, "inventory": _take_inventory}.get(options.command, _run_job)
     try:
-        _run_job(Lake.from_file(spark, options.settings), options)
-    except SettingsError as error:
-        parser.error(f"{options.settings}: {error}")
+        run(spark, options)
+    except (SettingsError, DriftError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
-def _run_job(lake: Lake, options: argparse.Namespace) -> None:
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    lake = Lake.from_file(spark, options.settings)
     if options.command == "stream":
         stream_lake(lake, Schedule(options.checkpoint, options.every)).awaitTermination()
         return
@@ -64,6 +66,10 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _take_inventory(spark: SparkSession, options: argparse.Namespace) -> None:
+    list_store(spark, options.store).write.parquet(f"{options.folder}/{OBJECT_LISTING}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="smeltery", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of under spark-submit")
@@ -84,6 +90,10 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries.")
     query = commands.add_parser("query", help="Run a named query.")
     query.add_argument("name", choices=named_queries(), metavar="name", help="as shown by the list command")
-    query.add_argument("data", help="the folder with the input tables")
-    query.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
+    query.add_argument("data", help="a folder of input tables, or a lake's JSON settings")
+    query.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
+
+    inventory = commands.add_parser("inventory", help="List a store's files, for the queries that audit folders.")
+    inventory.add_argument("store", help="absolute path or URI of the folder that holds the layers")
+    inventory.add_argument("folder", help="the folder of input tables to add the listing to")
     return parser

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -64,26 +64,34 @@ class Location:
             stream.close()
 
     def move_to(self, target: Location) -> None:
-        """Rename this file or folder. Nothing is replaced: the target must not exist."""
+        """Rename this file or folder to a new name in an existing folder. Nothing is replaced."""
         if target.exists():
             raise FileExistsError(target.uri)
-        self._file_system.mkdirs(target._path.getParent())
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def make_folder(self) -> None:
+        """Create this folder and those above it, where they are missing."""
+        self._file_system.mkdirs(self._path)
+
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self.uri)
-        self._file_system.mkdirs(self._path)
+        self.make_folder()
         self._file_system.deleteOnExit(self._path)
 
     @cached_property
     def _path(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return _path_class(self.spark._jvm)(self.uri)
 
     @cached_property
     def _file_system(self) -> Any:
         if self._ancestor is not None:
             return self._ancestor._file_system
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+@cache
+def _path_class(jvm: Any) -> Any:
+    return getattr(jvm, "org.apache.hadoop.fs.Path")

@@ -4,42 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.frequent import most_frequent
-from smeltery.queries import inputs
+from smeltery.queries.inputs import open_inputs
 from smeltery.reports.estimates import BUYER_SKETCH_TYPES, buyer_sketches, distinct_buyers, order_total_quantiles
 from smeltery.runtime import scratch_folder
 from smeltery.sinks.id_filter import IdFilter
 from smeltery.sinks.partitioned import PartitionedTable
-from smeltery.sources.deliveries import read_delivered
 from smeltery.tables import ITEMS, ORDERS
 
 HOT_KEYS_PER_COLUMN = 10
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, data: str) -> DataFrame:
     """Distinct buyers per state and overall, from sketches stored per state and batch."""
     sketches = PartitionedTable(spark, scratch_folder(spark), BUYER_SKETCH_TYPES)
-    sketches.write(buyer_sketches(inputs.facts(spark, data_dir)))
+    sketches.write(buyer_sketches(open_inputs(spark, data).facts()))
     return distinct_buyers(sketches.read())
 
 
-def approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_total_quantiles(spark: SparkSession, data: str) -> DataFrame:
     """The quartiles and upper percentiles of order value per state."""
-    return order_total_quantiles(inputs.facts(spark, data_dir))
+    return order_total_quantiles(open_inputs(spark, data).facts())
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, data: str) -> DataFrame:
     """The products, orders and customers with the most delivered rows."""
-    of_items = most_frequent(read_delivered(spark, data_dir, ITEMS), ["product_id", "order_id"], HOT_KEYS_PER_COLUMN)
-    of_orders = most_frequent(read_delivered(spark, data_dir, ORDERS), ["customer_id"], HOT_KEYS_PER_COLUMN)
+    inputs = open_inputs(spark, data)
+    of_items = most_frequent(inputs.bronze(ITEMS), ["product_id", "order_id"], HOT_KEYS_PER_COLUMN)
+    of_orders = most_frequent(inputs.bronze(ORDERS), ["customer_id"], HOT_KEYS_PER_COLUMN)
     return of_items.unionByName(of_orders)
 
 
-def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_orphan_screen(spark: SparkSession, data: str) -> DataFrame:
     """The orders that items name, screened against a stored filter of all known order ids."""
+    inputs = open_inputs(spark, data)
     known_orders = IdFilter(spark, scratch_folder(spark))
-    known_orders.add(read_delivered(spark, data_dir, ORDERS), "order_id")
+    known_orders.add(inputs.bronze(ORDERS), "order_id")
     named = (
-        read_delivered(spark, data_dir, ITEMS)
+        inputs.bronze(ITEMS)
         .where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(F.count("*").alias("n_rows"), F.min("batch").alias("first_batch"))

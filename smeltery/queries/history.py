@@ -3,35 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.merges import ActiveOrders, AddressHistory, CurrentCustomers, MergedTable
+from smeltery.queries.inputs import open_inputs
 from smeltery.reports.products import change_feed
 from smeltery.runtime import scratch_folder
-from smeltery.sources.deliveries import ParquetDeliveries, read_stamped
 from smeltery.tables import PRODUCTS
 
 MERGE_STEPS = 2
 
 
-def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_upsert(spark: SparkSession, data: str) -> DataFrame:
     """One current row per customer, upserted into a stored table."""
-    return _merged(CurrentCustomers, spark, data_dir)
+    return _merged(CurrentCustomers, spark, data)
 
 
-def active_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_orders_merge(spark: SparkSession, data: str) -> DataFrame:
     """The orders that count as sales, after all inserts, updates and cancellations."""
-    return _merged(ActiveOrders, spark, data_dir)
+    return _merged(ActiveOrders, spark, data)
 
 
-def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_address_history(spark: SparkSession, data: str) -> DataFrame:
     """Each customer's addresses with their periods of validity, kept in a stored table."""
-    return _merged(AddressHistory, spark, data_dir)
+    return _merged(AddressHistory, spark, data)
 
 
-def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_changes(spark: SparkSession, data: str) -> DataFrame:
     """A feed of new products and of changed names, categories and prices."""
-    return change_feed(read_stamped(spark, data_dir, PRODUCTS))
+    return change_feed(open_inputs(spark, data).bronze(PRODUCTS))
 
 
-def _merged(kind: type[MergedTable], spark: SparkSession, data_dir: str) -> DataFrame:
+def _merged(kind: type[MergedTable], spark: SparkSession, data: str) -> DataFrame:
     target = kind(spark, scratch_folder(spark))
-    target.catch_up(ParquetDeliveries(spark, data_dir), MERGE_STEPS)
+    target.catch_up(open_inputs(spark, data).source, MERGE_STEPS)
     return target.read()

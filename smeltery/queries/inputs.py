@@ -1,70 +1,160 @@
-"""The inputs that the named queries share."""
+"""Where the named queries find their input: in a folder of tables, or in a lake's stored layers."""
+
+from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.locations import Location
-from smeltery.operators.sales import ALL_DETAILS, facts_from_bronze, lines_from_bronze, totals_from_bronze
+from smeltery.operators.cleaning import silver_rows
+from smeltery.operators.sales import ALL_DETAILS, facts_from_bronze, lines_from_bronze, sales_lines, totals_from_bronze
 from smeltery.plans.lake import Lake
 from smeltery.runtime import scratch_folder
-from smeltery.settings import DEFAULT_STATE, TRADING_STATES
+from smeltery.settings import TRADING_STATES, GoldRules, SettingsError
+from smeltery.sources.base import BatchSource
 from smeltery.sources.csv_table import read_file_table
-from smeltery.sources.deliveries import read_all_stamped
+from smeltery.sources.deliveries import ParquetDeliveries, read_delivered
 from smeltery.sources.listing import read_listing
-from smeltery.tables import Table
+from smeltery.tables import TABLES, Frames, Table
 
 CSV_FILE_TABLE = "raw_csv_files.parquet"
 OBJECT_LISTING = "bucket_objects.parquet"
 
 
-def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores' CSV files, one per row."""
-    return read_file_table(spark, f"{data_dir}/{CSV_FILE_TABLE}")
+def open_inputs(spark: SparkSession, data: str) -> Inputs:
+    """The lake that ``data`` describes if it is a JSON settings file, or else the tables in that folder."""
+    return LakeInputs(Lake.from_file(spark, data)) if _is_settings_file(data) else FolderInputs(spark, data)
+
 
+class Inputs(ABC):
+    """The shop's data at each stage of cleaning.
 
-def listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The objects in the store, one per row."""
-    return read_listing(spark, f"{data_dir}/{OBJECT_LISTING}")
+    Attributes:
+        source: The delivered rows, stamped but not cleaned.
+        rules: The default state and the expected ones.
+    """
 
+    source: BatchSource
+    rules: GoldRules
 
-def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales facts of the typed deliveries."""
-    return facts_from_bronze(read_all_stamped(spark, data_dir))
+    def bronze(self, table: Table) -> DataFrame:
+        """A table's delivered rows of all batches."""
+        return self.source.read(table)
 
+    def all_bronze(self, tables: Sequence[Table] = TABLES) -> Frames:
+        """:meth:`bronze` for several tables."""
+        return {table: self.bronze(table) for table in tables}
 
-def totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales facts of the typed deliveries, without customer details."""
-    return totals_from_bronze(read_all_stamped(spark, data_dir))
+    def all_silver(self) -> Frames:
+        """:meth:`silver` for all four tables."""
+        return {table: self.silver(table) for table in TABLES}
 
+    def totals(self) -> DataFrame:
+        """The sales facts for a query that needs none of the customer's details."""
+        return self.facts()
 
-def lines(spark: SparkSession, data_dir: str, details: Collection[Table] = ALL_DETAILS) -> DataFrame:
-    """The sold lines of the typed deliveries, described from the tables in ``details``."""
-    return lines_from_bronze(read_all_stamped(spark, data_dir), details)
+    @abstractmethod
+    def silver(self, table: Table) -> DataFrame:
+        """A table's cleaned rows."""
 
+    @abstractmethod
+    def lines(self, details: Collection[Table] = ALL_DETAILS) -> DataFrame:
+        """The sold lines, described from the tables in ``details``."""
 
-def scratch_lake(
-    spark: SparkSession,
-    raw_path: str,
-    raw_format: str = "parquet",
-    *,
-    with_bronze: bool = False,
-    silver_switches: Sequence[str] = (),
-) -> Lake:
-    """Write a settings file for empty layers in a scratch folder, and open it.
+    @abstractmethod
+    def facts(self) -> DataFrame:
+        """The sales facts."""
 
-    Without ``with_bronze`` the deliveries themselves serve as the bronze layer.
-    """
-    root = scratch_folder(spark)
-    document = {
-        "raw": {"raw_path": raw_path, "format": raw_format},
-        "bronze": {"bronze_path": f"{root}/Bronze" if with_bronze else None},
-        "silver": {"silver_path": f"{root}/Silver", **dict.fromkeys(silver_switches, True)},
-        "gold": {"gold_path": f"{root}/Gold"},
-        "expected_states": TRADING_STATES,
-        "default_state": DEFAULT_STATE,
-    }
-    settings_file = Location(spark, root) / "settings.json"
-    settings_file.write_text(json.dumps(document, indent=2))
-    return Lake.from_file(spark, settings_file.uri)
+    @abstractmethod
+    def csv_files(self) -> DataFrame:
+        """The delivered CSV files, one per row."""
+
+
+class LakeInputs(Inputs):
+    """A lake. Each stage is read from its stored layer, so nothing is cleaned a second time."""
+
+    def __init__(self, lake: Lake) -> None:
+        self.lake = lake
+        self.source = lake.bronze or lake.raw
+        self.rules = lake.settings.gold_rules
+
+    def bronze(self, table: Table) -> DataFrame:
+        return self.source.read(self.lake.tables[table.name])
+
+    def silver(self, table: Table) -> DataFrame:
+        return self.lake.silver.read(self.lake.tables[table.name])
+
+    def lines(self, details: Collection[Table] = ALL_DETAILS) -> DataFrame:
+        return sales_lines(self.all_silver(), details)
+
+    def facts(self) -> DataFrame:
+        return self.lake.gold.read()
+
+    def csv_files(self) -> DataFrame:
+        if isinstance(self.lake.raw, ParquetDeliveries):
+            raise SettingsError("this query needs deliveries in CSV")
+        return self.lake.raw.files()
+
+
+class FolderInputs(Inputs):
+    """A folder of Parquet tables. Later stages are derived from the typed deliveries while they are read."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        if _is_settings_file(folder):
+            raise SettingsError("this query needs a folder of tables, not a lake")
+        self.spark = spark
+        self.folder = str(folder)
+        self.source = ParquetDeliveries(spark, self.folder)
+        self.rules = GoldRules(TRADING_STATES)
+
+    def delivered(self, table: Table) -> DataFrame:
+        """A table's delivered rows with the name of their file in place of its stamp."""
+        return read_delivered(self.spark, self.folder, table)
+
+    def listing(self) -> DataFrame:
+        """The objects in the store, one per row."""
+        return read_listing(self.spark, f"{self.folder}/{OBJECT_LISTING}")
+
+    def silver(self, table: Table) -> DataFrame:
+        return silver_rows(self.all_bronze([table, table.parent] if table.parent else [table]), table)
+
+    def lines(self, details: Collection[Table] = ALL_DETAILS) -> DataFrame:
+        return lines_from_bronze(self.all_bronze(), details)
+
+    def totals(self) -> DataFrame:
+        return totals_from_bronze(self.all_bronze())
+
+    def facts(self) -> DataFrame:
+        return facts_from_bronze(self.all_bronze())
+
+    def csv_files(self) -> DataFrame:
+        return read_file_table(self.spark, f"{self.folder}/{CSV_FILE_TABLE}")
+
+    def new_lake(self, *, from_csv: bool = False, with_bronze: bool = False, replay_daily: bool = False) -> Lake:
+        """Write a settings file for empty layers in a scratch folder, and open it.
+
+        Args:
+            from_csv: Feed the lake from the stores' CSV files instead of the typed deliveries.
+            with_bronze: Store a bronze layer. Otherwise the deliveries themselves serve as one.
+            replay_daily: Clean as if there had been one run per day.
+        """
+        root = scratch_folder(self.spark)
+        raw_path, raw_format = (f"{self.folder}/{CSV_FILE_TABLE}", "csv_table") if from_csv else (self.folder, "parquet")
+        document = {
+            "raw": {"raw_path": raw_path, "format": raw_format},
+            "bronze": {"bronze_path": f"{root}/Bronze" if with_bronze else None},
+            "silver": {"silver_path": f"{root}/Silver", "replay_daily": replay_daily},
+            "gold": {"gold_path": f"{root}/Gold"},
+            "expected_states": self.rules.expected_states,
+            "default_state": self.rules.default_state,
+        }
+        settings_file = Location(self.spark, root) / "settings.json"
+        settings_file.write_text(json.dumps(document, indent=2))
+        return Lake.from_file(self.spark, settings_file.uri)
+
+
+def _is_settings_file(location: str) -> bool:
+    return str(location).endswith(".json")

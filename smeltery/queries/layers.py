@@ -1,37 +1,34 @@
-"""The layer jobs, run on the typed deliveries."""
+"""The layer jobs, run on the typed deliveries, and the rows that they work with."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from smeltery.audits.layers import bronze_contents, row_fates, stored_orphans
-from smeltery.operators.cleaning import LATER_PARENT, silver_rows, standardize
-from smeltery.operators.counting import combine_counts, count_per_batch
+from smeltery.audits.layers import bronze_contents, early_arrivals, row_fates, stored_orphans
+from smeltery.operators.cleaning import standardize
 from smeltery.operators.dedupe import newest_per_batch
 from smeltery.operators.enrichment import enrich, with_list_price
 from smeltery.operators.sales import facts_across_batches
-from smeltery.queries import inputs
+from smeltery.queries.inputs import FolderInputs, open_inputs
 from smeltery.runtime import map_concurrently
-from smeltery.sources.deliveries import read_all_stamped, read_delivered, read_stamped
-from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, TABLES, Table
+from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Table
 
 
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four tables into bronze and count the rows and keys of each delivered file stamp."""
-    lake = inputs.scratch_lake(spark, data_dir, with_bronze=True)
+    lake = FolderInputs(spark, data_dir).new_lake(with_bronze=True)
     lake.load_bronze()
     return bronze_contents(lake.bronze)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine all four tables into silver and account for every row."""
-    lake = inputs.scratch_lake(spark, data_dir)
+    lake = FolderInputs(spark, data_dir).new_lake()
     lake.refine_silver()
     return row_fates(lake.raw, lake.silver)
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, build the sales facts from it, and read them back from gold."""
-    lake = inputs.scratch_lake(spark, data_dir)
+    lake = FolderInputs(spark, data_dir).new_lake()
     lake.refine_silver()
     lake.build_gold()
     return lake.gold.read()
@@ -59,69 +56,59 @@ def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine: items with a negative quantity, under the batch that brought them."""
-    lake = inputs.scratch_lake(spark, data_dir)
+    lake = FolderInputs(spark, data_dir).new_lake()
     lake.silver_job(ITEMS).write_quarantine()
     return lake.silver.quarantine(ITEMS).read()
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders and items that failed the parent check, and why."""
-    lake = inputs.scratch_lake(spark, data_dir)
+    lake = FolderInputs(spark, data_dir).new_lake()
     map_concurrently(spark, lambda table: lake.silver_job(table).write_orphans(), (ORDERS, ITEMS))
     return stored_orphans(lake.silver, (ORDERS, ITEMS))
 
 
 def daily_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill silver as daily runs would have left it, and count rows that came before their parent."""
-    lake = inputs.scratch_lake(spark, data_dir, silver_switches=["replay_daily"])
+    lake = FolderInputs(spark, data_dir).new_lake(replay_daily=True)
     lake.refine_silver([ORDERS, ITEMS])
-    is_early = F.col("reason") == LATER_PARENT
-    counted = {
-        "n_orders": lake.silver.read(ORDERS),
-        "n_items": lake.silver.read(ITEMS),
-        "n_quarantined": lake.silver.quarantine(ITEMS).read(),
-        "n_early_orders": lake.silver.orphans(ORDERS).read().where(is_early),
-        "n_early_items": lake.silver.orphans(ITEMS).read().where(is_early),
-    }
-    delivered = [lake.raw.read(table).select("batch").distinct() for table in (ORDERS, ITEMS)]
-    return combine_counts(delivered + [count_per_batch(rows, name) for name, rows in counted.items()], ["batch"])
+    return early_arrivals(lake.raw, lake.silver)
 
 
 def standardize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered customer row with trimmed text and the state in upper case."""
-    return standardize(read_delivered(spark, data_dir, CUSTOMERS), CUSTOMERS)
+    return standardize(FolderInputs(spark, data_dir).delivered(CUSTOMERS), CUSTOMERS)
 
 
-def enrich_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_silver(spark: SparkSession, data: str) -> DataFrame:
     """Silver items with their value, list price and category, and their order's date and customer."""
-    bronze = read_all_stamped(spark, data_dir)
-    return enrich({table: silver_rows(bronze, table) for table in TABLES})[ITEMS]
+    return enrich(open_inputs(spark, data).all_silver())[ITEMS]
 
 
-def items_priced_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_priced_as_of(spark: SparkSession, data: str) -> DataFrame:
     """Each item with the list price in force when it was delivered, and its markdown from that."""
-    items, products = (newest_per_batch(read_stamped(spark, data_dir, table), table) for table in (ITEMS, PRODUCTS))
-    return with_list_price(items, products).select(
-        "batch", "order_item_id", "product_id", "unit_price", "price_batch", "list_price", "markdown"
-    )
+    inputs = open_inputs(spark, data)
+    priced = with_list_price(newest_per_batch(inputs.bronze(ITEMS), ITEMS), inputs.silver(PRODUCTS))
+    return priced.select("batch", "order_item_id", "product_id", "unit_price", "price_batch", "list_price", "markdown")
 
 
-def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_detail(spark: SparkSession, data: str) -> DataFrame:
     """Every sold line with its order, product and customer."""
-    return inputs.lines(spark, data_dir)
+    return open_inputs(spark, data).lines()
 
 
-def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales facts straight from the deliveries, without storing any layer."""
-    return inputs.facts(spark, data_dir)
+def fact_sales(spark: SparkSession, data: str) -> DataFrame:
+    """The sales facts. From a folder of tables they are built in one plan, without storing any layer."""
+    return open_inputs(spark, data).facts()
 
 
-def fact_sales_across_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_across_batches(spark: SparkSession, data: str) -> DataFrame:
     """One fact per order, with late items and later cancellations taken into account."""
-    return facts_across_batches(read_all_stamped(spark, data_dir))
+    inputs = open_inputs(spark, data)
+    return facts_across_batches(inputs.all_bronze(), inputs.rules.default_state)
 
 
 def _refined(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    lake = inputs.scratch_lake(spark, data_dir)
+    lake = FolderInputs(spark, data_dir).new_lake()
     lake.refine_silver([table])
     return lake.silver.read(table)

@@ -10,36 +10,35 @@ from smeltery.learning.categories import predict_categories
 from smeltery.learning.demand import forecast_orders
 from smeltery.learning.recommendations import recommend
 from smeltery.learning.segments import assign_segments
-from smeltery.queries import inputs
+from smeltery.queries.inputs import open_inputs
 from smeltery.reports.customers import recency_frequency_spend
-from smeltery.sources.deliveries import read_stamped
 from smeltery.tables import ORDERS, PRODUCTS
 
 FIRST_HELD_OUT_BATCH = "2024-03-18"
 DEMAND_TRAINING_DAYS = (date(2024, 2, 5), date(2024, 3, 24))
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data: str) -> DataFrame:
     """Five customer segments, learned from recency, frequency and spend."""
-    customers = recency_frequency_spend(inputs.totals(spark, data_dir))
+    customers = recency_frequency_spend(open_inputs(spark, data).totals())
     return assign_segments(customers.select("customer_id", "recency_days", "n_orders", "revenue"))
 
 
-def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_risk(spark: SparkSession, data: str) -> DataFrame:
     """Each new order's chance of ending up cancelled."""
-    return score_new_orders(read_stamped(spark, data_dir, ORDERS), FIRST_HELD_OUT_BATCH)
+    return score_new_orders(open_inputs(spark, data).bronze(ORDERS), FIRST_HELD_OUT_BATCH)
 
 
-def state_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_demand_forecast(spark: SparkSession, data: str) -> DataFrame:
     """Each state's daily orders in the week after training, forecast and actual."""
-    return forecast_orders(inputs.facts(spark, data_dir), *DEMAND_TRAINING_DAYS)
+    return forecast_orders(open_inputs(spark, data).facts(), *DEMAND_TRAINING_DAYS)
 
 
-def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_fill(spark: SparkSession, data: str) -> DataFrame:
     """Each product's category as delivered and as its name suggests."""
-    return predict_categories(read_stamped(spark, data_dir, PRODUCTS))
+    return predict_categories(open_inputs(spark, data).bronze(PRODUCTS))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, data: str) -> DataFrame:
     """Ten products for each customer that they have not bought yet."""
-    return recommend(inputs.lines(spark, data_dir, details=[PRODUCTS]).where(F.col("batch") < FIRST_HELD_OUT_BATCH))
+    return recommend(open_inputs(spark, data).lines(details=[PRODUCTS]).where(F.col("batch") < FIRST_HELD_OUT_BATCH))

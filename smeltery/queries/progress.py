@@ -8,53 +8,65 @@ from smeltery.functions.stamps import is_late
 from smeltery.plans.bronze import load_table
 from smeltery.plans.gold import CleanedOnRead, GoldJob
 from smeltery.plans.silver import SilverJob
-from smeltery.queries import inputs
+from smeltery.queries.inputs import FolderInputs
 from smeltery.runtime import partition_values, scratch_folder
-from smeltery.settings import TRADING_STATES, GoldRules, SilverRules
+from smeltery.settings import TRADING_STATES, SilverRules
 from smeltery.sinks.layers import BronzeLayer, GoldLayer, SilverLayer
-from smeltery.sources.deliveries import FrameSource, ParquetDeliveries, read_all_stamped
+from smeltery.sources.deliveries import FrameSource
 from smeltery.sources.listing import BRONZE, SILVER
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS
 
 
 def discover_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch folders of every layer and table, with their size and last change."""
-    return folders.batch_folders(inputs.listing(spark, data_dir))
+    return folders.batch_folders(FolderInputs(spark, data_dir).listing())
 
 
 def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that bronze and silver still have to process."""
-    return folders.pending_folders(inputs.listing(spark, data_dir))
+    return folders.pending_folders(FolderInputs(spark, data_dir).listing())
 
 
 def pending_gold_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches whose gold output is missing for some state in which the shop trades."""
-    return folders.incomplete_gold(inputs.listing(spark, data_dir), TRADING_STATES)
+    return folders.incomplete_gold(FolderInputs(spark, data_dir).listing(), TRADING_STATES)
 
 
 def unfinished_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output folders that hold objects although their write never finished."""
-    return folders.unfinished_folders(inputs.listing(spark, data_dir))
+    return folders.unfinished_folders(FolderInputs(spark, data_dir).listing())
 
 
 def late_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that landed after their batch was copied to bronze."""
-    return folders.late_files(inputs.listing(spark, data_dir))
+    return folders.late_files(FolderInputs(spark, data_dir).listing())
+
+
+def batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each delivered batch reached each layer, and how long it took to get to gold."""
+    return folders.layer_times(FolderInputs(spark, data_dir).listing())
+
+
+def small_file_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The output folders whose data is split into far more files than its size calls for."""
+    return folders.fragmented_folders(FolderInputs(spark, data_dir).listing())
 
 
 def bronze_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the item batches that the listing does not show in bronze, however old."""
-    loaded = folders.listed_batches(inputs.listing(spark, data_dir), BRONZE, ITEMS)
+    inputs = FolderInputs(spark, data_dir)
+    loaded = folders.listed_batches(inputs.listing(), BRONZE, ITEMS)
     bronze = BronzeLayer(spark, scratch_folder(spark))
-    load_table(ParquetDeliveries(spark, data_dir), bronze, ITEMS, skip=loaded)
+    load_table(inputs.source, bronze, ITEMS, skip=loaded)
     return bronze.read(ITEMS)
 
 
 def silver_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the order batches listed in bronze but not in silver, as one backlog without repeats."""
-    listing, deliveries = inputs.listing(spark, data_dir), ParquetDeliveries(spark, data_dir)
+    inputs = FolderInputs(spark, data_dir)
+    listing = inputs.listing()
     loaded = {table: folders.listed_batches(listing, BRONZE, table) for table in (ORDERS, CUSTOMERS)}
-    bronze = FrameSource({table: deliveries.read(table, batches) for table, batches in loaded.items()})
+    bronze = FrameSource({table: inputs.source.read(table, batches) for table, batches in loaded.items()})
     silver = SilverLayer(spark, scratch_folder(spark))
     job = SilverJob(bronze, silver, ORDERS, SilverRules(dedupe_backlog=True))
     job.run(skip=folders.listed_batches(listing, SILVER, ORDERS))
@@ -63,15 +75,16 @@ def silver_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the facts of only those batches that the listing shows as incomplete in gold."""
-    incomplete = partition_values(folders.incomplete_gold(inputs.listing(spark, data_dir), TRADING_STATES))
+    inputs = FolderInputs(spark, data_dir)
+    incomplete = partition_values(folders.incomplete_gold(inputs.listing(), TRADING_STATES))
     gold = GoldLayer(spark, scratch_folder(spark))
-    GoldJob(CleanedOnRead(ParquetDeliveries(spark, data_dir)), gold, GoldRules(TRADING_STATES)).run(only=incomplete)
+    GoldJob(CleanedOnRead(inputs.source), gold, inputs.rules).run(only=incomplete)
     return gold.read()
 
 
 def gold_late_file_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold as it stood before the late files, take them in, and list the restated facts."""
-    delivered = read_all_stamped(spark, data_dir)
+    delivered = FolderInputs(spark, data_dir).all_bronze()
     on_time = {table: rows.where(~is_late(F.col("timestamp"), F.col("batch"))) for table, rows in delivered.items()}
     gold = GoldLayer(spark, scratch_folder(spark))
     GoldJob(CleanedOnRead(FrameSource(on_time)), gold).run()

@@ -1,68 +1,75 @@
-"""Audits of the typed deliveries and of their way to gold."""
+"""Audits of the delivered rows and of their way to gold."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.audits import deliveries, funnel, states
 from smeltery.audits.folders import incomplete_gold
-from smeltery.operators.dedupe import newest_per_batch
-from smeltery.queries import inputs
+from smeltery.queries.inputs import FolderInputs, open_inputs
 from smeltery.runtime import partition_values
-from smeltery.settings import DEFAULT_EXPECTED_STATES, TRADING_STATES
-from smeltery.sources.deliveries import read_all_stamped, read_delivered, read_stamped
+from smeltery.settings import DEFAULT_EXPECTED_STATES
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, TABLES
 
 
 def expected_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states that gold should expect when the settings list none."""
-    pending = partition_values(incomplete_gold(inputs.listing(spark, data_dir), DEFAULT_EXPECTED_STATES))
-    return states.resolve_states(newest_per_batch(read_stamped(spark, data_dir, CUSTOMERS), CUSTOMERS), pending)
+    inputs = FolderInputs(spark, data_dir)
+    pending = partition_values(incomplete_gold(inputs.listing(), DEFAULT_EXPECTED_STATES))
+    return states.resolve_states(inputs.silver(CUSTOMERS), pending)
 
 
-def unexpected_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer states in which the shop does not trade."""
-    return states.states_outside(newest_per_batch(read_stamped(spark, data_dir, CUSTOMERS), CUSTOMERS), TRADING_STATES)
+def unexpected_states(spark: SparkSession, data: str) -> DataFrame:
+    """The customer states outside the expected ones, and how widely they occur."""
+    inputs = open_inputs(spark, data)
+    return states.states_outside(inputs.silver(CUSTOMERS), inputs.rules.expected_states or DEFAULT_EXPECTED_STATES)
 
 
-def missing_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_state_audit(spark: SparkSession, data: str) -> DataFrame:
     """Per batch, why sales end up under the default state."""
-    return states.default_state_causes(inputs.facts(spark, data_dir), read_delivered(spark, data_dir, CUSTOMERS))
+    inputs = open_inputs(spark, data)
+    return states.default_state_causes(inputs.facts(), inputs.bronze(CUSTOMERS), inputs.rules.default_state)
 
 
-def gold_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_run_audit(spark: SparkSession, data: str) -> DataFrame:
     """Per batch, the row counts at each stage from silver to the sales facts."""
-    return funnel.stage_counts(read_all_stamped(spark, data_dir))
+    return funnel.stage_counts(open_inputs(spark, data).all_bronze())
 
 
-def skipped_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipped_batches(spark: SparkSession, data: str) -> DataFrame:
     """The batches that give no sales facts, and why."""
-    return funnel.batches_without_facts(read_all_stamped(spark, data_dir))
+    return funnel.batches_without_facts(open_inputs(spark, data).all_bronze())
 
 
-def items_lost_before_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_lost_before_gold(spark: SparkSession, data: str) -> DataFrame:
     """Per batch, the silver items that reach gold and the reasons why others do not."""
-    return funnel.item_outcomes(read_all_stamped(spark, data_dir))
+    return funnel.item_outcomes(open_inputs(spark, data).all_bronze())
 
 
-def parent_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def overstated_sales(spark: SparkSession, data: str) -> DataFrame:
+    """Per batch, the sales in gold that a later delivery cancelled, and the revenue that is left."""
+    inputs = open_inputs(spark, data)
+    return funnel.cancelled_after_sale(inputs.totals(), inputs.bronze(ORDERS))
+
+
+def parent_join_fanout(spark: SparkSession, data: str) -> DataFrame:
     """How far a plain join to repeated parent rows would inflate orders and items."""
-    return deliveries.join_fanout(read_all_stamped(spark, data_dir, (CUSTOMERS, ORDERS, ITEMS)))
+    return deliveries.join_fanout(open_inputs(spark, data).all_bronze((CUSTOMERS, ORDERS, ITEMS)))
 
 
-def valid_items_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_items_difference(spark: SparkSession, data: str) -> DataFrame:
     """The distinct delivered items without the invalid ones, each with its number of copies."""
-    return deliveries.valid_with_copies(read_delivered(spark, data_dir, ITEMS), ITEMS)
+    return deliveries.valid_with_copies(open_inputs(spark, data).bronze(ITEMS), ITEMS)
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that repeat within a batch, and whether their rows disagree."""
-    return deliveries.key_conflicts({table: read_delivered(spark, data_dir, table) for table in TABLES})
+    return deliveries.key_conflicts({table: FolderInputs(spark, data_dir).delivered(table) for table in TABLES})
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, data: str) -> DataFrame:
     """Nulls, empty texts, distinct values and lengths of every column in every batch."""
-    return deliveries.profile_columns(read_all_stamped(spark, data_dir))
+    return deliveries.profile_columns(open_inputs(spark, data).all_bronze())
 
 
-def batch_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_volume_anomalies(spark: SparkSession, data: str) -> DataFrame:
     """The size of every delivery, flagged if it is missing or far from the recent ones."""
-    return deliveries.volume_verdicts(read_all_stamped(spark, data_dir))
+    return deliveries.volume_verdicts(open_inputs(spark, data).all_bronze())

@@ -2,77 +2,78 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.queries import inputs
+from smeltery.queries.inputs import open_inputs
 from smeltery.reports import accounts, customers, orders, products, sales
-from smeltery.sources.deliveries import read_stamped
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
 
 
-def state_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_daily_sales(spark: SparkSession, data: str) -> DataFrame:
     """Daily sales per state, with a seven-day and a running total."""
-    return sales.daily_by_state(inputs.facts(spark, data_dir))
+    return sales.daily_by_state(open_inputs(spark, data).facts())
 
 
-def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_rollup(spark: SparkSession, data: str) -> DataFrame:
     """Sales overall and by month, state and city."""
-    return sales.drill_down(inputs.facts(spark, data_dir))
+    return sales.drill_down(open_inputs(spark, data).facts())
 
 
-def top_products_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_state(spark: SparkSession, data: str) -> DataFrame:
     """The ten products with the highest revenue in each state."""
-    return sales.top_products(inputs.lines(spark, data_dir, details=[CUSTOMERS]))
+    return sales.top_products(open_inputs(spark, data).lines(details=[CUSTOMERS]))
 
 
-def category_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_weekly_sales(spark: SparkSession, data: str) -> DataFrame:
     """Weekly sales per category, with its share and the week before."""
-    return sales.weekly_by_category(inputs.lines(spark, data_dir, details=[PRODUCTS]))
+    return sales.weekly_by_category(open_inputs(spark, data).lines(details=[PRODUCTS]))
 
 
-def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value(spark: SparkSession, data: str) -> DataFrame:
     """Each customer's recency, frequency, spend and spend quintile."""
-    return customers.spend_quintiles(inputs.totals(spark, data_dir))
+    return customers.spend_quintiles(open_inputs(spark, data).totals())
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data: str) -> DataFrame:
     """How many customers of each first-purchase week buy again in later weeks."""
-    return customers.weekly_cohorts(inputs.totals(spark, data_dir))
+    return customers.weekly_cohorts(open_inputs(spark, data).totals())
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, data: str) -> DataFrame:
     """Accounts grouped by person, through shared emails or shared names and addresses."""
-    return accounts.identity_clusters(read_stamped(spark, data_dir, CUSTOMERS))
+    return accounts.identity_clusters(open_inputs(spark, data).bronze(CUSTOMERS))
 
 
-def fuzzy_customer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_customer_matches(spark: SparkSession, data: str) -> DataFrame:
     """Pairs of accounts whose name and address differ by at most a typing slip."""
-    return accounts.likely_duplicates(read_stamped(spark, data_dir, CUSTOMERS))
+    return accounts.likely_duplicates(open_inputs(spark, data).bronze(CUSTOMERS))
 
 
-def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_rates(spark: SparkSession, data: str) -> DataFrame:
     """Per state and week, the orders that end up cancelled and their amount."""
-    return orders.weekly_cancellations(read_stamped(spark, data_dir, ORDERS), read_stamped(spark, data_dir, CUSTOMERS))
+    inputs = open_inputs(spark, data)
+    return orders.weekly_cancellations(inputs.bronze(ORDERS), inputs.bronze(CUSTOMERS))
 
 
-def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_transitions(spark: SparkSession, data: str) -> DataFrame:
     """Per batch, how orders move between statuses."""
-    return orders.status_transitions(read_stamped(spark, data_dir, ORDERS))
+    return orders.status_transitions(open_inputs(spark, data).bronze(ORDERS))
 
 
-def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_arrival_lag(spark: SparkSession, data: str) -> DataFrame:
     """How many days after their order date orders first arrive."""
-    return orders.arrival_lags(read_stamped(spark, data_dir, ORDERS))
+    return orders.arrival_lags(open_inputs(spark, data).bronze(ORDERS))
 
 
-def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_total_reconciliation(spark: SparkSession, data: str) -> DataFrame:
     """The orders whose stated total disagrees with their items."""
-    return orders.total_discrepancies(read_stamped(spark, data_dir, ORDERS), read_stamped(spark, data_dir, ITEMS))
+    inputs = open_inputs(spark, data)
+    return orders.total_discrepancies(inputs.bronze(ORDERS), inputs.bronze(ITEMS))
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, data: str) -> DataFrame:
     """Pairs of products that share at least three orders, and their lift."""
-    return products.bought_together(read_stamped(spark, data_dir, ITEMS))
+    return products.bought_together(open_inputs(spark, data).bronze(ITEMS))
 
 
-def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_revenue_classes(spark: SparkSession, data: str) -> DataFrame:
     """Products ranked by revenue and classed as A, B or C."""
-    return products.revenue_classes(inputs.lines(spark, data_dir, details=[]))
+    return products.revenue_classes(open_inputs(spark, data).lines(details=[]))

@@ -1,10 +1,7 @@
--- The output folders without a success marker.
-SELECT regexp_extract(
-           path, '^((Bronze|Silver|Silver/quarantine)/raw_(customers|orders|order_items|products)|Gold/fact_sales/[^/]+)/[^/]+/'
-       ) AS folder,
-       count(*) AS n_objects,
-       count(*) FILTER (contains(path, '/_temporary/')) AS n_temporary,
+-- The output folders without a _SUCCESS marker.
+-- uses: output_objects
+SELECT folder, count(*) AS n_objects, count(*) FILTER (contains(path, '/_temporary/')) AS n_temporary,
        max(modified_at) AS last_modified
-FROM bucket_objects
+FROM output_objects
 GROUP BY folder
-HAVING folder <> '' AND NOT bool_or(split_part(path, '/', -1) = '_SUCCESS')
+HAVING NOT bool_or(split_part(path, '/', -1) = '_SUCCESS')

@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 APP_NAME = "smeltery"
+LOCAL_TASK_ATTEMPTS = 2
+
+# A batch job wants throughput, not short pauses. Without its native library, Hadoop starts a
+# process for every file that it creates, which is much cheaper with vfork.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    _JVM_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
 
 # Suited to one machine, where listing a folder is cheaper than starting a job to do it and
 # inputs are too small to be split at Spark's default sizes.
 LOCAL_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+    "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -27,7 +38,7 @@ def cluster_session() -> SparkSession:
 
 
 def local_session(cores: int, options: Mapping[str, str] | None = None, memory: str = "4g") -> SparkSession:
-    """A session on this machine with one shuffle partition per core."""
+    """A session on this machine with one shuffle partition per core. As on a cluster, a failed task is retried."""
     sizes = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
-    builder = SparkSession.builder.appName(APP_NAME).master(f"local[{cores}]")
+    builder = SparkSession.builder.appName(APP_NAME).master(f"local[{cores},{LOCAL_TASK_ATTEMPTS}]")
     return builder.config(map={**LOCAL_OPTIONS, **sizes, **(options or {})}).getOrCreate()

@@ -144,11 +144,11 @@ class Settings:
         """Read a JSON settings file from any file system that Spark can open."""
         file = Location(spark, uri)
         if not file.exists():
-            raise SettingsError("there is no such file")
+            raise SettingsError(f"there is no file {uri}")
         try:
             return cls.from_dict(json.loads(file.read_text()))
         except json.JSONDecodeError as error:
-            raise SettingsError(f"not valid JSON: {error}") from error
+            raise SettingsError(f"{uri} is not valid JSON: {error}") from error
 
     def _check_paths(self) -> None:
         for name in ("raw_path", "silver_path", "gold_path"):

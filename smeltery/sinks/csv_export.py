@@ -67,6 +67,7 @@ class CsvExport:
 
     def _publish(self, state: str, staged: dict[str, Location], batches: set[str]) -> None:
         folder = self.location / state
+        folder.make_folder()
         published = batches.intersection(child.name for child in folder.children())
         for batch in staged.keys() - published:
             staged[batch].move_to(folder / batch)

@@ -97,6 +97,10 @@ class CsvFileTable:
         rows = typed_rows(records(watch.files), table)
         return Delivery(rows, lambda: Drift.of(table, watch.headers()), records(parsed))
 
+    def files(self) -> DataFrame:
+        """The whole table, for the CSV audits."""
+        return self._open_files()
+
     def _of(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
-        files = self._open_files().where(F.col("path").startswith(f"{RAW}/{table.name}/"))
+        files = self.files().where(F.col("path").startswith(f"{RAW}/{table.name}/"))
         return in_batches(raw_files(files), batches)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery import Lake, Settings
 from smeltery.operators.sales import FACT_TYPES
-from smeltery.queries import inputs
+from smeltery.queries.inputs import CSV_FILE_TABLE, FolderInputs
 from smeltery.queries.statements import statement
 from smeltery.runtime import small_frame
 from smeltery.settings import BronzeRules
@@ -28,7 +28,7 @@ from tests.rows import DAY_1, DAY_2, files_under, put, values
 
 
 def lay_out(data_dir, root):
-    for file in pq.read_table(Path(data_dir, inputs.CSV_FILE_TABLE)).to_pylist():
+    for file in pq.read_table(Path(data_dir, CSV_FILE_TABLE)).to_pylist():
         put(root, file["path"], file["content"])
     return str(root / "Raw")
 
@@ -53,7 +53,7 @@ def open_lake(spark, tmp_path):
 
 
 def test_records_equal_those_of_pythons_csv_reader(spark, awkward_dir):
-    files = raw_files(inputs.csv_files(spark, awkward_dir))
+    files = raw_files(FolderInputs(spark, awkward_dir).csv_files())
     expected = []
     for path, content in values(files, "path", "content"):
         lines = [cells for cells in csv.reader(io.StringIO(content.removeprefix(BOM), newline="")) if cells]
@@ -66,12 +66,12 @@ def test_records_equal_those_of_pythons_csv_reader(spark, awkward_dir):
 def test_folders_read_like_the_table_of_the_same_files(spark, awkward_dir, tmp_path, table, small_file_bytes):
     folders = CsvFolders(spark, lay_out(awkward_dir, tmp_path), small_file_bytes=small_file_bytes)
     assert_matches_sql(folders.read(table), awkward_dir, statement(table.name.replace("raw_", "bronze_")))
-    assert drift(folders, table) == drift(CsvFileTable(lambda: inputs.csv_files(spark, awkward_dir)), table)
+    assert drift(folders, table) == drift(CsvFileTable(FolderInputs(spark, awkward_dir).csv_files), table)
 
 
 def test_folders_can_be_audited_as_a_table_of_files(spark, awkward_dir, tmp_path):
     files = CsvFolders(spark, lay_out(awkward_dir, tmp_path)).files()
-    expected = inputs.csv_files(spark, awkward_dir).where("content != ''")
+    expected = FolderInputs(spark, awkward_dir).csv_files().where("content != ''")
     assert values(raw_files(files), "path", "content") == values(raw_files(expected), "path", "content")
 
 
