@@ -108,7 +108,9 @@ def join_fanout(bronze: Frames) -> DataFrame:
         key = table.parent.key
         copies = bronze[table.parent].groupBy(key).agg(F.count("*").alias("copies"))
         joined = lookup(newest_per_batch(bronze[table], table), copies, [key], "inner")
-        return joined.groupBy("batch", "copies").agg(F.count("*").alias("n_rows"), F.sum("copies").alias("n_joined_rows"))
+        return joined.groupBy("batch", "copies").agg(
+            F.count("*").alias("n_rows"), F.sum("copies").alias("n_joined_rows")
+        )
 
     return stack_tables([table for table in bronze if table.parent in bronze], histogram)
 

@@ -77,11 +77,12 @@ def unfinished_folders(listing: DataFrame) -> DataFrame:
 
 def late_files(listing: DataFrame) -> DataFrame:
     """Delivered files that landed after the last write to their batch in bronze."""
-    loaded = batch_folders(_under(listing, f"{BRONZE}/")).selectExpr("table_name", "batch", "last_modified AS loaded_at")
+    loaded = batch_folders(_under(listing, f"{BRONZE}/")).withColumnRenamed("last_modified", "loaded_at")
+    seconds_late = (F.col("modified_at") - F.col("loaded_at")).cast("bigint")
     return (
         lookup(raw_files(listing), loaded, ["table_name", "batch"], "inner")
         .where("modified_at > loaded_at")
-        .selectExpr("path", "table_name", "batch", "loaded_at", "CAST(modified_at - loaded_at AS BIGINT) AS seconds_late")
+        .select("path", "table_name", "batch", "loaded_at", seconds_late.alias("seconds_late"))
     )
 
 

@@ -57,5 +57,7 @@ def default_state_causes(facts: DataFrame, customers: DataFrame, default_state:
     return (
         flag_matched(stateless, customers, ["customer_id", "batch"], "has_customer")
         .groupBy("batch", cause.alias("cause"))
-        .agg(F.sum("order_count").alias("n_lines"), F.count("*").alias("n_orders"), total("order_total").alias("revenue"))
+        .agg(
+            F.sum("order_count").alias("n_lines"), F.count("*").alias("n_orders"), total("order_total").alias("revenue")
+        )
     )

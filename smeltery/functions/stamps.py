@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 # The stamp in a name such as raw_orders_web00_20240210_230327.csv: yyyyMMdd_HHmmss, in UTC.
 FILE_STAMP = r"_(\d{8}_\d{6})\.csv"
 
-# The position and length in a stamp of the year, month, day, hour, minute and second.
-_STAMP_FIELDS = ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2))
+_STAMP_FIELDS = r"^(?!0000)(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\z"
 
 SECONDS_PER_HOUR = 3600
 
@@ -21,9 +20,7 @@ def file_stamp(file_name: Column | str) -> Column:
 
 def stamp_seconds(stamp: Column) -> Column:
     """A :func:`file_stamp` as seconds since 1970, or null if it is no real time."""
-    year, month, day, hour, minute, second = (stamp.substr(*field).try_cast("int") for field in _STAMP_FIELDS)
-    moment = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("Z"))
-    return F.when((year > 0) & (second < 60), F.unix_seconds(moment))
+    return F.unix_seconds(F.regexp_replace(stamp, _STAMP_FIELDS, "$1-$2-$3 $4:$5:$6Z").try_cast("timestamp"))
 
 
 def is_late(stamp: Column, batch: Column) -> Column:

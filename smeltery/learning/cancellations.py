@@ -31,7 +31,7 @@ def score_new_orders(orders: DataFrame, first_new_batch: str) -> DataFrame:
     outcomes = latest_per_key(orders, ORDERS).select("order_id", is_cancelled().alias("cancelled"))
     examples = materialize(as_placed.join(outcomes, "order_id"))
     new = examples.where("is_new")
-    training = examples.where("NOT is_new AND cancelled IS NOT NULL").withColumn("label", F.col("cancelled").cast("int"))
+    training = examples.where("NOT is_new AND cancelled IS NOT NULL").selectExpr("*", "int(cancelled) AS label")
 
     n_orders, n_cancelled = training.select(F.count("*"), F.count_if("cancelled")).first()
     base_rate = (n_cancelled + 1) / (n_orders + 2)
@@ -46,7 +46,8 @@ def score_new_orders(orders: DataFrame, first_new_batch: str) -> DataFrame:
 
     features = _features(F.col("n_placed"), F.col("n_cancelled"), base_rate)
     log_odds = sum(map(mul, features, model.coefficients.tolist()), start=F.lit(model.intercept))
-    return lookup(new, records, ["customer_id"]).select("order_id", "cancelled", (1 / (1 + F.exp(-log_odds))).alias("risk"))
+    risk = 1 / (1 + F.exp(-log_odds))
+    return lookup(new, records, ["customer_id"]).select("order_id", "cancelled", risk.alias("risk"))
 
 
 def _features(n_placed: Column, n_cancelled: Column, base_rate: float) -> list[Column]:

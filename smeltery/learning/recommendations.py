@@ -47,7 +47,8 @@ def _list_heads(purchases: DataFrame, entries: DataFrame, n: int) -> DataFrame:
     lists = entries.groupBy("list").agg(
         F.min("place").alias("first"), F.max("place").alias("end"), F.sum("buyers").alias("list_purchases")
     )
-    owned = lookup(purchases, entries.select("product_id", "list"), ["product_id"]).groupBy("customer_id", "list").count()
+    listed = lookup(purchases, entries.select("product_id", "list"), ["product_id"])
+    owned = listed.groupBy("customer_id", "list").count()
     usual_share = F.col("list_purchases") / purchases.select(F.count("*")).scalar()
     taste = F.when(F.col("list") == _ALL, 0).otherwise(F.col("count") / usual_share) + PRIOR_PURCHASES
     last = F.least(F.col("first") + F.col("count") + (n - 1), F.col("end"))

@@ -14,7 +14,8 @@ def assign_segments(customers: DataFrame, n_segments: int = 5, seed: int = 1) ->
     Orders and revenue enter as logarithms, so that a shared account does not dwarf everyone else,
     and all three features are scaled to mean 0 and variance 1.
     """
-    features = [F.col("recency_days"), F.log1p("n_orders"), F.log1p(F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))]
+    spend = F.greatest(F.col("revenue").cast("double"), F.lit(0.0))
+    features = [F.col("recency_days"), F.log1p("n_orders"), F.log1p(spend)]
     n_customers, means, deviations = customers.select(
         F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
     ).first()

@@ -18,7 +18,8 @@ def chunk_members(rows: DataFrame, group: str, member: str, chunk_size: int = CH
 
 def unpack_pairs(chunk_pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Turn rows with two arrays of members into one row per member of the first and of the second."""
-    return spread(chunk_pairs, first, second).withColumn(first, F.explode(first)).withColumn(second, F.explode(second))
+    dealt = spread(chunk_pairs, *chunk_pairs.columns)
+    return dealt.withColumn(first, F.explode(first)).withColumn(second, F.explode(second))
 
 
 def unpack_range(rows: DataFrame, first: str, last: str, name: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:

@@ -10,13 +10,15 @@ filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006), and it loses no pair.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.chunks import CHUNK_SIZE, chunk_members, unpack_pairs
+from smeltery.operators.chunks import chunk_members, unpack_pairs
 from smeltery.operators.dedupe import top_per_group
 from smeltery.operators.joins import lookup
-from smeltery.runtime import materialize
+from smeltery.runtime import materialize, spread
 
+LARGE_GROUP = 1000
 
-def frequent_pairs(entries: DataFrame, min_shared: int, large_group: int = CHUNK_SIZE) -> DataFrame:
+
+def frequent_pairs(entries: DataFrame, min_shared: int, large_group: int = LARGE_GROUP) -> DataFrame:
     """The pairs of members that share at least ``min_shared`` groups.
 
     Args:
@@ -27,27 +29,38 @@ def frequent_pairs(entries: DataFrame, min_shared: int, large_group: int = CHUNK
     Returns:
         ``a``, ``b`` and ``n_shared``, with ``a`` the smaller member.
     """
-    sizes = entries.groupBy("group_id").count().where(F.col("count") > large_group)
-    in_large = materialize(lookup(entries, sizes, ["group_id"], "inner"))
+    large = materialize(entries.groupBy("group_id").count().where(F.col("count") > large_group))
+    pairs = _pairs_of_small_groups(lookup(entries, large, ["group_id"], "left_anti"))
+    is_frequent = F.col("n_shared") >= min_shared
+    if large.isEmpty():
+        return _counted(pairs).where(is_frequent)
+
+    in_large = materialize(lookup(entries, large, ["group_id"], "inner"))
     set_aside = top_per_group(in_large, ["member"], [F.desc("count"), "group_id"], min_shared - 1)
+    remaining = in_large.join(set_aside, ["group_id", "member"], "left_anti")
+    candidates = _counted(pairs.unionByName(_pairs_of_large_groups(remaining)))
+    counts = candidates.unionByName(_raised_counts(candidates, set_aside, in_large)).where(is_frequent)
+    return counts.groupBy("a", "b").agg(F.max("n_shared").alias("n_shared"))
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n_shared"))
+
 
-    candidates = _count_pairs(entries.join(set_aside, ["group_id", "member"], "left_anti"))
-    confirmations = _shared_set_aside(candidates, set_aside, in_large).withColumn("n_shared", F.lit(1))
-    counts = candidates.unionByName(confirmations).groupBy("a", "b").agg(F.sum("n_shared").alias("n_shared"))
-    return counts.where(F.col("n_shared") >= min_shared)
+def _pairs_of_small_groups(entries: DataFrame) -> DataFrame:
+    groups = spread(entries, "group_id").groupBy("group_id").agg(F.sort_array(F.collect_list("member")).alias("all"))
+    firsts = groups.select("all", F.posexplode("all").alias("position", "a"))
+    return firsts.select("a", F.explode(F.slice("all", F.col("position") + 2, F.size("all"))).alias("b"))
 
 
-def _count_pairs(entries: DataFrame) -> DataFrame:
+def _pairs_of_large_groups(entries: DataFrame) -> DataFrame:
     chunks = chunk_members(entries, "group_id", "member")
-    chunk_pairs = lookup(
-        chunks.selectExpr("group_id", "members AS a"), chunks.selectExpr("group_id", "members AS b"), ["group_id"]
-    )
-    pairs = unpack_pairs(chunk_pairs, "a", "b").where("a < b")
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("n_shared"))
+    first, second = (chunks.selectExpr("group_id", f"members AS {side}") for side in ("a", "b"))
+    return unpack_pairs(lookup(first, second, ["group_id"]), "a", "b").where("a < b").select("a", "b")
 
 
-def _shared_set_aside(candidates: DataFrame, set_aside: DataFrame, in_large: DataFrame) -> DataFrame:
-    """One row per candidate and shared group that at least one of its two members set aside."""
+def _raised_counts(candidates: DataFrame, set_aside: DataFrame, in_large: DataFrame) -> DataFrame:
+    """The full counts of the candidates that also share a group which either member set aside."""
     lists = set_aside.groupBy("member").agg(F.collect_list("group_id").alias("groups"))
     for side in ("a", "b"):
         candidates = lookup(candidates, lists.toDF(side, f"groups_{side}"), [side], "inner")
@@ -56,5 +69,6 @@ def _shared_set_aside(candidates: DataFrame, set_aside: DataFrame, in_large: Dat
         candidates.withColumn("group_id", F.explode(F.array_union("groups_a", "groups_b")))
         .withColumn("member", other_member)
         .transform(lookup, in_large.select("group_id", "member"), ["group_id", "member"], "left_semi")
-        .select("a", "b")
+        .groupBy("a", "b")
+        .agg((F.max("n_shared") + F.count("*")).alias("n_shared"))
     )

@@ -24,16 +24,17 @@ def enrich(silver: Frames) -> Frames:
     return {CUSTOMERS: customers, ORDERS: orders, ITEMS: items, PRODUCTS: products}
 
 
-def with_list_price(items: DataFrame, products: DataFrame, *also: str) -> DataFrame:
+def with_list_price(items: DataFrame, products: DataFrame, *also: str, uses: DataFrame | None = None) -> DataFrame:
     """Add the ``list_price`` in force, the ``price_batch`` it came in and the ``markdown`` from it.
 
     Args:
         items: Order items; all are kept.
         products: One row per product and batch.
         *also: Further product columns to take from the same row as the price.
+        uses: The items before their cleaning, which tell more cheaply what prices are needed.
     """
     columns = {"batch": "price_batch", "price": "list_price", **{name: name for name in also}}
-    priced = lookup_as_of(items, products, "product_id", columns)
+    priced = lookup_as_of(items, products, "product_id", columns, uses)
     return priced.withColumn("markdown", F.col("list_price") - F.col("unit_price"))
 
 
@@ -58,4 +59,4 @@ def _enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def _enrich_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     priced = with_list_price(items.withColumn("line_total", line_total()), products, "product_name", "category_code")
     of_order = ("customer_id", "customer_state", "order_day", "order_week", "is_sale")
-    return lookup_as_of(priced, orders, "order_id", {name: name for name in of_order})
+    return lookup_as_of(priced, orders, "order_id", {name: name for name in of_order}, uses=items)

@@ -37,7 +37,9 @@ def flag_matched(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: st
     return lookup(rows, keys, on).withColumn(flag, F.col(flag).isNotNull())
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
+def lookup_as_of(
+    rows: DataFrame, versions: DataFrame, key: str, columns: Mapping[str, str], uses: DataFrame | None = None
+) -> DataFrame:
     """Give each row the version of its key from its own batch or the nearest earlier one.
 
     Only the distinct keys and batches of ``rows`` enter the timeline, so one key's timeline has at
@@ -48,9 +50,10 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, columns: Mappin
         versions: At most one row per ``key`` and ``batch``.
         key: The column to match on.
         columns: The columns of ``versions`` to add, each with the name to add it under.
+        uses: Cheaper rows with at least the keys and batches of ``rows``, to save computing those twice.
     """
     version = F.struct(*(F.col(name).alias(alias) for name, alias in columns.items()))
-    requests = rows.select(key, "batch").distinct().withColumn("is_request", F.lit(True))
+    requests = (rows if uses is None else uses).select(key, "batch").distinct().withColumn("is_request", F.lit(True))
     timeline = versions.select(key, "batch", F.lit(False).alias("is_request"), version.alias("version"))
     so_far = (
         Window.partitionBy(key).orderBy("batch", "is_request").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -43,15 +43,19 @@ def near_pairs(texts: DataFrame, max_edits: int, crowd_size: int = CROWD_SIZE) -
 
 
 def _candidates(texts: DataFrame, max_edits: int, crowd_size: int) -> DataFrame:
+    """The pairs of ids whose texts are near each other once their shared segments are taken out."""
     own_cuts = [(segment, 0, 0) for segment in range(max_edits + 1)]
+    # Texts of equal length find each other, and need only be compared once.
+    is_first_sight = (F.col("id") < F.col("partner")) | (F.length("text") > F.length("partner_text"))
+    is_near = F.when(is_first_sight, F.levenshtein("text", "partner_text", max_edits) >= 0)
     shorter = longer = texts
     found = []
     while True:
         offered = _segments(shorter, own_cuts, max_edits)
         sought = _segments(longer, _partner_cuts(max_edits), max_edits)
         crowds = materialize(offered.groupBy("block").count().where(F.col("count") > crowd_size).select("block"))
-        uncrowded = lookup(offered, crowds, ["block"], "left_anti").selectExpr("block", "id AS partner")
-        found.append(lookup(sought, uncrowded, ["block"], "inner").select("id", "partner"))
+        uncrowded = lookup(offered, crowds, ["block"], "left_anti").toDF("partner", "block", "partner_text")
+        found.append(lookup(sought, uncrowded, ["block"], "inner").where(is_near).select("id", "partner"))
         if crowds.isEmpty():
             break
         shorter = materialize(lookup(offered, crowds, ["block"], "left_semi"))
@@ -59,8 +63,7 @@ def _candidates(texts: DataFrame, max_edits: int, crowd_size: int) -> DataFrame:
         # A text can be in several crowds, so its copies may double with each level. Doubling the
         # limit too ends the search once going deeper would cost more than it saves.
         crowd_size *= 2
-    pairs = stack(found).where("id != partner")
-    return pairs.selectExpr("least(id, partner) AS id_a", "greatest(id, partner) AS id_b").distinct()
+    return stack(found).selectExpr("least(id, partner) AS id_a", "greatest(id, partner) AS id_b").distinct()
 
 
 def _partner_cuts(max_edits: int) -> list[Cut]:

@@ -142,9 +142,10 @@ class FolderInputs(Inputs):
             replay_daily: Clean as if there had been one run per day.
         """
         root = scratch_folder(self.spark)
-        raw_path, raw_format = (f"{self.folder}/{CSV_FILE_TABLE}", "csv_table") if from_csv else (self.folder, "parquet")
+        typed = {"raw_path": self.folder, "format": "parquet"}
+        csv = {"raw_path": f"{self.folder}/{CSV_FILE_TABLE}", "format": "csv_table"}
         document = {
-            "raw": {"raw_path": raw_path, "format": raw_format},
+            "raw": csv if from_csv else typed,
             "bronze": {"bronze_path": f"{root}/Bronze" if with_bronze else None},
             "silver": {"silver_path": f"{root}/Silver", "replay_daily": replay_daily},
             "gold": {"gold_path": f"{root}/Gold"},

@@ -88,7 +88,8 @@ def enrich_silver(spark: SparkSession, data: str) -> DataFrame:
 def items_priced_as_of(spark: SparkSession, data: str) -> DataFrame:
     """Each item with the list price in force when it was delivered, and its markdown from that."""
     inputs = open_inputs(spark, data)
-    priced = with_list_price(newest_per_batch(inputs.bronze(ITEMS), ITEMS), inputs.silver(PRODUCTS))
+    items = inputs.bronze(ITEMS)
+    priced = with_list_price(newest_per_batch(items, ITEMS), inputs.silver(PRODUCTS), uses=items)
     return priced.select("batch", "order_item_id", "product_id", "unit_price", "price_batch", "list_price", "markdown")
 
 

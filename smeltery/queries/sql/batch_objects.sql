@@ -3,4 +3,6 @@ SELECT *, split_part(path, '/', 1) AS layer, split_part(path, '/', 2) AS table_n
        if(layer = 'Gold', split_part(path, '/', 3), NULL) AS state,
        split_part(path, '/', if(layer = 'Gold', 4, 3)) AS batch
 FROM bucket_objects
-WHERE regexp_matches(path, '^((Raw|Bronze|Silver)/raw_(customers|orders|order_items|products)|Gold/fact_sales/[^/]+)/[^/]+/')
+WHERE regexp_matches(
+    path, '^((Raw|Bronze|Silver)/raw_(customers|orders|order_items|products)|Gold/fact_sales/[^/]+)/[^/]+/'
+)

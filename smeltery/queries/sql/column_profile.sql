@@ -21,6 +21,6 @@ SELECT table_name, batch, column_name,
        count(*) - count(value) AS n_null,
        count(*) FILTER (value = '') AS n_empty,
        count(DISTINCT value) AS n_distinct,
-       max(length(value)) FILTER (NOT regexp_matches(column_name, '(_id|quantity|amount|price)$'))::INTEGER AS max_length
+       max(length(value)) FILTER (NOT regexp_matches(column_name, '(_id|quantity|amount|price)$'))::INT AS max_length
 FROM cells
 GROUP BY table_name, batch, column_name

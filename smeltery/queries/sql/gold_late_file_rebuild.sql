@@ -38,7 +38,7 @@ products AS (
 ),
 old_facts AS (
     SELECT order_id, customer_id, full_name AS customer_name, city AS customer_city, c.state AS customer_state,
-           strftime(try_cast(regexp_extract(order_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE), '%Y%m%d') AS order_date,
+           strftime(try_cast(regexp_extract(order_date, '^\d{4}-\d\d-\d\d') AS DATE), '%Y%m%d') AS order_date,
            order_status, sum(quantity * unit_price::DECIMAL(28, 2)) AS order_total, count(*) AS order_count,
            coalesce(nullif(c.state, ''), 'Unknown') AS state, batch
     FROM orders

@@ -53,11 +53,13 @@ def likely_duplicates(customers: DataFrame, max_edits: int = 2) -> DataFrame:
         .select("customer_id", match_form(F.col("city")).alias("block"), label.alias("text"))
         .dropna()
     )
-    labels = materialize(accounts.groupBy("block", "text").agg(F.min("customer_id").alias("id"), F.count("*").alias("n")))
+    labels = materialize(
+        accounts.groupBy("block", "text").agg(F.min("customer_id").alias("id"), F.count("*").alias("n"))
+    )
 
     repeated = labels.where("n > 1").selectExpr("id AS id_a", "id AS id_b", "0 AS distance")
     pairs = near_pairs(labels.drop("n"), max_edits).unionByName(repeated)
-    members = chunk_members(lookup(accounts, labels, ["block", "text"]).select("id", "customer_id"), "id", "customer_id")
+    members = chunk_members(lookup(accounts, labels, ["block", "text"]), "id", "customer_id")
     for side in ("a", "b"):
         pairs = lookup(pairs, members.selectExpr(f"id AS id_{side}", f"members AS {side}"), [f"id_{side}"], "inner")
     return (

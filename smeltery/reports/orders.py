@@ -57,7 +57,11 @@ def total_discrepancies(orders: DataFrame, items: DataFrame) -> DataFrame:
     sums = (
         latest_per_key(items, ITEMS)
         .groupBy("order_id")
-        .agg(F.sum(line_total()).alias("items_total"), F.count("*").alias("n_items"), F.count(line_total()).alias("n_priced"))
+        .agg(
+            F.sum(line_total()).alias("items_total"),
+            F.count("*").alias("n_items"),
+            F.count(line_total()).alias("n_priced"),
+        )
     )
     difference = F.col("total_amount") - F.col("items_total")
     finding = (

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.stamps import file_stamp
 from smeltery.sources.base import Delivery, Drift, in_batches
-from smeltery.tables import TABLES, Frames, Table, Versions, ddl
+from smeltery.tables import Frames, Table, Versions, ddl
 
 
 def delivery_path(folder: str, table: Table) -> str:
@@ -31,11 +31,6 @@ def read_stamped(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return stamp(read_delivered(spark, folder, table), table)
 
 
-def read_all_stamped(spark: SparkSession, folder: str, tables: Iterable[Table] = TABLES) -> Frames:
-    """:func:`read_stamped` for several tables."""
-    return {table: read_stamped(spark, folder, table) for table in tables}
-
-
 def versions_by_size(rows: DataFrame) -> Versions:
     """Each batch's row count as its version, which suits deliveries that only ever gain files."""
     return {row["batch"]: f"{row['count']} rows" for row in rows.groupBy("batch").count().collect()}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltery.functions.stamps import SECONDS_PER_HOUR, stamp_seconds
 from smeltery.operators.counting import stack
 from smeltery.operators.joins import lookup
-from smeltery.runtime import cached, partition_values
-from smeltery.sinks.partitioned import PartitionedTable, by_folder
+from smeltery.runtime import partition_values
+from smeltery.sinks.partitioned import PartitionedTable
 from smeltery.streaming.runner import Schedule
 
 # An item matches from this long before its order's export until this long after it.
@@ -53,31 +51,35 @@ class OrderItemMatches:
         """Append the matches in two streams of stamped rows."""
         keyed_items = items.select("order_id", "timestamp", "order_item_id").where("order_item_id IS NOT NULL")
         sightings = stack([orders.select("order_id", "timestamp"), keyed_items]).where("order_id IS NOT NULL")
-        return schedule.start(sightings.withColumn("seconds", stamp_seconds(F.col("timestamp"))), self._take_in)
+        return schedule.start(sightings, self._take_in)
 
     def read(self) -> DataFrame:
         """Each distinct match, with the seconds from the order's export to the item's."""
         return self._matches.read().drop("arrival")
 
     def _take_in(self, sightings: DataFrame, arrival: int) -> None:
-        timed = sightings.where("seconds IS NOT NULL").withColumn("period", _period(F.col("seconds")))
-        with cached(timed):
-            periods = partition_values(timed, "period")
-            # Copies of earlier sightings keep their earlier arrival and so drop out.
-            first_arrivals = (
-                stack([timed.withColumn("arrival", F.lit(arrival)), self._earlier(periods, arrival)])
-                .groupBy(*_SIGHTING_TYPES)
-                .agg(F.min("arrival").alias("arrival"))
-            )
-            self._sightings.write(by_folder(first_arrivals.where(F.col("arrival") == arrival), "period"))
+        periods = partition_values(_timed(sightings.select("timestamp").distinct()), "period")
+        earlier = self._sightings.read(periods).where(F.col("arrival") < arrival)
+        # Copies of earlier sightings keep their earlier arrival and so drop out.
+        first_arrivals = (
+            stack([sightings.withColumn("arrival", F.lit(arrival)), earlier])
+            .groupBy(*sightings.columns)
+            .agg(F.min("arrival").alias("arrival"))
+        )
+        self._sightings.write(_timed(first_arrivals.where(F.col("arrival") == arrival)))
 
         nearby = self._sightings.read({period + step for period in periods for step in (-1, 0, 1)})
         new, old = nearby.where(F.col("arrival") == arrival), nearby.where(F.col("arrival") < arrival)
         matches = stack([_match(orders=nearby, items=new), _match(orders=new, items=old)])
         self._matches.write(matches.withColumn("arrival", F.lit(arrival)))
 
-    def _earlier(self, periods: Collection[int], arrival: int) -> DataFrame:
-        return self._sightings.read(periods).where(F.col("arrival") < arrival)
+
+def _timed(sightings: DataFrame) -> DataFrame:
+    """The sightings with a real time, which is added as ``seconds`` and ``period``."""
+    # The explode keeps Spark from pushing the filter to the scan, where it would parse every stamp again.
+    seconds = F.explode(F.array(stamp_seconds(F.col("timestamp"))))
+    timed = sightings.withColumn("seconds", seconds).where("seconds IS NOT NULL")
+    return timed.withColumn("period", _period(F.col("seconds")))
 
 
 def _period(seconds: Column) -> Column:

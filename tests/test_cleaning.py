@@ -91,7 +91,8 @@ def test_late_items_and_cancellations_count_only_across_batches(spark):
 
 def test_list_price_is_the_one_in_force_even_if_null(spark):
     products = stamped(spark, PRODUCTS, [product(1, DAY_2), product(2, DAY_1), product(2, DAY_2, price=None)])
-    rows = [item(1, 1, 1, batch=DAY_1), item(2, 1, 1, batch=DAY_2), item(3, 1, 1, batch=DAY_3), item(4, 1, 2, batch=DAY_3)]
+    rows = [item(1, 1, 1, batch=DAY_1), item(2, 1, 1, batch=DAY_2), item(3, 1, 1, batch=DAY_3)]
+    rows += [item(4, 1, 2, batch=DAY_3)]
     priced = with_list_price(stamped(spark, ITEMS, rows), products)
     assert values(priced, "order_item_id", "price_batch", "markdown") == [
         (1, None, None),

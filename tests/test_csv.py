@@ -90,6 +90,15 @@ def test_folders_go_to_published_gold_and_a_late_file_is_noticed(open_lake, smal
     assert "gift_wrap" in caplog.text
 
 
+def test_many_small_files_become_one_per_batch_in_bronze(open_lake, tmp_path):
+    for number in range(80):
+        put(tmp_path, f"Raw/raw_orders/{[DAY_1, DAY_2][number % 2]}/{number}.csv", f"order_id\n{number}\n")
+    lake = open_lake()
+    lake.load_bronze([ORDERS])
+    assert values(lake.bronze.read(ORDERS), "order_id") == list(range(80))
+    assert len(lake.bronze.read(ORDERS).inputFiles()) == 2
+
+
 def test_a_delivery_may_be_a_folder_of_plain_or_compressed_parts(spark, tmp_path):
     folder = f"raw_orders/{DAY_1}/export_20240301_080000.csv"
     put(tmp_path, f"{folder}/part-0.csv", "order_id,customer_id\n1,5\n")

@@ -62,7 +62,8 @@ def test_order_total_quantiles(spark, data_dir):
 
 def test_hot_keys(spark, data_dir):
     result = values(estimates.approx_hot_keys(spark, data_dir))
-    for table, name in [("raw_order_items", "product_id"), ("raw_order_items", "order_id"), ("raw_orders", "customer_id")]:
+    examined = {"product_id": "raw_order_items", "order_id": "raw_order_items", "customer_id": "raw_orders"}
+    for name, table in examined.items():
         counts = Counter(column(data_dir, table, name))
         _, places, keys, n_values, estimated = zip(*(row for row in result if row[0] == name))
         assert places == tuple(range(1, 11)) and len(set(keys)) == 10
@@ -85,7 +86,9 @@ def test_overflowing_summaries_keep_their_bound_and_still_fill_all_places(spark)
 
 def test_orphan_screen(spark, data_dir):
     known = set(column(data_dir, "raw_orders", "order_id"))
-    named = "SELECT order_id, count(*), min(batch) FROM raw_order_items WHERE order_id IS NOT NULL GROUP BY 1 ORDER BY 1"
+    named = """
+        SELECT order_id, count(*), min(batch) FROM raw_order_items WHERE order_id IS NOT NULL GROUP BY 1 ORDER BY 1
+    """
     result = values(estimates.approx_orphan_screen(spark, data_dir))
     assert [row[:3] for row in result] == [tuple(row.values()) for row in run_sql(data_dir, named).to_pylist()]
     assert all(row[3] for row in result if row[0] in known)

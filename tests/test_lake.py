@@ -7,6 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from smeltery import Lake, Settings
 from smeltery.cli import main
@@ -16,6 +18,7 @@ from smeltery.queries.statements import statement
 from smeltery.settings import GoldRules, SilverRules
 from smeltery.sinks.layers import SilverLayer
 from smeltery.sinks.ledger import Ledger
+from smeltery.sinks.partitioned import PartitionedTable
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, TABLE_NAMES, TABLES
 from tests import awkward_data
 from tests.comparison import assert_matches_sql
@@ -117,6 +120,18 @@ def test_a_failure_in_one_table_fails_the_job_and_loses_no_readmission(open_lake
     assert values(lake.silver.read(ORDERS), "order_id") == [1]
 
 
+def test_tasks_that_fail_midway_and_are_retried_double_nothing(spark, tmp_path):
+    def fail_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 60_000, 1, 2).mapInArrow(fail_once_at_the_end, "id bigint")
+    table = PartitionedTable(spark, str(tmp_path), {"id": "bigint", "batch": "string"})
+    table.replace(rows.withColumn("batch", F.lit(DAY_1)), [DAY_1])
+    assert values(table.read(), "id") == list(range(60_000))
+
+
 def test_gold_reports_counts_and_finishes_batches_without_sales(open_lake, inbox, caplog):
     lake = open_lake(bronze_path=None, gold_rules=GoldRules(("CA", "FL"), default_state="Nowhere"))
     inbox.deliver(one_sale(1, "CA"), one_sale(2, ""), one_sale(3, "N/Y"), {**one_sale(4, batch=DAY_2), PRODUCTS: []})

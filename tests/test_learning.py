@@ -86,7 +86,8 @@ def test_risk_without_training_orders_is_even(spark):
 
 
 def test_forecast_beats_the_four_week_average(spark, medium_dir):
-    facts = Counter((row["state"], row["sales_date"]) for row in run_sql(medium_dir, statement("dated_facts")).to_pylist())
+    dated_facts = run_sql(medium_dir, statement("dated_facts")).to_pylist()
+    facts = Counter((row["state"], row["sales_date"]) for row in dated_facts)
     four_weeks = [date(2024, 2, 26) + timedelta(days) for days in range(28)]
     error = baseline_error = 0
     for state, day, actual, forecast in values(predictions.state_demand_forecast(spark, medium_dir)):

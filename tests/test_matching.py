@@ -69,8 +69,9 @@ def test_fuzzy_matches_equal_brute_force(spark, request, data):
 def test_fuzzy_matches_use_whole_labels_and_pair_up_all_copies(spark):
     note = "leave it at the door " * 200
     rows = [customer(number, name="Ann Lee") for number in range(300)] + [customer(300, name=" ANNE  lee", city="OAK")]
-    rows += [customer(301, address=note + "abc"), customer(302, address=note + "a"), customer(303, address=note + "xyz")]
-    rows += [customer(304, name="Ann Lee", city="Ash"), customer(305, name=" "), customer(306, name=" "), customer(None)]
+    rows += [customer(number, address=note + ending) for number, ending in enumerate(["abc", "a", "xyz"], 301)]
+    rows += [customer(304, name="Ann Lee", city="Ash"), customer(305, name=" "), customer(306, name=" ")]
+    rows += [customer(None)]
     expected = [(a, b, int(b == 300)) for a, b in combinations(range(301), 2)] + [(301, 302, 2)]
     assert values(likely_duplicates(stamped(spark, CUSTOMERS, rows))) == expected
 
@@ -79,7 +80,8 @@ def test_components_of_long_chains_stars_and_loops(spark):
     nodes = random.Random(1).sample(range(-2000, 2000), 1500)
     chain, ring, star, pairs = nodes[:700], nodes[700:800], nodes[800:1400], nodes[1400:]
     expected = [chain, ring, star, *zip(pairs[::2], pairs[1::2])]
-    edges = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), *((max(star), leaf) for leaf in star), *expected[3:]]
+    edges = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), *expected[3:]]
+    edges += [(max(star), leaf) for leaf in star]
     labels = connected_components(small_frame(spark, {"a": "bigint", "b": "bigint"}, [*edges, (9999, 9999)]))
     found = values(labels.groupBy("leader").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
     assert found == sorted(map(sorted, expected))
@@ -99,7 +101,7 @@ def test_accounts_chain_through_superseded_rows_but_not_through_placeholders(spa
     assert values(clusters) == [(1, 1, 1), (2, 2, 1), (3, 3, 3), (4, 3, 3), (5, 3, 3)]
 
 
-@pytest.mark.parametrize(("min_shared", "large_group"), [(1, 5), (2, 0), (3, 5), (3, 256), (4, 8)])
+@pytest.mark.parametrize(("min_shared", "large_group"), [(1, 5), (2, 0), (3, 5), (3, 256), (3, 300), (4, 8)])
 def test_frequent_pairs_are_exact_whatever_is_set_aside(spark, min_shared, large_group):
     rng = random.Random(min_shared)
     groups = [rng.sample(range(40), rng.choice([1, 2, 3, 5, 8, 8, 20])) for _ in range(40)] + [range(300), range(280)]
@@ -110,6 +112,12 @@ def test_frequent_pairs_are_exact_whatever_is_set_aside(spark, min_shared, large
     assert values(frequent_pairs(frame, min_shared, large_group)) == expected
 
 
+def test_two_huge_groups_are_probed_and_never_paired_up(spark):
+    huge = spark.range(400_000).selectExpr("id % 2 AS group_id", "id DIV 2 AS member")
+    small = small_frame(spark, {"group_id": "bigint", "member": "bigint"}, [(2, 5), (2, 7), (2, -1)])
+    assert values(frequent_pairs(huge.union(small), 3)) == [(5, 7, 3)]
+
+
 def test_chunks_are_bounded_and_complete(spark):
     chunks = values(chunk_members(spark.range(5000).withColumn("g", F.lit(1)), "g", "id", 100), "members")
     assert max(map(len, chunks)) < 200

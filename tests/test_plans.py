@@ -60,7 +60,8 @@ def test_the_choice_of_batches_reaches_the_scan(spark, small_dir):
 
 def test_facts_read_items_once_and_only_the_keys_of_products(spark, configure, small_dir):
     configure(NOTHING_FITS_A_BROADCAST)
-    scans = [re.sub(r"#\d+L?", "", scan) for scan in re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(layers.fact_sales(spark, small_dir)))]
+    plan = executed_plan(layers.fact_sales(spark, small_dir))
+    scans = [re.sub(r"#\d+L?", "", scan) for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
     assert sum(scan.startswith("order_item_id") for scan in scans) == 1
     assert [scan for scan in scans if scan.startswith("product_id")] == ["product_id,batch"]
 

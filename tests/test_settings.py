@@ -1,5 +1,7 @@
 """Reading and checking settings, and the states that follow from them."""
 
+from pathlib import Path
+
 import pytest
 
 from smeltery.audits.states import resolve_states
@@ -14,6 +16,11 @@ def test_defaults():
     assert Settings.from_dict(MINIMAL) == Settings("/lake/Raw", "/lake/S", "/lake/G", "csv")
 
 
+def test_the_example_settings_are_valid(spark):
+    settings = Settings.from_file(spark, str(Path(__file__).parents[1] / "examples" / "settings.json"))
+    assert settings.gold_rules == GoldRules(("CA", "FL", "GA"))
+
+
 def test_deliveries_may_be_given_as_the_exporters_output_folder():
     assert Settings.from_dict({**MINIMAL, "raw": None, "paths": {"output_folder": "/lake/"}}).raw_path == "/lake/"
 
@@ -31,6 +38,8 @@ def test_states_are_made_distinct():
         ({"raw": {"raw_path": "/lake/Raw", "format": "xml"}}, "raw format"),
         ({"expected_states": "CA"}, "list of strings"),
         ({"silver": {"silver_path": "/lake/S", "standardize": "no"}}, "true or false"),
+        ({"columns": {"raw_orders": {"batch": "string"}}}, "cannot be the name of a column"),
+        ({"columns": {"raw_orders": {"order_id": "string"}}}, "same type in every table"),
     ],
 )
 def test_mistakes_are_named(change, message):

@@ -117,7 +117,8 @@ def test_csv_files_are_routed_by_table_and_read_by_their_own_header(spark, bronz
     def start(schedule):
         return stream_csv_to_bronze(stream_file_table(spark, str(tmp_path / "files")), bronze, schedule)
 
-    land("1.parquet", {"Raw/raw_orders/b/1.csv": "order_id,customer_id\n1,5\n", "Raw/raw_orders/b/1.txt": "order_id\n9"})
+    orders = {"Raw/raw_orders/b/1.csv": "order_id,customer_id\n1,5\n", "Raw/raw_orders/b/1.txt": "order_id\n9"}
+    land("1.parquet", orders)
     drain(start)
     land("2.parquet", {"Raw/raw_orders/b/2.csv": "coupon,order_id\nx,2\n", "Raw/raw_products/b/3.csv": "product_id\n3"})
     drain(start, with_failure=True)
@@ -155,10 +156,12 @@ def test_corrections_move_items_between_silver_and_quarantine(spark, inbox, stre
 
     inbox.deliver(deliveries(items=[item(1, 1), item(2, 1, quantity=-1), item(3, 1), item(4, 9, file=EVENING)]))
     drain(start)
-    corrections = [item(1, 1, quantity=-1, file=EVENING), item(2, 1, file=EVENING), item(3, 9, file=EVENING), item(4, 1)]
+    corrections = [item(1, 1, quantity=-1, file=EVENING), item(2, 1, file=EVENING), item(3, 9, file=EVENING)]
+    corrections += [item(4, 1)]
     inbox.deliver(deliveries(items=corrections))
     drain(start, with_failure=True)
-    assert values(rows_by_destination(silver, ITEMS), "order_item_id", "destination") == [(1, "quarantine"), (2, "silver")]
+    destinations = values(rows_by_destination(silver, ITEMS), "order_item_id", "destination")
+    assert destinations == [(1, "quarantine"), (2, "silver")]
 
 
 def test_gold_follows_late_rows_and_rewrites_only_affected_batches(spark, inbox, streams, bronze, drain, tmp_path):
@@ -201,7 +204,8 @@ def test_quality_windows_stay_open_for_late_rows(spark, inbox, streams, drain, t
     defective = item(None, 1, quantity=-1, price=None, file=at("20240301_000000"))
     inbox.deliver(deliveries(items=[defective, item(3, 1, file="unstamped.csv")]))
     drain(lambda schedule: quality.start(streams[ITEMS], schedule), with_failure=True)
-    assert values(quality.read()) == [("", 1, 0, 0, 0), ("20240301_000000", 2, 1, 1, 1), ("20250301_060000", 1, 0, 0, 0)]
+    expected = [("", 1, 0, 0, 0), ("20240301_000000", 2, 1, 1, 1), ("20250301_060000", 1, 0, 0, 0)]
+    assert values(quality.read()) == expected
 
 
 def test_news_withdraws_a_stalled_flag_and_old_news_does_not_restore_it(spark, inbox, streams, drain, tmp_path):
