@@ -5,6 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from smeltery.settings import BronzeRules
 from smeltery.sinks.layers import BronzeLayer
 from smeltery.sinks.partitioned import by_folder
@@ -20,8 +23,7 @@ def load_table(
 ) -> list[str]:
     """Load the table's batches that are new or have gained a file, and return their names.
 
-    A delivered file belongs to one batch, so its rows go from the scan to their folder without a
-    shuffle.
+    A source yields each batch's rows together, so they go to their folder without another shuffle.
 
     Args:
         raw: The deliveries.
@@ -39,9 +41,18 @@ def load_table(
 
     delivery = raw.open(table, pending)
     rows = by_folder(delivery.rows.distinct(), "batch") if rules.drop_copies else delivery.rows
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("n_rows"), F.count(table.key).alias("n_keyed"))
     with ledger.building(pending):
-        bronze.stored(table).replace(rows, pending)
+        bronze.stored(table).replace(counted, pending)
         delivery.drift().report(table, rules.strict_columns)
         if rules.quarantine_bad_cells and delivery.records is not None:
             bronze.bad_records(table).replace(by_folder(bad_records(delivery.records, table), "batch"), pending)
+    _log_counts(table, **written.get)
     return list(pending)
+
+
+def _log_counts(table: Table, n_rows: int, n_keyed: int) -> None:
+    log.info("%s: loaded %d rows, %d without a key", table.name, n_rows, n_rows - n_keyed)
+    if n_rows and not n_keyed:
+        log.warning("%s: no row has a %s of type %s", table.name, table.key, table.types[table.key])

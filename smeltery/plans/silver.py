@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.cleaning import UNKNOWN_PARENT, is_orphan, quarantine_reason, standardize, with_reason
 from smeltery.operators.dedupe import latest_per_key, newest_per_batch
-from smeltery.runtime import partition_values
+from smeltery.operators.joins import keep_unmatched
+from smeltery.runtime import materialize, partition_values
 from smeltery.settings import SilverRules
 from smeltery.sinks.layers import SilverLayer
 from smeltery.sinks.partitioned import by_folder
@@ -23,6 +24,11 @@ from smeltery.tables import Table
 
 log = logging.getLogger(__name__)
 
+# A run over at most this share of all batches looks only for the parents that it lacks, provided
+# that their keys are few enough to send to every executor. Both numbers affect only speed.
+SHORT_RUN_SHARE = 0.1
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 class SilverJob:
     """The cleaning of one table.
@@ -62,22 +68,24 @@ class SilverJob:
         pending = ledger.pending({batch: version for batch, version in loaded.items() if batch not in skip})
         log.info("%s: %d batches pending for silver", self.table.name, len(pending))
         if pending:
+            is_short_run = len(pending) <= SHORT_RUN_SHARE * len(loaded)
+            parents = self._parents_of(pending) if is_short_run and self.table.parent else self._parent_rows()
             with ledger.building(pending):
-                self.silver.replace(self.table, self._checked(self._kept(pending)), pending)
+                self.silver.replace(self.table, self._checked(self._kept(pending), parents), pending)
         return list(pending)
 
     def write_quarantine(self) -> None:
         """Write only the quarantine anew, for all batches, to review it before anything is refined."""
         batches = self.bronze.versions(self.table)
         suspects = self._kept(batches).where(quarantine_reason(self.table).isNotNull())
-        quarantined = self._checked(suspects).where(~is_orphan())
+        quarantined = self._checked(suspects, self._parent_rows()).where(~is_orphan())
         self.silver.quarantine(self.table).replace(by_folder(quarantined, "batch"), batches)
 
     def write_orphans(self) -> None:
         """Write only the orphans anew, for all batches, to review them before anything is refined."""
         self._reopen_batches_with_found_parents()
         batches = self.bronze.versions(self.table)
-        orphans = self._checked(self._kept(batches)).where(is_orphan())
+        orphans = self._checked(self._kept(batches), self._parent_rows()).where(is_orphan())
         self.silver.orphans(self.table).replace(by_folder(orphans, "batch"), batches)
 
     def _kept(self, batches: Collection[str]) -> DataFrame:
@@ -85,11 +93,25 @@ class SilverJob:
         kept = dedupe(self.bronze.read(self.table, batches), self.table)
         return standardize(kept, self.table) if self.rules.standardize else kept
 
-    def _checked(self, rows: DataFrame, parent_batches: Collection[str] | None = None) -> DataFrame:
-        parent = self.table.parent
-        parents = None if parent is None else self.parents.read(parent, parent_batches)
+    def _checked(self, rows: DataFrame, parents: DataFrame | None) -> DataFrame:
         return with_reason(rows, self.table, parents, self.rules.replay_daily)
 
+    def _parent_rows(self, batches: Collection[str] | None = None) -> DataFrame | None:
+        return None if self.table.parent is None else self.parents.read(self.table.parent, batches)
+
+    def _parents_of(self, batches: Collection[str]) -> DataFrame:
+        """The parent rows that decide on some batches, found without shuffling the parents' history.
+
+        Most rows come in the same batch as their parent. The history is scanned for the others.
+        """
+        key = self.table.parent.key
+        recent, history = self._parent_rows(batches), self._parent_rows()
+        named = self.bronze.read(self.table, batches).select(key, "batch").distinct()
+        lacking = materialize(keep_unmatched(named, recent, [key, "batch"]).select(key))
+        if lacking.count() > MAX_BROADCAST_KEYS:
+            return history
+        return recent.unionByName(history.join(F.broadcast(lacking), key, "left_semi"))
+
     def _reopen_batches_with_found_parents(self) -> None:
         """Hold the stored orphans against those parent batches only that are new since the last run."""
         ledger, seen = self.silver.ledger(self.table), self.silver.parents_seen(self.table)
@@ -99,5 +121,5 @@ class SilverJob:
             orphans = self.silver.orphans(self.table).read(finished).withColumnRenamed("reason", "stored_reason")
             reason = F.col("reason")
             unchanged = reason.eqNullSafe(UNKNOWN_PARENT) | reason.eqNullSafe(F.col("stored_reason"))
-            ledger.reopen(partition_values(self._checked(orphans, unseen).where(~unchanged)))
+            ledger.reopen(partition_values(self._checked(orphans, self._parent_rows(unseen)).where(~unchanged)))
         seen.record(unseen)

@@ -8,7 +8,7 @@ from smeltery.queries.inputs import open_inputs
 from smeltery.reports.estimates import BUYER_SKETCH_TYPES, buyer_sketches, distinct_buyers, order_total_quantiles
 from smeltery.runtime import scratch_folder
 from smeltery.sinks.id_filter import IdFilter
-from smeltery.sinks.partitioned import PartitionedTable
+from smeltery.sinks.partitioned import PartitionedTable, by_folder
 from smeltery.tables import ITEMS, ORDERS
 
 HOT_KEYS_PER_COLUMN = 10
@@ -17,7 +17,7 @@ HOT_KEYS_PER_COLUMN = 10
 def approx_distinct_buyers(spark: SparkSession, data: str) -> DataFrame:
     """Distinct buyers per state and overall, from sketches stored per state and batch."""
     sketches = PartitionedTable(spark, scratch_folder(spark), BUYER_SKETCH_TYPES)
-    sketches.write(buyer_sketches(open_inputs(spark, data).facts()))
+    sketches.write(by_folder(buyer_sketches(open_inputs(spark, data).facts()), "batch"))
     return distinct_buyers(sketches.read())
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ from smeltery.sinks.partitioned import PartitionedTable, by_folder, write_folder
 from smeltery.sources.csv_records import BAD_RECORD_TYPES
 from smeltery.tables import FACT_TABLE, ColumnTypes, Table, Versions
 
+log = logging.getLogger(__name__)
+
 
 class Layer:
     """Stamped rows under ``<root>/table=<name>/batch=<batch>/``. It is the next layer's source."""
@@ -106,12 +109,15 @@ class SilverLayer(Layer):
         suffix = F.when(F.col("reason").isNull(), "").when(is_orphan(), "_orphans").otherwise("_quarantine")
         rows = by_folder(checked, "batch") if len(batches) > 1 else checked
         routed = rows.select(*table.stamped_types, "reason", F.concat(F.lit(table.name), suffix).alias("table"))
+        fates = {"cleaned": F.col("reason").isNull(), "quarantined": ~is_orphan(), "orphaned": is_orphan()}
+        written, counts = Observation(), (F.count_if(applies).alias(fate) for fate, applies in fates.items())
         with (
             self.stored(table).replacing(batches),
             self.quarantine(table).replacing(batches),
             self.orphans(table).replacing(batches),
         ):
-            write_folders(routed, self.root.uri, ("table", "batch"), self.file_format)
+            write_folders(routed.observe(written, *counts), self.root.uri, ("table", "batch"), self.file_format)
+        log.info("%s: wrote %s", table.name, ", ".join(f"{count} {fate}" for fate, count in written.get.items()))
 
     def _checked(self, name: str, table: Table) -> PartitionedTable:
         return self._files(name, {**table.stamped_types, "reason": "string"})

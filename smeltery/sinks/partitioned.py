@@ -92,7 +92,7 @@ class PartitionedTable:
         has left, would keep its old ones. No two writes use the same file name, so such a folder is
         known by its unchanged files. It is written anew without rows.
         """
-        old_files = set(self.read(parts).inputFiles())
+        old_files = set(self.read(parts).inputFiles()) if self._part_folders(parts) else set()
         yield
         if old_files:
             unchanged = old_files.intersection(self.read(parts).inputFiles())

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -42,8 +42,8 @@ Header = tuple[str, ...]
 
 def as_file_table(binary_files: DataFrame) -> DataFrame:
     """The delivered files in a scan or stream of whole files, as a table of files."""
-    return _delivered(binary_files).select(
-        _delivered_path(F.col("uri")).alias("path"),
+    return binary_files.where(_is_delivered()).select(
+        _delivered_path().alias("path"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
         F.col("content").cast("string"),
     )
@@ -75,12 +75,13 @@ class CsvFolders:
         self._dialect = _SINGLE_LINE if single_line_records else _MULTI_LINE
         is_plain = F.col("_metadata.file_name").endswith(".csv")
         self._is_small = is_plain & (F.col("_metadata.file_size") <= small_file_bytes)
+        self._is_large = _is_delivered() & ~self._is_small
 
     def versions(self, table: Table) -> Versions:
         """The batches that have non-empty files. Only the listing is read."""
         newest = F.max(F.unix_millis("modificationTime"))
         version = F.format_string("%d files, %d bytes, until %d", F.count("*"), F.sum("length"), newest)
-        files = _delivered(self._scan(table)).withColumn("path", _delivered_path(F.col("uri")))
+        files = self._scan(self._folders(table)).where(_is_delivered()).withColumn("path", _delivered_path())
         with small_file_settings(self.spark):
             return dict(raw_files(files).groupBy("batch").agg(version).collect())
 
@@ -90,45 +91,55 @@ class CsvFolders:
 
     def open(self, table: Table, batches: Collection[str] | None = None) -> Delivery:
         """The given batches, or all, with a check of their headers."""
-        files = self._scan(table, batches)
+        folders = self._folders(table, batches)
+        files = self._scan(folders)
         small = parse(by_batch(raw_files(as_file_table(files.where(self._is_small)))))
         watch = HeaderWatch(small)
-        large = self._by_header(_delivered(files.where(~self._is_small)))
-        streamed = [self._stream(header, paths) for header, paths in large.items()]
+        large = {} if files.where(self._is_large).isEmpty() else self._large_records(folders)
         return Delivery(
-            typed_rows(stack([records(watch.files), *streamed]), table),
+            typed_rows(stack([records(watch.files), *large.values()]), table),
             lambda: Drift.of(table, [*watch.headers(), *large]),
-            stack([records(small), *streamed]),
+            stack([records(small), *large.values()]),
         )
 
     def files(self) -> DataFrame:
         """The non-empty files as a table of files, for the CSV audits. Each must fit into a row."""
-        return stack(as_file_table(self._scan(table)) for table in TABLES)
+        return as_file_table(self._scan([folder for table in TABLES for folder in self._folders(table)]))
 
-    def _scan(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
-        """The files in the batch folders. Filters on ``_metadata`` apply before a file is opened."""
-        folders = [child for child in (self.root / table.name).children() if batches is None or child.name in batches]
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    def _folders(self, table: Table, batches: Collection[str] | None = None) -> list[str]:
+        children = (self.root / table.name).children()
+        return [_literal_path(child.uri) for child in children if batches is None or child.name in batches]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The files in some folders. Filters on ``_metadata`` apply before a file is opened."""
         with small_file_settings(self.spark):
-            return reader.load([_literal_path(folder.uri) for folder in folders])
-
-    def _by_header(self, files: DataFrame) -> dict[Header, list[str]]:
-        """The files' paths by header. They are part of the listing that Spark holds for any scan."""
-        paths = [_literal_path(unquote(uri)) for (uri,) in files.select("uri").collect()]
-        headers = _first_lines(self.spark, paths).select("uri", header_names(F.col("value"))).collect() if paths else []
-        grouped = defaultdict(list)
-        for uri, header in headers:
-            grouped[tuple(header)].append(_literal_path(unquote(uri)))
-        return grouped
-
-    def _stream(self, header: Header, paths: Sequence[str]) -> DataFrame:
-        """The records of files that share a header."""
+            return self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+
+    def _large_records(self, folders: list[str]) -> dict[Header, DataFrame]:
+        """The large files' records by header. Only files that stray from the usual one are named singly."""
+        files = _headers(self.spark, folders, self._is_large)
+        counts = {tuple(header): count for header, count in files.groupBy("header").count().collect()}
+        if not counts:
+            return {}
+        usual = max(counts, key=counts.get)
+        strays = dict(files.where(F.col("header") != F.lit(list(usual))).collect()) if len(counts) > 1 else {}
+        paths = defaultdict(list)
+        for uri, header in strays.items():
+            paths[tuple(header)].append(_literal_path(unquote(uri)))
+        return {
+            usual: self._stream(usual, folders, self._is_large & ~_uri().isin(list(strays))),
+            **{header: self._stream(header, paths[header], self._is_large) for header in paths},
+        }
+
+    def _stream(self, header: Header, paths: list[str], has_header: Column) -> DataFrame:
+        """The records of those files below ``paths`` that have the given header."""
         positions = {f"_c{position}": "string" for position in range(len(header))}
+        reader = self.spark.read.schema(ddl(positions)).options(recursiveFileLookup=True, **self._dialect)
         with small_file_settings(self.spark):
-            lines = self.spark.read.schema(ddl(positions)).options(**self._dialect).csv(list(paths))
+            lines = reader.csv(paths).where(has_header)
         path = F.col("path")
         return lines.select(
-            _delivered_path(F.col("_metadata.file_path")).alias("path"),
+            _delivered_path().alias("path"),
             F.lit(list(header)).alias("header"),
             F.array(*map(_without_line_end, map(F.col, positions))).alias("cells"),
         ).withColumns(
@@ -140,8 +151,8 @@ class CsvFolders:
         )
 
 
-def _first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each file's ``uri`` and first non-empty line. One task opens each file and stops right there."""
+def _headers(spark: SparkSession, folders: list[str], chosen: Column) -> DataFrame:
+    """The ``uri`` and ``header`` of the chosen files. One task opens each and stops at its first line."""
 
     def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,19 +163,22 @@ def _first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
         session.conf.set(setting, "1t")
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = session.read.text(list(paths)).where(F.col("_metadata.file_block_start") == 0)
-    filled = lines.where(~F.col("value").isin("", BYTE_ORDER_MARK)).selectExpr("_metadata.file_path AS uri", "value")
-    return filled.mapInArrow(first_line, "uri string, value string")
+    lines = session.read.text(folders, recursiveFileLookup=True).where(chosen).where("_metadata.file_block_start = 0")
+    filled = lines.where(~F.col("value").isin("", BYTE_ORDER_MARK)).select(_uri().alias("uri"), "value")
+    return filled.mapInArrow(first_line, filled.schema).select("uri", header_names(F.col("value")).alias("header"))
+
+
+def _uri() -> Column:
+    return F.col("_metadata.file_path")
 
 
-def _delivered(binary_files: DataFrame) -> DataFrame:
-    uri = F.col("_metadata.file_path")
-    return binary_files.where(uri.rlike(_DELIVERED_PATH)).withColumn("uri", uri)
+def _is_delivered() -> Column:
+    return _uri().rlike(_DELIVERED_PATH)
 
 
-def _delivered_path(uri: Column) -> Column:
-    """``Raw/<table>/<batch>/<name>.csv`` for a file's URI, without its encoding."""
-    encoded = F.regexp_extract(uri, _DELIVERED_PATH, 1)
+def _delivered_path() -> Column:
+    """``Raw/<table>/<batch>/<name>.csv`` for a scanned file, without the encoding of its URI."""
+    encoded = F.regexp_extract(_uri(), _DELIVERED_PATH, 1)
     return F.concat(F.lit(f"{RAW}/"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.stamps import SECONDS_PER_HOUR, stamp_seconds
-from smeltery.runtime import cached
+from smeltery.runtime import cached, session_default
 from smeltery.sinks.keyed import KeyedTable
 from smeltery.sinks.partitioned import PartitionedTable
 from smeltery.streaming.runner import Schedule
@@ -16,6 +16,8 @@ WINDOW_HOURS = 6
 STALLED_AFTER_HOURS = 72
 PENDING = "PENDING"
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _COUNTED_ITEMS = {
     "n_rows": "true",
     "n_null_keys": "order_item_id IS NULL",
@@ -56,8 +58,8 @@ class StalledOrders:
     """Orders whose last news is that they are pending.
 
     The state holds one stamp and flag per order, so that an old row that comes late cannot undo a
-    newer one; for a long history, configure Spark's RocksDB state store. The stored table holds
-    only the orders that are pending now.
+    newer one. It grows with the history, so it is kept in RocksDB and off the heap unless the session
+    names another store. The stored table holds only the orders that are pending now.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -70,7 +72,8 @@ class StalledOrders:
         news = F.struct(F.col("timestamp").alias("last_stamp"), moved_on.alias("moved_on"))
         timed = orders.where(F.col("order_id").isNotNull() & stamp_seconds(F.col("timestamp")).isNotNull())
         last_news = timed.groupBy("order_id").agg(F.max(news).alias("news")).select("order_id", "news.*")
-        return schedule.start(last_news, self._store, "update")
+        with session_default(orders.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+            return schedule.start(last_news, self._store, "update")
 
     def read(self, stalled_after_hours: int = STALLED_AFTER_HOURS) -> DataFrame:
         """The pending orders without news for so long, measured to the newest export seen."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery import Lake, Settings
 from smeltery.cli import main
+from smeltery.plans import silver
 from smeltery.plans.gold import GoldReport
 from smeltery.plans.lake import Backlog
 from smeltery.queries.statements import statement
@@ -104,10 +105,10 @@ def test_a_stop_between_writing_and_recording_is_made_good(open_lake, inbox, tmp
 
 
 def test_a_failure_in_one_table_fails_the_job_and_loses_no_readmission(open_lake, inbox, monkeypatch):
-    def write_others(silver, table, *arguments, replace=SilverLayer.replace):
+    def write_others(layer, table, *arguments, replace=SilverLayer.replace):
         if table == ORDERS:
             raise OSError("disk full")
-        replace(silver, table, *arguments)
+        replace(layer, table, *arguments)
 
     lake = open_lake(bronze_path=None)
     inbox.deliver(deliveries(orders=[order(1, 1)]))
@@ -165,6 +166,31 @@ def test_daily_replay_admits_a_row_only_for_a_parent_that_is_not_later(open_lake
     assert values(lake.silver.read(ORDERS), "order_id") == [1]
 
 
+@pytest.mark.parametrize("max_keys", [0, 100], ids=["too many keys", "keys broadcast"])
+@pytest.mark.parametrize("replay_daily", [False, True])
+def test_a_short_run_finds_parents_anywhere_in_the_history(open_lake, inbox, monkeypatch, replay_daily, max_keys):
+    monkeypatch.setattr(silver, "MAX_BROADCAST_KEYS", max_keys)
+    lake = open_lake(bronze_path=None, silver_rules=SilverRules(replay_daily=replay_daily))
+    history = [f"2024-02-{day}" for day in range(10, 25)]
+    customers = [customer(1, batch=DAY_1), customer(1, batch=DAY_3), customer(2, batch=DAY_2), customer(3, batch=DAY_3)]
+    orders = [order(number, number, batch=DAY_2) for number in (1, 2, 3, 4)] + [order(5, None, batch=DAY_2)]
+    inbox.deliver(deliveries(customers, orders + [order(0, 1, batch=batch) for batch in history]))
+    assert lake.silver_job(ORDERS).run(skip=history) == [DAY_2]
+    orphans = [(3, "later_parent")] * replay_daily + [(4, "unknown_parent"), (5, "null_parent")]
+    assert values(lake.silver.orphans(ORDERS).read(), "order_id", "reason") == orphans
+    assert values(lake.silver.read(ORDERS), "order_id") == ([1, 2] if replay_daily else [1, 2, 3])
+
+
+def test_jobs_log_what_became_of_the_rows(open_lake, inbox, caplog):
+    caplog.set_level("INFO", "smeltery")
+    items = [item(1, 1), item(1, 1), item(2, 1), item(3, 1), item(4, 1, quantity=-1), item(5, 9), item(6, None)]
+    inbox.deliver(deliveries([customer(None)], [order(1, 1)], [*items, item(None, 1)]))
+    open_lake().run()
+    assert "raw_order_items: loaded 8 rows, 1 without a key" in caplog.text
+    assert "raw_order_items: wrote 3 cleaned, 1 quarantined, 2 orphaned" in caplog.text
+    assert "raw_customers: no row has a customer_id of type bigint" in caplog.text
+
+
 def test_the_backlog_moves_from_layer_to_layer(open_lake, inbox, tmp_path):
     lake, everywhere = open_lake(), dict.fromkeys(TABLE_NAMES, [DAY_1])
     inbox.deliver(one_sale(1))
