@@ -125,6 +125,7 @@ def export_gold(gold: GoldLayer, export: CsvExport) -> list[str]:
     if pending:
         with export.ledger.building(pending):
             export.write(gold.read(pending), pending)
+            export.announce(pending)
     return list(pending)
 
 

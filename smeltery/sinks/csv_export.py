@@ -50,6 +50,17 @@ class CsvExport:
         states = staged.keys() | {folder.name for folder in self.location.children()}
         map_concurrently(self.spark, lambda state: self._publish(state, staged.get(state, {}), names), states)
 
+    def announce(self, batches: Collection[str]) -> None:
+        """Put a ``_SUCCESS`` marker into every folder of written batches, for readers that wait for one."""
+        names = set(map(folder_name, batches))
+
+        def mark(state: Location) -> None:
+            for folder in state.children():
+                if folder.name in names:
+                    (folder / "_SUCCESS").write_text("", replace=True)
+
+        map_concurrently(self.spark, mark, self.location.children())
+
     def read(self) -> DataFrame:
         """The published facts. CSV cannot tell empty text from null, so both come back as null."""
         if not self.location.children():

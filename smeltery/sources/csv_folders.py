@@ -22,7 +22,7 @@ from smeltery.runtime import small_file_settings
 from smeltery.sources.base import Delivery, Drift
 from smeltery.sources.csv_records import typed_rows
 from smeltery.sources.csv_table import HeaderWatch, by_batch, parse, records
-from smeltery.sources.listing import RAW, raw_files
+from smeltery.sources.listing import RAW, path_segment, raw_files
 from smeltery.tables import TABLE_NAMES, TABLES, Table, Versions, ddl
 
 SMALL_FILE_BYTES = 8 * 1024**2
@@ -30,8 +30,6 @@ SMALL_FILE_BYTES = 8 * 1024**2
 # What Spark's binaryFile source gives.
 BINARY_FILE_TYPES = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
-_DELIVERED_PATH = rf"/((?:{'|'.join(TABLE_NAMES)})/[^/]+/[^/]+\.csv)(?:/[^/]+)?\z"
-
 # RFC 4180. Splitting at line feeds alone leaves line breaks within quoted cells as they are. An
 # empty CRLF line is then a lone carriage return, which is skipped as a comment.
 _SINGLE_LINE = {"header": True, "escape": '"'}
@@ -42,8 +40,8 @@ Header = tuple[str, ...]
 
 def as_file_table(binary_files: DataFrame) -> DataFrame:
     """The delivered files in a scan or stream of whole files, as a table of files."""
-    return binary_files.where(_is_delivered()).select(
-        _delivered_path().alias("path"),
+    return _delivered(binary_files).select(
+        "path",
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
         F.col("content").cast("string"),
     )
@@ -81,7 +79,7 @@ class CsvFolders:
         """The batches that have non-empty files. Only the listing is read."""
         newest = F.max(F.unix_millis("modificationTime"))
         version = F.format_string("%d files, %d bytes, until %d", F.count("*"), F.sum("length"), newest)
-        files = self._scan(self._folders(table)).where(_is_delivered()).withColumn("path", _delivered_path())
+        files = _delivered(self._scan(self._folders(table)))
         with small_file_settings(self.spark):
             return dict(raw_files(files).groupBy("batch").agg(version).collect())
 
@@ -137,16 +135,13 @@ class CsvFolders:
         reader = self.spark.read.schema(ddl(positions)).options(recursiveFileLookup=True, **self._dialect)
         with small_file_settings(self.spark):
             lines = reader.csv(paths).where(has_header)
-        path = F.col("path")
-        return lines.select(
-            _delivered_path().alias("path"),
-            F.lit(list(header)).alias("header"),
-            F.array(*map(_without_line_end, map(F.col, positions))).alias("cells"),
-        ).withColumns(
+        cells = F.array(*(_without_line_end(F.col(name)) for name in positions)).alias("cells")
+        return _with_delivered_path(lines.select(_uri().alias("uri"), cells)).withColumns(
             {
-                "table_name": F.split_part(path, F.lit("/"), F.lit(2)),
-                "batch": F.split_part(path, F.lit("/"), F.lit(3)),
-                "timestamp": file_stamp(path),
+                "header": F.lit(list(header)),
+                "table_name": path_segment(2),
+                "batch": path_segment(3),
+                "timestamp": file_stamp("path"),
             }
         )
 
@@ -173,13 +168,33 @@ def _uri() -> Column:
 
 
 def _is_delivered() -> Column:
-    return _uri().rlike(_DELIVERED_PATH)
+    return _ends_with_delivery(_uri()) | _ends_with_delivery(_folder_of(_uri()))
+
+
+def _ends_with_delivery(uri: Column) -> Column:
+    """Whether the last three segments are ``<table>/<batch>/<name>.csv``.
+
+    For large files Spark evaluates this once per record, where a pattern would cost more than parsing.
+    """
+    table = F.substring_index(F.substring_index(uri, "/", -3), "/", 1)
+    return uri.endswith(".csv") & ~uri.endswith("/.csv") & table.isin(*TABLE_NAMES)
+
+
+def _folder_of(uri: Column) -> Column:
+    """The last three segments of a file's folder."""
+    return F.substring_index(F.substring_index(uri, "/", -4), "/", 3)
+
+
+def _delivered(binary_files: DataFrame) -> DataFrame:
+    return _with_delivered_path(binary_files.where(_is_delivered()).withColumn("uri", _uri()))
 
 
-def _delivered_path() -> Column:
-    """``Raw/<table>/<batch>/<name>.csv`` for a scanned file, without the encoding of its URI."""
-    encoded = F.regexp_extract(_uri(), _DELIVERED_PATH, 1)
-    return F.concat(F.lit(f"{RAW}/"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
+def _with_delivered_path(rows: DataFrame) -> DataFrame:
+    """Replace a delivered file's encoded ``uri`` with the ``path`` ``Raw/<table>/<batch>/<name>.csv``."""
+    uri, path = F.col("uri"), F.col("path")
+    encoded = F.when(_ends_with_delivery(uri), F.substring_index(uri, "/", -3)).otherwise(_folder_of(uri))
+    decoded = F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+    return rows.withColumn("path", encoded).withColumn("path", F.concat(F.lit(f"{RAW}/"), decoded)).drop("uri")
 
 
 def _without_line_end(cell: Column) -> Column:

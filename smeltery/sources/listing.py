@@ -25,6 +25,11 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ddl(LISTING_TYPES)).parquet(path)
 
 
+def path_segment(position: int) -> Column:
+    """A segment of ``path``, counted from 1. The path must have that many."""
+    return F.substring_index(F.substring_index("path", "/", position), "/", -1)
+
+
 def is_raw_file() -> Column:
     """Whether ``path`` is ``Raw/<table>/<batch>/<name>.csv`` for one of the four tables."""
     return F.col("path").rlike(_RAW_FILE)
@@ -32,7 +37,7 @@ def is_raw_file() -> Column:
 
 def raw_files(objects: DataFrame) -> DataFrame:
     """The delivered CSV files, with their ``table_name`` and ``batch``."""
-    return objects.where(is_raw_file()).withColumns({"table_name": _segment(2), "batch": _segment(3)})
+    return objects.where(is_raw_file()).withColumns({"table_name": path_segment(2), "batch": path_segment(3)})
 
 
 def batch_objects(objects: DataFrame) -> DataFrame:
@@ -40,10 +45,10 @@ def batch_objects(objects: DataFrame) -> DataFrame:
     in_gold = F.col("path").startswith(f"{GOLD}/")
     return objects.where(F.col("path").rlike(f"{_TABLE_FOLDER}|{_GOLD_FOLDER}")).withColumns(
         {
-            "layer": _segment(1),
-            "table_name": _segment(2),
-            "state": F.when(in_gold, _segment(3)),
-            "batch": F.when(in_gold, _segment(4)).otherwise(_segment(3)),
+            "layer": path_segment(1),
+            "table_name": path_segment(2),
+            "state": F.when(in_gold, path_segment(3)),
+            "batch": F.when(in_gold, path_segment(4)).otherwise(path_segment(3)),
         }
     )
 
@@ -51,7 +56,3 @@ def batch_objects(objects: DataFrame) -> DataFrame:
 def output_objects(objects: DataFrame) -> DataFrame:
     """The objects that jobs wrote, quarantine included, with the batch ``folder`` they are in."""
     return objects.withColumn("folder", F.regexp_extract("path", _OUTPUT_FOLDER, 0)).where("folder != ''")
-
-
-def _segment(position: int) -> Column:
-    return F.split_part("path", F.lit("/"), F.lit(position))

@@ -7,6 +7,7 @@ those batches pending and redo them, so both ways of running share one set of ru
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from smeltery.settings import GoldRules, SettingsError
 from smeltery.sinks.layers import BronzeLayer, GoldLayer, SilverLayer
 from smeltery.sources.base import BatchSource
 from smeltery.sources.csv_table import CsvFileTable
-from smeltery.streaming.runner import Schedule, stream_csv_folders, stream_deliveries, stream_file_table
+from smeltery.streaming.runner import MicroBatchJob, Schedule, stream_csv_folders, stream_deliveries, stream_file_table
 from smeltery.tables import TABLES, Frames, Table
 
 Refresh = Callable[[], object]
@@ -54,16 +55,11 @@ def stream_to_bronze(
     The tables travel in one query, so that they share a checkpoint and one refresh serves them all.
     """
 
-    def append_all(mixed: DataFrame, arrival: int) -> None:
-        def append(table: Table) -> None:
-            bronze.append(table, mixed.where(F.col("table_name") == table.name), arrival)
-
-        map_concurrently(bronze.spark, append, streams)
-        if refresh is not None:
-            refresh()
+    def append(mixed: DataFrame, table: Table, arrival: int) -> None:
+        bronze.append(table, mixed.where(F.col("table_name") == table.name), arrival)
 
     _claim(bronze, streams, schedule)
-    return schedule.start(stack_tables(streams, streams.get), append_all)
+    return schedule.start(stack_tables(streams, streams.get), _for_each_table(list(streams), append, refresh))
 
 
 def stream_csv_to_bronze(
@@ -75,19 +71,13 @@ def stream_csv_to_bronze(
 ) -> StreamingQuery:
     """Parse a stream of CSV files and append their records to the four bronze tables."""
 
-    def append_all(arrived: DataFrame, arrival: int) -> None:
-        def append(table: Table) -> None:
-            delivery = CsvFileTable(lambda: arrived).open(table)
-            bronze.append(table, delivery.rows, arrival)
-            delivery.drift().report(table)
-
-        with cached(arrived):
-            map_concurrently(bronze.spark, append, tables)
-        if refresh is not None:
-            refresh()
+    def append(arrived: DataFrame, table: Table, arrival: int) -> None:
+        delivery = CsvFileTable(lambda: arrived).open(table)
+        bronze.append(table, delivery.rows, arrival)
+        delivery.drift().report(table)
 
     _claim(bronze, tables, schedule)
-    return schedule.start(files, append_all)
+    return schedule.start(files, _for_each_table(tables, append, refresh))
 
 
 def stream_to_silver(
@@ -112,6 +102,19 @@ def stream_to_gold(
     return stream_to_bronze(streams, bronze, schedule, lambda: GoldJob(CleanedOnRead(bronze), gold, rules).run())
 
 
+def _for_each_table(
+    tables: Sequence[Table], append: Callable[[DataFrame, Table, int], None], refresh: Refresh | None
+) -> MicroBatchJob:
+    def take_in(arrived: DataFrame, arrival: int) -> None:
+        # No filter reaches a micro-batch's scan, so each table would otherwise read all files again.
+        with cached(arrived) if len(tables) > 1 else nullcontext():
+            map_concurrently(arrived.sparkSession, lambda table: append(arrived, table, arrival), tables)
+        if refresh is not None:
+            refresh()
+
+    return take_in
+
+
 def _claim(bronze: BronzeLayer, tables: Iterable[Table], schedule: Schedule) -> None:
     for table in tables:
         bronze.claim(table, f"the stream with the checkpoint {schedule.checkpoint.rstrip('/')}")

@@ -20,6 +20,9 @@ MAX_BYTES_PER_MICRO_BATCH = 64 * 1024**3
 # file that is moved into place keeps its old time, and must not be lost for that.
 MAX_FILE_AGE = "36500d"
 
+MicroBatchJob = Callable[[DataFrame, int], None]
+"""Takes a micro-batch's rows and its number."""
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -34,8 +37,8 @@ class Schedule:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, job: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
-        """Run ``job(rows, number)`` on every micro-batch. After a failure it gets the same one again."""
+    def start(self, stream: DataFrame, job: MicroBatchJob, mode: str = "append") -> StreamingQuery:
+        """Run ``job`` on every micro-batch. After a failure it gets the same one again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).foreachBatch(job).start()

@@ -81,6 +81,7 @@ def test_folders_go_to_published_gold_and_a_late_file_is_noticed(open_lake, smal
     batch = lake.run().bronze[ORDERS.name][0]
     assert_matches_sql(lake.gold.read(), small_dir, statement("csv_to_gold"))
     assert lake.export.read().count() == lake.gold.read().count() > 0
+    assert all((file.parent / "_SUCCESS").exists() for file in tmp_path.glob("gold/fact_sales/*/*/*.csv"))
     assert lake.run().idle
 
     n_orders = lake.bronze.read(ORDERS).count()
