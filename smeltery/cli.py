@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -26,6 +27,7 @@ JOBS = {
     "silver": Lake.refine_silver,
     "gold": Lake.build_gold,
     "export": Lake.export_csv,
+    "history": Lake.update_history,
     "status": Lake.backlog,
 }
 
@@ -59,7 +61,11 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.data)
+    query, parameters = named_queries()[options.name], dict(options.parameters)
+    _, _, *known = inspect.signature(query).parameters
+    if unknown := sorted(parameters.keys() - known):
+        raise SettingsError(f"{options.name} takes the parameters {known}, not {unknown}")
+    result = query(spark, options.data, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -92,6 +98,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="as shown by the list command")
     query.add_argument("data", help="a folder of input tables, or a lake's JSON settings")
     query.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
+    query.add_argument(
+        "--set",
+        dest="parameters",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("PARAMETER", "VALUE"),
+        help="a parameter of the query, such as a model's held_out_from",
+    )
 
     inventory = commands.add_parser("inventory", help="List a store's files, for the queries that audit folders.")
     inventory.add_argument("store", help="absolute path or URI of the folder that holds the layers")

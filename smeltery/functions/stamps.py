@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from smeltery.functions.dates import date_key
+
 # The stamp in a name such as raw_orders_web00_20240210_230327.csv: yyyyMMdd_HHmmss, in UTC.
 FILE_STAMP = r"_(\d{8}_\d{6})\.csv"
 
@@ -23,6 +25,12 @@ def stamp_seconds(stamp: Column) -> Column:
     return F.unix_seconds(F.regexp_replace(stamp, _STAMP_FIELDS, "$1-$2-$3 $4:$5:$6Z").try_cast("timestamp"))
 
 
+def stamp_of_hour(hours: Column) -> Column:
+    """The stamp of a whole number of hours since 1970."""
+    day = F.date_from_unix_date(F.floor(hours / 24).cast("int"))
+    return F.concat(date_key(day), F.format_string("_%02d0000", F.pmod(hours, 24)))
+
+
 def is_late(stamp: Column, batch: Column) -> Column:
     """Whether a file was exported on a later day than the one its folder is named after."""
     return F.substring(stamp, 1, 8) > F.replace(batch, F.lit("-"))

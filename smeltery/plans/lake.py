@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 from smeltery.operators.sales import FACT_TYPES, sales_facts
 from smeltery.plans.bronze import load_table
 from smeltery.plans.gold import GoldJob, GoldReport, export_gold
+from smeltery.plans.merges import HISTORY_TABLES, MergedTable
 from smeltery.plans.silver import SilverJob
 from smeltery.runtime import map_concurrently, small_frame
 from smeltery.settings import Settings
@@ -25,6 +27,8 @@ from smeltery.tables import TABLES, ColumnTypes, Table
 BatchesByTable = dict[str, list[str]]
 """Batches by table name. Tables without any are left out."""
 
+Target = TypeVar("Target")
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -34,11 +38,12 @@ class RunReport:
     silver: BatchesByTable
     gold: GoldReport
     exported: list[str]
+    history: BatchesByTable
 
     @property
     def idle(self) -> bool:
         """Whether nothing was pending, in which case nothing was written."""
-        return not (self.bronze or self.silver or self.gold.batches or self.exported)
+        return not (self.bronze or self.silver or self.gold.batches or self.exported or self.history)
 
 
 @dataclass(frozen=True)
@@ -49,6 +54,7 @@ class Backlog:
     silver: BatchesByTable
     gold: list[str]
     export: list[str]
+    history: BatchesByTable = field(default_factory=dict)
 
 
 class Lake:
@@ -69,15 +75,27 @@ class Lake:
         self.silver = SilverLayer(spark, settings.silver_path, file_format)
         self.gold = GoldLayer(spark, settings.gold_path, fact_types)
         self.export = CsvExport(spark, settings.csv_path, fact_types) if settings.csv_path else None
+        self.history = {
+            name: kind(spark, f"{settings.history_path}/{name}", self.tables[kind.source_table.name])
+            for name, kind in HISTORY_TABLES.items()
+            if settings.history_path
+        }
 
     @classmethod
     def from_file(cls, spark: SparkSession, settings_uri: str) -> Lake:
         """Open the lake that a JSON settings file describes."""
         return cls(spark, Settings.from_file(spark, settings_uri))
 
+    @property
+    def delivered(self) -> BatchSource:
+        """The stamped rows: bronze, or the deliveries themselves in a lake without that layer."""
+        return self.bronze or self.raw
+
     def run(self) -> RunReport:
         """Run all jobs in order."""
-        return RunReport(self.load_bronze(), self.refine_silver(), self.build_gold(), self.export_csv())
+        return RunReport(
+            self.load_bronze(), self.refine_silver(), self.build_gold(), self.export_csv(), self.update_history()
+        )
 
     def load_bronze(self, tables: Iterable[Table] = TABLES) -> BatchesByTable:
         """Copy pending deliveries into bronze, if the lake has that layer."""
@@ -98,17 +116,25 @@ class Lake:
         """Publish new and rebuilt gold batches as CSV, if the settings name a place for it."""
         return export_gold(self.gold, self.export) if self.export else []
 
+    def update_history(self) -> BatchesByTable:
+        """Merge new and changed batches into the history tables, if the settings name a place for them."""
+        return self._side_by_side(self.history, lambda merged: merged.catch_up(self.delivered))
+
     def backlog(self) -> Backlog:
         """Tell which batches each job would process now. Nothing is written."""
 
         def lag(source: BatchSource, layer: Layer) -> BatchesByTable:
             return self._for_each(TABLES, lambda table: list(layer.ledger(table).pending(source.versions(table))))
 
+        def unmerged(merged: MergedTable) -> list[str]:
+            return list(merged.ledger.pending(self.delivered.versions(merged.source_table)))
+
         return Backlog(
             bronze=lag(self.raw, self.bronze) if self.bronze else {},
-            silver=lag(self.bronze or self.raw, self.silver),
+            silver=lag(self.delivered, self.silver),
             gold=list(self.gold_job().pending()),
             export=list(self.export.ledger.pending(self.gold.ledger.versions())) if self.export else [],
+            history=self._side_by_side(self.history, unmerged),
         )
 
     def redo(self, batches: Collection[str]) -> RunReport:
@@ -119,16 +145,18 @@ class Lake:
 
     def silver_job(self, table: Table) -> SilverJob:
         """The cleaning of one table under this lake's settings."""
-        return SilverJob(self.bronze or self.raw, self.silver, self.tables[table.name], self.settings.silver_rules)
+        return SilverJob(self.delivered, self.silver, self.tables[table.name], self.settings.silver_rules)
 
     def gold_job(self) -> GoldJob:
         """The building of the sales facts under this lake's settings."""
         return GoldJob(self.silver, self.gold, self.settings.gold_rules, self.settings.tables)
 
     def _for_each(self, tables: Iterable[Table], job: Callable[[Table], list[str]]) -> BatchesByTable:
-        declared = [self.tables[table.name] for table in tables]
-        processed = map_concurrently(self.spark, job, declared)
-        return {table.name: batches for table, batches in zip(declared, processed, strict=True) if batches}
+        return self._side_by_side({table.name: self.tables[table.name] for table in tables}, job)
+
+    def _side_by_side(self, targets: Mapping[str, Target], job: Callable[[Target], list[str]]) -> BatchesByTable:
+        processed = map_concurrently(self.spark, job, targets.values())
+        return {name: batches for name, batches in zip(targets, processed, strict=True) if batches}
 
 
 def _open_deliveries(spark: SparkSession, settings: Settings) -> RawSource:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +25,20 @@ ADDRESS_COLUMNS = ("address", "city", "state")
 
 
 class MergedTable(ABC):
-    """A stored table that takes in whole batches of one delivered table."""
+    """A stored table that takes in whole batches of one delivered table.
 
-    source_table: ClassVar[Table]
-    types: ClassVar[ColumnTypes]
+    Args:
+        spark: The session.
+        path: The table's own folder.
+        table: The delivered table, if its columns are not the usual ones.
+    """
+
+    source_table: Table
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._stored = KeyedTable(spark, f"{path}/rows", self.types, self.source_table.key)
-        self._ledger = Ledger(Location(spark, path))
+    def __init__(self, spark: SparkSession, path: str, table: Table | None = None) -> None:
+        self.source_table = table or self.source_table
+        self.ledger = Ledger(Location(spark, path))
+        self._stored = KeyedTable(spark, f"{path}/rows", self._types(), self.source_table.key)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -49,14 +54,18 @@ class MergedTable(ABC):
         Progress is recorded after each of ``steps`` merges, so a long backlog can be resumed.
         """
         delivered = source.versions(self.source_table)
-        pending = list(self._ledger.pending(delivered))
+        pending = list(self.ledger.pending(delivered))
         step_size = max(1, math.ceil(len(pending) / steps))
         for start in range(0, len(pending), step_size):
             batches = pending[start : start + step_size]
             self.merge(source.read(self.source_table, batches))
-            self._ledger.record({batch: delivered[batch] for batch in batches})
+            self.ledger.record({batch: delivered[batch] for batch in batches})
         return pending
 
+    @abstractmethod
+    def _types(self) -> ColumnTypes:
+        """The stored columns."""
+
     @abstractmethod
     def _combine(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
         """What the stored rows become once the delivered ones are taken into account."""
@@ -66,12 +75,14 @@ class CurrentCustomers(MergedTable):
     """The latest row of each customer, nulls included, and the batch in which they first appeared."""
 
     source_table = CUSTOMERS
-    types = {**CUSTOMERS.stamped_types, "first_batch": "string"}
+
+    def _types(self) -> ColumnTypes:
+        return {**self.source_table.stamped_types, "first_batch": "string"}
 
     def _combine(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
         rows = stored.unionByName(delivered.withColumn("first_batch", F.col("batch")))
         first_seen = rows.groupBy("customer_id").agg(F.min("first_batch").alias("first_batch"))
-        return latest_per_key(rows.drop("first_batch"), CUSTOMERS).join(first_seen, "customer_id")
+        return latest_per_key(rows.drop("first_batch"), self.source_table).join(first_seen, "customer_id")
 
 
 class ActiveOrders(MergedTable):
@@ -82,14 +93,16 @@ class ActiveOrders(MergedTable):
     """
 
     source_table = ORDERS
-    types = ORDERS.stamped_types
 
     def read(self) -> DataFrame:
         """One row per active order."""
         return super().read().where(is_active())
 
+    def _types(self) -> ColumnTypes:
+        return self.source_table.stamped_types
+
     def _combine(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(delivered), ORDERS)
+        return latest_per_key(stored.unionByName(delivered), self.source_table)
 
 
 class AddressHistory(MergedTable):
@@ -100,19 +113,24 @@ class AddressHistory(MergedTable):
     """
 
     source_table = CUSTOMERS
-    types = {
-        "customer_id": "bigint",
-        "version": "int",
-        **dict.fromkeys((*ADDRESS_COLUMNS, "valid_from", "valid_to"), "string"),
-        "seen_in": "array<string>",
-    }
 
     def read(self) -> DataFrame:
         """One row per customer and version. The current version has no ``valid_to``."""
         return super().read().drop("seen_in")
 
+    def _types(self) -> ColumnTypes:
+        delivered = self.source_table.types
+        return {
+            "customer_id": delivered["customer_id"],
+            "version": "int",
+            **{name: delivered[name] for name in ADDRESS_COLUMNS},
+            "valid_from": "string",
+            "valid_to": "string",
+            "seen_in": "array<string>",
+        }
+
     def _combine(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        new = newest_per_batch(delivered, CUSTOMERS).select("customer_id", "batch", *ADDRESS_COLUMNS)
+        new = newest_per_batch(delivered, self.source_table).select("customer_id", "batch", *ADDRESS_COLUMNS)
         touched = new.select("customer_id")
         known = (
             stored.join(touched, "customer_id", "left_semi")
@@ -121,3 +139,11 @@ class AddressHistory(MergedTable):
         )
         rebuilt = validity_periods(known.unionByName(new), "customer_id", ADDRESS_COLUMNS)
         return stored.join(touched, "customer_id", "left_anti").unionByName(rebuilt)
+
+
+# The history tables of a lake, by folder name.
+HISTORY_TABLES: dict[str, type[MergedTable]] = {
+    "current_customers": CurrentCustomers,
+    "active_orders": ActiveOrders,
+    "address_history": AddressHistory,
+}

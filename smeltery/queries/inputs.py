@@ -78,7 +78,7 @@ class LakeInputs(Inputs):
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
-        self.source = lake.bronze or lake.raw
+        self.source = lake.delivered
         self.rules = lake.settings.gold_rules
 
     def bronze(self, table: Table) -> DataFrame:

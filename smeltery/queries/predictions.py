@@ -14,8 +14,10 @@ from smeltery.queries.inputs import open_inputs
 from smeltery.reports.customers import recency_frequency_spend
 from smeltery.tables import ORDERS, PRODUCTS
 
+# What the models train on unless the caller says otherwise.
 FIRST_HELD_OUT_BATCH = "2024-03-18"
-DEMAND_TRAINING_DAYS = (date(2024, 2, 5), date(2024, 3, 24))
+FIRST_TRAINING_DAY = "2024-02-05"
+LAST_TRAINING_DAY = "2024-03-24"
 
 
 def customer_segments(spark: SparkSession, data: str) -> DataFrame:
@@ -24,14 +26,23 @@ def customer_segments(spark: SparkSession, data: str) -> DataFrame:
     return assign_segments(customers.select("customer_id", "recency_days", "n_orders", "revenue"))
 
 
-def cancellation_risk(spark: SparkSession, data: str) -> DataFrame:
-    """Each new order's chance of ending up cancelled."""
-    return score_new_orders(open_inputs(spark, data).bronze(ORDERS), FIRST_HELD_OUT_BATCH)
+def cancellation_risk(spark: SparkSession, data: str, *, held_out_from: str = FIRST_HELD_OUT_BATCH) -> DataFrame:
+    """Each new order's chance of ending up cancelled.
 
+    Orders are new if they first came in the batch ``held_out_from`` or later.
+    """
+    return score_new_orders(open_inputs(spark, data).bronze(ORDERS), held_out_from)
 
-def state_demand_forecast(spark: SparkSession, data: str) -> DataFrame:
-    """Each state's daily orders in the week after training, forecast and actual."""
-    return forecast_orders(open_inputs(spark, data).facts(), *DEMAND_TRAINING_DAYS)
+
+def state_demand_forecast(
+    spark: SparkSession, data: str, *, first_day: str = FIRST_TRAINING_DAY, last_day: str = LAST_TRAINING_DAY
+) -> DataFrame:
+    """Each state's daily orders in the week after training, forecast and actual.
+
+    Training uses the orders dated ``first_day`` to ``last_day``.
+    """
+    facts = open_inputs(spark, data).facts()
+    return forecast_orders(facts, date.fromisoformat(first_day), date.fromisoformat(last_day))
 
 
 def product_category_fill(spark: SparkSession, data: str) -> DataFrame:
@@ -39,6 +50,9 @@ def product_category_fill(spark: SparkSession, data: str) -> DataFrame:
     return predict_categories(open_inputs(spark, data).bronze(PRODUCTS))
 
 
-def product_recommendations(spark: SparkSession, data: str) -> DataFrame:
-    """Ten products for each customer that they have not bought yet."""
-    return recommend(open_inputs(spark, data).lines(details=[PRODUCTS]).where(F.col("batch") < FIRST_HELD_OUT_BATCH))
+def product_recommendations(spark: SparkSession, data: str, *, held_out_from: str = FIRST_HELD_OUT_BATCH) -> DataFrame:
+    """Ten products for each customer that they have not bought yet.
+
+    Only the batches before ``held_out_from`` are used.
+    """
+    return recommend(open_inputs(spark, data).lines(details=[PRODUCTS]).where(F.col("batch") < held_out_from))

@@ -85,6 +85,7 @@ class Settings:
             tasks read one large file.
         bronze_path: Without it there is no bronze layer and silver reads the deliveries.
         csv_path: Where to publish gold as CSV, if anywhere. It may be the gold path itself.
+        history_path: Where to keep current customers, active orders and address history, if anywhere.
         layer_format: The file format of bronze and silver.
         columns: By table name, the columns to add or to give another type.
     """
@@ -96,6 +97,7 @@ class Settings:
     single_line_records: bool = False
     bronze_path: str | None = None
     csv_path: str | None = None
+    history_path: str | None = None
     layer_format: str = "parquet"
     columns: Mapping[str, ColumnTypes] = field(default_factory=dict)
     bronze_rules: BronzeRules = BronzeRules()
@@ -132,6 +134,7 @@ class Settings:
             silver_path=silver.get("silver_path"),
             gold_path=gold.get("gold_path"),
             csv_path=gold.get("csv_path"),
+            history_path=_section(document, "history").get("history_path"),
             layer_format=document.get("layer_format", "parquet"),
             columns={name: _section(columns, name) for name in columns},
             bronze_rules=_switches(BronzeRules, bronze),

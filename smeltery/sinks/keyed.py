@@ -12,8 +12,8 @@ from smeltery.sinks.ledger import ProgressFile
 from smeltery.sinks.partitioned import PartitionedTable, by_folder
 from smeltery.tables import ColumnTypes
 
-# Runs of neighbouring ids share a bucket, so a day of new orders touches only a few buckets.
-# Changing either number changes where stored rows are expected.
+# Runs of neighbouring ids share a bucket, so a day of new orders touches only a few buckets. Keys
+# that are not integers are hashed. Changing either number changes where stored rows are expected.
 BUCKETS = 256
 IDS_PER_RUN = 1 << 20
 
@@ -22,7 +22,7 @@ _FEW_BUCKETS = 8
 
 
 class KeyedTable:
-    """Rows in buckets by an integer key. A merge rewrites only the buckets that it touches.
+    """Rows in buckets by their key. A merge rewrites only the buckets that it touches.
 
     Each bucket has two folders. A merge reads the current one and writes the other, and one change
     of the progress file then switches all touched buckets. A merge that fails changes nothing.
@@ -30,6 +30,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, types: ColumnTypes, key: str) -> None:
         self.key = key
+        run = f"{key} DIV {IDS_PER_RUN}" if types[key] in ("int", "bigint") else f"xxhash64({key})"
+        self._bucket = F.expr(f"CAST(pmod({run}, {BUCKETS}) AS STRING)")
         self._stored = PartitionedTable(spark, path, {**types, "folder": "string"}, ("folder",))
         self._current_folders = ProgressFile(self._stored.location)
 
@@ -39,9 +41,8 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the buckets that ``changes`` touch with ``combine(their stored rows, changes)``."""
-        bucket = F.expr(f"CAST(pmod({self.key} DIV {IDS_PER_RUN}, {BUCKETS}) AS STRING)")
         changes = changes.where(F.col(self.key).isNotNull())
-        touched = partition_values(changes.select(bucket.alias("bucket")), "bucket")
+        touched = partition_values(changes.select(self._bucket.alias("bucket")), "bucket")
         if not touched:
             return
         current = self._current_folders.load()
@@ -49,7 +50,7 @@ class KeyedTable:
 
         at_a = [name for name in touched if current.get(name) == f"{name}a"]
         targets = {name: name + ("b" if name in at_a else "a") for name in touched}
-        folder = F.concat(bucket, F.when(bucket.isin(at_a), "b").otherwise("a"))
+        folder = F.concat(self._bucket, F.when(self._bucket.isin(at_a), "b").otherwise("a"))
         merged = combine(stored, changes).withColumn("folder", folder)
         self._stored.replace(by_folder(merged, "folder") if len(touched) > _FEW_BUCKETS else merged, targets.values())
         self._current_folders.update(targets)

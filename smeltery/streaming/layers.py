@@ -38,6 +38,7 @@ def stream_lake(lake: Lake, schedule: Schedule) -> StreamingQuery:
         lake.refine_silver()
         lake.build_gold()
         lake.export_csv()
+        lake.update_history()
 
     spark, settings = lake.spark, lake.settings
     if settings.raw_format == "parquet":

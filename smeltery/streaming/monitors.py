@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.functions.stamps import SECONDS_PER_HOUR, stamp_seconds
+from smeltery.functions.stamps import SECONDS_PER_HOUR, stamp_of_hour, stamp_seconds
 from smeltery.runtime import cached, session_default
 from smeltery.sinks.keyed import KeyedTable
 from smeltery.sinks.partitioned import PartitionedTable
@@ -33,22 +33,20 @@ class ItemQuality:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        types = {"window_start": "string", **dict.fromkeys([*_COUNTED_ITEMS, "arrival"], "bigint")}
+        types = dict.fromkeys(["window", *_COUNTED_ITEMS, "arrival"], "bigint")
         self._updates = PartitionedTable(spark, path, types, ("arrival",))
 
     def start(self, items: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Count a stream of stamped items. Each micro-batch stores the windows that it changed."""
-        stamp = F.col("timestamp")
-        hour = F.floor(stamp.substr(10, 2).try_cast("int") / WINDOW_HOURS) * WINDOW_HOURS
-        start = F.concat(stamp.substr(1, 9), F.lpad(hour.cast("string"), 2, "0"), F.lit("0000"))
-        window = F.when(stamp_seconds(stamp).isNotNull(), start).otherwise("").alias("window_start")
+        window = F.floor(stamp_seconds(F.col("timestamp")) / (WINDOW_HOURS * SECONDS_PER_HOUR)).alias("window")
         counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in _COUNTED_ITEMS.items())
         return schedule.start(items.groupBy(window).agg(*counts), self._store, "update")
 
     def read(self) -> DataFrame:
         """The current counts of each window. Rows without a real export time are under ``''``."""
         current = (F.max_by(name, "arrival").alias(name) for name in _COUNTED_ITEMS)
-        return self._updates.read().groupBy("window_start").agg(*current)
+        start = F.coalesce(stamp_of_hour(F.col("window") * WINDOW_HOURS), F.lit(""))
+        return self._updates.read().groupBy(start.alias("window_start")).agg(*current)
 
     def _store(self, windows: DataFrame, arrival: int) -> None:
         self._updates.write(windows.withColumn("arrival", F.lit(arrival)))

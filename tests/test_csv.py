@@ -134,8 +134,10 @@ def test_declared_columns_can_be_retyped_and_added_and_layers_can_be_csv(open_la
         "raw_orders": {"order_id": "string", "customer_id": "string"},
         "raw_order_items": {"order_id": "string", "unit_price": "decimal(10,3)"},
     }
-    lake = open_lake(columns=columns, layer_format="csv", csv_path=str(tmp_path / "gold"))
+    outputs = {"csv_path": str(tmp_path / "gold"), "history_path": str(tmp_path / "history")}
+    lake = open_lake(columns=columns, layer_format="csv", **outputs)
     lake.run()
+    assert values(lake.history["current_customers"].read(), "customer_id", "tier") == [("C-1", "gold")]
     assert values(lake.silver.read(lake.tables["raw_customers"]), "tier") == ["gold"]
     assert values(lake.silver.quarantine(lake.tables["raw_order_items"]).read(), "order_item_id") == [2]
     assert values(lake.export.read(), "order_id", "customer_id", "order_total") == [("O-1", "C-1", Decimal("0.375"))]

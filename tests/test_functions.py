@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.casts import fitting_types, narrowest_type, parse_as
 from smeltery.functions.csv_text import BYTE_ORDER_MARK, header_names, split_file
 from smeltery.functions.dates import date_key, key_date, leading_date, week_start
-from smeltery.functions.stamps import file_stamp, is_late, stamp_seconds
+from smeltery.functions.stamps import file_stamp, is_late, stamp_of_hour, stamp_seconds
 from smeltery.functions.text import ascii_upper, match_form, or_default
 from smeltery.runtime import small_frame
 
@@ -49,6 +49,11 @@ def test_stamp_seconds_are_utc_and_only_for_real_times(spark):
     check(spark, stamp_seconds, expected)
 
 
+def test_whole_hours_convert_back_to_their_stamp(spark):
+    expected = {"19691231_180000": "19691231_180000", "20240310_020000": "20240310_020000", "": None}
+    check(spark, lambda stamp: stamp_of_hour(F.floor(stamp_seconds(stamp) / 3600)), expected)
+
+
 def test_a_file_is_late_from_the_day_after_its_batch(spark):
     expected = {"20240301_235959": False, "20240302_000000": True, "": False}
     check(spark, lambda stamp: is_late(stamp, F.lit("2024-03-01")), expected)

@@ -203,6 +203,20 @@ def test_the_backlog_moves_from_layer_to_layer(open_lake, inbox, tmp_path):
     assert lake.backlog() == Backlog({}, {}, [DAY_1], [])
 
 
+def test_history_tables_follow_every_run(open_lake, inbox, tmp_path):
+    lake = open_lake(history_path=str(tmp_path / "history"))
+    inbox.deliver(one_sale(1), one_sale(2))
+    assert lake.run().history == dict.fromkeys(lake.history, [DAY_1])
+
+    inbox.deliver(deliveries([customer(1, "TX", DAY_2)], [order(2, 2, "CANCELLED", DAY_2)]))
+    lake.load_bronze()
+    assert lake.backlog().history == lake.run().history == dict.fromkeys(lake.history, [DAY_2])
+    assert values(lake.history["current_customers"].read(), "customer_id", "state") == [(1, "TX"), (2, "CA")]
+    assert values(lake.history["active_orders"].read(), "order_id") == [1]
+    assert values(lake.history["address_history"].read(), "valid_to") == [DAY_2, None, None]
+    assert lake.run().idle
+
+
 def test_redo_applies_changed_rules_to_the_named_batches_only(open_lake, inbox):
     inbox.deliver(one_sale(1, "ca"), one_sale(2, "ca", DAY_2))
     open_lake().run()

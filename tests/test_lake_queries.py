@@ -10,7 +10,7 @@ from smeltery.queries.catalog import named_queries
 from smeltery.queries.inputs import CSV_FILE_TABLE
 from smeltery.queries.statements import statement
 from tests.comparison import assert_matches_sql
-from tests.rows import one_sale, values
+from tests.rows import DAY_1, DAY_2, one_sale, values
 
 
 def write_settings(folder, raw_path, raw_format, **more):
@@ -57,3 +57,13 @@ def test_a_query_that_a_lake_cannot_answer_says_so(spark, settings_file, capsys,
     with pytest.raises(SystemExit):
         main(["query", name, settings_file], spark)
     assert message in capsys.readouterr().err
+
+
+def test_a_models_cut_off_can_be_set_on_the_command_line(spark, inbox, tmp_path, capsys):
+    inbox.deliver(one_sale(1, batch=DAY_1), one_sale(2, batch=DAY_2))
+    command = ["query", "cancellation_risk", inbox.path, "--output", str(tmp_path / "out"), "--set"]
+    main([*command, "held_out_from", DAY_2], spark)
+    assert values(spark.read.parquet(str(tmp_path / "out")), "order_id") == [2]
+    with pytest.raises(SystemExit):
+        main([*command, "misspelt", DAY_2], spark)
+    assert "takes the parameters ['held_out_from']" in capsys.readouterr().err
