@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache, cached_property
 from typing import Any
 
@@ -53,15 +56,16 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str, replace: bool = False) -> None:
-        """Write a small UTF-8 file, which must be new unless ``replace`` is set."""
-        if not replace and self.exists():
-            raise FileExistsError(self.uri)
-        stream = self._file_system.create(self._path, replace)
+    def write_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        folder, separator, _ = self.uri.rpartition("/")
+        draft = Location(self.spark, f"{folder}{separator}.draft-{uuid.uuid4().hex}", self._ancestor)
+        stream = self._file_system.create(draft._path, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
+        draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder to a new name in an existing folder. Nothing is replaced."""
@@ -81,6 +85,17 @@ class Location:
         self.make_folder()
         self._file_system.deleteOnExit(self._path)
 
+    @contextmanager
+    def staging_folder(self) -> Iterator[Location]:
+        """A new hidden subfolder for the length of a block. It is removed with what is left in it."""
+        staging = self / f"_staging-{uuid.uuid4().hex}"
+        staging.make_temporary_folder()
+        try:
+            yield staging
+        finally:
+            self._file_system.delete(staging._path, True)
+            self._file_system.cancelDeleteOnExit(staging._path)
+
     @cached_property
     def _path(self) -> Any:
         return _path_class(self.spark._jvm)(self.uri)

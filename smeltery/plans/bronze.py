@@ -32,7 +32,7 @@ def load_table(
         rules: Variations of the loading.
         skip: Batches to leave alone although this layer has no record of them.
     """
-    bronze.claim(table, "the batch job")
+    bronze.claim(table)
     ledger = bronze.ledger(table)
     pending = ledger.pending({batch: version for batch, version in raw.versions(table).items() if batch not in skip})
     log.info("%s: %d batches pending for bronze", table.name, len(pending))

@@ -79,9 +79,9 @@ class GoldJob:
         combined = {batch: "; ".join(table.get(batch, "absent") for table in inputs) for batch in set().union(*inputs)}
         return self.gold.ledger.pending(combined)
 
-    def run(self, only: Collection[str] | None = None) -> GoldReport:
-        """Write the facts of all pending batches, or of those among ``only``, in one Spark job."""
-        pending = self.pending()
+    def run(self, only: Collection[str] | None = None, skip: Collection[str] = ()) -> GoldReport:
+        """Write the facts of all pending batches in one Spark job, or of those in ``only`` and not in ``skip``."""
+        pending = {batch: inputs for batch, inputs in self.pending().items() if batch not in skip}
         return self._write({batch: inputs for batch, inputs in pending.items() if only is None or batch in only})
 
     def restate(self) -> DataFrame:

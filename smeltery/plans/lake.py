@@ -17,7 +17,7 @@ from smeltery.runtime import map_concurrently, small_frame
 from smeltery.settings import Settings
 from smeltery.sinks.csv_export import CsvExport
 from smeltery.sinks.formats import FORMATS
-from smeltery.sinks.layers import BronzeLayer, GoldLayer, Layer, SilverLayer
+from smeltery.sinks.layers import BATCH_JOB, BronzeLayer, GoldLayer, Layer, SilverLayer
 from smeltery.sources.base import BatchSource, RawSource
 from smeltery.sources.csv_folders import CsvFolders
 from smeltery.sources.csv_table import CsvFileTable, read_file_table
@@ -109,8 +109,9 @@ class Lake:
         return self._for_each(tables, lambda table: self.silver_job(table).run())
 
     def build_gold(self) -> GoldReport:
-        """Build the sales facts of pending batches."""
-        return self.gold_job().run()
+        """Build the sales facts of pending batches, but for those that silver has not finished."""
+        unfinished = set().union(*(self.silver.ledger(table).unfinished() for table in TABLES))
+        return self.gold_job().run(skip=unfinished)
 
     def export_csv(self) -> list[str]:
         """Publish new and rebuilt gold batches as CSV, if the settings name a place for it."""
@@ -123,14 +124,15 @@ class Lake:
     def backlog(self) -> Backlog:
         """Tell which batches each job would process now. Nothing is written."""
 
-        def lag(source: BatchSource, layer: Layer) -> BatchesByTable:
-            return self._for_each(TABLES, lambda table: list(layer.ledger(table).pending(source.versions(table))))
+        def lag(source: BatchSource, layer: Layer, tables: Iterable[Table] = TABLES) -> BatchesByTable:
+            return self._for_each(tables, lambda table: list(layer.ledger(table).pending(source.versions(table))))
 
         def unmerged(merged: MergedTable) -> list[str]:
             return list(merged.ledger.pending(self.delivered.versions(merged.source_table)))
 
+        loaded_by_job = [table for table in TABLES if self.bronze and self.bronze.feeder(table) in (None, BATCH_JOB)]
         return Backlog(
-            bronze=lag(self.raw, self.bronze) if self.bronze else {},
+            bronze=lag(self.raw, self.bronze, loaded_by_job),
             silver=lag(self.delivered, self.silver),
             gold=list(self.gold_job().pending()),
             export=list(self.export.ledger.pending(self.gold.ledger.versions())) if self.export else [],
@@ -140,6 +142,8 @@ class Lake:
     def redo(self, batches: Collection[str]) -> RunReport:
         """Take batches through all layers again, such as after a change of the settings."""
         for table in self.tables.values():
+            if self.bronze:
+                self.bronze.claim(table)
             (self.bronze or self.silver).ledger(table).reopen(self.raw.versions(table).keys() & set(batches))
         return self.run()
 

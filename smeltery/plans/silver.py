@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.cleaning import UNKNOWN_PARENT, is_orphan, quarantine_reason, standardize, with_reason
 from smeltery.operators.dedupe import latest_per_key, newest_per_batch
 from smeltery.operators.joins import keep_unmatched
-from smeltery.runtime import materialize, partition_values
+from smeltery.runtime import partition_values
 from smeltery.settings import SilverRules
 from smeltery.sinks.layers import SilverLayer
 from smeltery.sinks.partitioned import by_folder
@@ -107,7 +107,7 @@ class SilverJob:
         key = self.table.parent.key
         recent, history = self._parent_rows(batches), self._parent_rows()
         named = self.bronze.read(self.table, batches).select(key, "batch").distinct()
-        lacking = materialize(keep_unmatched(named, recent, [key, "batch"]).select(key))
+        lacking = keep_unmatched(named, recent, [key, "batch"]).select(key)
         if lacking.count() > MAX_BROADCAST_KEYS:
             return history
         return recent.unionByName(history.join(F.broadcast(lacking), key, "left_semi"))

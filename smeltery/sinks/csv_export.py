@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Collection
 from urllib.parse import quote
 
@@ -45,19 +44,21 @@ class CsvExport:
         and they are then renamed into place. A folder that is already published is overwritten
         instead, with just a header if it no longer has facts.
         """
-        staged = self._stage(facts)
-        names = set().union(*staged.values()) if batches is None else set(map(folder_name, batches))
-        states = staged.keys() | {folder.name for folder in self.location.children()}
-        map_concurrently(self.spark, lambda state: self._publish(state, staged.get(state, {}), names), states)
+        with self.location.staging_folder() as staging:
+            write_folders(by_folder(facts.select(*self.types), *_FOLDER_COLUMNS), staging.uri, _FOLDER_COLUMNS, CSV)
+            staged = {name: _by_published_name(state) for name, state in _by_published_name(staging).items()}
+            names = set().union(*staged.values()) if batches is None else set(map(folder_name, batches))
+            states = staged.keys() | {folder.name for folder in self.location.children()}
+            map_concurrently(self.spark, lambda state: self._publish(state, staged.get(state, {}), names), states)
 
     def announce(self, batches: Collection[str]) -> None:
         """Put a ``_SUCCESS`` marker into every folder of written batches, for readers that wait for one."""
         names = set(map(folder_name, batches))
 
         def mark(state: Location) -> None:
-            for folder in state.children():
-                if folder.name in names:
-                    (folder / "_SUCCESS").write_text("", replace=True)
+            for marker in (folder / "_SUCCESS" for folder in state.children() if folder.name in names):
+                if not marker.exists():
+                    marker.write_text("")
 
         map_concurrently(self.spark, mark, self.location.children())
 
@@ -69,13 +70,6 @@ class CsvExport:
             *self.file_types, _value_of_folder(-3).alias("state"), _value_of_folder(-2).alias("batch")
         )
 
-    def _stage(self, facts: DataFrame) -> dict[str, dict[str, Location]]:
-        """Write the facts aside; gives the written folders by their published state and batch name."""
-        staging = self.location / f"_staging-{uuid.uuid4().hex}"
-        staging.make_temporary_folder()
-        write_folders(by_folder(facts.select(*self.types), *_FOLDER_COLUMNS), staging.uri, _FOLDER_COLUMNS, CSV)
-        return {name: _by_published_name(state) for name, state in _by_published_name(staging).items()}
-
     def _publish(self, state: str, staged: dict[str, Location], batches: set[str]) -> None:
         folder = self.location / state
         folder.make_folder()

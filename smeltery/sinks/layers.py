@@ -20,6 +20,8 @@ from smeltery.tables import FACT_TABLE, ColumnTypes, Table, Versions
 
 log = logging.getLogger(__name__)
 
+BATCH_JOB = "the batch job"
+
 
 class Layer:
     """Stamped rows under ``<root>/table=<name>/batch=<batch>/``. It is the next layer's source."""
@@ -69,18 +71,23 @@ class BronzeLayer(Layer):
         arrivals.write(counted.withColumn("arrival", F.lit(arrival)))
         self.ledger(table).record(dict.fromkeys(written.get["batches"], f"arrival {arrival}"))
 
-    def claim(self, table: Table, feeder: str) -> None:
+    def feeder(self, table: Table) -> str | None:
+        """Who has claimed a table, if anyone."""
+        return self._claim_file(table).load().get("feeder")
+
+    def claim(self, table: Table, feeder: str = BATCH_JOB) -> None:
         """Note who feeds a table, and refuse if someone else does. Two feeders would double its rows."""
-        owner = ProgressFile(self._folder(table.name), "_feeder")
-        current = owner.load().get("feeder", feeder)
-        if current != feeder:
+        if (current := self.feeder(table)) not in (None, feeder):
             raise SettingsError(f"{table.name} in {self.root.uri} is fed by {current}, not by {feeder}")
-        owner.update({"feeder": feeder})
+        self._claim_file(table).update({"feeder": feeder})
 
     def bad_records(self, table: Table) -> PartitionedTable:
         """The texts of records with a cell that does not fit its type. They are always Parquet."""
         return PartitionedTable(self.spark, self._folder(f"{table.name}_quarantine").uri, BAD_RECORD_TYPES)
 
+    def _claim_file(self, table: Table) -> ProgressFile:
+        return ProgressFile(self._folder(table.name), "_feeder")
+
 
 class SilverLayer(Layer):
     """Cleaned rows, and in tables beside them the rejected ones.

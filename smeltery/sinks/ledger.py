@@ -10,60 +10,62 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager, suppress
-from operator import itemgetter
+from contextlib import contextmanager
 from typing import Any
 
 from smeltery.locations import Location
 from smeltery.tables import Versions
 
+CHANGES_PER_FOLDER = 250
+
 
 class ProgressFile:
     """A small JSON object in a hidden folder of a table, which changes all at once or not at all.
 
-    There are two numbered copies, and each change overwrites the older one. A write that is cut off
-    leaves invalid JSON, so the other copy stays in force. That needs no atomic rename, which object
-    stores lack, and nothing piles up however long a stream runs. A table may have one writer at a time.
+    Each change is a new numbered file with the whole object, so all but the last are only history.
+    The files are grouped in subfolders, so that the last is found quickly however long a stream has
+    run. A table may have one writer at a time.
     """
 
     def __init__(self, table_folder: Location, name: str = "_progress") -> None:
         self.folder = table_folder / name
-        self._copies = (self.folder / "even.json", self.folder / "odd.json")
 
     def load(self) -> dict[str, Any]:
         """The current object; empty before the first change."""
         return self._latest()[1]
 
-    def update(self, changed: Mapping[str, Any], without: Collection[str] = ()) -> None:
-        """Set some entries and leave out others. Nothing is written if that changes nothing."""
-        number, before = self._latest()
-        after = {key: value for key, value in before.items() if key not in without} | dict(changed)
+    def update(self, changed: Mapping[str, Any]) -> None:
+        """Set some entries. Nothing is written if that changes nothing."""
+        last, before = self._latest()
+        number, after = last + 1, {**before, **changed}
         if after != before:
-            text = json.dumps({"number": number + 1, "entries": after}, indent=1, sort_keys=True)
-            self._copies[(number + 1) % 2].write_text(text, replace=True)
+            file = self.folder / f"{number // CHANGES_PER_FOLDER:09d}" / f"{number:012d}.json"
+            file.write_text(json.dumps(after, indent=1, sort_keys=True))
 
     def _latest(self) -> tuple[int, dict[str, Any]]:
-        intact = [{"number": 0, "entries": {}}]
-        for copy in filter(Location.exists, self._copies):
-            with suppress(json.JSONDecodeError):
-                intact.append(json.loads(copy.read_text()))
-        latest = max(intact, key=itemgetter("number"))
-        return latest["number"], latest["entries"]
+        for group in reversed(self.folder.children()):
+            if files := group.children():
+                return int(files[-1].name.removesuffix(".json")), json.loads(files[-1].read_text())
+        return 0, {}
 
 
 class Ledger:
-    """A table's complete batches, each with the version of its input and a version of its own."""
+    """A table's batches. A complete one has the version of its input and a version of its own."""
 
     def __init__(self, table_folder: Location) -> None:
         self.file = ProgressFile(table_folder)
 
     def versions(self) -> Versions:
         """The version of each complete batch, which is new whenever the batch was written again."""
-        return {batch: entry["version"] for batch, entry in self.file.load().items()}
+        return {batch: entry["version"] for batch, entry in self.file.load().items() if entry}
+
+    def unfinished(self) -> set[str]:
+        """The batches that are being written, or whose last write was cut off."""
+        return {batch for batch, entry in self.file.load().items() if not entry}
 
     def pending(self, inputs: Versions) -> Versions:
         """The batches of the input, in order, that are new here, unfinished, or have changed since."""
-        built_from = {batch: entry["built_from"] for batch, entry in self.file.load().items()}
+        built_from = {batch: entry["built_from"] for batch, entry in self.file.load().items() if entry}
         return {batch: version for batch, version in sorted(inputs.items()) if built_from.get(batch) != version}
 
     def record(self, inputs: Versions) -> None:
@@ -72,8 +74,8 @@ class Ledger:
         self.file.update({batch: {"built_from": source, "version": version} for batch, source in inputs.items()})
 
     def reopen(self, batches: Collection[str]) -> None:
-        """Make batches pending again."""
-        self.file.update({}, without=batches)
+        """Mark batches as unfinished, which makes them pending."""
+        self.file.update(dict.fromkeys(batches))
 
     @contextmanager
     def building(self, inputs: Versions) -> Iterator[None]:

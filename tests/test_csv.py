@@ -195,3 +195,4 @@ def test_a_repeated_export_replaces_its_batches_and_no_others(spark, tmp_path):
     export.write(small_frame(spark, FACT_TYPES, [fact(4), fact(2, "FL")]))
     assert values(export.read(), "order_id", "state") == [(2, "FL"), (3, "CA"), (4, "CA")]
     assert files_under(tmp_path / "fact_sales/CA" / DAY_2) == other_batch
+    assert sorted(folder.name for folder in (tmp_path / "fact_sales").iterdir()) == ["CA", "FL", "TX"]

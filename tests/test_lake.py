@@ -121,6 +121,16 @@ def test_a_failure_in_one_table_fails_the_job_and_loses_no_readmission(open_lake
     assert values(lake.silver.read(ORDERS), "order_id") == [1]
 
 
+def test_gold_keeps_its_facts_while_a_silver_table_is_unfinished(open_lake, inbox):
+    lake = open_lake(bronze_path=None)
+    inbox.deliver(one_sale(1))
+    lake.run()
+    lake.silver.ledger(ITEMS).reopen([DAY_1])
+    assert lake.build_gold().batches == []
+    assert values(lake.gold.read(), "order_id") == [1]
+    assert lake.run().gold.batches == [DAY_1]
+
+
 def test_tasks_that_fail_midway_and_are_retried_double_nothing(spark, tmp_path):
     def fail_once_at_the_end(batches):
         yield from batches

@@ -1,4 +1,4 @@
-"""Progress survives a write that is cut off, and takes the same room after any number of runs."""
+"""Progress survives a write that is cut off, and is found again after any number of runs."""
 
 import pytest
 
@@ -7,7 +7,8 @@ from smeltery.sinks.ledger import Ledger, ProgressFile
 
 
 @pytest.fixture
-def folder(spark, tmp_path):
+def folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("smeltery.sinks.ledger.CHANGES_PER_FOLDER", 3)
     return Location(spark, tmp_path)
 
 
@@ -20,27 +21,24 @@ def test_a_batch_is_pending_until_built_and_again_when_its_input_changes(folder)
     with pytest.raises(OSError), ledger.building({"a": "1"}):
         raise OSError
     assert list(ledger.versions()) == ["b"]
+    assert ledger.unfinished() == {"a"}
 
 
-def test_many_changes_leave_two_files(folder, tmp_path):
+def test_changes_are_grouped_and_the_last_one_counts(folder, tmp_path):
     for number in range(7):
         ProgressFile(folder).update({"last": number})
     assert ProgressFile(folder).load() == {"last": 6}
-    assert len(list(tmp_path.glob("_progress/*.json"))) == 2
+    assert [len(list(group.glob("*.json"))) for group in sorted(tmp_path.glob("_progress/*"))] == [2, 3, 2]
 
 
-@pytest.mark.parametrize("written", [0, 20, -1])
-def test_a_change_that_is_cut_off_leaves_the_one_before_in_force(folder, monkeypatch, written):
-    def write_part(location, text, replace, write=Location.write_text):
-        write(location, text[:written], replace)
-
+@pytest.mark.parametrize("n_changes", [1, 2], ids=["within a group", "first of a group"])
+def test_a_change_that_is_cut_off_leaves_the_one_before_in_force(folder, monkeypatch, n_changes):
     file = ProgressFile(folder)
-    file.update({"a": 1})
-    file.update({"b": 2})
+    for number in range(1, n_changes + 1):
+        file.update({"kept": number})
     with monkeypatch.context() as patch:
-        patch.setattr(Location, "write_text", write_part)
-        for _ in range(2):
-            file.update({"lost": 3})
-    assert file.load() == {"a": 1, "b": 2}
-    file.update({"c": 3}, without=["a"])
-    assert file.load() == {"b": 2, "c": 3}
+        patch.setattr(Location, "move_to", lambda draft, target: None)
+        file.update({"lost": True})
+    assert file.load() == {"kept": n_changes}
+    file.update({"later": True})
+    assert file.load() == {"kept": n_changes, "later": True}

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from smeltery import Lake, Settings
 from smeltery.audits.layers import rows_by_destination
+from smeltery.plans.lake import Backlog
 from smeltery.settings import SettingsError
 from smeltery.sinks.layers import BronzeLayer, GoldLayer, SilverLayer
 from smeltery.sources.csv_table import FILE_TABLE_TYPES
@@ -144,6 +145,10 @@ def test_a_lake_is_streamed_from_csv_folders_and_refuses_a_second_feeder(spark,
 
     with pytest.raises(SettingsError, match="not by the batch job"):
         lake.load_bronze()
+    with pytest.raises(SettingsError, match="not by the batch job"):
+        lake.redo([DAY_1])
+    assert values(lake.bronze.read(ORDERS), "order_id") == [1]
+    assert lake.backlog() == Backlog({}, {}, [], [])
     with pytest.raises(SettingsError, match="is fed by the stream"):
         stream_lake(lake, Schedule(str(tmp_path / "another checkpoint")))
 
