@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from smeltery.settings import BronzeRules
 from smeltery.sinks.layers import BronzeLayer
+from smeltery.sinks.ledger import in_steps
 from smeltery.sinks.partitioned import by_folder
-from smeltery.sources.base import RawSource
+from smeltery.sources.base import Delivery, RawSource
 from smeltery.sources.csv_records import bad_records
 from smeltery.tables import Table
 
@@ -19,7 +20,13 @@ log = logging.getLogger(__name__)
 
 
 def load_table(
-    raw: RawSource, bronze: BronzeLayer, table: Table, rules: BronzeRules = BronzeRules(), *, skip: Collection[str] = ()
+    raw: RawSource,
+    bronze: BronzeLayer,
+    table: Table,
+    rules: BronzeRules = BronzeRules(),
+    *,
+    skip: Collection[str] = (),
+    step_size: int | None = None,
 ) -> list[str]:
     """Load the table's batches that are new or have gained a file, and return their names.
 
@@ -31,25 +38,27 @@ def load_table(
         table: The table to load.
         rules: Variations of the loading.
         skip: Batches to leave alone although this layer has no record of them.
+        step_size: How many batches to load in one Spark job; by default all.
     """
     bronze.claim(table)
     ledger = bronze.ledger(table)
     pending = ledger.pending({batch: version for batch, version in raw.versions(table).items() if batch not in skip})
     log.info("%s: %d batches pending for bronze", table.name, len(pending))
-    if not pending:
-        return []
+    for step in in_steps(pending, step_size):
+        with ledger.building(step):
+            _store(raw.open(table, step), bronze, table, step, rules)
+    return list(pending)
+
 
-    delivery = raw.open(table, pending)
+def _store(delivery: Delivery, bronze: BronzeLayer, table: Table, batches: Collection[str], rules: BronzeRules) -> None:
     rows = by_folder(delivery.rows.distinct(), "batch") if rules.drop_copies else delivery.rows
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("n_rows"), F.count(table.key).alias("n_keyed"))
-    with ledger.building(pending):
-        bronze.stored(table).replace(counted, pending)
-        delivery.drift().report(table, rules.strict_columns)
-        if rules.quarantine_bad_cells and delivery.records is not None:
-            bronze.bad_records(table).replace(by_folder(bad_records(delivery.records, table), "batch"), pending)
+    bronze.stored(table).replace(counted, batches)
+    delivery.drift().report(table, rules.strict_columns)
+    if rules.quarantine_bad_cells and delivery.records is not None:
+        bronze.bad_records(table).replace(by_folder(bad_records(delivery.records, table), "batch"), batches)
     _log_counts(table, **written.get)
-    return list(pending)
 
 
 def _log_counts(table: Table, n_rows: int, n_keyed: int) -> None:

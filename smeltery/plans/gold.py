@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from smeltery.runtime import map_concurrently, materialize
 from smeltery.settings import GoldRules
 from smeltery.sinks.csv_export import CsvExport
 from smeltery.sinks.layers import GoldLayer
+from smeltery.sinks.ledger import in_steps
 from smeltery.sinks.partitioned import by_folder
 from smeltery.sources.base import BatchSource
 from smeltery.tables import CUSTOMERS, ORDERS, TABLES, Table, Versions
@@ -43,6 +45,9 @@ class GoldReport:
     n_lines_no_state: int = 0
     n_facts_unexpected_state: int = 0
 
+    def __add__(self, other: GoldReport) -> GoldReport:
+        return GoldReport(*map(add, astuple(self), astuple(other)))
+
     def log(self) -> None:
         """Log the counts, and warn of skipped batches and unexpected states."""
         log.info("wrote %d facts from %d lines, %d without a state", self.n_facts, self.n_lines, self.n_lines_no_state)
@@ -79,24 +84,34 @@ class GoldJob:
         combined = {batch: "; ".join(table.get(batch, "absent") for table in inputs) for batch in set().union(*inputs)}
         return self.gold.ledger.pending(combined)
 
-    def run(self, only: Collection[str] | None = None, skip: Collection[str] = ()) -> GoldReport:
-        """Write the facts of all pending batches in one Spark job, or of those in ``only`` and not in ``skip``."""
-        pending = {batch: inputs for batch, inputs in self.pending().items() if batch not in skip}
-        return self._write({batch: inputs for batch, inputs in pending.items() if only is None or batch in only})
+    def run(
+        self, only: Collection[str] | None = None, skip: Collection[str] = (), step_size: int | None = None
+    ) -> GoldReport:
+        """Write the facts of the pending batches.
+
+        Args:
+            only: The batches to consider; by default all.
+            skip: Batches to leave alone.
+            step_size: How many batches to write in one Spark job; by default all.
+        """
+        pending = {
+            batch: inputs
+            for batch, inputs in self.pending().items()
+            if batch not in skip and (only is None or batch in only)
+        }
+        log.info("%d batches pending for gold", len(pending))
+        return sum(map(self._write, in_steps(pending, step_size)), GoldReport())
 
     def restate(self) -> DataFrame:
         """Like :meth:`run`, but return the facts that the run added, removed or changed."""
         pending = self.pending()
         before = materialize(self.gold.read(pending))
-        self._write(pending)
+        if pending:
+            self._write(pending)
         return restatements(before, self.gold.read(pending))
 
     def _write(self, pending: Versions) -> GoldReport:
         batches = list(pending)
-        log.info("%d batches pending for gold", len(batches))
-        if not batches:
-            return GoldReport()
-
         frames = map_concurrently(self.gold.spark, lambda table: self.silver.read(table, batches), self.tables)
         facts = sales_facts(dict(zip(self.tables, frames, strict=True)), self.rules.default_state)
         # The counts are taken after the last shuffle, where Spark counts a retried task only once.
@@ -119,13 +134,13 @@ class GoldJob:
         ]
 
 
-def export_gold(gold: GoldLayer, export: CsvExport) -> list[str]:
+def export_gold(gold: GoldLayer, export: CsvExport, step_size: int | None = None) -> list[str]:
     """Publish the gold batches that are new or were rebuilt as CSV, and return their names."""
     pending = export.ledger.pending(gold.ledger.versions())
-    if pending:
-        with export.ledger.building(pending):
-            export.write(gold.read(pending), pending)
-            export.announce(pending)
+    for step in in_steps(pending, step_size):
+        with export.ledger.building(step):
+            export.write(gold.read(step), step)
+            export.announce(step)
     return list(pending)
 
 

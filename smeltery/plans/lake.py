@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 from smeltery.operators.sales import FACT_TYPES, sales_facts
 from smeltery.plans.bronze import load_table
 from smeltery.plans.gold import GoldJob, GoldReport, export_gold
-from smeltery.plans.merges import HISTORY_TABLES, MergedTable
+from smeltery.plans.merges import HISTORY_TABLES
 from smeltery.plans.silver import SilverJob
 from smeltery.runtime import map_concurrently, small_frame
 from smeltery.settings import Settings
@@ -69,6 +70,7 @@ class Lake:
         file_format, fact_types = FORMATS[settings.layer_format], _fact_types(spark, settings)
         self.spark = spark
         self.settings = settings
+        self._step_size = settings.batches_per_step
         self.tables = {table.name: table for table in settings.tables}
         self.raw = _open_deliveries(spark, settings)
         self.bronze = BronzeLayer(spark, settings.bronze_path, file_format) if settings.bronze_path else None
@@ -101,25 +103,25 @@ class Lake:
         """Copy pending deliveries into bronze, if the lake has that layer."""
         if self.bronze is None:
             return {}
-        rules = self.settings.bronze_rules
-        return self._for_each(tables, lambda table: load_table(self.raw, self.bronze, table, rules))
+        load = partial(load_table, self.raw, self.bronze, rules=self.settings.bronze_rules, step_size=self._step_size)
+        return self._for_each(tables, load)
 
     def refine_silver(self, tables: Iterable[Table] = TABLES) -> BatchesByTable:
         """Clean pending batches into silver, the quarantine and the orphans."""
-        return self._for_each(tables, lambda table: self.silver_job(table).run())
+        return self._for_each(tables, lambda table: self.silver_job(table).run(step_size=self._step_size))
 
     def build_gold(self) -> GoldReport:
         """Build the sales facts of pending batches, but for those that silver has not finished."""
         unfinished = set().union(*(self.silver.ledger(table).unfinished() for table in TABLES))
-        return self.gold_job().run(skip=unfinished)
+        return self.gold_job().run(skip=unfinished, step_size=self._step_size)
 
     def export_csv(self) -> list[str]:
         """Publish new and rebuilt gold batches as CSV, if the settings name a place for it."""
-        return export_gold(self.gold, self.export) if self.export else []
+        return export_gold(self.gold, self.export, self._step_size) if self.export else []
 
     def update_history(self) -> BatchesByTable:
         """Merge new and changed batches into the history tables, if the settings name a place for them."""
-        return self._side_by_side(self.history, lambda merged: merged.catch_up(self.delivered))
+        return self._side_by_side(self.history, lambda merged: merged.catch_up(self.delivered, self._step_size))
 
     def backlog(self) -> Backlog:
         """Tell which batches each job would process now. Nothing is written."""
@@ -127,16 +129,13 @@ class Lake:
         def lag(source: BatchSource, layer: Layer, tables: Iterable[Table] = TABLES) -> BatchesByTable:
             return self._for_each(tables, lambda table: list(layer.ledger(table).pending(source.versions(table))))
 
-        def unmerged(merged: MergedTable) -> list[str]:
-            return list(merged.ledger.pending(self.delivered.versions(merged.source_table)))
-
         loaded_by_job = [table for table in TABLES if self.bronze and self.bronze.feeder(table) in (None, BATCH_JOB)]
         return Backlog(
             bronze=lag(self.raw, self.bronze, loaded_by_job),
             silver=lag(self.delivered, self.silver),
             gold=list(self.gold_job().pending()),
             export=list(self.export.ledger.pending(self.gold.ledger.versions())) if self.export else [],
-            history=self._side_by_side(self.history, unmerged),
+            history=self._side_by_side(self.history, lambda merged: list(merged.pending(self.delivered))),
         )
 
     def redo(self, batches: Collection[str]) -> RunReport:

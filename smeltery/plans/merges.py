@@ -6,7 +6,6 @@ any number of times, and the table ends up the same.
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +16,9 @@ from smeltery.operators.dedupe import latest_per_key, newest_per_batch
 from smeltery.operators.history import validity_periods
 from smeltery.operators.sales import is_active
 from smeltery.sinks.keyed import KeyedTable
-from smeltery.sinks.ledger import Ledger
+from smeltery.sinks.ledger import Ledger, in_steps
 from smeltery.sources.base import BatchSource
-from smeltery.tables import CUSTOMERS, ORDERS, ColumnTypes, Table
+from smeltery.tables import CUSTOMERS, ORDERS, ColumnTypes, Table, Versions
 
 ADDRESS_COLUMNS = ("address", "city", "state")
 
@@ -37,7 +36,7 @@ class MergedTable(ABC):
 
     def __init__(self, spark: SparkSession, path: str, table: Table | None = None) -> None:
         self.source_table = table or self.source_table
-        self.ledger = Ledger(Location(spark, path))
+        self._ledger = Ledger(Location(spark, path))
         self._stored = KeyedTable(spark, f"{path}/rows", self._types(), self.source_table.key)
 
     def read(self) -> DataFrame:
@@ -48,19 +47,17 @@ class MergedTable(ABC):
         """Take in the stamped rows of one or more batches."""
         self._stored.merge(rows, self._combine)
 
-    def catch_up(self, source: BatchSource, steps: int = 1) -> list[str]:
-        """Merge the source's new and changed batches, oldest first, and return their names.
-
-        Progress is recorded after each of ``steps`` merges, so a long backlog can be resumed.
-        """
-        delivered = source.versions(self.source_table)
-        pending = list(self.ledger.pending(delivered))
-        step_size = max(1, math.ceil(len(pending) / steps))
-        for start in range(0, len(pending), step_size):
-            batches = pending[start : start + step_size]
-            self.merge(source.read(self.source_table, batches))
-            self.ledger.record({batch: delivered[batch] for batch in batches})
-        return pending
+    def pending(self, source: BatchSource) -> Versions:
+        """The source's batches that are new or have changed since they were merged."""
+        return self._ledger.pending(source.versions(self.source_table))
+
+    def catch_up(self, source: BatchSource, step_size: int | None = None) -> list[str]:
+        """Merge the pending batches, oldest first and ``step_size`` at a time, and return their names."""
+        pending = self.pending(source)
+        for step in in_steps(pending, step_size):
+            self.merge(source.read(self.source_table, step))
+            self._ledger.record(step)
+        return list(pending)
 
     @abstractmethod
     def _types(self) -> ColumnTypes:

@@ -18,6 +18,7 @@ from smeltery.operators.joins import keep_unmatched
 from smeltery.runtime import partition_values
 from smeltery.settings import SilverRules
 from smeltery.sinks.layers import SilverLayer
+from smeltery.sinks.ledger import in_steps
 from smeltery.sinks.partitioned import by_folder
 from smeltery.sources.base import BatchSource
 from smeltery.tables import Table
@@ -55,11 +56,13 @@ class SilverJob:
         self.rules = rules
         self.parents = parents or bronze
 
-    def run(self, skip: Collection[str] = ()) -> list[str]:
-        """Refine all pending batches in one Spark job and return their names.
+    def run(self, skip: Collection[str] = (), step_size: int | None = None) -> list[str]:
+        """Refine all pending batches and return their names. Rows stay in their own batch.
 
-        Rows stay in their own batch. Batches in ``skip`` are left alone although this layer has no
-        record of them.
+        Args:
+            skip: Batches to leave alone although this layer has no record of them.
+            step_size: How many batches to refine in one Spark job; by default all. A backlog that
+                is de-duplicated as a whole is always one job.
         """
         if self.table.parent is not None:
             self._reopen_batches_with_found_parents()
@@ -67,11 +70,11 @@ class SilverJob:
         loaded = self.bronze.versions(self.table)
         pending = ledger.pending({batch: version for batch, version in loaded.items() if batch not in skip})
         log.info("%s: %d batches pending for silver", self.table.name, len(pending))
-        if pending:
-            is_short_run = len(pending) <= SHORT_RUN_SHARE * len(loaded)
-            parents = self._parents_of(pending) if is_short_run and self.table.parent else self._parent_rows()
-            with ledger.building(pending):
-                self.silver.replace(self.table, self._checked(self._kept(pending), parents), pending)
+        for step in in_steps(pending, None if self.rules.dedupe_backlog else step_size):
+            is_short_run = len(step) <= SHORT_RUN_SHARE * len(loaded)
+            parents = self._parents_of(step) if is_short_run and self.table.parent else self._parent_rows()
+            with ledger.building(step):
+                self.silver.replace(self.table, self._checked(self._kept(step), parents), step)
         return list(pending)
 
     def write_quarantine(self) -> None:

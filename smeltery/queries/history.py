@@ -1,5 +1,7 @@
 """Tables that follow customers, orders and products from batch to batch."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.merges import ActiveOrders, AddressHistory, CurrentCustomers, MergedTable
@@ -8,8 +10,6 @@ from smeltery.reports.products import change_feed
 from smeltery.runtime import scratch_folder
 from smeltery.tables import PRODUCTS
 
-MERGE_STEPS = 2
-
 
 def customers_upsert(spark: SparkSession, data: str) -> DataFrame:
     """One current row per customer, upserted into a stored table."""
@@ -32,6 +32,7 @@ def product_changes(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _merged(kind: type[MergedTable], spark: SparkSession, data: str) -> DataFrame:
-    target = kind(spark, scratch_folder(spark))
-    target.catch_up(open_inputs(spark, data).source, MERGE_STEPS)
+    """Merge all batches into a new table, the later half into what the earlier half has stored."""
+    source, target = open_inputs(spark, data).source, kind(spark, scratch_folder(spark))
+    target.catch_up(source, step_size=math.ceil(len(target.pending(source)) / 2))
     return target.read()

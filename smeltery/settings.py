@@ -87,6 +87,8 @@ class Settings:
         csv_path: Where to publish gold as CSV, if anywhere. It may be the gold path itself.
         history_path: Where to keep current customers, active orders and address history, if anywhere.
         layer_format: The file format of bronze and silver.
+        batches_per_step: How many batches a job commits at a time, so that a long backlog can be
+            resumed after a failure. By default all.
         columns: By table name, the columns to add or to give another type.
     """
 
@@ -99,6 +101,7 @@ class Settings:
     csv_path: str | None = None
     history_path: str | None = None
     layer_format: str = "parquet"
+    batches_per_step: int | None = None
     columns: Mapping[str, ColumnTypes] = field(default_factory=dict)
     bronze_rules: BronzeRules = BronzeRules()
     silver_rules: SilverRules = SilverRules()
@@ -109,6 +112,9 @@ class Settings:
             raise SettingsError(f"the raw format must be one of {RAW_FORMATS}, not {self.raw_format!r}")
         if self.layer_format not in LAYER_FORMATS:
             raise SettingsError(f"the layer format must be one of {LAYER_FORMATS}, not {self.layer_format!r}")
+        step_size = self.batches_per_step
+        if step_size is not None and not (isinstance(step_size, int) and step_size > 0):
+            raise SettingsError("batches_per_step must be a positive whole number")
         self._check_paths()
         self._check_columns()
 
@@ -136,6 +142,7 @@ class Settings:
             csv_path=gold.get("csv_path"),
             history_path=_section(document, "history").get("history_path"),
             layer_format=document.get("layer_format", "parquet"),
+            batches_per_step=document.get("batches_per_step"),
             columns={name: _section(columns, name) for name in columns},
             bronze_rules=_switches(BronzeRules, bronze),
             silver_rules=_switches(SilverRules, silver),

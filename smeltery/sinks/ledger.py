@@ -19,6 +19,13 @@ from smeltery.tables import Versions
 CHANGES_PER_FOLDER = 250
 
 
+def in_steps(pending: Versions, step_size: int | None = None) -> list[Versions]:
+    """Cut pending batches into steps that are committed one by one. Without a size they form one step."""
+    entries = list(pending.items())
+    size = step_size or len(entries) or 1
+    return [dict(entries[start : start + size]) for start in range(0, len(entries), size)]
+
+
 class ProgressFile:
     """A small JSON object in a hidden folder of a table, which changes all at once or not at all.
 

@@ -121,6 +121,23 @@ def test_a_failure_in_one_table_fails_the_job_and_loses_no_readmission(open_lake
     assert values(lake.silver.read(ORDERS), "order_id") == [1]
 
 
+def test_a_backlog_in_steps_resumes_after_the_last_finished_one(open_lake, inbox, tmp_path, monkeypatch):
+    def fail_on_the_last_day(layer, table, rows, batches, replace=SilverLayer.replace):
+        if DAY_3 in batches:
+            raise OSError("disk full")
+        replace(layer, table, rows, batches)
+
+    lake = open_lake(batches_per_step=2, csv_path=str(tmp_path / "csv"))
+    inbox.deliver(one_sale(1, batch=DAY_1), one_sale(2, batch=DAY_2), one_sale(3, None, DAY_3))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(SilverLayer, "replace", fail_on_the_last_day)
+        lake.run()
+    report = lake.run()
+    assert report.silver == dict.fromkeys(TABLE_NAMES, [DAY_3])
+    assert report.gold == GoldReport([DAY_1, DAY_2, DAY_3], [], 3, 3, 1, 0)
+    assert values(lake.export.read(), "order_id") == [1, 2, 3]
+
+
 def test_gold_keeps_its_facts_while_a_silver_table_is_unfinished(open_lake, inbox):
     lake = open_lake(bronze_path=None)
     inbox.deliver(one_sale(1))

@@ -38,6 +38,7 @@ def test_states_are_made_distinct():
         ({"raw": {"raw_path": "/lake/Raw", "format": "xml"}}, "raw format"),
         ({"expected_states": "CA"}, "list of strings"),
         ({"silver": {"silver_path": "/lake/S", "standardize": "no"}}, "true or false"),
+        ({"batches_per_step": 0}, "positive whole number"),
         ({"columns": {"raw_orders": {"batch": "string"}}}, "cannot be the name of a column"),
         ({"columns": {"raw_orders": {"order_id": "string"}}}, "same type in every table"),
     ],
