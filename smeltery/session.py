@@ -12,7 +12,7 @@ LOCAL_TASK_ATTEMPTS = 2
 
 # A batch job wants throughput, not short pauses. Without its native library, Hadoop starts a
 # process for every file that it creates, which is much cheaper with vfork.
-_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:InitialRAMPercentage=10 -XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m"
 if sys.platform == "linux":
     _JVM_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
 
@@ -27,6 +27,7 @@ LOCAL_OPTIONS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
 }
