@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.operators.cooccurrence import frequent_pairs
 from smeltery.operators.dedupe import newest_per_batch
 from smeltery.operators.joins import flag_matched, keep_matched
+from smeltery.plans.silver import SilverJob
 from smeltery.queries import layers, quality, reports
+from smeltery.queries.inputs import FolderInputs
+from smeltery.sinks.layers import SilverLayer
 from smeltery.sinks.partitioned import PartitionedTable, by_folder
 from smeltery.sources.deliveries import ParquetDeliveries
 from smeltery.tables import ITEMS, PRODUCTS
@@ -66,6 +70,25 @@ def test_facts_read_items_once_and_only_the_keys_of_products(spark, configure, s
     assert [scan for scan in scans if scan.startswith("product_id")] == ["product_id,batch"]
 
 
+def test_sales_without_details_read_no_customer_or_product_text(spark, small_dir):
+    inputs = FolderInputs(spark, small_dir)
+    for sales in (inputs.totals(), inputs.lines(details=[])):
+        assert not re.search("full_name|product_name", executed_plan(sales))
+
+
+def test_a_short_silver_run_filters_the_parents_history_before_any_shuffle(spark, configure, small_dir, tmp_path):
+    configure(NOTHING_FITS_A_BROADCAST)
+    source, silver, plans = ParquetDeliveries(spark, small_dir), SilverLayer(spark, str(tmp_path)), []
+    silver.replace = lambda table, checked, batches: plans.append(executed_plan(checked))
+    SilverJob(source, silver, ITEMS).run(skip=sorted(source.versions(ITEMS))[:-3])
+    assert re.search(r"BroadcastHashJoin \[order_id.*LeftSemi", plans[0])
+
+
+def test_pairs_are_generated_once_although_large_groups_are_probed_for_them(spark):
+    entries = spark.range(600).selectExpr("if(id < 100, 0, id DIV 4) AS group_id", "id % 100 AS member")
+    assert executed_plan(frequent_pairs(entries, 3, large_group=10)).count("Generate posexplode") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [
