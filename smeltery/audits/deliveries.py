@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.id_sets import count_packed, packed_id
 from smeltery.functions.stamps import file_stamp
 from smeltery.operators.cleaning import valid_rows
 from smeltery.operators.counting import combine_counts, count_per_batch, stack, stack_tables
@@ -50,29 +51,15 @@ def profile_columns(delivered: Frames) -> DataFrame:
     """
     columns = [(table, name) for table in delivered for name in table.columns]
 
-    def profile(sql_type: str) -> DataFrame:
-        def cells(table: Table) -> DataFrame:
-            numbered = ", ".join(f"{columns.index((table, name))}, {name}" for name in table.columns_of(sql_type))
-            return delivered[table].selectExpr(
-                "batch", f"stack({len(table.columns_of(sql_type))}, {numbered}) AS (number, value)"
-            )
-
-        length = F.length("value") if sql_type == "string" else F.lit(None).cast("int")
-        return (
-            stack(cells(table) for table in delivered if table.columns_of(sql_type))
-            .groupBy("number", "batch", "value")
-            .count()
-            .groupBy("number", "batch")
-            .agg(
-                F.sum("count").alias("n_rows"),
-                F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("n_null"),
-                F.sum(F.when(length == 0, F.col("count")).otherwise(0)).alias("n_empty"),
-                F.count("value").alias("n_distinct"),
-                F.max(length).alias("max_length"),
-            )
-        )
+    def cells(table: Table, sql_type: str) -> DataFrame:
+        names = table.columns_of(sql_type)
+        numbered = ", ".join(f"{columns.index((table, name))}, {name}" for name in names)
+        return delivered[table].selectExpr("batch", f"stack({len(names)}, {numbered}) AS (number, value)")
 
-    profiles = stack(map(profile, sorted({table.types[name] for table, name in columns})))
+    profiles = stack(
+        _profile_cells(stack(cells(table, sql_type) for table in delivered if table.columns_of(sql_type)), sql_type)
+        for sql_type in sorted({table.types[name] for table, name in columns})
+    )
     return profiles.select(
         F.get(F.lit([table.name for table, _ in columns]), "number").alias("table_name"),
         "batch",
@@ -118,3 +105,20 @@ def join_fanout(bronze: Frames) -> DataFrame:
 def valid_with_copies(delivered: DataFrame, table: Table) -> DataFrame:
     """All rows minus the invalid ones as a set, with how often each remains as a multiset."""
     return valid_rows(delivered, table).groupBy(*table.columns, "batch").agg(F.count("*").alias("copies"))
+
+
+def _profile_cells(cells: DataFrame, sql_type: str) -> DataFrame:
+    word, bit = packed_id(cells, "value")
+    length = F.length("word") if sql_type == "string" else F.lit(None).cast("int")
+    return (
+        cells.groupBy("number", "batch", word.alias("word"))
+        .agg(F.count("*").alias("count"), F.bit_or(bit).alias("bits"))
+        .groupBy("number", "batch")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(F.col("word").isNull(), F.col("count")).otherwise(0)).alias("n_null"),
+            F.sum(F.when(length == 0, F.col("count")).otherwise(0)).alias("n_empty"),
+            count_packed("bits").alias("n_distinct"),
+            F.max(length).alias("max_length"),
+        )
+    )

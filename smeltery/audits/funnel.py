@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from smeltery.functions.money import line_total, total
 from smeltery.functions.text import is_missing
 from smeltery.operators.cleaning import silver_rows, valid_rows
-from smeltery.operators.counting import combine_counts
+from smeltery.operators.counting import combine_counts, count_distinct_ids
 from smeltery.operators.dedupe import latest_per_key, newest_per_batch
-from smeltery.operators.joins import flag_matched, lookup
+from smeltery.operators.joins import flag_matched, keep_matched, lookup
 from smeltery.operators.sales import is_active, is_cancelled
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Frames
 
@@ -27,8 +27,8 @@ def stage_counts(bronze: Frames) -> DataFrame:
         .groupBy("batch")
         .agg(*_sales_counts(), F.sum(F.when(is_missing(F.col("state")), F.col("n_lines"))).alias("n_lines_no_state"))
     )
-    products = bronze[PRODUCTS].groupBy("batch").agg(F.count_distinct("product_id").alias("n_products"))
-    customers = bronze[CUSTOMERS].groupBy("batch").agg(F.count_distinct("customer_id").alias("n_customers"))
+    products = count_distinct_ids(bronze[PRODUCTS], "product_id", "n_products", ["batch"])
+    customers = count_distinct_ids(bronze[CUSTOMERS], "customer_id", "n_customers", ["batch"])
     return _for_all_batches(bronze, sales, products, customers).select("batch", *(f"n_{stage}" for stage in _STAGES))
 
 
@@ -84,7 +84,7 @@ def _silver_items_by(bronze: Frames, group: list[str], measure: Column) -> DataF
     items = valid_rows(newest_per_batch(bronze[ITEMS], ITEMS), ITEMS)
     flagged = flag_matched(items, bronze[PRODUCTS], ["product_id", "batch"], "has_product")
     groups = flagged.groupBy(*group).agg(F.count("*").alias("n_items"), measure)
-    return lookup(groups, bronze[ORDERS].select("order_id").distinct(), ["order_id"], "inner")
+    return keep_matched(groups, bronze[ORDERS], ["order_id"])
 
 
 def _orders_with_items(bronze: Frames) -> DataFrame:

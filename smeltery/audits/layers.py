@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.id_sets import count_packed, packed_id
 from smeltery.functions.money import total
 from smeltery.operators.cleaning import LATER_PARENT
 from smeltery.operators.counting import combine_counts, count_per_batch, stack, stack_tables
@@ -20,10 +21,16 @@ def bronze_contents(bronze: BatchSource) -> DataFrame:
         return bronze.read(table).select("batch", "timestamp", F.col(table.key).alias("key"))
 
     keys = stack_tables(TABLES, keys_of)
-    return keys.groupBy("table_name", "batch", "timestamp").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("key").isNull()).alias("n_null_keys"),
-        F.count_distinct("key").alias("n_keys"),
+    word, bit = packed_id(keys, "key")
+    return (
+        keys.groupBy("table_name", "batch", "timestamp", word)
+        .agg(F.count("*").alias("n_rows"), F.count("key").alias("n_keyed"), F.bit_or(bit).alias("bits"))
+        .groupBy("table_name", "batch", "timestamp")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.col("n_rows") - F.col("n_keyed")).alias("n_null_keys"),
+            count_packed("bits").alias("n_keys"),
+        )
     )
 
 

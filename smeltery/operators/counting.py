@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.id_sets import count_packed, packed_id
 from smeltery.tables import Table
 
 
@@ -29,3 +30,10 @@ def combine_counts(counts: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
 def count_per_batch(rows: DataFrame, name: str) -> DataFrame:
     """The number of rows in each batch, in a column called ``name``."""
     return rows.groupBy("batch").agg(F.count("*").alias(name))
+
+
+def count_distinct_ids(rows: DataFrame, column: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """The exact number of distinct non-null ids, overall or per group, in a column called ``name``."""
+    word, bit = packed_id(rows, column)
+    words = rows.groupBy(*by, word).agg(F.bit_or(bit).alias("bits"))
+    return words.groupBy(*by).agg(count_packed("bits").alias(name))

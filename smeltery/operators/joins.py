@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.id_sets import packed_id
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows`` to a ``dimension`` so that adaptive execution can split hot keys.
@@ -23,18 +25,25 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
 
 def keep_matched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, each once however often it occurs there."""
-    return lookup(rows, others.select(*on).distinct(), on, "left_semi")
+    return flag_matched(rows, others, on, "_matched").where("_matched").drop("_matched")
 
 
 def keep_unmatched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key is null or does not occur in ``others``."""
-    return lookup(rows, others.select(*on).distinct(), on, "left_anti")
+    return flag_matched(rows, others, on, "_matched").where("NOT _matched").drop("_matched")
 
 
 def flag_matched(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
-    """All rows, with a boolean column ``flag`` that says whether their key occurs in ``others``."""
-    keys = others.select(*on).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, keys, on).withColumn(flag, F.col(flag).isNotNull())
+    """All rows, with a boolean column ``flag`` that says whether their key occurs in ``others``.
+
+    The first column of ``on`` is an id. Packed, the ids of ``others`` stay small enough to broadcast
+    for far longer, and until then ``rows`` need no shuffle.
+    """
+    key, *scope = on
+    word, bit = packed_id(others, key)
+    words = others.groupBy(word.alias("_word"), *scope).agg(F.bit_or(bit).alias("_bits"))
+    probed = lookup(rows.withColumn("_word", word), words, ["_word", *scope])
+    return probed.withColumn(flag, F.zeroifnull(bit.bitwiseAND(F.col("_bits"))) != 0).drop("_word", "_bits")
 
 
 def lookup_as_of(

@@ -78,10 +78,12 @@ def sales_lines(silver: Frames, details: Collection[Table] = ALL_DETAILS) -> Dat
     orders = _active_orders(silver[ORDERS])
     if CUSTOMERS in details:
         orders = _with_customer(orders, silver[CUSTOMERS], _SAME_BATCH, "left")
-    described = ["product_name", "category"] if PRODUCTS in details else []
-    products = silver[PRODUCTS].select("product_id", "batch", *described)
-    ordered = lookup(silver[ITEMS], orders, ["order_id", "batch"], "inner")
-    lines = lookup(ordered, products, ["product_id", "batch"], "inner").withColumn("total_sales", line_total())
+    lines = lookup(silver[ITEMS], orders, ["order_id", "batch"], "inner").withColumn("total_sales", line_total())
+    if PRODUCTS in details:
+        products = silver[PRODUCTS].select("product_id", "batch", "product_name", "category")
+        lines = lookup(lines, products, ["product_id", "batch"], "inner")
+    else:
+        lines = keep_matched(lines, silver[PRODUCTS], ["product_id", "batch"])
     return lines.select(*(name for name in LINE_COLUMNS if name in lines.columns))
 
 
@@ -93,7 +95,7 @@ def order_totals(silver: Frames, scope: Sequence[str] = _SAME_BATCH) -> DataFram
     """
     product_key, order_key = ["product_id", *scope], ["order_id", *scope]
     totals = (
-        lookup(silver[ITEMS], silver[PRODUCTS].select(*product_key), product_key, "left_semi")
+        keep_matched(silver[ITEMS], silver[PRODUCTS], product_key)
         .groupBy(*order_key)
         .agg(F.sum(line_total()).alias("order_total"), F.count("*").alias("order_count"))
     )
@@ -111,7 +113,7 @@ def facts_across_batches(bronze: Frames, default_state: str = DEFAULT_STATE) ->
     Unlike :func:`sales_facts`, this lets late items and later cancellations reach their order.
     """
     latest = {table: valid_rows(latest_per_key(bronze[table], table), table) for table in (CUSTOMERS, ORDERS, ITEMS)}
-    totals = order_totals({**latest, PRODUCTS: bronze[PRODUCTS].select("product_id").distinct()}, _ANY_BATCH)
+    totals = order_totals({**latest, PRODUCTS: bronze[PRODUCTS]}, _ANY_BATCH)
     return _routed(_with_customer(totals, latest[CUSTOMERS], _ANY_BATCH, "inner"), default_state)
 
 
@@ -160,7 +162,7 @@ def clean_for_sales(
     their ``details`` are wanted, it is enough to know which products exist.
     """
     if table == PRODUCTS and table not in details:
-        return rows.select("product_id", "batch").dropna().distinct()
+        return rows
     kept = valid_rows(newest_per_batch(rows, table), table)
     return keep_matched(kept, all_customers, ["customer_id"]) if table == ORDERS else kept
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.money import TOTAL_TYPE, total
 from smeltery.operators.cooccurrence import frequent_pairs
+from smeltery.operators.counting import count_distinct_ids
 from smeltery.operators.dedupe import newest_per_batch
 from smeltery.operators.history import changes
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import keep_matched, lookup
 from smeltery.operators.ranking import rank_all
 from smeltery.runtime import materialize
 from smeltery.tables import PRODUCTS
@@ -36,10 +37,10 @@ def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders, with their lift over chance."""
     ordered = items.where("quantity > 0").selectExpr("order_id AS group_id", "product_id AS member")
     baskets = materialize(ordered.dropna().distinct())
-    n_orders = baskets.select(F.count_distinct("group_id")).scalar()
+    n_orders = count_distinct_ids(baskets, "group_id", "n_orders").scalar()
     common = baskets.groupBy("member").count().where(F.col("count") >= min_orders)
 
-    pairs = frequent_pairs(lookup(baskets, common, ["member"], "left_semi"), min_orders)
+    pairs = frequent_pairs(keep_matched(baskets, common, ["member"]), min_orders)
     for side in ("a", "b"):
         pairs = lookup(pairs, common.toDF(side, f"n_{side}"), [side])
     lift = F.col("n_shared").cast("double") * n_orders / (F.col("n_a").cast("double") * F.col("n_b"))
