@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import is_missing
 from smeltery.operators.joins import keep_unmatched
-from smeltery.operators.sales import clean_for_sales, fact_counts, restatements, sales_facts
+from smeltery.operators.sales import clean_for_sales, restatements, sales_facts
 from smeltery.runtime import map_concurrently, materialize
 from smeltery.settings import GoldRules
 from smeltery.sinks.csv_export import CsvExport
@@ -129,8 +129,10 @@ class GoldJob:
         unexpected = ~is_missing(state) & ~state.isin(*expected) if expected else F.lit(False)
         return [
             F.collect_set("batch").alias("filled"),
+            F.count("*").alias("n_facts"),
+            F.zeroifnull(F.sum("order_count")).alias("n_lines"),
+            F.zeroifnull(F.sum(F.when(is_missing(state), F.col("order_count")))).alias("n_lines_no_state"),
             F.count_if(unexpected).alias("n_facts_unexpected_state"),
-            *fact_counts(),
         ]
 
 

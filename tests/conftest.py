@@ -26,7 +26,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """A generated data set that is large enough to judge estimates and models on."""
+    """A generated data set that is large enough to assess estimates and models on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
