@@ -6,7 +6,7 @@ reduces the listing to one row per folder, so nothing after that grows with the
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
@@ -37,10 +37,13 @@ def listed_batches(listing: DataFrame, layer: str, table: Table) -> list[str]:
 
 def pending_folders(listing: DataFrame) -> DataFrame:
     """The batches that bronze and silver lack although the layer before has them, with their size there."""
-    folders = batch_folders(listing)
     next_layer = F.when(F.col("layer") == RAW, BRONZE).when(F.col("layer") == BRONZE, SILVER)
-    due = folders.withColumn("layer", next_layer).where("layer IS NOT NULL")
-    return due.join(folders, ["layer", "table_name", "batch"], "left_anti").drop("last_modified")
+    return (
+        batch_folders(listing)
+        .withColumn("present", F.collect_set("layer").over(Window.partitionBy("table_name", "batch")))
+        .where(~F.array_contains("present", next_layer))
+        .select(next_layer.alias("layer"), "table_name", "batch", "n_objects", "total_bytes")
+    )
 
 
 def incomplete_gold(listing: DataFrame, expected_states: Collection[str]) -> DataFrame:

@@ -11,16 +11,20 @@ from smeltery.operators.sales import is_active
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Frames
 
 
-def enrich(silver: Frames) -> Frames:
+def enrich(silver: Frames, uses: DataFrame | None = None) -> Frames:
     """All four silver tables with the attributes that analysts would otherwise derive each time.
 
     Looked-up values are those in force when the row was delivered: from its own batch, or else
     from the nearest earlier one. They are null where nothing was known yet.
+
+    Args:
+        silver: The cleaned tables.
+        uses: The items before their cleaning, which tell more cheaply what has to be looked up.
     """
     customers = _enrich_customers(silver[CUSTOMERS])
     products = silver[PRODUCTS].withColumn("category_code", ascii_upper(trim_to_null(F.col("category"))))
     orders = _enrich_orders(silver[ORDERS], customers)
-    items = _enrich_items(silver[ITEMS], orders, products)
+    items = _enrich_items(silver[ITEMS], orders, products, silver[ITEMS] if uses is None else uses)
     return {CUSTOMERS: customers, ORDERS: orders, ITEMS: items, PRODUCTS: products}
 
 
@@ -56,7 +60,8 @@ def _enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup_as_of(dated, customers, "customer_id", {"city": "customer_city", "state_code": "customer_state"})
 
 
-def _enrich_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    priced = with_list_price(items.withColumn("line_total", line_total()), products, "product_name", "category_code")
+def _enrich_items(items: DataFrame, orders: DataFrame, products: DataFrame, uses: DataFrame) -> DataFrame:
+    valued = items.withColumn("line_total", line_total())
+    priced = with_list_price(valued, products, "product_name", "category_code", uses=uses)
     of_order = ("customer_id", "customer_state", "order_day", "order_week", "is_sale")
-    return lookup_as_of(priced, orders, "order_id", {name: name for name in of_order}, uses=items)
+    return lookup_as_of(priced, orders, "order_id", {name: name for name in of_order}, uses)
