@@ -109,6 +109,6 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     inventory = commands.add_parser("inventory", help="List a store's files, for the queries that audit folders.")
-    inventory.add_argument("store", help="absolute path or URI of the folder that holds the layers")
+    inventory.add_argument("store", help="path or URI of the folder that holds the layers")
     inventory.add_argument("folder", help="the folder of input tables to add the listing to")
     return parser

@@ -37,6 +37,10 @@ class Location:
         """The last segment of the path."""
         return self.uri.rpartition("/")[2]
 
+    def absolute_uri(self) -> str:
+        """The encoded URI with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.locations import Location
 from smeltery.runtime import small_frame, spread
 from smeltery.sources.listing import LISTING_TYPES
 from smeltery.tables import ddl
@@ -22,8 +23,9 @@ SHARED_LEVELS = 3
 _ENTRY_TYPES = {**LISTING_TYPES, "is_folder": "boolean"}
 
 
-def list_store(spark: SparkSession, root: str, shared_levels: int = SHARED_LEVELS) -> DataFrame:
-    """A listing of all files below an absolute path or URI, hidden ones included."""
+def list_store(spark: SparkSession, store: str, shared_levels: int = SHARED_LEVELS) -> DataFrame:
+    """A listing of all files below a folder, hidden ones included."""
+    root = Location(spark, store).absolute_uri()
     entries = small_frame(spark, _ENTRY_TYPES, [("", 0, None, True)])
     for _ in range(shared_levels):
         entries = spread(_open_folders(entries, root, recursive=False), "path")

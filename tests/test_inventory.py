@@ -14,6 +14,7 @@ from smeltery.sources.inventory import list_store
 from smeltery.sources.listing import LISTING_TYPES
 from tests.rows import DAY_1, DAY_2, put, values
 
+STORE = "café store"
 FILES = {
     "notes.txt": "é",
     f"Raw/raw_orders/{DAY_1}/a b%20+[x].csv": "order_id\n1\n",
@@ -26,9 +27,9 @@ FILES = {
 @pytest.fixture
 def store(tmp_path):
     for path, content in FILES.items():
-        put(tmp_path / "store", path, content)
-        os.utime(tmp_path / "store" / path, (0, 1710037800.25))
-    return str(tmp_path / "store")
+        put(tmp_path / STORE, path, content)
+        os.utime(tmp_path / STORE / path, (0, 1710037800.25))
+    return str(tmp_path / STORE)
 
 
 def listing(spark, objects):
@@ -45,6 +46,10 @@ def test_every_file_is_listed_once_with_its_size_and_utc_time(spark, store, shar
     assert values(list_store(spark, store, shared_levels)) == sorted(expected)
 
 
+def test_a_store_may_be_named_by_a_relative_path(spark, store):
+    assert values(list_store(spark, os.path.relpath(store)), "path") == sorted(FILES)
+
+
 def test_a_missing_store_is_an_error_and_not_an_empty_listing(spark, tmp_path):
     with pytest.raises(PythonException, match="FileNotFoundError"):
         list_store(spark, str(tmp_path / "misspelt")).collect()
