@@ -1,13 +1,13 @@
 """What is wrong with delivered CSV files. Each audit takes a table of files and reads it once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.casts import fitting_types, narrowest_type
 from smeltery.functions.csv_text import split_file
 from smeltery.operators.joins import lookup
 from smeltery.runtime import use_all_cores
-from smeltery.sources.csv_records import by_table, cell
+from smeltery.sources.csv_records import by_table, cell, extra_names, extra_values
 from smeltery.sources.csv_table import file_records, with_header
 from smeltery.sources.listing import is_raw_file, raw_files
 
@@ -38,7 +38,8 @@ def manifest(files: DataFrame) -> DataFrame:
 
 def header_drift(files: DataFrame) -> DataFrame:
     """Per table and batch, the declared columns that files lack and the undeclared ones they carry."""
-    findings = F.create_map(F.lit("missing"), _missing_columns(), F.lit("extra"), _extra_columns())
+    missing = F.array_except(by_table(lambda table: F.lit(table.columns)), "header")
+    findings = F.create_map(F.lit("missing"), missing, F.lit("extra"), by_table(extra_names))
     drifted = (
         with_header(raw_files(files))
         .select("table_name", "batch", F.explode(findings).alias("status", "names"))
@@ -74,25 +75,10 @@ def bad_cells(bad_records: DataFrame) -> DataFrame:
     )
 
 
-def extra_values(files: DataFrame) -> DataFrame:
+def undeclared_values(files: DataFrame) -> DataFrame:
     """Every non-empty cell under an undeclared header name, with the key of its record.
 
     Only the files that have such a name are parsed beyond their header.
     """
-    drifted = with_header(raw_files(files)).withColumn("extra", _extra_columns()).where("size(extra) > 0")
-    record_key = cell(by_table(lambda table: F.lit(table.key))).alias("record_key")
-    return (
-        file_records(drifted)
-        .withColumn("column_name", F.explode_outer("extra"))
-        .select("table_name", "batch", "path", record_key, "column_name", cell(F.col("column_name")).alias("raw_value"))
-        .where("raw_value IS NOT NULL")
-    )
-
-
-def _missing_columns() -> Column:
-    return F.array_except(by_table(lambda table: F.lit(table.columns)), "header")
-
-
-def _extra_columns() -> Column:
-    """The header names that are not declared. A ``timestamp`` is expected, and replaced on loading."""
-    return F.array_except("header", by_table(lambda table: F.lit([*table.columns, "timestamp"])))
+    drifted = with_header(raw_files(files)).where(F.size(by_table(extra_names)) > 0)
+    return extra_values(file_records(drifted))

@@ -13,7 +13,7 @@ from smeltery.sinks.layers import BronzeLayer
 from smeltery.sinks.ledger import in_steps
 from smeltery.sinks.partitioned import by_folder
 from smeltery.sources.base import Delivery, RawSource
-from smeltery.sources.csv_records import bad_records
+from smeltery.sources.csv_records import bad_records, extra_values
 from smeltery.tables import Table
 
 log = logging.getLogger(__name__)
@@ -58,6 +58,8 @@ def _store(delivery: Delivery, bronze: BronzeLayer, table: Table, batches: Colle
     delivery.drift().report(table, rules.strict_columns)
     if rules.quarantine_bad_cells and delivery.records is not None:
         bronze.bad_records(table).replace(by_folder(bad_records(delivery.records, table), "batch"), batches)
+    if rules.keep_extra_values and delivery.records is not None:
+        bronze.extra_values(table).replace(by_folder(extra_values(delivery.records, table), "batch"), batches)
     _log_counts(table, **written.get)
 
 

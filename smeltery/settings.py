@@ -38,11 +38,13 @@ class BronzeRules:
         strict_columns: Fail on missing or extra columns instead of warning of them.
         drop_copies: Store exact copies of a row only once. Silver is the same either way.
         quarantine_bad_cells: Also keep the text of CSV records with a cell that does not fit its type.
+        keep_extra_values: Also keep the values of CSV columns that are not declared.
     """
 
     strict_columns: bool = False
     drop_copies: bool = False
     quarantine_bad_cells: bool = False
+    keep_extra_values: bool = False
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from smeltery.settings import SettingsError
 from smeltery.sinks.formats import PARQUET, Options
 from smeltery.sinks.ledger import Ledger, ProgressFile
 from smeltery.sinks.partitioned import PartitionedTable, by_folder, write_folders
-from smeltery.sources.csv_records import BAD_RECORD_TYPES
+from smeltery.sources.csv_records import BAD_RECORD_TYPES, EXTRA_VALUE_TYPES
 from smeltery.tables import FACT_TABLE, ColumnTypes, Table, Versions
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ class Layer:
 
 
 class BronzeLayer(Layer):
-    """Delivered rows as they came, and beside them the CSV records that could not be read whole.
+    """Delivered rows as they came, and beside them the CSV text that did not fit into those rows.
 
     A table is fed either by the batch job, which replaces whole batches, or by one stream, which
     appends to them.
@@ -85,6 +85,10 @@ class BronzeLayer(Layer):
         """The texts of records with a cell that does not fit its type. They are always Parquet."""
         return PartitionedTable(self.spark, self._folder(f"{table.name}_quarantine").uri, BAD_RECORD_TYPES)
 
+    def extra_values(self, table: Table) -> PartitionedTable:
+        """The values of columns that the table does not declare. They are always Parquet."""
+        return PartitionedTable(self.spark, self._folder(f"{table.name}_extra").uri, EXTRA_VALUE_TYPES)
+
     def _claim_file(self, table: Table) -> ProgressFile:
         return ProgressFile(self._folder(table.name), "_feeder")
 

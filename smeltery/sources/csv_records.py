@@ -24,6 +24,7 @@ BAD_RECORD_TYPES = {
     "table_name": "string",
     "batch": "string",
 }
+EXTRA_VALUE_TYPES = dict.fromkeys(["table_name", "batch", "path", "record_key", "column_name", "raw_value"], "string")
 
 
 def cell(name: Column | str) -> Column:
@@ -51,6 +52,26 @@ def bad_records(records: DataFrame, table: Table | None = None) -> DataFrame:
     )
 
 
+def extra_names(table: Table) -> Column:
+    """The header names that a table does not declare. A ``timestamp`` is expected, and replaced on loading."""
+    return F.array_except("header", F.lit([*table.columns, "timestamp"]))
+
+
+def extra_values(records: DataFrame, table: Table | None = None) -> DataFrame:
+    """Every non-empty cell under one of the :func:`extra_names`, with the text of its record's key.
+
+    Without ``table``, each record is held against the table that it names.
+    """
+    names = by_table(extra_names) if table is None else extra_names(table)
+    key = by_table(lambda named: F.lit(named.key)) if table is None else table.key
+    return (
+        records.withColumn("column_name", F.explode_outer(names))
+        .withColumns({"record_key": cell(key), "raw_value": cell(F.col("column_name"))})
+        .where("raw_value IS NOT NULL")
+        .select(*EXTRA_VALUE_TYPES)
+    )
+
+
 def by_table(value: Callable[[Table], Column]) -> Column:
     """``value(table)`` for the table that a row's ``table_name`` names."""
     return F.coalesce(*(F.when(F.col("table_name") == table.name, value(table)) for table in TABLES))

@@ -164,6 +164,14 @@ def test_bronze_can_drop_copies_and_keep_the_text_of_bad_cells(open_lake, tmp_pa
     assert values(lake.bronze.bad_records(ITEMS).read(), "cells", "reason") == [(["2", "two"], "unreadable quantity")]
 
 
+def test_bronze_can_keep_the_values_of_undeclared_columns(open_lake, tmp_path):
+    lake = open_lake(bronze_rules=BronzeRules(keep_extra_values=True), columns={"raw_orders": {"coupon": "string"}})
+    put(tmp_path, f"Raw/raw_orders/{DAY_1}/file.csv", "gift,order_id,coupon,timestamp\nyes,1,x,noon\n,2,y,noon\n")
+    lake.load_bronze([ORDERS])
+    kept = lake.bronze.extra_values(ORDERS).read()
+    assert values(kept, "batch", "record_key", "column_name", "raw_value") == [(DAY_1, "1", "gift", "yes")]
+
+
 def test_missing_table_folders_are_no_error(spark, tmp_path):
     folders = CsvFolders(spark, str(tmp_path))
     assert folders.versions(ORDERS) == {}
