@@ -11,7 +11,7 @@ from smeltery.operators.sales import is_active
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Frames
 
 
-def enrich(silver: Frames, uses: DataFrame | None = None) -> Frames:
+def enrich(silver: Frames, bronze: Frames | None = None) -> Frames:
     """All four silver tables with the attributes that analysts would otherwise derive each time.
 
     Looked-up values are those in force when the row was delivered: from its own batch, or else
@@ -19,12 +19,13 @@ def enrich(silver: Frames, uses: DataFrame | None = None) -> Frames:
 
     Args:
         silver: The cleaned tables.
-        uses: The items before their cleaning, which tell more cheaply what has to be looked up.
+        bronze: The tables before their cleaning, which may tell more cheaply what has to be looked up.
     """
+    uses = bronze or silver
     customers = _enrich_customers(silver[CUSTOMERS])
     products = silver[PRODUCTS].withColumn("category_code", ascii_upper(trim_to_null(F.col("category"))))
-    orders = _enrich_orders(silver[ORDERS], customers)
-    items = _enrich_items(silver[ITEMS], orders, products, silver[ITEMS] if uses is None else uses)
+    orders = _enrich_orders(silver[ORDERS], customers, uses[ORDERS])
+    items = _enrich_items(silver[ITEMS], orders, products, uses[ITEMS])
     return {CUSTOMERS: customers, ORDERS: orders, ITEMS: items, PRODUCTS: products}
 
 
@@ -49,7 +50,7 @@ def _enrich_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def _enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def _enrich_orders(orders: DataFrame, customers: DataFrame, uses: DataFrame) -> DataFrame:
     dated = orders.withColumn("order_day", leading_date(F.col("order_date"))).withColumns(
         {
             "order_week": week_start(F.col("order_day")),
@@ -57,7 +58,8 @@ def _enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
             "is_sale": F.coalesce(is_active(), F.lit(False)),
         }
     )
-    return lookup_as_of(dated, customers, "customer_id", {"city": "customer_city", "state_code": "customer_state"})
+    of_customer = {"city": "customer_city", "state_code": "customer_state"}
+    return lookup_as_of(dated, customers, "customer_id", of_customer, uses)
 
 
 def _enrich_items(items: DataFrame, orders: DataFrame, products: DataFrame, uses: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def standardize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_silver(spark: SparkSession, data: str) -> DataFrame:
     """Silver items with their value, list price and category, and their order's date and customer."""
     inputs = open_inputs(spark, data)
-    return enrich(inputs.all_silver(), uses=inputs.bronze(ITEMS))[ITEMS]
+    return enrich(inputs.all_silver(), inputs.all_bronze())[ITEMS]
 
 
 def items_priced_as_of(spark: SparkSession, data: str) -> DataFrame:
