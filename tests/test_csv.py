@@ -18,7 +18,7 @@ from smeltery.runtime import small_frame
 from smeltery.settings import BronzeRules
 from smeltery.sinks.csv_export import CsvExport
 from smeltery.sources.base import DriftError
-from smeltery.sources.csv_folders import CsvFolders
+from smeltery.sources.csv_folders import SMALL_FILE_BYTES, CsvFolders
 from smeltery.sources.csv_table import CsvFileTable, parse, records
 from smeltery.sources.listing import raw_files
 from smeltery.tables import ITEMS, ORDERS, TABLES
@@ -120,6 +120,17 @@ def test_a_large_file_of_single_line_records_is_read_by_several_tasks(spark, con
     assert loaded.select(F.spark_partition_id()).distinct().count() > 3
 
 
+def test_a_batch_of_only_large_files_is_loaded_with_all_its_checks(open_lake, tmp_path, caplog):
+    lines = "".join(f"{number},{'x' * 1024},\n" for number in range(SMALL_FILE_BYTES // 1024))
+    put(tmp_path, f"Raw/raw_orders/{DAY_1}/large.csv", f"order_id,order_status,gift\n{lines}oops,,yes\n")
+    lake = open_lake(bronze_rules=BronzeRules(quarantine_bad_cells=True, keep_extra_values=True))
+    lake.load_bronze([ORDERS])
+    assert values(lake.bronze.read(ORDERS), "order_id") == [*range(SMALL_FILE_BYTES // 1024), None]
+    assert values(lake.bronze.bad_records(ORDERS).read(), "reason") == ["unreadable order_id"]
+    assert values(lake.bronze.extra_values(ORDERS).read(), "record_key", "raw_value") == [("oops", "yes")]
+    assert "extra columns ['gift']" in caplog.text
+
+
 def test_declared_columns_can_be_retyped_and_added_and_layers_can_be_csv(open_lake, tmp_path):
     files = {
         "raw_customers": "customer_id,state,tier\nC-1,CA,gold\n",
