@@ -61,12 +61,16 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all."""
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         folder, separator, _ = self.uri.rpartition("/")
         draft = Location(self.spark, f"{folder}{separator}.draft-{uuid.uuid4().hex}", self._ancestor)
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -26,6 +29,8 @@ Result = TypeVar("Result")
 
 _defaults_lock = threading.Lock()
 _defaults_in_use: Counter[tuple[int, str]] = Counter()
+_shipping_lock = threading.Lock()
+_shipped_to: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +55,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, wherever it was loaded from here."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping_lock:
+        # A package that is no folder came out of an archive, which Spark has already handed out.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        target = Location(spark, scratch_folder(spark)) / f"{package.name}-{uuid.uuid4().hex}.zip"
+        target.write_bytes(content.getvalue())
+        context.addPyFile(target.absolute_uri())
+        _shipped_to.add(context.applicationId)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor.
 
@@ -129,13 +151,17 @@ def partition_values(rows: DataFrame, column: str = "batch") -> list[Any]:
     return sorted(row[column] for row in rows.select(column).distinct().collect())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal rows over all shuffle partitions ahead of a step that multiplies them.
 
     The explicit count keeps adaptive execution from merging partitions that only look small.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
 def use_all_cores(scan: DataFrame, column: str) -> DataFrame:
