@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.frames import with_fields
 from smeltery.runtime import ship_library
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # The first bytes of all of Unicode's white space characters in UTF-8.
 _MAY_START_WHITE_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
@@ -40,11 +40,15 @@ def map_slices(
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut non-null texts, or lists of 32-bit numbers, into runs of about ``SLICE_BYTES``."""
+    """Cut non-null texts, or lists of 32-bit numbers, into runs of about ``SLICE_BYTES``.
+
+    Afterwards Arrow's freed memory is handed back, as a Python worker outlives its task and would keep it.
+    """
     is_list = isinstance(values, (pa.ListArray, pa.LargeListArray))
     sizes = pc.list_value_length(values).to_numpy() * np.int64(4) if is_list else pc.binary_length(values).to_numpy()
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(values)])
+    yield from map(slice, starts, [*starts[1:], len(values)])
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: Iterable[int]) -> np.ndarray:
@@ -98,19 +102,24 @@ class Memo:
     It starts afresh when it holds more than ``max_bytes``, which costs time but changes no result.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 << 20) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 16 << 20) -> None:
         self._compute, self._max_bytes = compute, max_bytes
         self._forget()
 
     def __call__(self, strings: pa.Array) -> pa.Array:
         if self._keys.nbytes + self._values.nbytes > self._max_bytes:
             self._forget()
-        n_known = len(self._keys)
-        # Dictionaries list strings as they first appear, so the known ones keep their places.
-        encoded = pa.concat_arrays([self._keys, strings]).dictionary_encode()
-        self._keys = encoded.dictionary
-        self._values = pa.concat_arrays([self._values, self._compute(self._keys[n_known:])])
-        return self._values.take(encoded.indices[n_known:])
+        encoded = strings.dictionary_encode()
+        # The known strings are looked up among the few at hand, so that no hash table grows with the memo.
+        at_hand = pc.index_in(self._keys, encoded.dictionary)
+        places = np.full(len(encoded.dictionary), -1)
+        places[at_hand.drop_null().to_numpy()] = pc.indices_nonzero(at_hand.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._keys) + np.arange(len(new))
+        unknown = encoded.dictionary.take(new)
+        self._keys = pa.concat_arrays([self._keys, unknown])
+        self._values = pa.concat_arrays([self._values, self._compute(unknown)])
+        return self._values.take(places).take(encoded.indices)
 
     def _forget(self) -> None:
         self._keys = pa.array([], pa.large_binary())
