@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
 from itertools import groupby
 from operator import itemgetter
@@ -133,7 +133,7 @@ class TextIndex:
         )
         rows = self.rows.unionByName(changes, allowMissingColumns=True)
         in_order = rows.repartition("bucket").sortWithinPartitions("bucket", "kind")
-        return TextIndex(in_order.mapInArrow(_update_buckets, from_arrow_schema(_ROWS)), self.n_buckets, self.store_texts)
+        return replace(self, rows=in_order.mapInArrow(_update_buckets, from_arrow_schema(_ROWS)))
 
 
 class _Bucket:
@@ -211,7 +211,8 @@ def _grouped(docs: DataFrame, id_column: str, text: str, store_texts: bool) -> D
     spark = docs.sparkSession
     texts = docs.select(document_key(id_column, text).alias("key"), text_of(text).alias("text"))
     size = (F.octet_length("text") if store_texts else F.lit(0)).cast("bigint") + _ENTRY_BYTES
-    rows = materialize(map_slices(texts, F.col("text"), "sha256 binary", digests).select("key", "sha256", size.alias("size")))
+    hashed = map_slices(texts, F.col("text"), "sha256 binary", digests)
+    rows = materialize(hashed.select("key", "sha256", size.alias("size")))
     needed = math.ceil((rows.agg(F.sum("size")).first()[0] or 0) / BUCKET_BYTES)
     index = TextIndex.empty(spark, max(needed, _BUCKETS_PER_PARTITION * shuffle_partitions(spark)), store_texts)
     groups = index.insert(docs, id_column, text).groups()

@@ -168,9 +168,8 @@ class LanguageIdentifier:
             return {"lang_pred": pa.repeat(UNDETERMINED, len(texts)), "score": pa.repeat(0.0, len(texts))}
         stretches, offsets = _stretches(*normalised(texts))
         # A text is equally long under every language, so its bits order them as bits per byte would.
-        bits = np.array(
-            [run_sums(parser.count_phrases(stretches), offsets) * parser.phrase_bits for parser in self.parsers.values()]
-        )
+        parsers = self.parsers.values()
+        bits = np.array([run_sums(parser.count_phrases(stretches), offsets) * parser.phrase_bits for parser in parsers])
         has_letter = pc.match_substring_regex(texts, _LETTER)
         return {
             "lang_pred": pc.if_else(has_letter, pa.array(self.parsers).take(bits.argmin(axis=0)), UNDETERMINED),

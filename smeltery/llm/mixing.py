@@ -25,6 +25,8 @@ from smeltery.runtime import small_frame
 # Weights are kept to one part in this many, which also bounds the sources and the table that is broadcast.
 MAX_PERIOD = 10_000
 
+_PERIOD_TYPES = dict.fromkeys(("stream", "block", "release", "deadline", "slot", "weight"), "int")
+
 Weights = Mapping[str | None, float]
 
 
@@ -132,7 +134,7 @@ def _scheduled(
         default=0,
     )
 
-    period = small_frame(spark, dict.fromkeys(("stream", "block", "release", "deadline", "slot", "weight"), "int"), slots)
+    period = small_frame(spark, _PERIOD_TYPES, slots)
     block, own = F.expr(f"{number} DIV {block_rows}"), F.col(entry)
     place = F.try_mod(block, F.get(F.lit(whole), F.col(stream)))
     start = F.expr(f"{number} DIV {block_rows} DIV {entry}.weight") * len(slots)

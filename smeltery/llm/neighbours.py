@@ -173,7 +173,8 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     rows = rows.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     is_finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     is_non_zero = F.exists("vector", lambda component: component != 0)
-    return rows.where(F.col("id").isNotNull() & is_finite & is_non_zero).groupBy("id").agg(F.max("vector").alias("vector"))
+    usable = rows.where(F.col("id").isNotNull() & is_finite & is_non_zero)
+    return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def _with_permutations(rows: DataFrame, pivots: Broadcast, prefix: int) -> DataFrame:

@@ -69,7 +69,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among eight shards of nearly equal bytes."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.crc32(text_of("text")).alias("text_crc32"))
+    checksum = F.crc32(text_of("text")).alias("text_crc32")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", checksum)
     sharded = assign_shards(materialize(with_text_metadata(docs).drop("text")), n_shards=8)
     return sharded.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard"

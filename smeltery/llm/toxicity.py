@@ -103,7 +103,8 @@ class KneserNeyModels:
         logs = np.log(self.probabilities(_shifted(tokens, rows), tokens))
         means = (np.bincount(rows, of_class, len(texts)) / np.maximum(sizes, 1) for of_class in logs)
         return {
-            f"{name}_log_likelihood": pa.array(mean, mask=sizes == 0) for name, mean in zip(_CLASSES, means, strict=True)
+            f"{name}_log_likelihood": pa.array(mean, mask=sizes == 0)
+            for name, mean in zip(_CLASSES, means, strict=True)
         }
 
 
@@ -305,10 +306,12 @@ def _telling(counts: DataFrame, keys: list[str], odds: Column, min_evidence: flo
     """
     ordinary, toxic = (F.least(name, f"{name}_documents") for name in _CLASSES)
     expected = (ordinary + toxic) / (1 + odds)
-    evidence = 2 * (F.zeroifnull(ordinary * F.ln(ordinary / expected)) + F.zeroifnull(toxic * F.ln(toxic / expected / odds)))
+    classes = ((ordinary, expected), (toxic, expected * odds))
+    evidence = 2 * sum(F.zeroifnull(seen * F.ln(seen / foreseen)) for seen, foreseen in classes)
     is_lopsided = (toxic >= ordinary * odds * min_ratio) | (toxic * min_ratio <= ordinary * odds)
     candidates = counts.where(is_lopsided).select(*keys, *_CLASSES, evidence.alias("evidence"))
-    return candidates.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), *keys).limit(MAX_EXPRESSIONS).toArrow()
+    strongest = candidates.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), *keys)
+    return strongest.limit(MAX_EXPRESSIONS).toArrow()
 
 
 def _bigram_level(own: pa.Table, pairs: DataFrame) -> tuple[pa.Array, np.ndarray, pa.Array, np.ndarray]:
