@@ -10,6 +10,12 @@ from tests import awkward_data
 from tests.inbox import Inbox
 
 
+def generated_data(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving time shows up any result that depends on the session's zone.
@@ -21,13 +27,19 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir():
     """The smallest generated data set."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return generated_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """A generated data set that is large enough to assess estimates and models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return generated_data("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """The largest generated data set, for models of rare classes."""
+    return generated_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
