@@ -29,9 +29,10 @@ def in_steps(pending: Versions, step_size: int | None = None) -> list[Versions]:
 class ProgressFile:
     """A small JSON object in a hidden folder of a table, which changes all at once or not at all.
 
-    Each change is a new numbered file with the whole object, so all but the last are only history.
-    The files are grouped in subfolders, so that the last is found quickly however long a stream has
-    run. A table may have one writer at a time.
+    Each change is a new numbered file. The files are grouped in subfolders, so that the last is found
+    quickly however long a stream has run. A group's first file holds the whole object and the others
+    only the entries that differ from it, so two files give the current state and all others are
+    history. A table may have one writer at a time.
     """
 
     def __init__(self, table_folder: Location, name: str = "_progress") -> None:
@@ -39,21 +40,25 @@ class ProgressFile:
 
     def load(self) -> dict[str, Any]:
         """The current object; empty before the first change."""
-        return self._latest()[1]
+        _, snapshot, changes = self._latest()
+        return snapshot | changes
 
     def update(self, changed: Mapping[str, Any]) -> None:
         """Set some entries. Nothing is written if that changes nothing."""
-        last, before = self._latest()
-        number, after = last + 1, {**before, **changed}
-        if after != before:
+        last, snapshot, changes = self._latest()
+        number, after = last + 1, snapshot | changes | dict(changed)
+        if after != snapshot | changes:
+            content = changes | dict(changed) if last and number % CHANGES_PER_FOLDER else after
             file = self.folder / f"{number // CHANGES_PER_FOLDER:09d}" / f"{number:012d}.json"
-            file.write_text(json.dumps(after, indent=1, sort_keys=True))
+            file.write_text(json.dumps(content, indent=1, sort_keys=True))
 
-    def _latest(self) -> tuple[int, dict[str, Any]]:
+    def _latest(self) -> tuple[int, dict[str, Any], dict[str, Any]]:
+        """The number of the last change, its group's first object, and the entries set since."""
         for group in reversed(self.folder.children()):
             if files := group.children():
-                return int(files[-1].name.removesuffix(".json")), json.loads(files[-1].read_text())
-        return 0, {}
+                changes = json.loads(files[-1].read_text()) if len(files) > 1 else {}
+                return int(files[-1].name.removesuffix(".json")), json.loads(files[0].read_text()), changes
+        return 0, {}, {}
 
 
 class Ledger:
@@ -80,6 +85,11 @@ class Ledger:
         version = uuid.uuid4().hex
         self.file.update({batch: {"built_from": source, "version": version} for batch, source in inputs.items()})
 
+    def touch(self, batches: Collection[str]) -> None:
+        """Give complete batches a new version, so that what was built from them becomes pending."""
+        entries = self.file.load()
+        self.record({batch: entries[batch]["built_from"] for batch in batches if entries.get(batch)})
+
     def reopen(self, batches: Collection[str]) -> None:
         """Mark batches as unfinished, which makes them pending."""
         self.file.update(dict.fromkeys(batches))

@@ -31,6 +31,15 @@ def test_changes_are_grouped_and_the_last_one_counts(folder, tmp_path):
     assert [len(list(group.glob("*.json"))) for group in sorted(tmp_path.glob("_progress/*"))] == [2, 3, 2]
 
 
+def test_a_change_does_not_repeat_the_entries_that_stay(folder, tmp_path):
+    history = {f"batch {number}": "old" for number in range(100)}
+    for changed in (history, {"new": 1}, {"new": 2}, {"new": 3}, {"newer": 4}):
+        ProgressFile(folder).update(changed)
+    assert ProgressFile(folder).load() == history | {"new": 3, "newer": 4}
+    sizes = [file.stat().st_size for file in sorted(tmp_path.glob("_progress/*/*.json"))]
+    assert [size < 50 for size in sizes] == [False, True, False, True, True]
+
+
 @pytest.mark.parametrize("n_changes", [1, 2], ids=["within a group", "first of a group"])
 def test_a_change_that_is_cut_off_leaves_the_one_before_in_force(folder, monkeypatch, n_changes):
     file = ProgressFile(folder)
