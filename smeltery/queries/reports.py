@@ -19,7 +19,8 @@ def sales_rollup(spark: SparkSession, data: str) -> DataFrame:
 
 def top_products_by_state(spark: SparkSession, data: str) -> DataFrame:
     """The ten products with the highest revenue in each state."""
-    return sales.top_products(open_inputs(spark, data).lines(details=[CUSTOMERS]))
+    inputs = open_inputs(spark, data)
+    return sales.top_products(inputs.lines(details=[CUSTOMERS]), default_state=inputs.rules.default_state)
 
 
 def category_weekly_sales(spark: SparkSession, data: str) -> DataFrame:
@@ -50,7 +51,7 @@ def fuzzy_customer_matches(spark: SparkSession, data: str) -> DataFrame:
 def cancellation_rates(spark: SparkSession, data: str) -> DataFrame:
     """Per state and week, the orders that end up cancelled and their amount."""
     inputs = open_inputs(spark, data)
-    return orders.weekly_cancellations(inputs.bronze(ORDERS), inputs.bronze(CUSTOMERS))
+    return orders.weekly_cancellations(inputs.bronze(ORDERS), inputs.bronze(CUSTOMERS), inputs.rules.default_state)
 
 
 def order_status_transitions(spark: SparkSession, data: str) -> DataFrame:

@@ -34,13 +34,13 @@ def status_transitions(orders: DataFrame) -> DataFrame:
     )
 
 
-def weekly_cancellations(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def weekly_cancellations(orders: DataFrame, customers: DataFrame, default_state: str = DEFAULT_STATE) -> DataFrame:
     """Per state and order week, the orders that end up cancelled, their amount and their share."""
     states = latest_per_key(customers, CUSTOMERS).select("customer_id", "state")
     return (
         lookup(latest_per_key(orders, ORDERS), states, ["customer_id"])
         .groupBy(
-            or_default(F.col("state"), DEFAULT_STATE).alias("state"),
+            or_default(F.col("state"), default_state).alias("state"),
             week_start(leading_date(F.col("order_date"))).alias("week_start"),
         )
         .agg(

@@ -58,9 +58,9 @@ def drill_down(facts: DataFrame) -> DataFrame:
     )
 
 
-def top_products(lines: DataFrame, n: int = 10) -> DataFrame:
+def top_products(lines: DataFrame, n: int = 10, default_state: str = DEFAULT_STATE) -> DataFrame:
     """Each state's ``n`` products with the highest revenue. Ties go to the smaller id."""
-    sales = lines.groupBy(or_default(F.col("customer_state"), DEFAULT_STATE).alias("state"), "product_id").agg(
+    sales = lines.groupBy(or_default(F.col("customer_state"), default_state).alias("state"), "product_id").agg(
         total("total_sales").alias("revenue"), _units(), F.count_distinct("order_id").alias("n_orders")
     )
     top = top_per_group(sales, ["state"], [F.desc("revenue"), "product_id"], n)
