@@ -1,6 +1,6 @@
 """What is wrong with delivered CSV files. Each audit takes a table of files and reads it once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.casts import fitting_types, narrowest_type
@@ -10,21 +10,21 @@ from smeltery.runtime import use_all_cores
 from smeltery.sources.csv_records import by_table, cell, extra_names, extra_values
 from smeltery.sources.csv_table import file_records, with_header
 from smeltery.sources.listing import is_raw_file, raw_files
+from smeltery.tables import TABLES
 
 
 def manifest(files: DataFrame) -> DataFrame:
-    """Every file with whether it is loaded, its records, and those with too few or too many cells."""
+    """Every file with whether it is loaded, its records, and those with too few or too many cells.
+
+    A delivery of several parts counts as one file, and its size is that of its text without compression.
+    """
     measured = use_all_cores(files, "path").select(
         "path",
-        F.octet_length("content").cast("bigint").alias("n_bytes"),
+        F.coalesce("unread_bytes", F.octet_length("content") - F.col("repeated_bytes")).alias("n_bytes"),
         F.when(is_raw_file(), F.transform(split_file(F.col("content")), F.size)).alias("widths"),
     )
-    status = (
-        F.when(F.col("widths").isNull(), "ignored")
-        .when(F.array_size("widths") == 0, "empty")
-        .when(F.array_size("widths") == 1, "header_only")
-        .otherwise("loaded")
-    )
+    n_lines = F.max(F.array_size("widths"))
+    status = F.when(n_lines.isNull(), "ignored").when(n_lines == 0, "empty").when(n_lines == 1, "header_only")
     header_width = F.get("widths", 0)
     record_widths = F.filter("widths", lambda _, position: position > 0)
     counted = {
@@ -32,38 +32,38 @@ def manifest(files: DataFrame) -> DataFrame:
         "n_short": F.filter(record_widths, lambda width: width < header_width),
         "n_long": F.filter(record_widths, lambda width: width > header_width),
     }
-    counts = (F.array_size(chosen).cast("bigint").alias(name) for name, chosen in counted.items())
-    return measured.select("path", status.alias("status"), "n_bytes", *counts)
+    counts = (F.sum(F.array_size(chosen)).alias(name) for name, chosen in counted.items())
+    size = F.sum("n_bytes").alias("n_bytes")
+    return measured.groupBy("path").agg(status.otherwise("loaded").alias("status"), size, *counts)
 
 
 def header_drift(files: DataFrame) -> DataFrame:
     """Per table and batch, the declared columns that files lack and the undeclared ones they carry."""
     missing = F.array_except(by_table(lambda table: F.lit(table.columns)), "header")
     findings = F.create_map(F.lit("missing"), missing, F.lit("extra"), by_table(extra_names))
+    beginnings = raw_files(files).where("repeated_bytes = 0")
     drifted = (
-        with_header(raw_files(files))
+        with_header(beginnings)
         .select("table_name", "batch", F.explode(findings).alias("status", "names"))
         .select("table_name", "batch", F.explode("names").alias("column_name"), "status")
         .groupBy("table_name", "batch", "column_name", "status")
         .agg(F.count("*").alias("n_files"))
     )
-    sizes = raw_files(files).groupBy("table_name", "batch").agg(F.count("*").alias("n_batch_files"))
+    sizes = beginnings.groupBy("table_name", "batch").agg(F.count("*").alias("n_batch_files"))
     return lookup(drifted, sizes, ["table_name", "batch"])
 
 
 def column_types(files: DataFrame) -> DataFrame:
     """Per table, batch and header name, the narrowest type that fits all of its non-empty cells."""
-    # Header lines stay in as records without values, so that a file with no others lists its columns.
-    text = F.when(F.col("record_number") > 0, F.nullif(F.get("cells", F.col("position")), F.lit("")))
-    cells = (
-        file_records(raw_files(files), keep_headers=True)
-        .select("*", F.posexplode_outer("header").alias("position", "column_name"))
-        .withColumn("text", text)
-    )
-    return cells.groupBy("table_name", "batch", "column_name").agg(
-        narrowest_type(F.bit_and(fitting_types(F.col("text")))).alias("inferred_type"),
-        F.count("text").alias("n_values"),
-    )
+    by_column = _cells(files).groupBy("table_name", "batch", "column_name")
+    return by_column.agg(_inferred_type(), F.count("text").alias("n_values"))
+
+
+def table_types(files: DataFrame) -> dict[str, dict[str, str]]:
+    """By table and declared column, the narrowest type that fits its non-empty cells in all batches."""
+    declared = _cells(files).where(F.array_contains(by_table(lambda table: F.lit(table.columns)), F.col("column_name")))
+    found = {row[:2]: row[2] for row in declared.groupBy("table_name", "column_name").agg(_inferred_type()).collect()}
+    return {table.name: {name: found.get((table.name, name), "string") for name in table.columns} for table in TABLES}
 
 
 def bad_cells(bad_records: DataFrame) -> DataFrame:
@@ -82,3 +82,18 @@ def undeclared_values(files: DataFrame) -> DataFrame:
     """
     drifted = with_header(raw_files(files)).where(F.size(by_table(extra_names)) > 0)
     return extra_values(file_records(drifted))
+
+
+def _cells(files: DataFrame) -> DataFrame:
+    """One row per ``column_name`` and record, with the ``text`` there unless it is empty."""
+    # Header lines stay in as records without values, so that a file with no others lists its columns.
+    text = F.when(F.col("record_number") > 0, F.nullif(F.get("cells", F.col("position")), F.lit("")))
+    return (
+        file_records(raw_files(files), keep_headers=True)
+        .select("*", F.posexplode_outer("header").alias("position", "column_name"))
+        .withColumn("text", text)
+    )
+
+
+def _inferred_type() -> Column:
+    return narrowest_type(F.bit_and(fitting_types(F.col("text")))).alias("inferred_type")

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.runtime import partition_values
+from smeltery.sinks.partitioned import TARGET_FILE_BYTES
 from smeltery.sources.listing import BRONZE, GOLD, RAW, SILVER, batch_objects, output_objects, raw_files
 from smeltery.tables import ORDERS, Table
 
-TARGET_FILE_BYTES = 128 * 1024**2
-
 
 def batch_folders(listing: DataFrame) -> DataFrame:
     """Every layer's and table's batches with their size and last change. Gold's states count together."""
@@ -89,14 +88,28 @@ def late_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def layer_times(listing: DataFrame) -> DataFrame:
-    """Per delivered batch: when its first file landed, when each layer last wrote to it, and the wait for gold."""
-    arrivals = raw_files(listing).groupBy("batch").agg(F.min("modified_at").alias("first_file_at"))
-    last_writes = (
-        F.max(F.when(F.col("layer") == layer, F.col("modified_at"))).alias(f"{layer.lower()}_at")
-        for layer in (BRONZE, SILVER, GOLD)
+def layer_times(listing: DataFrame, expected_states: Collection[str] = ()) -> DataFrame:
+    """Per delivered batch: when its first file landed, when each layer was done with it, and the wait for gold.
+
+    A layer is done once all its folders of the batch are finished and none is missing: in bronze and
+    silver one for each table that was delivered, and in gold one for each expected state.
+    """
+    arrivals = raw_files(listing).groupBy("batch")
+    arrivals = arrivals.agg(F.min("modified_at").alias("first_file_at"), F.collect_set("table_name").alias("tables"))
+    layers = (
+        batch_objects(listing)
+        .groupBy("batch", "layer", F.coalesce("state", "table_name").alias("name"))
+        .agg(F.max("modified_at").alias("at"), F.bool_or(F.col("path").endswith("/_SUCCESS")).alias("finished"))
+        .groupBy("batch", "layer")
+        .agg(F.max("at").alias("at"), F.bool_and("finished").alias("finished"), F.collect_set("name").alias("names"))
+    )
+    states = F.lit(sorted(expected_states)).cast("array<string>")
+    missing = F.array_except(F.when(F.col("layer") == GOLD, states).otherwise(F.col("tables")), "names")
+    done_at = F.when(F.col("finished") & (F.size(missing) == 0), F.col("at"))
+    times = (
+        F.max(F.when(F.col("layer") == layer, done_at)).alias(f"{layer.lower()}_at") for layer in (BRONZE, SILVER, GOLD)
     )
-    timeline = arrivals.join(batch_objects(listing).groupBy("batch").agg(*last_writes), "batch", "left")
+    timeline = arrivals.join(layers, "batch").groupBy("batch", "first_file_at").agg(*times)
     return timeline.withColumn("seconds_to_gold", (F.col("gold_at") - F.col("first_file_at")).cast("bigint"))
 
 

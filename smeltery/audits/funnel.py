@@ -3,13 +3,17 @@
 Items are counted per order first, so the questions about orders are asked of far fewer rows.
 """
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.money import line_total, total
 from smeltery.functions.text import is_missing
 from smeltery.operators.cleaning import silver_rows, valid_rows
-from smeltery.operators.counting import combine_counts, count_distinct_ids
+from smeltery.operators.counting import combine_counts, count_distinct_ids, stack
 from smeltery.operators.dedupe import latest_per_key, newest_per_batch
 from smeltery.operators.joins import flag_matched, keep_matched, lookup
 from smeltery.operators.sales import is_active, is_cancelled
@@ -19,32 +23,68 @@ _ORDER = ["order_id", "batch"]
 _STAGES = ("orders", "items", "products", "customers", "active_orders", "lines", "lines_no_state", "facts")
 
 
-def stage_counts(bronze: Frames) -> DataFrame:
+class Cleaned(NamedTuple):
+    """The silver that the audits count, whether it is stored or derived.
+
+    Attributes:
+        batches: Every delivered ``batch``, at least once.
+        tables: Rows with the keys of all products and customers, which may repeat.
+        customers: Silver's customers.
+        orders: One row per order and batch, with whether it was ``accepted`` into silver.
+        items: Silver's items, if need be with those that fail the parent check.
+        parents: The orders against which ``items`` still have to be checked, if they do.
+    """
+
+    batches: DataFrame
+    tables: Frames
+    customers: DataFrame
+    orders: DataFrame
+    items: DataFrame
+    parents: DataFrame | None
+
+    @classmethod
+    def derived(cls, bronze: Frames) -> Cleaned:
+        """What the default rules make of bronze."""
+        orders = flag_matched(newest_per_batch(bronze[ORDERS], ORDERS), bronze[CUSTOMERS], ["customer_id"], "accepted")
+        items = valid_rows(newest_per_batch(bronze[ITEMS], ITEMS), ITEMS)
+        batches = stack(rows.select("batch").distinct() for rows in bronze.values())
+        return cls(batches, bronze, silver_rows(bronze, CUSTOMERS), orders, items, bronze[ORDERS])
+
+    @classmethod
+    def stored(cls, batches: DataFrame, silver: Frames, orphaned_orders: DataFrame) -> Cleaned:
+        """What a lake's silver holds, under whichever rules it was built."""
+        rejected = orphaned_orders.drop("reason").withColumn("accepted", F.lit(False))
+        orders = silver[ORDERS].withColumn("accepted", F.lit(True)).unionByName(rejected)
+        return cls(batches, silver, silver[CUSTOMERS], orders, silver[ITEMS], None)
+
+
+def stage_counts(cleaned: Cleaned) -> DataFrame:
     """For every delivered batch, its silver rows, active orders, sold lines and facts."""
-    states = silver_rows(bronze, CUSTOMERS).select("customer_id", "batch", "state")
+    states = cleaned.customers.select("customer_id", "batch", "state")
     sales = (
-        lookup(_orders_with_items(bronze), states, ["customer_id", "batch"])
+        lookup(_orders_with_items(cleaned), states, ["customer_id", "batch"])
         .groupBy("batch")
         .agg(*_sales_counts(), F.sum(F.when(is_missing(F.col("state")), F.col("n_lines"))).alias("n_lines_no_state"))
     )
-    products = count_distinct_ids(bronze[PRODUCTS], "product_id", "n_products", ["batch"])
-    customers = count_distinct_ids(bronze[CUSTOMERS], "customer_id", "n_customers", ["batch"])
-    return _for_all_batches(bronze, sales, products, customers).select("batch", *(f"n_{stage}" for stage in _STAGES))
+    products = count_distinct_ids(cleaned.tables[PRODUCTS], "product_id", "n_products", ["batch"])
+    customers = count_distinct_ids(cleaned.tables[CUSTOMERS], "customer_id", "n_customers", ["batch"])
+    counts = combine_counts([sales, products, customers, cleaned.batches], ["batch"])
+    return counts.select("batch", *(f"n_{stage}" for stage in _STAGES))
 
 
-def batches_without_facts(bronze: Frames) -> DataFrame:
+def batches_without_facts(cleaned: Cleaned) -> DataFrame:
     """The delivered batches that give no facts, with the first reason that applies."""
-    sales = _orders_with_items(bronze).groupBy("batch").agg(*_sales_counts())
-    products = bronze[PRODUCTS].groupBy("batch").agg(F.count("product_id").alias("n_products"))
+    sales = _orders_with_items(cleaned).groupBy("batch").agg(*_sales_counts())
+    products = cleaned.tables[PRODUCTS].groupBy("batch").agg(F.count("product_id").alias("n_products"))
     needed = ("orders", "items", "products", "facts")
     reason = F.coalesce(*(F.when(F.col(f"n_{stage}") == 0, f"no_{stage}") for stage in needed))
-    return _for_all_batches(bronze, sales, products).select("batch", reason.alias("reason")).where("reason IS NOT NULL")
+    counts = combine_counts([sales, products, cleaned.batches], ["batch"])
+    return counts.select("batch", reason.alias("reason")).where("reason IS NOT NULL")
 
 
-def item_outcomes(bronze: Frames) -> DataFrame:
+def item_outcomes(cleaned: Cleaned) -> DataFrame:
     """Per batch, how many silver items reach gold and why the others do not, with their amounts."""
-    orders = flag_matched(newest_per_batch(bronze[ORDERS], ORDERS), bronze[CUSTOMERS], ["customer_id"], "accepted")
-    items = _silver_items_by(bronze, [*_ORDER, "has_product"], F.sum(line_total()).alias("amount"))
+    items = _silver_items_by(cleaned, [*_ORDER, "has_product"], F.sum(line_total()).alias("amount"))
     outcome = (
         F.when(F.col("accepted").isNull(), "order_in_other_batch")
         .when(~F.col("accepted"), "order_rejected")
@@ -54,7 +94,7 @@ def item_outcomes(bronze: Frames) -> DataFrame:
         .otherwise("in_gold")
     )
     return (
-        lookup(items, orders.select(*_ORDER, "order_status", "accepted"), _ORDER)
+        lookup(items, cleaned.orders.select(*_ORDER, "order_status", "accepted"), _ORDER)
         .groupBy("batch", outcome.alias("outcome"))
         .agg(F.sum("n_items").alias("n_items"), total("amount").alias("amount"))
     )
@@ -79,18 +119,17 @@ def cancelled_after_sale(facts: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _silver_items_by(bronze: Frames, group: list[str], measure: Column) -> DataFrame:
+def _silver_items_by(cleaned: Cleaned, group: list[str], measure: Column) -> DataFrame:
     """``n_items`` and one more ``measure`` per ``group``, which includes the order."""
-    items = valid_rows(newest_per_batch(bronze[ITEMS], ITEMS), ITEMS)
-    flagged = flag_matched(items, bronze[PRODUCTS], ["product_id", "batch"], "has_product")
+    flagged = flag_matched(cleaned.items, cleaned.tables[PRODUCTS], ["product_id", "batch"], "has_product")
     groups = flagged.groupBy(*group).agg(F.count("*").alias("n_items"), measure)
-    return keep_matched(groups, bronze[ORDERS], ["order_id"])
+    return groups if cleaned.parents is None else keep_matched(groups, cleaned.parents, ["order_id"])
 
 
-def _orders_with_items(bronze: Frames) -> DataFrame:
+def _orders_with_items(cleaned: Cleaned) -> DataFrame:
     """One row per batch and order id in silver orders or items. Only a sale has ``n_lines``."""
-    items = _silver_items_by(bronze, _ORDER, F.count_if("has_product").alias("n_with_product"))
-    both = silver_rows(bronze, ORDERS).join(items, _ORDER, "full")
+    items = _silver_items_by(cleaned, _ORDER, F.count_if("has_product").alias("n_with_product"))
+    both = cleaned.orders.where("accepted").join(items, _ORDER, "full")
     return both.withColumn("n_lines", F.when(is_active(), F.col("n_with_product")))
 
 
@@ -103,7 +142,3 @@ def _sales_counts() -> list[Column]:
         F.sum("n_lines").alias("n_lines"),
         F.count_if(F.col("n_lines") > 0).alias("n_facts"),
     ]
-
-
-def _for_all_batches(bronze: Frames, *counts: DataFrame) -> DataFrame:
-    return combine_counts([*counts, *(rows.select("batch").distinct() for rows in bronze.values())], ["batch"])

@@ -9,7 +9,7 @@ from smeltery.functions.id_sets import count_packed, packed_id
 from smeltery.functions.money import total
 from smeltery.operators.cleaning import LATER_PARENT
 from smeltery.operators.counting import combine_counts, count_per_batch, stack, stack_tables
-from smeltery.sinks.layers import SilverLayer
+from smeltery.sinks.layers import BronzeLayer, SilverLayer
 from smeltery.sources.base import BatchSource
 from smeltery.tables import ITEMS, ORDERS, TABLES, Table
 
@@ -37,13 +37,23 @@ def bronze_contents(bronze: BatchSource) -> DataFrame:
 def row_fates(bronze: BatchSource, silver: SilverLayer, tables: Iterable[Table] = TABLES) -> DataFrame:
     """Per table and batch, what became of the bronze rows.
 
-    Rows and null keys are counted in bronze, and the three stored fates in the written outputs.
-    Duplicates are stored nowhere, so they are what remains. No row is shuffled.
+    Rows, null keys and distinct keys are counted in bronze, and the three stored fates in the written
+    outputs. No count is a remainder, so the fates add up only if the job has lost no row.
     """
 
     def counts(table: Table) -> DataFrame:
-        null_keys = F.count_if(F.col(table.key).isNull()).alias("n_null_key")
-        loaded = bronze.read(table).groupBy("batch").agg(F.count("*").alias("n_bronze"), null_keys)
+        rows = bronze.read(table)
+        word, bit = packed_id(rows, table.key)
+        loaded = (
+            rows.groupBy("batch", word)
+            .agg(F.count("*").alias("n_bronze"), F.count(table.key).alias("n_keyed"), F.bit_or(bit).alias("bits"))
+            .groupBy("batch")
+            .agg(
+                F.sum("n_bronze").alias("n_bronze"),
+                F.sum(F.col("n_bronze") - F.col("n_keyed")).alias("n_null_key"),
+                (F.sum("n_keyed") - count_packed("bits")).alias("n_duplicate"),
+            )
+        )
         outputs = {
             "n_orphan": silver.orphans(table).read(),
             "n_quarantined": silver.quarantine(table).read(),
@@ -51,16 +61,12 @@ def row_fates(bronze: BatchSource, silver: SilverLayer, tables: Iterable[Table]
         }
         return stack([loaded, *(count_per_batch(rows, name) for name, rows in outputs.items())])
 
-    return combine_counts([stack_tables(tables, counts)], ["table_name", "batch"]).selectExpr(
-        "table_name",
-        "batch",
-        "n_bronze",
-        "n_null_key",
-        "n_bronze - n_null_key - n_orphan - n_quarantined - n_silver AS n_duplicate",
-        "n_orphan",
-        "n_quarantined",
-        "n_silver",
-    )
+    return combine_counts([stack_tables(tables, counts)], ["table_name", "batch"])
+
+
+def bronze_files(bronze: BronzeLayer) -> DataFrame:
+    """Per table and batch, the stored data files."""
+    return stack_tables(TABLES, lambda table: bronze.stored(table).file_sizes())
 
 
 def early_arrivals(bronze: BatchSource, silver: SilverLayer) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.money import total
@@ -13,7 +13,9 @@ from smeltery.settings import DEFAULT_EXPECTED_STATES, DEFAULT_STATE
 from smeltery.sources.base import in_batches
 
 
-def resolve_states(customers: DataFrame, pending: Collection[str], configured: Collection[str] = ()) -> DataFrame:
+def resolve_states(
+    customers: DataFrame, pending: Collection[str], configured: Collection[str] = (), default_state: str = DEFAULT_STATE
+) -> DataFrame:
     """The states that gold should expect, each with the ``origin`` of that expectation.
 
     A configured list comes first. Without one they are the states of the silver ``customers`` in
@@ -26,10 +28,27 @@ def resolve_states(customers: DataFrame, pending: Collection[str], configured: C
         return small_frame(customers.sparkSession, {"state": "string", "origin": "string"}, rows)
 
     found = in_batches(customers, pending).where(~is_missing(F.col("state"))).select("state").distinct()
-    fallback = found.groupBy().count().where("count = 0").select(F.lit(DEFAULT_STATE), F.lit("fallback"))
+    fallback = found.groupBy().count().where("count = 0").select(F.lit(default_state), F.lit("fallback"))
     return found.withColumn("origin", F.lit("customers")).union(fallback)
 
 
+def completeness(facts: DataFrame, batches: Collection[str], expected: DataFrame) -> DataFrame:
+    """For each of some batches, the sales of every state that is ``expected`` or has facts there, and a ``status``."""
+    sales = facts.groupBy("batch", "state").agg(F.count("*").alias("n_orders"), total("order_total").alias("revenue"))
+    each_batch = F.explode(F.lit(sorted(batches)).cast("array<string>")).alias("batch")
+    awaited = expected.select(each_batch, "state", F.lit(True).alias("expected"))
+    has_sales = F.col("n_orders").isNotNull()
+    batch_has_sales = F.bool_or(has_sales).over(Window.partitionBy("batch"))
+    return awaited.join(sales, ["batch", "state"], "full").select(
+        "batch",
+        "state",
+        F.col("expected").isNotNull().alias("expected"),
+        F.when(has_sales, "written").when(batch_has_sales, "no_sales").otherwise("batch_skipped").alias("status"),
+        F.zeroifnull("n_orders").alias("n_orders"),
+        F.zeroifnull("revenue").alias("revenue"),
+    )
+
+
 def states_outside(customers: DataFrame, expected: Collection[str]) -> DataFrame:
     """The state values of silver customers that are not expected, with how widely they occur."""
     state = F.col("state")

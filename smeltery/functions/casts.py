@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import ISO_DATE, leading_date
 
-# The types that a CSV column can be inferred as, narrowest first.
-INFERRED_TYPES = ("int", "bigint", "decimal", "double", "boolean", "date", "timestamp")
+# The types that a CSV column can be inferred as, narrowest first, each with the type that stores it.
+INFERRED_TYPES = {
+    "int": "int",
+    "bigint": "bigint",
+    "decimal": "decimal(38,0)",
+    "double": "double",
+    "boolean": "boolean",
+    "date": "date",
+    "timestamp": "timestamp_ntz",
+}
 
 _INTEGER = r"^-?\d+\z"
 _NUMBER = r"^-?\d+(\.\d+)?\z"
@@ -29,6 +37,24 @@ def parse_as(text: Column, sql_type: str) -> Column:
     return text.try_cast(sql_type)
 
 
+def is_number_type(sql_type: str) -> bool:
+    """Whether values of a type can be calculated with."""
+    return sql_type.startswith(("tinyint", "smallint", "int", "bigint", "long", "decimal", "float", "double"))
+
+
+def as_number(value: Column, sql_type: str, otherwise: str = "double") -> Column:
+    """A value of ``sql_type`` as it is if that is a number type, or else the plain number that it spells, or null."""
+    text = value.cast("string")
+    return value if is_number_type(sql_type) else F.when(text.rlike(_NUMBER), text.try_cast(otherwise))
+
+
+def id_text(value: Column, sql_type: str) -> Column:
+    """An id as text, to compare it with one of another type. A whole number has no point, whatever its type."""
+    if sql_type not in ("float", "double"):
+        return value.cast("string")
+    return F.coalesce(F.when(value % 1 == 0, value.try_cast("decimal(38,0)").cast("string")), value.cast("string"))
+
+
 def fitting_types(text: Column) -> Column:
     """The inferred types that the text fits, as bits. ``bit_and`` gives those that a column fits."""
     number = text.try_cast("bigint")
@@ -57,4 +83,4 @@ def narrowest_type(fitting: Column) -> Column:
 
 
 def _bits(*type_names: str) -> int:
-    return sum(1 << INFERRED_TYPES.index(name) for name in type_names)
+    return sum(1 << list(INFERRED_TYPES).index(name) for name in type_names)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache, cached_property
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Options for a writer. On a mounted disk, Hadoop would put a hidden checksum file beside every file
@@ -41,6 +43,10 @@ class Location:
         """The encoded URI with its scheme, which means the same on every machine."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
+    def absolute_path(self) -> str:
+        """The path with its scheme but without encoding, as Spark's file sources report it."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)
@@ -94,15 +100,23 @@ class Location:
         self._file_system.deleteOnExit(self._path)
 
     @contextmanager
-    def staging_folder(self) -> Iterator[Location]:
-        """A new hidden subfolder for the length of a block. It is removed with what is left in it."""
-        staging = self / f"_staging-{uuid.uuid4().hex}"
-        staging.make_temporary_folder()
+    def staging_folder(self, outlives_failure: bool = False) -> Iterator[Location]:
+        """A new hidden subfolder for the length of a block. It is removed with what is left in it.
+
+        With ``outlives_failure`` it stays if the block fails or is cut off, for a later run to resume from.
+        """
+        staging, is_needed = self / f"_staging-{uuid.uuid4().hex}", outlives_failure
+        if outlives_failure:
+            staging.make_folder()
+        else:
+            staging.make_temporary_folder()
         try:
             yield staging
+            is_needed = False
         finally:
-            self._file_system.delete(staging._path, True)
-            self._file_system.cancelDeleteOnExit(staging._path)
+            if not is_needed:
+                self._file_system.delete(staging._path, True)
+                self._file_system.cancelDeleteOnExit(staging._path)
 
     @cached_property
     def _path(self) -> Any:
@@ -115,6 +129,12 @@ class Location:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def open_store(uri: str) -> fs.FileSystem:
+    """The files below a folder's :meth:`Location.absolute_uri`, for a Python task, which has no Hadoop."""
+    file_system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return fs.SubTreeFileSystem(path, file_system)
+
+
 @cache
 def _path_class(jvm: Any) -> Any:
     return getattr(jvm, "org.apache.hadoop.fs.Path")

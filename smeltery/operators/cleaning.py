@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.casts import id_text
 from smeltery.functions.text import ascii_upper, trim_to_null
 from smeltery.operators.dedupe import newest_per_batch
 from smeltery.operators.joins import flag_matched, keep_matched, lookup
@@ -28,7 +29,7 @@ def standardize(rows: DataFrame, table: Table) -> DataFrame:
 
 def quarantine_reason(table: Table) -> Column:
     """The first of the table's rules that a row breaks, or null. A null value breaks no rule."""
-    broken = [F.when(F.expr(condition), reason) for reason, condition in table.quarantine_rules.items()]
+    broken = [F.when(condition(table), reason) for reason, condition in table.quarantine_rules.items()]
     return F.coalesce(*broken, F.lit(None).cast("string"))
 
 
@@ -40,7 +41,7 @@ def valid_rows(rows: DataFrame, table: Table) -> DataFrame:
 def with_reason(rows: DataFrame, table: Table, parents: DataFrame | None, as_of_batch: bool = False) -> DataFrame:
     """Add the column ``reason``: why a row stays out of silver, or null if it goes in.
 
-    A failed parent check takes precedence over the quarantine rules.
+    A failed parent check takes precedence over the quarantine rules. Ids of different types compare as text.
 
     Args:
         rows: De-duplicated rows of ``table``.
@@ -50,7 +51,11 @@ def with_reason(rows: DataFrame, table: Table, parents: DataFrame | None, as_of_
     """
     if table.parent is None:
         return rows.withColumn("reason", quarantine_reason(table))
-    key = table.parent.key
+    key, columns = table.parent.key, rows.columns
+    if table.types[key] != table.parent.types[key]:
+        rows = rows.withColumn("parent_id", id_text(F.col(key), table.types[key]))
+        parents = parents.withColumn("parent_id", id_text(F.col(key), table.parent.types[key]))
+        key = "parent_id"
     reason = F.when(F.col(key).isNull(), NULL_PARENT)
     if as_of_batch:
         checked = lookup(rows, parents.groupBy(key).agg(F.min("batch").alias("parent_batch")), [key])
@@ -59,7 +64,7 @@ def with_reason(rows: DataFrame, table: Table, parents: DataFrame | None, as_of_
     else:
         checked = flag_matched(rows, parents, [key], "has_parent")
         reason = reason.when(~F.col("has_parent"), UNKNOWN_PARENT)
-    return checked.select(*rows.columns, reason.otherwise(quarantine_reason(table)).alias("reason"))
+    return checked.select(*columns, reason.otherwise(quarantine_reason(table)).alias("reason"))
 
 
 def silver_rows(bronze: Frames, table: Table) -> DataFrame:

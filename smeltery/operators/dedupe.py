@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.tables import Table
+from smeltery.tables import EXTRA_COLUMN, Table
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -39,7 +39,15 @@ def earliest_per_key(rows: DataFrame, table: Table) -> DataFrame:
 
 def _choose(rows: DataFrame, table: Table, group: list[str], batch_order: list[Column]) -> DataFrame:
     order = [*batch_order, F.desc("timestamp"), *map(F.asc_nulls_last, table.attributes)]
+    if table.carries_extras:
+        order.append(_extra_cells_order())
     # The batch is never null. Saying so keeps later joins from pushing that filter into only
     # some uses of these rows, which would stop them from sharing one shuffle.
     keyed = rows.where(f"{table.key} IS NOT NULL AND batch IS NOT NULL")
     return top_per_group(keyed, group, order, 1).drop("place")
+
+
+def _extra_cells_order() -> Column:
+    """Compares undeclared cells in order of their names. The closing element puts a row that lacks one last."""
+    cells = f"transform(array_sort(map_entries({EXTRA_COLUMN})), cell -> array('0', cell.key, cell.value))"
+    return F.expr(f"array_append({cells}, array('1'))")

@@ -143,18 +143,15 @@ def dated(sales: DataFrame) -> DataFrame:
     return sales.where("order_date IS NOT NULL").withColumn("sales_date", key_date(F.col("order_date")))
 
 
-def clean_for_sales(
-    rows: DataFrame, table: Table, all_customers: DataFrame, details: Collection[Table] = ()
-) -> DataFrame:
-    """Clean a table's bronze rows only as far as it shows in the sales.
+def clean_for_sales(rows: DataFrame, table: Table, details: Collection[Table] = ()) -> DataFrame:
+    """Clean a table's bronze rows only as far as it shows in the sales, and but for the orders' parent check.
 
     The items' parent check is left out, since an item that meets its order has passed it. Unless
     their ``details`` are wanted, it is enough to know which products exist.
     """
     if table == PRODUCTS and table not in details:
         return rows
-    kept = valid_rows(newest_per_batch(rows, table), table)
-    return keep_matched(kept, all_customers, ["customer_id"]) if table == ORDERS else kept
+    return valid_rows(newest_per_batch(rows, table), table)
 
 
 def lines_from_bronze(bronze: Frames, details: Collection[Table] = ALL_DETAILS) -> DataFrame:
@@ -173,7 +170,8 @@ def facts_from_bronze(bronze: Frames) -> DataFrame:
 
 
 def _cleaned(bronze: Frames, details: Collection[Table] = ()) -> Frames:
-    return {table: clean_for_sales(rows, table, bronze[CUSTOMERS], details) for table, rows in bronze.items()}
+    cleaned = {table: clean_for_sales(rows, table, details) for table, rows in bronze.items()}
+    return {**cleaned, ORDERS: keep_matched(cleaned[ORDERS], bronze[CUSTOMERS], ["customer_id"])}
 
 
 def _routed(facts: DataFrame, default_state: str) -> DataFrame:

@@ -28,7 +28,7 @@ def load_table(
     skip: Collection[str] = (),
     step_size: int | None = None,
 ) -> list[str]:
-    """Load the table's batches that are new or have gained a file, and return their names.
+    """Load the table's batches that are new or whose files have changed, and return their names.
 
     A source yields each batch's rows together, so they go to their folder without another shuffle.
 
@@ -51,15 +51,20 @@ def load_table(
 
 
 def _store(delivery: Delivery, bronze: BronzeLayer, table: Table, batches: Collection[str], rules: BronzeRules) -> None:
-    rows = by_folder(delivery.rows.distinct(), "batch") if rules.drop_copies else delivery.rows
+    rows = bronze.admitted(delivery.rows, table)
+    if rules.drop_copies:
+        # Unlike distinct(), a grouping also compares the map of undeclared cells.
+        rows = by_folder(rows.groupBy(*rows.columns).count().select(*rows.columns), "batch")
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("n_rows"), F.count(table.key).alias("n_keyed"))
-    bronze.stored(table).replace(counted, batches)
+    with bronze.noting_lost_keys(table, batches):
+        bronze.stored(table).replace(counted, batches)
     delivery.drift().report(table, rules.strict_columns)
-    if rules.quarantine_bad_cells and delivery.records is not None:
-        bronze.bad_records(table).replace(by_folder(bad_records(delivery.records, table), "batch"), batches)
-    if rules.keep_extra_values and delivery.records is not None:
-        bronze.extra_values(table).replace(by_folder(extra_values(delivery.records, table), "batch"), batches)
+    records = delivery.records and bronze.admitted(delivery.records, table)
+    if rules.quarantine_bad_cells and records is not None:
+        bronze.bad_records(table).replace(by_folder(bad_records(records, table), "batch"), batches)
+    if rules.keep_extra_values and records is not None:
+        bronze.extra_values(table).replace(by_folder(extra_values(records, table), "batch"), batches)
     _log_counts(table, **written.get)
 
 

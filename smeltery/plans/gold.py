@@ -10,16 +10,19 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from smeltery.audits.states import completeness, resolve_states
 from smeltery.functions.text import is_missing
-from smeltery.operators.joins import keep_unmatched
+from smeltery.operators.joins import keep_matched, keep_unmatched
+from smeltery.operators.retyping import for_sales
 from smeltery.operators.sales import clean_for_sales, restatements, sales_facts
-from smeltery.runtime import map_concurrently, materialize
+from smeltery.plans.silver import SHORT_RUN_SHARE, deciding_parents
+from smeltery.runtime import map_concurrently, materialize, partition_values, small_frame
 from smeltery.settings import GoldRules
 from smeltery.sinks.csv_export import CsvExport
 from smeltery.sinks.layers import GoldLayer
-from smeltery.sinks.ledger import in_steps
-from smeltery.sinks.partitioned import by_folder
-from smeltery.sources.base import BatchSource
+from smeltery.sinks.ledger import Ledger, in_steps
+from smeltery.sinks.partitioned import PartitionedTable, by_folder
+from smeltery.sources.base import BatchSource, among, combined_versions
 from smeltery.tables import CUSTOMERS, ORDERS, TABLES, Table, Versions
 
 log = logging.getLogger(__name__)
@@ -78,11 +81,10 @@ class GoldJob:
         self.rules = rules
         self.tables = tables
 
-    def pending(self) -> Versions:
-        """The pending batches, each with the versions of its four inputs."""
-        inputs = map_concurrently(self.gold.spark, self.silver.versions, self.tables)
-        combined = {batch: "; ".join(table.get(batch, "absent") for table in inputs) for batch in set().union(*inputs)}
-        return self.gold.ledger.pending(combined)
+    def pending(self, only: Collection[str] | None = None) -> Versions:
+        """The pending batches, optionally among some only, each with the versions of its four inputs."""
+        inputs = map_concurrently(self.gold.spark, lambda table: self.silver.versions(table, only), self.tables)
+        return self.gold.ledger.pending(combined_versions(inputs))
 
     def run(
         self, only: Collection[str] | None = None, skip: Collection[str] = (), step_size: int | None = None
@@ -94,41 +96,58 @@ class GoldJob:
             skip: Batches to leave alone.
             step_size: How many batches to write in one Spark job; by default all.
         """
-        pending = {
-            batch: inputs
-            for batch, inputs in self.pending().items()
-            if batch not in skip and (only is None or batch in only)
-        }
+        pending = {batch: inputs for batch, inputs in self.pending(only).items() if batch not in skip}
         log.info("%d batches pending for gold", len(pending))
-        return sum(map(self._write, in_steps(pending, step_size)), GoldReport())
+        expected = self._expected_states(pending)
+        return sum((self._write(step, expected) for step in in_steps(pending, step_size)), GoldReport())
 
     def restate(self) -> DataFrame:
         """Like :meth:`run`, but return the facts that the run added, removed or changed."""
         pending = self.pending()
         before = materialize(self.gold.read(pending))
         if pending:
-            self._write(pending)
+            self._write(pending, self._expected_states(pending))
         return restatements(before, self.gold.read(pending))
 
-    def _write(self, pending: Versions) -> GoldReport:
-        batches = list(pending)
-        frames = map_concurrently(self.gold.spark, lambda table: self.silver.read(table, batches), self.tables)
-        facts = sales_facts(dict(zip(self.tables, frames, strict=True)), self.rules.default_state)
+    def _expected_states(self, pending: Versions) -> Sequence[str]:
+        """The configured states, or else those of the customers in the pending batches that have orders."""
+        if self.rules.expected_states or not pending:
+            return self.rules.expected_states
+        customers, ordered_in = self._read(CUSTOMERS, pending), partition_values(self._read(ORDERS, pending))
+        return partition_values(resolve_states(customers, ordered_in, default_state=self.rules.default_state), "state")
+
+    def _read(self, table: Table, batches: Collection[str]) -> DataFrame:
+        declared = self.tables[self.tables.index(table)]
+        return for_sales(self.silver.read(declared, batches), declared, self.tables)
+
+    def _write(self, pending: Versions, expected: Sequence[str]) -> GoldReport:
+        spark, batches = self.gold.spark, list(pending)
+        frames = map_concurrently(spark, lambda table: self._read(table, batches), self.tables)
+        silver = dict(zip(self.tables, frames, strict=True))
+        facts = by_folder(sales_facts(silver, self.rules.default_state), "batch", "state")
         # The counts are taken after the last shuffle, where Spark counts a retried task only once.
         written = Observation()
         with self.gold.ledger.building(pending):
-            self.gold.stored.replace(by_folder(facts, "batch", "state").observe(written, *self._counts()), batches)
+            self.gold.stored.replace(facts.observe(written, *self._counts(expected)), batches)
+            if self.rules.record_completeness:
+                states = small_frame(spark, {"state": "string"}, [[state] for state in expected])
+                record = completeness(self.gold.stored.read(batches), partition_values(silver[ORDERS]), states)
+                self.gold.completeness.replace(by_folder(record, "batch"), batches)
 
         counts = dict(written.get)
+        if silent := sorted(set(expected).difference(counts.pop("states"))):
+            log.warning("no sales in the expected states %s", silent)
         report = GoldReport(batches, skipped=sorted(pending.keys() - counts.pop("filled")), **counts)
         report.log()
         return report
 
-    def _counts(self) -> list[Column]:
-        state, expected = F.col("customer_state"), self.rules.expected_states
-        unexpected = ~is_missing(state) & ~state.isin(*expected) if expected else F.lit(False)
+    @staticmethod
+    def _counts(expected: Sequence[str]) -> list[Column]:
+        state = F.col("customer_state")
+        unexpected = ~is_missing(state) & ~state.isin(*expected)
         return [
             F.collect_set("batch").alias("filled"),
+            F.collect_set("state").alias("states"),
             F.count("*").alias("n_facts"),
             F.zeroifnull(F.sum("order_count")).alias("n_lines"),
             F.zeroifnull(F.sum(F.when(is_missing(state), F.col("order_count")))).alias("n_lines_no_state"),
@@ -147,21 +166,47 @@ def export_gold(gold: GoldLayer, export: CsvExport, step_size: int | None = None
 
 
 class CleanedOnRead:
-    """Bronze, cleaned while it is read, for building gold where nobody needs a stored silver."""
+    """Bronze, cleaned while it is read, for building gold where nobody needs a stored silver.
 
-    def __init__(self, bronze: BatchSource) -> None:
+    All that is stored, in a hidden folder of gold, is the customers for whom orders are still waiting.
+    New customers are held against those, so the orders of other batches need not be read again.
+    """
+
+    def __init__(self, bronze: BatchSource, gold: GoldLayer) -> None:
+        folder = gold.stored.location / "_waiting"
         self._bronze = bronze
-        self._customers = bronze.read(CUSTOMERS)
+        self._waiting = PartitionedTable(gold.spark, folder.uri, {"customer_id": "bigint", "batch": "string"})
+        self._checked_orders, self._seen_customers = Ledger(folder), Ledger(folder / "_customers")
+
+    def versions(self, table: Table, batches: Collection[str] | None = None) -> Versions:
+        """Bronze's versions. A batch of orders also changes when a missing customer turns up.
 
-    def versions(self, table: Table) -> Versions:
-        """Bronze's versions. A batch of orders also changes when a missing customer turns up."""
-        versions = self._bronze.versions(table)
+        Asking for those of the orders brings the waiting customers up to date, which reading them relies on.
+        """
+        versions = self._bronze.versions(table, batches)
         if table != ORDERS:
             return versions
-        orphans = keep_unmatched(self._bronze.read(ORDERS), self._customers, ["customer_id"])
-        waiting = dict(orphans.groupBy("batch").count().collect())
-        return {batch: f"{version}, {waiting.get(batch, 0)} waiting" for batch, version in versions.items()}
+        customer_batches = self._bronze.versions(CUSTOMERS)
+        self._admit(self._seen_customers.pending(customer_batches))
+        if pending := self._checked_orders.pending(versions):
+            self._check(pending, is_short_run=len(pending) <= SHORT_RUN_SHARE * len(customer_batches))
+        return among(self._checked_orders.versions(), versions)
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """What the facts need of the given batches. Customers count as known from any batch."""
-        return clean_for_sales(self._bronze.read(table, batches), table, self._customers)
+        rows = clean_for_sales(self._bronze.read(table, batches), table)
+        if table != ORDERS:
+            return rows
+        return keep_unmatched(rows.where("customer_id IS NOT NULL"), self._waiting.read(batches), ["customer_id"])
+
+    def _admit(self, new_customers: Versions) -> None:
+        if new_customers and self._waiting.parts():
+            found = keep_matched(self._waiting.read(), self._bronze.read(CUSTOMERS, new_customers), ["customer_id"])
+            self._checked_orders.reopen(partition_values(found))
+        self._seen_customers.record(new_customers)
+
+    def _check(self, pending: Versions, is_short_run: bool) -> None:
+        named = self._bronze.read(ORDERS, pending).select("customer_id", "batch").dropna()
+        known = deciding_parents(named, ORDERS, self._bronze, pending) if is_short_run else self._bronze.read(CUSTOMERS)
+        with self._checked_orders.building(pending):
+            self._waiting.replace(by_folder(keep_unmatched(named, known, ["customer_id"]).distinct(), "batch"), pending)

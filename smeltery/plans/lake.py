@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+from smeltery.locations import Location
+from smeltery.operators.retyping import for_sales
 from smeltery.operators.sales import FACT_TYPES, sales_facts
 from smeltery.plans.bronze import load_table
 from smeltery.plans.gold import GoldJob, GoldReport, export_gold
 from smeltery.plans.merges import HISTORY_TABLES
 from smeltery.plans.silver import SilverJob
+from smeltery.plans.star import StarSchema
 from smeltery.runtime import map_concurrently, small_frame
 from smeltery.settings import Settings
 from smeltery.sinks.csv_export import CsvExport
 from smeltery.sinks.formats import FORMATS
 from smeltery.sinks.layers import BATCH_JOB, BronzeLayer, GoldLayer, Layer, SilverLayer
+from smeltery.sinks.partitioned import TARGET_FILE_BYTES
 from smeltery.sources.base import BatchSource, RawSource
 from smeltery.sources.csv_folders import CsvFolders
 from smeltery.sources.csv_table import CsvFileTable, read_file_table
@@ -40,11 +44,12 @@ class RunReport:
     gold: GoldReport
     exported: list[str]
     history: BatchesByTable
+    star: list[str]
 
     @property
     def idle(self) -> bool:
         """Whether nothing was pending, in which case nothing was written."""
-        return not (self.bronze or self.silver or self.gold.batches or self.exported or self.history)
+        return not (self.bronze or self.silver or self.gold.batches or self.exported or self.history or self.star)
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,7 @@ class Backlog:
     gold: list[str]
     export: list[str]
     history: BatchesByTable = field(default_factory=dict)
+    star: list[str] = field(default_factory=list)
 
 
 class Lake:
@@ -77,6 +83,7 @@ class Lake:
         self.silver = SilverLayer(spark, settings.silver_path, file_format)
         self.gold = GoldLayer(spark, settings.gold_path, fact_types)
         self.export = CsvExport(spark, settings.csv_path, fact_types) if settings.csv_path else None
+        self.star = StarSchema(spark, settings.gold_path, settings.tables) if settings.star_schema else None
         self.history = {
             name: kind(spark, f"{settings.history_path}/{name}", self.tables[kind.source_table.name])
             for name, kind in HISTORY_TABLES.items()
@@ -95,9 +102,13 @@ class Lake:
 
     def run(self) -> RunReport:
         """Run all jobs in order."""
-        return RunReport(
-            self.load_bronze(), self.refine_silver(), self.build_gold(), self.export_csv(), self.update_history()
-        )
+        loaded = self.load_bronze()
+        return replace(self.refresh(), bronze=loaded)
+
+    def refresh(self) -> RunReport:
+        """Run all jobs that follow the loading of bronze."""
+        silver, gold = self.refine_silver(), self.build_gold()
+        return RunReport({}, silver, gold, self.export_csv(), self.update_history(), self.update_star())
 
     def load_bronze(self, tables: Iterable[Table] = TABLES) -> BatchesByTable:
         """Copy pending deliveries into bronze, if the lake has that layer."""
@@ -112,8 +123,7 @@ class Lake:
 
     def build_gold(self) -> GoldReport:
         """Build the sales facts of pending batches, but for those that silver has not finished."""
-        unfinished = set().union(*(self.silver.ledger(table).unfinished() for table in TABLES))
-        return self.gold_job().run(skip=unfinished, step_size=self._step_size)
+        return self.gold_job().run(skip=self._unfinished_silver(), step_size=self._step_size)
 
     def export_csv(self) -> list[str]:
         """Publish new and rebuilt gold batches as CSV, if the settings name a place for it."""
@@ -123,11 +133,22 @@ class Lake:
         """Merge new and changed batches into the history tables, if the settings name a place for them."""
         return self._side_by_side(self.history, lambda merged: merged.catch_up(self.delivered, self._step_size))
 
+    def update_star(self) -> list[str]:
+        """Load new and changed batches into the star schema, if the settings ask for one and silver is finished."""
+        return self.star.catch_up(self.silver, self._step_size) if self.star and not self._unfinished_silver() else []
+
+    def compact_bronze(self, file_bytes: int = TARGET_FILE_BYTES) -> BatchesByTable:
+        """Merge the small files of each bronze batch. No row changes and nothing becomes pending."""
+        if self.bronze is None:
+            return {}
+        return self._side_by_side(self.tables, partial(self.bronze.compact, file_bytes=file_bytes))
+
     def backlog(self) -> Backlog:
         """Tell which batches each job would process now. Nothing is written."""
 
         def lag(source: BatchSource, layer: Layer, tables: Iterable[Table] = TABLES) -> BatchesByTable:
-            return self._for_each(tables, lambda table: list(layer.ledger(table).pending(source.versions(table))))
+            chosen = self._declared(tables)
+            return self._side_by_side(chosen, lambda table: list(layer.ledger(table).pending(source.versions(table))))
 
         loaded_by_job = [table for table in TABLES if self.bronze and self.bronze.feeder(table) in (None, BATCH_JOB)]
         return Backlog(
@@ -136,6 +157,7 @@ class Lake:
             gold=list(self.gold_job().pending()),
             export=list(self.export.ledger.pending(self.gold.ledger.versions())) if self.export else [],
             history=self._side_by_side(self.history, lambda merged: list(merged.pending(self.delivered))),
+            star=list(self.star.pending(self.silver)) if self.star else [],
         )
 
     def redo(self, batches: Collection[str]) -> RunReport:
@@ -154,8 +176,17 @@ class Lake:
         """The building of the sales facts under this lake's settings."""
         return GoldJob(self.silver, self.gold, self.settings.gold_rules, self.settings.tables)
 
+    def _unfinished_silver(self) -> set[str]:
+        return set().union(*(self.silver.ledger(table).unfinished() for table in TABLES))
+
     def _for_each(self, tables: Iterable[Table], job: Callable[[Table], list[str]]) -> BatchesByTable:
-        return self._side_by_side({table.name: self.tables[table.name] for table in tables}, job)
+        processed = self._side_by_side(self._declared(tables), job)
+        if isinstance(self.raw, ParquetDeliveries):
+            self.raw.save_notes()
+        return processed
+
+    def _declared(self, tables: Iterable[Table]) -> dict[str, Table]:
+        return {table.name: self.tables[table.name] for table in tables}
 
     def _side_by_side(self, targets: Mapping[str, Target], job: Callable[[Target], list[str]]) -> BatchesByTable:
         processed = map_concurrently(self.spark, job, targets.values())
@@ -164,7 +195,7 @@ class Lake:
 
 def _open_deliveries(spark: SparkSession, settings: Settings) -> RawSource:
     if settings.raw_format == "parquet":
-        return ParquetDeliveries(spark, settings.raw_path)
+        return ParquetDeliveries(spark, settings.raw_path, notes=Location(spark, settings.silver_path) / "_deliveries")
     if settings.raw_format == "csv_table":
         return CsvFileTable(lambda: read_file_table(spark, settings.raw_path))
     return CsvFolders(spark, settings.raw_path, settings.single_line_records)
@@ -174,4 +205,6 @@ def _fact_types(spark: SparkSession, settings: Settings) -> ColumnTypes:
     """The columns of the facts, which follow from those of the four tables."""
     if not settings.columns:
         return FACT_TYPES
-    return dict(sales_facts({table: small_frame(spark, table.stamped_types) for table in settings.tables}).dtypes)
+    tables = settings.tables
+    blank = {table: for_sales(small_frame(spark, table.stamped_types), table, tables) for table in tables}
+    return dict(sales_facts(blank).dtypes)

@@ -1,7 +1,8 @@
 """Bronze to silver: one row per key, with a known parent, that breaks no rule.
 
 Rejected rows are kept with a reason. An orphan whose parent turns up later is admitted by the next
-run, so any sequence of runs ends with the same silver as a single run over everything.
+run, and a row whose parent has left becomes one. So any sequence of runs ends with the same silver
+as a single run over everything.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 from smeltery.operators.cleaning import UNKNOWN_PARENT, is_orphan, quarantine_reason, standardize, with_reason
 from smeltery.operators.dedupe import latest_per_key, newest_per_batch
 from smeltery.operators.joins import keep_unmatched
-from smeltery.runtime import partition_values
+from smeltery.runtime import materialize, partition_values
 from smeltery.settings import SilverRules
-from smeltery.sinks.layers import SilverLayer
+from smeltery.sinks.layers import BronzeLayer, SilverLayer
 from smeltery.sinks.ledger import in_steps
 from smeltery.sinks.partitioned import by_folder
 from smeltery.sources.base import BatchSource
-from smeltery.tables import Table
+from smeltery.tables import Table, Versions
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,21 @@ SHORT_RUN_SHARE = 0.1
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def deciding_parents(rows: DataFrame, table: Table, parents: BatchSource, batches: Collection[str]) -> DataFrame:
+    """The parent rows that decide on the ``rows`` of a few batches, found without shuffling the parents' history.
+
+    Most rows come in the same batch as their parent. The history is scanned for the others.
+    """
+    key = table.parent.key
+    recent, history = parents.read(table.parent, batches), parents.read(table.parent)
+    if table.types[key] != table.parent.types[key]:
+        return history
+    lacking = materialize(keep_unmatched(rows.select(key, "batch").distinct(), recent, [key, "batch"]).select(key))
+    if lacking.count() > MAX_BROADCAST_KEYS:
+        return history
+    return recent.unionByName(history.join(F.broadcast(lacking), key, "left_semi"))
+
+
 class SilverJob:
     """The cleaning of one table.
 
@@ -65,7 +81,7 @@ class SilverJob:
                 is de-duplicated as a whole is always one job.
         """
         if self.table.parent is not None:
-            self._reopen_batches_with_found_parents()
+            self._follow_parents()
         ledger = self.silver.ledger(self.table)
         loaded = self.bronze.versions(self.table)
         pending = ledger.pending({batch: version for batch, version in loaded.items() if batch not in skip})
@@ -86,7 +102,7 @@ class SilverJob:
 
     def write_orphans(self) -> None:
         """Write only the orphans anew, for all batches, to review them before anything is refined."""
-        self._reopen_batches_with_found_parents()
+        self._follow_parents()
         batches = self.bronze.versions(self.table)
         orphans = self._checked(self._kept(batches), self._parent_rows()).where(is_orphan())
         self.silver.orphans(self.table).replace(by_folder(orphans, "batch"), batches)
@@ -103,26 +119,34 @@ class SilverJob:
         return None if self.table.parent is None else self.parents.read(self.table.parent, batches)
 
     def _parents_of(self, batches: Collection[str]) -> DataFrame:
-        """The parent rows that decide on some batches, found without shuffling the parents' history.
+        return deciding_parents(self.bronze.read(self.table, batches), self.table, self.parents, batches)
 
-        Most rows come in the same batch as their parent. The history is scanned for the others.
-        """
-        key = self.table.parent.key
-        recent, history = self._parent_rows(batches), self._parent_rows()
-        named = self.bronze.read(self.table, batches).select(key, "batch").distinct()
-        lacking = keep_unmatched(named, recent, [key, "batch"]).select(key)
-        if lacking.count() > MAX_BROADCAST_KEYS:
-            return history
-        return recent.unionByName(history.join(F.broadcast(lacking), key, "left_semi"))
-
-    def _reopen_batches_with_found_parents(self) -> None:
-        """Hold the stored orphans against those parent batches only that are new since the last run."""
+    def _follow_parents(self) -> None:
+        """Reopen the finished batches in which a row has gained or lost its parent since the last run."""
         ledger, seen = self.silver.ledger(self.table), self.silver.parents_seen(self.table)
-        unseen = seen.pending(self.parents.versions(self.table.parent))
-        finished = ledger.versions()
+        unseen, finished = seen.pending(self.parents.versions(self.table.parent)), ledger.versions()
         if unseen and finished:
-            orphans = self.silver.orphans(self.table).read(finished).withColumnRenamed("reason", "stored_reason")
-            reason = F.col("reason")
-            unchanged = reason.eqNullSafe(UNKNOWN_PARENT) | reason.eqNullSafe(F.col("stored_reason"))
-            ledger.reopen(partition_values(self._checked(orphans, self._parent_rows(unseen)).where(~unchanged)))
+            ledger.reopen(self._batches_with_found_parents(finished, unseen))
+
+        # Bronze notes when keys leave it. Of other sources it is only known that a batch has changed.
+        losses, last_loss = self.silver.losses_seen(self.table), None
+        may_have_lost = bool(unseen.keys() & seen.versions().keys())
+        if isinstance(self.parents, BronzeLayer):
+            last_loss = self.parents.last_loss(self.table.parent)
+            may_have_lost = last_loss != losses.load().get("token")
+        if may_have_lost:
+            ledger.reopen(self._batches_with_lost_parents())
+            losses.update({"token": last_loss})
         seen.record(unseen)
+
+    def _batches_with_found_parents(self, finished: Versions, parent_batches: Versions) -> list[str]:
+        """Hold the stored orphans against some parent batches only."""
+        orphans = self.silver.orphans(self.table).read(finished).withColumnRenamed("reason", "stored_reason")
+        reason = F.col("reason")
+        unchanged = reason.eqNullSafe(UNKNOWN_PARENT) | reason.eqNullSafe(F.col("stored_reason"))
+        return partition_values(self._checked(orphans, self._parent_rows(parent_batches)).where(~unchanged))
+
+    def _batches_with_lost_parents(self) -> list[str]:
+        quarantined = self.silver.quarantine(self.table).read().drop("reason")
+        accepted = self.silver.read(self.table).unionByName(quarantined)
+        return partition_values(self._checked(accepted, self._parent_rows()).where(is_orphan()))

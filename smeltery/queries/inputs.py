@@ -5,20 +5,24 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.audits.funnel import Cleaned
+from smeltery.audits.lake import plain_listing
 from smeltery.locations import Location
 from smeltery.operators.cleaning import silver_rows
+from smeltery.operators.retyping import for_sales
 from smeltery.operators.sales import ALL_DETAILS, facts_from_bronze, lines_from_bronze, sales_lines, totals_from_bronze
 from smeltery.plans.lake import Lake
-from smeltery.runtime import scratch_folder
+from smeltery.runtime import scratch_folder, small_frame
 from smeltery.settings import TRADING_STATES, GoldRules, SettingsError
 from smeltery.sources.base import BatchSource
 from smeltery.sources.csv_table import read_file_table
 from smeltery.sources.deliveries import ParquetDeliveries, read_delivered
 from smeltery.sources.listing import read_listing
-from smeltery.tables import TABLES, Frames, Table
+from smeltery.tables import ORDERS, TABLES, Frames, Table
 
 CSV_FILE_TABLE = "raw_csv_files.parquet"
 OBJECT_LISTING = "bucket_objects.parquet"
@@ -72,6 +76,14 @@ class Inputs(ABC):
     def csv_files(self) -> DataFrame:
         """The delivered CSV files, one per row."""
 
+    @abstractmethod
+    def cleaned(self) -> Cleaned:
+        """Silver and its rejected orders, for the audits of the way to gold."""
+
+    @abstractmethod
+    def listing(self) -> DataFrame:
+        """The objects in the store, one per row."""
+
 
 class LakeInputs(Inputs):
     """A lake. Each stage is read from its stored layer, so nothing is cleaned a second time."""
@@ -85,7 +97,19 @@ class LakeInputs(Inputs):
         return self.source.read(self.lake.tables[table.name])
 
     def silver(self, table: Table) -> DataFrame:
-        return self.lake.silver.read(self.lake.tables[table.name])
+        declared = self.lake.tables[table.name]
+        return for_sales(self.lake.silver.read(declared), declared, self.lake.settings.tables)
+
+    def cleaned(self) -> Cleaned:
+        silver, orders = self.lake.silver, self.lake.tables[ORDERS.name]
+        refined = [[batch] for table in TABLES for batch in silver.versions(table)]
+        orphans = for_sales(silver.orphans(orders).read(silver.versions(orders)), orders, self.lake.settings.tables)
+        return Cleaned.stored(small_frame(self.lake.spark, {"batch": "string"}, refined), self.all_silver(), orphans)
+
+    def listing(self) -> DataFrame:
+        if self.lake.settings.raw_format != "csv":
+            raise SettingsError("this query needs a folder of tables, or a lake that is fed from CSV folders")
+        return plain_listing(self.lake)
 
     def lines(self, details: Collection[Table] = ALL_DETAILS) -> DataFrame:
         return sales_lines(self.all_silver(), details)
@@ -115,9 +139,11 @@ class FolderInputs(Inputs):
         return read_delivered(self.spark, self.folder, table)
 
     def listing(self) -> DataFrame:
-        """The objects in the store, one per row."""
         return read_listing(self.spark, f"{self.folder}/{OBJECT_LISTING}")
 
+    def cleaned(self) -> Cleaned:
+        return Cleaned.derived(self.all_bronze())
+
     def silver(self, table: Table) -> DataFrame:
         return silver_rows(self.all_bronze([table, table.parent] if table.parent else [table]), table)
 
@@ -133,13 +159,13 @@ class FolderInputs(Inputs):
     def csv_files(self) -> DataFrame:
         return read_file_table(self.spark, f"{self.folder}/{CSV_FILE_TABLE}")
 
-    def new_lake(self, *, from_csv: bool = False, with_bronze: bool = False, replay_daily: bool = False) -> Lake:
+    def new_lake(self, *, from_csv: bool = False, with_bronze: bool = False, **more: Any) -> Lake:
         """Write a settings file for empty layers in a scratch folder, and open it.
 
         Args:
             from_csv: Feed the lake from the stores' CSV files instead of the typed deliveries.
             with_bronze: Store a bronze layer. Otherwise the deliveries themselves serve as one.
-            replay_daily: Clean as if there had been one run per day.
+            more: Further entries for the file. Those for a layer are added to its section.
         """
         root = scratch_folder(self.spark)
         typed = {"raw_path": self.folder, "format": "parquet"}
@@ -147,11 +173,13 @@ class FolderInputs(Inputs):
         document = {
             "raw": csv if from_csv else typed,
             "bronze": {"bronze_path": f"{root}/Bronze" if with_bronze else None},
-            "silver": {"silver_path": f"{root}/Silver", "replay_daily": replay_daily},
+            "silver": {"silver_path": f"{root}/Silver"},
             "gold": {"gold_path": f"{root}/Gold"},
             "expected_states": self.rules.expected_states,
             "default_state": self.rules.default_state,
         }
+        for name, value in more.items():
+            document[name] = document[name] | value if isinstance(document.get(name), dict) else value
         settings_file = Location(self.spark, root) / "settings.json"
         settings_file.write_text(json.dumps(document, indent=2))
         return Lake.from_file(self.spark, settings_file.uri)

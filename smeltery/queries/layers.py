@@ -1,5 +1,7 @@
 """The layer jobs, run on the typed deliveries, and the rows that they work with."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.audits.layers import bronze_contents, early_arrivals, row_fates, stored_orphans
@@ -70,7 +72,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill silver as daily runs would have left it, and count rows that came before their parent."""
-    lake = FolderInputs(spark, data_dir).new_lake(replay_daily=True)
+    lake = FolderInputs(spark, data_dir).new_lake(silver={"replay_daily": True})
     lake.refine_silver([ORDERS, ITEMS])
     return early_arrivals(lake.raw, lake.silver)
 
@@ -110,6 +112,14 @@ def fact_sales_across_batches(spark: SparkSession, data: str) -> DataFrame:
     return facts_across_batches(inputs.all_bronze(), inputs.rules.default_state)
 
 
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sold lines as a star schema, half of the batches at a time, and join them to their dimensions."""
+    lake = FolderInputs(spark, data_dir).new_lake(gold={"star_schema": True})
+    lake.refine_silver()
+    lake.star.catch_up(lake.silver, step_size=math.ceil(len(lake.star.pending(lake.silver)) / 2))
+    return lake.star.read()
+
+
 def _refined(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     lake = FolderInputs(spark, data_dir).new_lake()
     lake.refine_silver([table])

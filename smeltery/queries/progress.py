@@ -8,48 +8,50 @@ from smeltery.functions.stamps import is_late
 from smeltery.plans.bronze import load_table
 from smeltery.plans.gold import CleanedOnRead, GoldJob
 from smeltery.plans.silver import SilverJob
-from smeltery.queries.inputs import FolderInputs
+from smeltery.queries.inputs import FolderInputs, open_inputs
 from smeltery.runtime import partition_values, scratch_folder
-from smeltery.settings import TRADING_STATES, SilverRules
+from smeltery.settings import DEFAULT_EXPECTED_STATES, TRADING_STATES, SilverRules
 from smeltery.sinks.layers import BronzeLayer, GoldLayer, SilverLayer
 from smeltery.sources.deliveries import FrameSource
 from smeltery.sources.listing import BRONZE, SILVER
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS
 
 
-def discover_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_batches(spark: SparkSession, data: str) -> DataFrame:
     """The batch folders of every layer and table, with their size and last change."""
-    return folders.batch_folders(FolderInputs(spark, data_dir).listing())
+    return folders.batch_folders(open_inputs(spark, data).listing())
 
 
-def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_batches(spark: SparkSession, data: str) -> DataFrame:
     """The batches that bronze and silver still have to process."""
-    return folders.pending_folders(FolderInputs(spark, data_dir).listing())
+    return folders.pending_folders(open_inputs(spark, data).listing())
 
 
-def pending_gold_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_gold_dates(spark: SparkSession, data: str) -> DataFrame:
     """The batches whose gold output is missing for some state in which the shop trades."""
-    return folders.incomplete_gold(FolderInputs(spark, data_dir).listing(), TRADING_STATES)
+    inputs = open_inputs(spark, data)
+    return folders.incomplete_gold(inputs.listing(), inputs.rules.expected_states or DEFAULT_EXPECTED_STATES)
 
 
-def unfinished_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unfinished_writes(spark: SparkSession, data: str) -> DataFrame:
     """The output folders that hold objects although their write never finished."""
-    return folders.unfinished_folders(FolderInputs(spark, data_dir).listing())
+    return folders.unfinished_folders(open_inputs(spark, data).listing())
 
 
-def late_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_raw_files(spark: SparkSession, data: str) -> DataFrame:
     """The files that landed after their batch was copied to bronze."""
-    return folders.late_files(FolderInputs(spark, data_dir).listing())
+    return folders.late_files(open_inputs(spark, data).listing())
 
 
-def batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each delivered batch reached each layer, and how long it took to get to gold."""
-    return folders.layer_times(FolderInputs(spark, data_dir).listing())
+def batch_latency(spark: SparkSession, data: str) -> DataFrame:
+    """When each layer had finished each delivered batch, and how long it took to get to gold."""
+    inputs = open_inputs(spark, data)
+    return folders.layer_times(inputs.listing(), inputs.rules.expected_states)
 
 
-def small_file_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def small_file_folders(spark: SparkSession, data: str) -> DataFrame:
     """The output folders whose data is split into far more files than its size calls for."""
-    return folders.fragmented_folders(FolderInputs(spark, data_dir).listing())
+    return folders.fragmented_folders(open_inputs(spark, data).listing())
 
 
 def bronze_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +80,15 @@ def gold_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = FolderInputs(spark, data_dir)
     incomplete = partition_values(folders.incomplete_gold(inputs.listing(), TRADING_STATES))
     gold = GoldLayer(spark, scratch_folder(spark))
-    GoldJob(CleanedOnRead(inputs.source), gold, inputs.rules).run(only=incomplete)
+    GoldJob(CleanedOnRead(inputs.source, gold), gold, inputs.rules).run(only=incomplete)
     return gold.read()
 
 
 def gold_late_file_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold as it stood before the late files, take them in, and list the restated facts."""
-    delivered = FolderInputs(spark, data_dir).all_bronze()
+    inputs = FolderInputs(spark, data_dir)
+    delivered = inputs.all_bronze()
     on_time = {table: rows.where(~is_late(F.col("timestamp"), F.col("batch"))) for table, rows in delivered.items()}
     gold = GoldLayer(spark, scratch_folder(spark))
-    GoldJob(CleanedOnRead(FrameSource(on_time)), gold).run()
-    return GoldJob(CleanedOnRead(FrameSource(delivered)), gold).restate()
+    GoldJob(CleanedOnRead(FrameSource(on_time), gold), gold, inputs.rules).run()
+    return GoldJob(CleanedOnRead(FrameSource(delivered), gold), gold, inputs.rules).restate()

@@ -17,6 +17,13 @@ def expected_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.resolve_states(inputs.silver(CUSTOMERS), pending)
 
 
+def gold_state_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold without a list of states, and tell per batch which of those it came to expect have sales."""
+    lake = FolderInputs(spark, data_dir).new_lake(expected_states=[], gold={"record_completeness": True})
+    lake.run()
+    return lake.gold.completeness.read()
+
+
 def unexpected_states(spark: SparkSession, data: str) -> DataFrame:
     """The customer states outside the expected ones, and how widely they occur."""
     inputs = open_inputs(spark, data)
@@ -31,17 +38,17 @@ def missing_state_audit(spark: SparkSession, data: str) -> DataFrame:
 
 def gold_run_audit(spark: SparkSession, data: str) -> DataFrame:
     """Per batch, the row counts at each stage from silver to the sales facts."""
-    return funnel.stage_counts(open_inputs(spark, data).all_bronze())
+    return funnel.stage_counts(open_inputs(spark, data).cleaned())
 
 
 def skipped_batches(spark: SparkSession, data: str) -> DataFrame:
     """The batches that give no sales facts, and why."""
-    return funnel.batches_without_facts(open_inputs(spark, data).all_bronze())
+    return funnel.batches_without_facts(open_inputs(spark, data).cleaned())
 
 
 def items_lost_before_gold(spark: SparkSession, data: str) -> DataFrame:
     """Per batch, the silver items that reach gold and the reasons why others do not."""
-    return funnel.item_outcomes(open_inputs(spark, data).all_bronze())
+    return funnel.item_outcomes(open_inputs(spark, data).cleaned())
 
 
 def overstated_sales(spark: SparkSession, data: str) -> DataFrame:

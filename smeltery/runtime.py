@@ -8,7 +8,7 @@ import threading
 import uuid
 import zipfile
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -16,7 +16,8 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.locations import NO_CHECKSUM_FILES, Location
 from smeltery.tables import ColumnTypes, ddl
@@ -156,6 +157,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def scan_task_bytes(spark: SparkSession) -> int:
+    """How many bytes of files the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def deal(rows: DataFrame, column: str, tasks: Mapping[str, range], draw: Column) -> DataFrame:
+    """Send each row to one of the ``tasks`` of its value in a column that names folders, by an integer ``draw``."""
+    types = {column: "string", "_first_task": "int", "_n_tasks": "int"}
+    shares = small_frame(rows.sparkSession, types, [(value, span.start, len(span)) for value, span in tasks.items()])
+    placed = rows.join(F.broadcast(shares), column)
+    task = (F.col("_first_task") + F.pmod(draw, "_n_tasks")).cast("int")
+    return placed.repartitionById(max((span.stop for span in tasks.values()), default=1), task).select(*rows.columns)
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal rows over all shuffle partitions ahead of a step that multiplies them.
 

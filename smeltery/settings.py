@@ -10,7 +10,8 @@ from typing import Any, TypeVar
 from pyspark.sql import SparkSession
 
 from smeltery.locations import Location
-from smeltery.tables import TABLE_NAMES, ColumnTypes, Table, declare_tables
+from smeltery.operators.retyping import mixed_keys
+from smeltery.tables import EXTRA_COLUMN, TABLE_NAMES, ColumnTypes, Table, declare_tables
 
 # The folder for sales without a state, the states assumed when nothing else is known, and the
 # states in which the shop trades.
@@ -21,7 +22,7 @@ TRADING_STATES = ("CA", "FL", "GA", "IL", "MA", "NC", "NY", "OH", "TX", "WA")
 RAW_FORMATS = ("csv", "csv_table", "parquet")
 LAYER_FORMATS = ("parquet", "csv")
 
-_RESERVED_COLUMNS = ("arrival", "batch", "file_name", "place", "reason", "table", "timestamp")
+_RESERVED_COLUMNS = ("arrival", "batch", EXTRA_COLUMN, "file_name", "place", "reason", "table", "timestamp")
 
 Rules = TypeVar("Rules")
 
@@ -38,13 +39,15 @@ class BronzeRules:
         strict_columns: Fail on missing or extra columns instead of warning of them.
         drop_copies: Store exact copies of a row only once. Silver is the same either way.
         quarantine_bad_cells: Also keep the text of CSV records with a cell that does not fit its type.
-        keep_extra_values: Also keep the values of CSV columns that are not declared.
+        keep_extra_values: Also keep the values of CSV columns that are not declared, in a side table.
+        carry_extra_columns: Keep those values in each row itself, in bronze, silver and the quarantine.
     """
 
     strict_columns: bool = False
     drop_copies: bool = False
     quarantine_bad_cells: bool = False
     keep_extra_values: bool = False
+    carry_extra_columns: bool = False
 
 
 @dataclass(frozen=True)
@@ -68,12 +71,15 @@ class GoldRules:
     """How sales facts are routed and checked.
 
     Attributes:
-        expected_states: Facts of other states are reported, but still written. Empty: no check.
+        expected_states: Facts of other states are reported, but still written. Without a list, a run
+            expects the states of the customers in its batches.
         default_state: The state under which facts without one are filed.
+        record_completeness: Store for each batch which states have sales and which expected ones have none.
     """
 
     expected_states: tuple[str, ...] = ()
     default_state: str = DEFAULT_STATE
+    record_completeness: bool = False
 
 
 @dataclass(frozen=True)
@@ -92,6 +98,8 @@ class Settings:
         batches_per_step: How many batches a job commits at a time, so that a long backlog can be
             resumed after a failure. By default all.
         columns: By table name, the columns to add or to give another type.
+        compare_ids_as_text: Let an id have different types in different tables.
+        star_schema: Also keep the sold lines in gold as a star schema.
     """
 
     raw_path: str
@@ -105,6 +113,8 @@ class Settings:
     layer_format: str = "parquet"
     batches_per_step: int | None = None
     columns: Mapping[str, ColumnTypes] = field(default_factory=dict)
+    compare_ids_as_text: bool = False
+    star_schema: bool = False
     bronze_rules: BronzeRules = BronzeRules()
     silver_rules: SilverRules = SilverRules()
     gold_rules: GoldRules = GoldRules()
@@ -117,13 +127,15 @@ class Settings:
         step_size = self.batches_per_step
         if step_size is not None and not (isinstance(step_size, int) and step_size > 0):
             raise SettingsError("batches_per_step must be a positive whole number")
+        if self.bronze_rules.carry_extra_columns and (self.raw_format == "parquet" or self.layer_format == "csv"):
+            raise SettingsError("carry_extra_columns needs deliveries in CSV and layers in Parquet")
         self._check_paths()
         self._check_columns()
 
     @property
     def tables(self) -> tuple[Table, ...]:
         """The four tables with the columns that these settings give them."""
-        return declare_tables(self.columns)
+        return declare_tables(self.columns, self.bronze_rules.carry_extra_columns)
 
     @classmethod
     def from_dict(cls, document: Mapping[str, Any]) -> Settings:
@@ -146,9 +158,15 @@ class Settings:
             layer_format=document.get("layer_format", "parquet"),
             batches_per_step=document.get("batches_per_step"),
             columns={name: _section(columns, name) for name in columns},
+            compare_ids_as_text=_switch(document, "compare_ids_as_text"),
+            star_schema=_switch(gold, "star_schema"),
             bronze_rules=_switches(BronzeRules, bronze),
             silver_rules=_switches(SilverRules, silver),
-            gold_rules=GoldRules(tuple(sorted(set(states))), document.get("default_state") or DEFAULT_STATE),
+            gold_rules=GoldRules(
+                tuple(sorted(set(states))),
+                document.get("default_state") or DEFAULT_STATE,
+                _switch(gold, "record_completeness"),
+            ),
         )
 
     @classmethod
@@ -178,10 +196,8 @@ class Settings:
             for name in types:
                 if not name.isidentifier() or name.lower() in _RESERVED_COLUMNS:
                     raise SettingsError(f"{name!r} cannot be the name of a column")
-        tables = self.tables
-        for key in (table.key for table in tables):
-            if len({table.types[key] for table in tables if key in table.types}) > 1:
-                raise SettingsError(f"{key} must have the same type in every table")
+        if (mixed := mixed_keys(self.tables)) and not self.compare_ids_as_text:
+            raise SettingsError(f"{mixed[0]} must have the same type in every table, unless compare_ids_as_text is set")
 
 
 def _section(document: Mapping[str, Any], name: str) -> Mapping[str, Any]:

@@ -9,15 +9,16 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.locations import NO_CHECKSUM_FILES, Location
+from smeltery.locations import Location
 from smeltery.operators.sales import FACT_TYPES
 from smeltery.runtime import map_concurrently, small_file_settings, small_frame
 from smeltery.sinks.formats import CSV
 from smeltery.sinks.ledger import Ledger
-from smeltery.sinks.partitioned import by_folder, folder_value, write_folders
+from smeltery.sinks.partitioned import SUPERSEDED, PartitionedTable, by_folder, folder_value, new_change, write_folders
 from smeltery.tables import FACT_TABLE, ColumnTypes, ddl
 
 _FOLDER_COLUMNS = ("state", "batch")
+_FORMER_LEVELS = ("change", *_FOLDER_COLUMNS)
 _EMPTY_NAME = "%"
 _HIDES_A_FOLDER = re.compile(r"^[._]|\.(?=_COPYING_$)")
 
@@ -36,20 +37,26 @@ class CsvExport:
         self.ledger = Ledger(self.location)
         self.types = types
         self.file_types = {name: sql_type for name, sql_type in types.items() if name not in _FOLDER_COLUMNS}
+        former = (Location(spark, root) / SUPERSEDED / FACT_TABLE).uri
+        self.superseded = PartitionedTable(spark, former, {**types, "change": "string"}, _FORMER_LEVELS, CSV)
 
     def write(self, facts: DataFrame, batches: Collection[str] | None = None) -> None:
         """Make ``facts`` the whole content of the given batches, by default of those they are in.
 
         Spark can only name folders ``state=CA``. So one job writes all of them to a staging folder,
-        and they are then renamed into place. A folder that is already published is overwritten
-        instead, with just a header if it no longer has facts.
+        and they are then renamed into place. What was published for these batches becomes
+        :attr:`superseded`, so a state that no longer has facts has no folder.
         """
         with self.location.staging_folder() as staging:
             write_folders(by_folder(facts.select(*self.types), *_FOLDER_COLUMNS), staging.uri, _FOLDER_COLUMNS, CSV)
             staged = {name: _by_published_name(state) for name, state in _by_published_name(staging).items()}
             names = set().union(*staged.values()) if batches is None else set(map(folder_name, batches))
-            states = staged.keys() | {folder.name for folder in self.location.children()}
-            map_concurrently(self.spark, lambda state: self._publish(state, staged.get(state, {}), names), states)
+            change = self.superseded.location / new_change()
+
+            def publish(state: str) -> None:
+                _swap(self.location / state, staged.get(state, {}), names, change / _former_name("state", state))
+
+            map_concurrently(self.spark, publish, staged.keys() | {folder.name for folder in self.location.children()})
 
     def announce(self, batches: Collection[str]) -> None:
         """Put a ``_SUCCESS`` marker into every folder of written batches, for readers that wait for one."""
@@ -66,23 +73,32 @@ class CsvExport:
         """The published facts. CSV cannot tell empty text from null, so both come back as null."""
         if not self.location.children():
             return small_frame(self.spark, self.types)
-        return self._read_files(f"{self.location.uri}/[^_]*/*").select(
-            *self.file_types, _value_of_folder(-3).alias("state"), _value_of_folder(-2).alias("batch")
-        )
-
-    def _publish(self, state: str, staged: dict[str, Location], batches: set[str]) -> None:
-        folder = self.location / state
-        folder.make_folder()
-        published = batches.intersection(child.name for child in folder.children())
-        for batch in staged.keys() - published:
-            staged[batch].move_to(folder / batch)
-        for batch in published:
-            rows = self._read_files(staged[batch].uri) if batch in staged else small_frame(self.spark, self.file_types)
-            rows.write.options(**NO_CHECKSUM_FILES).save((folder / batch).uri, mode="overwrite", **CSV)
-
-    def _read_files(self, folders: str) -> DataFrame:
         with small_file_settings(self.spark):
-            return self.spark.read.load(folders, schema=ddl(self.file_types), recursiveFileLookup=True, **CSV)
+            folders = f"{self.location.uri}/[^_]*/*"
+            rows = self.spark.read.load(folders, schema=ddl(self.file_types), recursiveFileLookup=True, **CSV)
+        return rows.select(*self.file_types, _value_of_folder(-3).alias("state"), _value_of_folder(-2).alias("batch"))
+
+
+def _swap(state: Location, staged: dict[str, Location], batches: set[str], former: Location) -> None:
+    """Move a state's folders of some batches to ``former``, and the staged ones into their place."""
+    published = {folder.name for folder in state.children()}
+    replaced = published & batches
+    if replaced:
+        former.make_folder()
+    if staged:
+        state.make_folder()
+    for batch in replaced | staged.keys():
+        if batch in replaced:
+            (state / batch).move_to(former / _former_name("batch", batch))
+        if batch in staged:
+            staged[batch].move_to(state / batch)
+    if replaced and replaced == published and not staged:
+        state.move_to(former / "_emptied")
+
+
+def _former_name(column: str, published: str) -> str:
+    """The name under which Spark finds a published folder as a partition."""
+    return f"{column}={quote(published, safe='')}"
 
 
 def _by_published_name(staged: Location) -> dict[str, Location]:

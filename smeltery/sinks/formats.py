@@ -20,3 +20,6 @@ CSV: Options = {
 }
 
 FORMATS = {"parquet": PARQUET, "csv": CSV}
+
+# What Spark's binaryFile source gives. A file is opened only if its content is asked for.
+BINARY_FILE_TYPES = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}

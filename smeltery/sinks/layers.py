@@ -3,24 +3,41 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.money import TOTAL_TYPE
 from smeltery.locations import Location
 from smeltery.operators.cleaning import is_orphan
+from smeltery.operators.erasure import without_details
+from smeltery.operators.joins import keep_unmatched
 from smeltery.operators.sales import FACT_TYPES
+from smeltery.runtime import materialize, partition_values
 from smeltery.settings import SettingsError
 from smeltery.sinks.formats import PARQUET, Options
 from smeltery.sinks.ledger import Ledger, ProgressFile
-from smeltery.sinks.partitioned import PartitionedTable, by_folder, write_folders
+from smeltery.sinks.partitioned import TARGET_FILE_BYTES, PartitionedTable, by_folder, write_folders
+from smeltery.sources.base import among
 from smeltery.sources.csv_records import BAD_RECORD_TYPES, EXTRA_VALUE_TYPES
-from smeltery.tables import FACT_TABLE, ColumnTypes, Table, Versions
+from smeltery.tables import CUSTOMERS, FACT_TABLE, TABLES, ColumnTypes, Table, Versions
 
 log = logging.getLogger(__name__)
 
 BATCH_JOB = "the batch job"
+COMPLETENESS_TYPES = {
+    "batch": "string",
+    "state": "string",
+    "expected": "boolean",
+    "status": "string",
+    "n_orders": "bigint",
+    "revenue": TOTAL_TYPE,
+}
 
 
 class Layer:
@@ -39,9 +56,9 @@ class Layer:
         """The table's progress."""
         return Ledger(self._folder(table.name))
 
-    def versions(self, table: Table) -> Versions:
-        """The table's complete batches."""
-        return self.ledger(table).versions()
+    def versions(self, table: Table, batches: Collection[str] | None = None) -> Versions:
+        """The table's complete batches, optionally among some only."""
+        return among(self.ledger(table).versions(), batches)
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """The table's rows, optionally of some batches only. Unfinished batches are left out."""
@@ -61,15 +78,71 @@ class BronzeLayer(Layer):
     appends to them.
     """
 
-    def append(self, table: Table, rows: DataFrame, arrival: int) -> None:
-        """Add a micro-batch to its batches, in subfolders of its own so that a replay doubles nothing."""
-        types = {**table.stamped_types, "arrival": "bigint"}
-        folder = self._folder(table.name).uri
-        arrivals = PartitionedTable(self.spark, folder, types, ("batch", "arrival"), self.file_format)
+    def append(self, table: Table, rows: DataFrame, arrival: int) -> bool:
+        """Add a numbered micro-batch to its batches, unless it is in already, and tell whether it was added.
+
+        Each row is stored with that number, so that those of an append that was cut off can be taken out.
+        """
+        if arrival <= self._arrivals(table).load().get("finished", -1):
+            return False
+        self.settle(table)
+        self._arrivals(table).update({"unfinished": arrival})
         written = Observation()
-        counted = rows.observe(written, F.collect_set("batch").alias("batches"))
-        arrivals.write(counted.withColumn("arrival", F.lit(arrival)))
+        counted = self.admitted(rows, table).observe(written, F.collect_set("batch").alias("batches"))
+        self._with_arrivals(table).append(counted.withColumn("arrival", F.lit(arrival).cast("bigint")))
         self.ledger(table).record(dict.fromkeys(written.get["batches"], f"arrival {arrival}"))
+        self._arrivals(table).update({"finished": arrival, "unfinished": None})
+        return True
+
+    def settle(self, table: Table) -> None:
+        """Take out the rows of an append that was cut off. The stream will bring them again."""
+        if (arrival := self._arrivals(table).load().get("unfinished")) is not None:
+            stored, is_left_over = self._with_arrivals(table), F.col("arrival").eqNullSafe(arrival)
+            stored.rewrite(partition_values(stored.read().where(is_left_over)), lambda rows: rows.where(~is_left_over))
+            self._arrivals(table).update({"unfinished": None})
+
+    def compact(self, table: Table, file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Merge the small files of each batch, and return the batches. No row and no version changes."""
+        self.settle(table)
+        return self.stored(table).compact(file_bytes)
+
+    def admitted(self, rows: DataFrame, table: Table) -> DataFrame:
+        """Delivered rows or CSV records, without recalled files and without details that were erased."""
+        rows = rows.where(~self.is_recalled())
+        if table == CUSTOMERS and self.erased(table).parts():
+            return by_folder(without_details(rows, self.erased(table).read(), table), "batch")
+        return rows
+
+    def recall(self, stamps: Collection[str]) -> None:
+        """Admit no more files whose stamp starts with one of ``stamps``."""
+        self._recalled().update(dict.fromkeys(stamps, True))
+
+    def is_recalled(self) -> Column:
+        """Whether a row comes from a recalled file."""
+        return reduce(or_, map(F.col("timestamp").startswith, self._recalled().load()), F.lit(False))
+
+    def erased(self, table: Table) -> PartitionedTable:
+        """The keys whose details were erased, each with the batches that held it at the time."""
+        types = {table.key: table.types[table.key], "batch": "string"}
+        return PartitionedTable(self.spark, self._folder(f"{table.name}_erased").uri, types)
+
+    def last_loss(self, table: Table) -> str | None:
+        """A token that changes whenever keys may have left the table, which can orphan rows of other tables."""
+        return self._losses(table).load().get("token")
+
+    @contextmanager
+    def noting_lost_keys(self, table: Table, batches: Collection[str]) -> Iterator[None]:
+        """For a block that replaces batches. A loss is noted first, and withdrawn if every key has stayed."""
+        stored, before = self.stored(table), self.last_loss(table)
+        replaced = stored.parts().intersection(batches)
+        if not replaced or all(other.parent != table for other in TABLES):
+            yield
+            return
+        keys = materialize(stored.read(replaced).select(table.key).dropna())
+        self._losses(table).update({"token": uuid.uuid4().hex})
+        yield
+        if keep_unmatched(keys, stored.read(batches), [table.key]).isEmpty():
+            self._losses(table).update({"token": before})
 
     def feeder(self, table: Table) -> str | None:
         """Who has claimed a table, if anyone."""
@@ -92,6 +165,18 @@ class BronzeLayer(Layer):
     def _claim_file(self, table: Table) -> ProgressFile:
         return ProgressFile(self._folder(table.name), "_feeder")
 
+    def _arrivals(self, table: Table) -> ProgressFile:
+        return ProgressFile(self._folder(table.name), "_arrivals")
+
+    def _losses(self, table: Table) -> ProgressFile:
+        return ProgressFile(self._folder(table.name), "_losses")
+
+    def _recalled(self) -> ProgressFile:
+        return ProgressFile(self.root, "_recalled")
+
+    def _with_arrivals(self, table: Table) -> PartitionedTable:
+        return self._files(table.name, {**table.stamped_types, "arrival": "bigint"})
+
 
 class SilverLayer(Layer):
     """Cleaned rows, and in tables beside them the rejected ones.
@@ -115,20 +200,30 @@ class SilverLayer(Layer):
         """The batches of the parent table against which the orphans have been checked."""
         return Ledger(self.orphans(table).location)
 
+    def losses_seen(self, table: Table) -> ProgressFile:
+        """The last loss of parent keys against which the accepted rows have been checked."""
+        return ProgressFile(self.orphans(table).location, "_losses")
+
     def replace(self, table: Table, checked: DataFrame, batches: Collection[str]) -> None:
         """Make ``checked`` the whole content of ``batches``, routing each row by its ``reason``."""
         suffix = F.when(F.col("reason").isNull(), "").when(is_orphan(), "_orphans").otherwise("_quarantine")
         rows = by_folder(checked, "batch") if len(batches) > 1 else checked
         routed = rows.select(*table.stamped_types, "reason", F.concat(F.lit(table.name), suffix).alias("table"))
-        fates = {"cleaned": F.col("reason").isNull(), "quarantined": ~is_orphan(), "orphaned": is_orphan()}
-        written, counts = Observation(), (F.count_if(applies).alias(fate) for fate, applies in fates.items())
-        with (
-            self.stored(table).replacing(batches),
-            self.quarantine(table).replacing(batches),
-            self.orphans(table).replacing(batches),
-        ):
-            write_folders(routed.observe(written, *counts), self.root.uri, ("table", "batch"), self.file_format)
-        log.info("%s: wrote %s", table.name, ", ".join(f"{count} {fate}" for fate, count in written.get.items()))
+        fates = {
+            "cleaned": (self.stored(table), F.col("reason").isNull()),
+            "quarantined": (self.quarantine(table), ~is_orphan()),
+            "orphaned": (self.orphans(table), is_orphan()),
+        }
+        written, measures = Observation(), []
+        for fate, (stored, applies) in fates.items():
+            stored.finish_rewrite()
+            filled = F.collect_set(F.when(applies, F.col("batch")))
+            measures += [F.count_if(applies).alias(fate), filled.alias(f"{fate}_batches")]
+        write_folders(routed.observe(written, *measures), self.root.uri, ("table", "batch"), self.file_format)
+        seen = written.get
+        for fate, (stored, _) in fates.items():
+            stored.set_aside(set(batches).difference(seen[f"{fate}_batches"]), keep=())
+        log.info("%s: wrote %s", table.name, ", ".join(f"{seen[fate]} {fate}" for fate in fates))
 
     def _checked(self, name: str, table: Table) -> PartitionedTable:
         return self._files(name, {**table.stamped_types, "reason": "string"})
@@ -138,7 +233,8 @@ class GoldLayer:
     """Sales facts under ``<root>/table=fact_sales/batch=<batch>/state=<state>/``.
 
     The batch is the outer level because it is the unit of work: a run lists and replaces only its
-    own batches' folders. Readers can prune by either column.
+    own batches' folders. Readers can prune by either column. Beside the facts, ``completeness`` can say
+    of each batch which states have sales and which expected ones have none.
     """
 
     def __init__(self, spark: SparkSession, root: str, types: ColumnTypes = FACT_TYPES) -> None:
@@ -146,6 +242,7 @@ class GoldLayer:
         folder = Location(spark, root) / f"table={FACT_TABLE}"
         self.stored = PartitionedTable(spark, folder.uri, types, ("batch", "state"))
         self.ledger = Ledger(folder)
+        self.completeness = PartitionedTable(spark, f"{folder.uri}_completeness", COMPLETENESS_TYPES)
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """The facts, optionally of some batches only. Unfinished batches are left out."""

@@ -1,21 +1,34 @@
-"""A stored table whose folders are read and replaced one partition at a time."""
+"""A stored table whose folders are read and replaced one partition at a time.
+
+Old rows go only by being overwritten with new ones. A folder that gets no new rows is not deleted but
+moved to the table's hidden ``_superseded`` folder, where it stays until its owner clears it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
-from posixpath import dirname
+import math
+import uuid
+from collections.abc import Callable, Collection, Iterable, Sequence
+from itertools import accumulate, pairwise
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.locations import NO_CHECKSUM_FILES, Location
-from smeltery.runtime import map_concurrently, session_default, small_file_settings, small_frame
-from smeltery.sinks.formats import PARQUET, Options
+from smeltery.runtime import deal, map_concurrently, session_default, small_file_settings, small_frame
+from smeltery.sinks.formats import BINARY_FILE_TYPES, PARQUET, Options
+from smeltery.sinks.ledger import ProgressFile
 from smeltery.tables import ColumnTypes, ddl
 
+SUPERSEDED = "_superseded"
+TARGET_FILE_BYTES = 128 * 1024**2
+
 _EMPTY_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+Change = Callable[[DataFrame], DataFrame]
+"""Gives the rows that are to take the place of some stored ones."""
+
 
 def folder_value(folder: Location) -> str:
     """The value that a ``column=value`` folder written by Spark stands for."""
@@ -32,8 +45,15 @@ def by_folder(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
-def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: Options) -> None:
-    """Replace the folders into which ``rows`` fall and leave all others as they are."""
+def new_change() -> str:
+    """The name of a folder for what one write supersedes."""
+    return f"change={uuid.uuid4().hex}"
+
+
+def write_folders(
+    rows: DataFrame, path: str, partition_by: Sequence[str], file_format: Options, mode: str = "overwrite"
+) -> None:
+    """Replace the folders into which ``rows`` fall, or append to them, and leave all others as they are."""
     spark = rows.sparkSession
     writer = rows.write.partitionBy(*partition_by).options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
     # Creating a file costs the same however few rows go into it, so Spark is kept from handing
@@ -42,7 +62,7 @@ def write_folders(rows: DataFrame, path: str, partition_by: Sequence[str], file_
         session_default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"),
         small_file_settings(spark),
     ):
-        writer.save(path, mode="overwrite", **file_format)
+        writer.save(path, mode=mode, **file_format)
 
 
 class PartitionedTable:
@@ -65,38 +85,135 @@ class PartitionedTable:
         self.types = types
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
+        self._rewriting = ProgressFile(self.location, "_rewrite")
+
+    @property
+    def superseded(self) -> PartitionedTable:
+        """The rows of folders that were set aside, under the ``change`` that did so."""
+        types, partition_by = {**self.types, "change": "string"}, ("change", *self.partition_by)
+        return PartitionedTable(self.spark, (self.location / SUPERSEDED).uri, types, partition_by, self.file_format)
+
+    def parts(self) -> set[str]:
+        """The parts that have a folder."""
+        return set(map(folder_value, self._part_folders(None)))
 
     def read(self, parts: Collection[object] | None = None) -> DataFrame:
         """The rows of the given parts, or all rows. Folders of other parts are not even listed."""
-        folders = [folder.uri for folder in self._part_folders(parts)]
-        if not folders:
-            return small_frame(self.spark, self.types)
-        reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.location.uri)
-        with small_file_settings(self.spark):
-            return reader.load(folders, **self.file_format).selectExpr(*map(self._restored, self.types))
+        rewrite = self._rewriting.load()
+        if not (staged := set(rewrite.get("parts", ()))):
+            return self._scan(parts, self.types, self.file_format)
+        wanted = self.parts() | staged if parts is None else set(map(str, parts))
+        settled = self._scan(wanted - staged, self.types, self.file_format)
+        return settled.union(self._within(rewrite["staging"]).read(wanted & staged))
+
+    def file_sizes(self) -> DataFrame:
+        """Each part's ``n_files`` and ``n_bytes``, from the listing alone."""
+        types = {**BINARY_FILE_TYPES, **{name: self.types[name] for name in self.partition_by}}
+        files = self._scan(None, types, {"format": "binaryFile"})
+        return files.groupBy(self.partition_by[0]).agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
 
     def write(self, rows: DataFrame) -> None:
         """Replace the folders into which ``rows`` fall and leave all others as they are."""
-        write_folders(rows.select(*self.types), self.location.uri, self.partition_by, self.file_format)
+        self.finish_rewrite()
+        self._write(rows, "overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their folders."""
+        self.finish_rewrite()
+        self._write(rows, "append")
 
     def replace(self, rows: DataFrame, parts: Collection[object]) -> None:
         """Make ``rows`` the whole content of the given parts."""
-        with self.replacing(parts):
-            self.write(rows)
-
-    @contextmanager
-    def replacing(self, parts: Collection[object]) -> Iterator[None]:
-        """Make what a block writes the whole content of the given parts.
-
-        A folder of these parts that gets no new rows, such as a state that the batch's last order
-        has left, would keep its old ones. No two writes use the same file name, so such a folder is
-        known by its unchanged files. It is written anew without rows.
+        self.finish_rewrite()
+        self._replace(rows, parts)
+
+    def set_aside(self, parts: Collection[object], keep: Iterable[Sequence[str]]) -> None:
+        """Supersede the folders of some parts, except those whose partition values are in ``keep``."""
+        kept = {tuple(values[: depth + 1]) for values in keep for depth in range(len(values))}
+
+        def visit(folder: Location, above: tuple[str, ...], target: Location) -> None:
+            values = (*above, folder_value(folder))
+            if values not in kept:
+                target.make_folder()
+                folder.move_to(target / folder.name)
+            elif len(values) < len(self.partition_by):
+                for child in folder.children():
+                    visit(child, values, target / folder.name)
+
+        change = self.location / SUPERSEDED / new_change()
+        map_concurrently(self.spark, lambda folder: visit(folder, (), change), self._part_folders(parts))
+
+    def rewrite(self, parts: Collection[str], change: Change, file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Replace some parts with what ``change`` makes of their own rows.
+
+        The new rows are staged first and then written over the old ones. If that is cut off, reads are
+        served from the staged rows and the next write completes it, so nothing is lost or doubled.
         """
-        old_files = set(self.read(parts).inputFiles()) if self._part_folders(parts) else set()
-        yield
-        if old_files:
-            unchanged = old_files.intersection(self.read(parts).inputFiles())
-            map_concurrently(self.spark, self._write_without_rows, {unquote(dirname(uri)) for uri in unchanged})
+        self.finish_rewrite()
+        if not parts:
+            return
+        with self.location.staging_folder(outlives_failure=True) as staging:
+            self._within(staging.name).write(by_folder(change(self.read(parts)), *self.partition_by))
+            rewrite = {"staging": staging.name, "parts": sorted(parts), "file_bytes": file_bytes}
+            self._rewriting.update(rewrite)
+            self._write_staged(**rewrite)
+
+    def finish_rewrite(self) -> None:
+        """Complete a rewrite that was cut off, if there is one."""
+        rewrite = self._rewriting.load()
+        if rewrite.get("parts"):
+            self._write_staged(**rewrite)
+            (self.location / SUPERSEDED).make_folder()
+            (self.location / rewrite["staging"]).move_to(self.location / SUPERSEDED / new_change())
+
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Rewrite the parts that have more than one file per started ``file_bytes``, and return them."""
+        self.finish_rewrite()
+        compacted: set[str] = set()
+        # Merged files are smaller, so that a part may need fewer files than it seemed to at first.
+        while crowded := self.file_sizes().where(f"n_files > ceil(n_bytes / {file_bytes})").collect():
+            parts = [row[0] for row in crowded]
+            self.rewrite(parts, lambda rows: rows, file_bytes)
+            compacted.update(parts)
+        return sorted(compacted)
+
+    def _scan(self, parts: Collection[object] | None, types: ColumnTypes, file_format: Options) -> DataFrame:
+        folders = [folder.uri for folder in self._part_folders(parts)]
+        if not folders:
+            return small_frame(self.spark, types)
+        reader = self.spark.read.schema(ddl(types)).option("basePath", self.location.uri)
+        with small_file_settings(self.spark):
+            return reader.load(folders, **file_format).selectExpr(*map(self._restored, types))
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        write_folders(rows.select(*self.types), self.location.uri, self.partition_by, self.file_format, mode)
+
+    def _replace(self, rows: DataFrame, parts: Collection[object]) -> None:
+        if not self._part_folders(parts):
+            self._write(rows, "overwrite")
+            return
+        written = Observation()
+        folder = F.array(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by))
+        self._write(rows.observe(written, F.collect_set(folder).alias("folders")), "overwrite")
+        self.set_aside(parts, keep=written.get["folders"])
+
+    def _write_staged(self, staging: str, parts: Collection[str], file_bytes: int) -> None:
+        self._replace(self._within(staging)._in_files_of(file_bytes), parts)
+        self._rewriting.update({"parts": []})
+
+    def _in_files_of(self, file_bytes: int) -> DataFrame:
+        """All rows, with a task for each file that their part needs. Subfolders are left to adaptive execution."""
+        rows = self.read()
+        if len(self.partition_by) > 1:
+            return by_folder(rows, *self.partition_by)
+        needed = {part: math.ceil(n_bytes / file_bytes) for part, _, n_bytes in self.file_sizes().collect()}
+        spans = (range(*bounds) for bounds in pairwise(accumulate(needed.values(), initial=0)))
+        draw = F.xxhash64(*(name for name, sql_type in self.types.items() if not sql_type.startswith("map")))
+        return deal(rows, self.partition_by[0], dict(zip(needed, spans, strict=True)), draw)
+
+    def _within(self, folder: str) -> PartitionedTable:
+        path = (self.location / folder).uri
+        return PartitionedTable(self.spark, path, self.types, self.partition_by, self.file_format)
 
     def _part_folders(self, parts: Collection[object] | None) -> list[Location]:
         folders = [child for child in self.location.children() if child.name.startswith(f"{self.partition_by[0]}=")]
@@ -105,10 +222,6 @@ class PartitionedTable:
         wanted = set(map(str, parts))
         return [folder for folder in folders if folder_value(folder) in wanted]
 
-    def _write_without_rows(self, folder: str) -> None:
-        nothing = small_frame(self.spark, self.types).drop(*self.partition_by)
-        nothing.write.options(**NO_CHECKSUM_FILES).save(folder, mode="overwrite", **self.file_format)
-
     def _restored(self, column: str) -> str:
         """Partition values are never null here, but Spark reads an empty one back as null."""
         if column in self.partition_by and self.types[column] == "string":

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -19,20 +19,17 @@ class DriftError(ValueError):
 
 
 class Drift(NamedTuple):
-    """The declared columns that deliveries lack, and the undeclared ones that they carry."""
+    """The declared columns that deliveries lack, the undeclared ones they carry, and keys of another type."""
 
     missing: frozenset[str] = frozenset()
     extra: frozenset[str] = frozenset()
-
-    @classmethod
-    def of(cls, table: Table, headers: Collection[Collection[str]]) -> Drift:
-        """Compare headers with the table by exact name. ``timestamp`` is added on loading."""
-        declared = set(table.columns)
-        missing = frozenset(name for header in headers for name in declared.difference(header))
-        return cls(missing, frozenset().union(*headers) - declared - {"timestamp"})
+    n_unreadable_keys: int = 0
 
     def report(self, table: Table, strict: bool = False) -> None:
         """Warn of the findings, or if ``strict`` raise them. Missing columns are loaded as null."""
+        if self.n_unreadable_keys:
+            warning = "%s: %s is no %s in %d records, which are loaded without a key; the infer command proposes types"
+            log.warning(warning, table.name, table.key, table.types[table.key], self.n_unreadable_keys)
         findings = {"lack the columns": self.missing, "have the extra columns": self.extra}
         message = " and ".join(f"{finding} {sorted(names)}" for finding, names in findings.items() if names)
         if message and strict:
@@ -59,8 +56,8 @@ class Delivery(NamedTuple):
 class BatchSource(Protocol):
     """Deliveries or a stored layer."""
 
-    def versions(self, table: Table) -> Versions:
-        """The table's batches, each with a token that changes when its content does."""
+    def versions(self, table: Table, batches: Collection[str] | None = None) -> Versions:
+        """The table's batches, or those among the given ones, each with a token that changes with its content."""
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """The stamped rows of the given batches, or of all."""
@@ -70,7 +67,20 @@ class RawSource(BatchSource, Protocol):
     """Deliveries, whose columns may differ from the declared ones."""
 
     def open(self, table: Table, batches: Collection[str] | None = None) -> Delivery:
-        """The given batches, or all, with a check of their columns."""
+        """The given batches, or all, with a check of their columns. A batch's rows come together."""
+
+    def delivered_files(self, table: Table) -> DataFrame:
+        """The ``batch``, ``timestamp`` and ``n_rows`` of each file that has rows."""
+
+
+def among(versions: Versions, batches: Collection[str] | None) -> Versions:
+    """The versions of the given batches, or all of them."""
+    return versions if batches is None else {batch: versions[batch] for batch in versions.keys() & set(batches)}
+
+
+def combined_versions(inputs: Sequence[Versions]) -> Versions:
+    """For each batch of any of several tables, a version that changes when any of theirs does."""
+    return {batch: "; ".join(table.get(batch, "absent") for table in inputs) for batch in set().union(*inputs)}
 
 
 def in_batches(rows: DataFrame, batches: Collection[str] | None) -> DataFrame:

@@ -1,206 +1,137 @@
 """CSV files in folders: ``<root>/<table>/<batch>/<name>.csv``, with a header, of any size.
 
-``<name>.csv`` may also be a folder of part files, as an export from Spark leaves it.
+``<name>.csv`` may also be a folder of plain or compressed part files, as an export from Spark leaves it.
+
+The executors list the files and read them in pieces, which form a table of files like any other. So
+one parser serves every size, compression and entry point, and only a row per batch is ever collected.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
+import math
 from collections.abc import Collection, Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.csv_text import BYTE_ORDER_MARK, header_names
-from smeltery.functions.stamps import file_stamp
-from smeltery.locations import Location
-from smeltery.operators.counting import stack
-from smeltery.runtime import small_file_settings
-from smeltery.sources.base import Delivery, Drift
+from smeltery.locations import Location, open_store
+from smeltery.runtime import deal, materialize, scan_task_bytes, ship_library
+from smeltery.sources.base import Delivery
+from smeltery.sources.csv_pieces import file_pieces, range_pieces
 from smeltery.sources.csv_records import typed_rows
-from smeltery.sources.csv_table import HeaderWatch, by_batch, parse, records
-from smeltery.sources.listing import RAW, path_segment, raw_files
-from smeltery.tables import TABLE_NAMES, TABLES, Table, Versions, ddl
-
-SMALL_FILE_BYTES = 8 * 1024**2
-
-# What Spark's binaryFile source gives.
-BINARY_FILE_TYPES = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
-
-# RFC 4180. Splitting at line feeds alone leaves line breaks within quoted cells as they are. An
-# empty CRLF line is then a lone carriage return, which is skipped as a comment.
-_SINGLE_LINE = {"header": True, "escape": '"'}
-_MULTI_LINE = {**_SINGLE_LINE, "multiLine": True, "lineSep": "\n", "comment": "\r"}
-
-Header = tuple[str, ...]
+from smeltery.sources.csv_table import delivery_of, parse, records, rows_per_file
+from smeltery.sources.inventory import list_store
+from smeltery.sources.listing import RAW, is_raw_file, raw_files
+from smeltery.tables import Table, Versions
 
+PIECE_BYTES = 4 * 1024**2
 
-def as_file_table(binary_files: DataFrame) -> DataFrame:
-    """The delivered files in a scan or stream of whole files, as a table of files."""
-    return _delivered(binary_files).select(
-        "path",
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 16 * 1024
+_PART_OF_DELIVERY = r"^([^/]+/[^/]+/[^/]+\.csv)/[^/._][^/]*\z"
+_PIECE_TYPES = pa.schema({"path": pa.string(), "content": pa.binary(), "repeated_bytes": pa.int32()})
 
 
 class CsvFolders:
     """Delivery folders as a source of batches. Every file is read by its own header.
 
-    Small files, of which there may be very many, are read whole in one scan and parsed like a table
-    of files. Large and compressed ones are streamed through Spark's CSV reader. That applies one
-    column order to all files of a scan, so each of their headers gets a scan of its own.
-
     Args:
         spark: The session.
         root: The folder that holds the four tables' folders.
         single_line_records: No cell holds a line break, so several tasks can read one large file.
-        small_file_bytes: The size up to which a file is read whole.
+        piece_bytes: About how much of a file goes into one row. It changes no result.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        single_line_records: bool = False,
-        small_file_bytes: int = SMALL_FILE_BYTES,
+        self, spark: SparkSession, root: str, single_line_records: bool = False, piece_bytes: int = PIECE_BYTES
     ) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        self._dialect = _SINGLE_LINE if single_line_records else _MULTI_LINE
-        is_plain = F.col("_metadata.file_name").endswith(".csv")
-        self._is_small = is_plain & (F.col("_metadata.file_size") <= small_file_bytes)
-        self._is_large = _is_delivered() & ~self._is_small
+        self._single_line_records = single_line_records
+        self._piece_bytes = piece_bytes
 
-    def versions(self, table: Table) -> Versions:
+    def versions(self, table: Table, batches: Collection[str] | None = None) -> Versions:
         """The batches that have non-empty files. Only the listing is read."""
-        newest = F.max(F.unix_millis("modificationTime"))
-        version = F.format_string("%d files, %d bytes, until %d", F.count("*"), F.sum("length"), newest)
-        files = _delivered(self._scan(self._folders(table)))
-        with small_file_settings(self.spark):
-            return dict(raw_files(files).groupBy("batch").agg(version).collect())
+        stamp = F.bit_xor(F.xxhash64("file", "size_bytes", "modified_at"))
+        files = raw_files(_with_delivered_path(self._listing(table, batches))).where("size_bytes > 0")
+        return dict(files.groupBy("batch").agg(F.format_string("%d files, %016x", F.count("*"), stamp)).collect())
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """The typed, stamped records of the given batches, or of all."""
-        return typed_rows(self.open(table, batches).records, table)
+        return typed_rows(records(parse(self._pieces(self._listing(table, batches)))), table)
 
     def open(self, table: Table, batches: Collection[str] | None = None) -> Delivery:
         """The given batches, or all, with a check of their headers."""
-        folders = self._folders(table, batches)
-        files = self._scan(folders)
-        small = parse(by_batch(raw_files(as_file_table(files.where(self._is_small)))))
-        watch = HeaderWatch(small)
-        large = {} if files.where(self._is_large).isEmpty() else self._large_records(folders)
-        return Delivery(
-            typed_rows(stack([records(watch.files), *large.values()]), table),
-            lambda: Drift.of(table, [*watch.headers(), *large]),
-            stack([records(small), *large.values()]),
-        )
-
-    def files(self) -> DataFrame:
-        """The non-empty files as a table of files, for the CSV audits. Each must fit into a row."""
-        return as_file_table(self._scan([folder for table in TABLES for folder in self._folders(table)]))
-
-    def _folders(self, table: Table, batches: Collection[str] | None = None) -> list[str]:
-        children = (self.root / table.name).children()
-        return [_literal_path(child.uri) for child in children if batches is None or child.name in batches]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        """The files in some folders. Filters on ``_metadata`` apply before a file is opened."""
-        with small_file_settings(self.spark):
-            return self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-
-    def _large_records(self, folders: list[str]) -> dict[Header, DataFrame]:
-        """The large files' records by header. Only files that stray from the usual one are named singly."""
-        files = _headers(self.spark, folders, self._is_large)
-        counts = {tuple(header): count for header, count in files.groupBy("header").count().collect()}
-        if not counts:
-            return {}
-        usual = max(counts, key=counts.get)
-        strays = dict(files.where(F.col("header") != F.lit(list(usual))).collect()) if len(counts) > 1 else {}
-        paths = defaultdict(list)
-        for uri, header in strays.items():
-            paths[tuple(header)].append(_literal_path(unquote(uri)))
-        return {
-            usual: self._stream(usual, folders, self._is_large & ~_uri().isin(list(strays))),
-            **{header: self._stream(header, paths[header], self._is_large) for header in paths},
-        }
-
-    def _stream(self, header: Header, paths: list[str], has_header: Column) -> DataFrame:
-        """The records of those files below ``paths`` that have the given header."""
-        positions = {f"_c{position}": "string" for position in range(len(header))}
-        reader = self.spark.read.schema(ddl(positions)).options(recursiveFileLookup=True, **self._dialect)
-        with small_file_settings(self.spark):
-            lines = reader.csv(paths).where(has_header)
-        cells = F.array(*(_without_line_end(F.col(name)) for name in positions)).alias("cells")
-        return _with_delivered_path(lines.select(_uri().alias("uri"), cells)).withColumns(
-            {
-                "header": F.lit(list(header)),
-                "table_name": path_segment(2),
-                "batch": path_segment(3),
-                "timestamp": file_stamp("path"),
-            }
-        )
-
-
-def _headers(spark: SparkSession, folders: list[str], chosen: Column) -> DataFrame:
-    """The ``uri`` and ``header`` of the chosen files. One task opens each and stops at its first line."""
-
-    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.slice(0, 1)
-            return
-
-    session = spark.newSession()
-    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
-        session.conf.set(setting, "1t")
-    session.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = session.read.text(folders, recursiveFileLookup=True).where(chosen).where("_metadata.file_block_start = 0")
-    filled = lines.where(~F.col("value").isin("", BYTE_ORDER_MARK)).select(_uri().alias("uri"), "value")
-    return filled.mapInArrow(first_line, filled.schema).select("uri", header_names(F.col("value")).alias("header"))
-
-
-def _uri() -> Column:
-    return F.col("_metadata.file_path")
-
-
-def _is_delivered() -> Column:
-    return _ends_with_delivery(_uri()) | _ends_with_delivery(_folder_of(_uri()))
-
-
-def _ends_with_delivery(uri: Column) -> Column:
-    """Whether the last three segments are ``<table>/<batch>/<name>.csv``.
-
-    For large files Spark evaluates this once per record, where a pattern would cost more than parsing.
-    """
-    table = F.substring_index(F.substring_index(uri, "/", -3), "/", 1)
-    return uri.endswith(".csv") & ~uri.endswith("/.csv") & table.isin(*TABLE_NAMES)
+        return self.open_listed(self._listing(table, batches), table)
 
+    def open_listed(self, listing: DataFrame, table: Table) -> Delivery:
+        """Like :meth:`open`, for the table's files among those with a ``path`` below the root and ``size_bytes``."""
+        return delivery_of(self._pieces(listing.where(F.col("path").startswith(f"{table.name}/"))), table)
 
-def _folder_of(uri: Column) -> Column:
-    """The last three segments of a file's folder."""
-    return F.substring_index(F.substring_index(uri, "/", -4), "/", 3)
+    def delivered_files(self, table: Table) -> DataFrame:
+        """Each file that has records, with their number."""
+        return rows_per_file(self._pieces(self._listing(table, None)))
 
-
-def _delivered(binary_files: DataFrame) -> DataFrame:
-    return _with_delivered_path(binary_files.where(_is_delivered()).withColumn("uri", _uri()))
-
-
-def _with_delivered_path(rows: DataFrame) -> DataFrame:
-    """Replace a delivered file's encoded ``uri`` with the ``path`` ``Raw/<table>/<batch>/<name>.csv``."""
-    uri, path = F.col("uri"), F.col("path")
-    encoded = F.when(_ends_with_delivery(uri), F.substring_index(uri, "/", -3)).otherwise(_folder_of(uri))
-    decoded = F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
-    return rows.withColumn("path", encoded).withColumn("path", F.concat(F.lit(f"{RAW}/"), decoded)).drop("uri")
-
-
-def _without_line_end(cell: Column) -> Column:
-    return F.when(cell.endswith("\r"), F.left(cell, F.length(cell) - 1)).otherwise(cell)
-
-
-def _literal_path(path: str) -> str:
-    """Keep Spark from taking brackets, braces or stars in a name for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    def files(self) -> DataFrame:
+        """Everything below the root as a table of files, for the audits. What is no delivery is not opened."""
+        listing = materialize(list_store(self.spark, self.root.uri, shared_levels=2))
+        others = _with_delivered_path(listing).where(~is_raw_file()).selectExpr("path", "size_bytes AS unread_bytes")
+        pieces = self._pieces(listing).select("path", "content", "repeated_bytes")
+        return pieces.unionByName(others, allowMissingColumns=True)
+
+    def _listing(self, table: Table, batches: Collection[str] | None) -> DataFrame:
+        folders = [table.name] if batches is None else [f"{table.name}/{batch}" for batch in sorted(batches)]
+        return list_store(self.spark, self.root.uri, shared_levels=int(batches is None), folders=folders)
+
+    def _pieces(self, listing: DataFrame) -> DataFrame:
+        """The delivered files in a listing as rows of text, with each batch's together."""
+        root, piece_bytes = self.root.absolute_uri(), self._piece_bytes
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, held, n_bytes = open_store(root), [], 0
+            for part in (part for batch in batches for part in batch.to_pylist()):
+                if part["stop"] - part["start"] == part["size_bytes"]:
+                    pieces = file_pieces(store, part["file"], piece_bytes)
+                else:
+                    pieces = range_pieces(store, part["file"], part["start"], part["stop"], piece_bytes)
+                for piece in pieces:
+                    held.append({"path": part["path"], **piece._asdict()})
+                    n_bytes += len(piece.content)
+                    if n_bytes >= PIECE_BYTES:
+                        yield pa.RecordBatch.from_pylist(held, _PIECE_TYPES)
+                        held, n_bytes = [], 0
+            yield pa.RecordBatch.from_pylist(held, _PIECE_TYPES)
+
+        ship_library(self.spark)
+        parts = _in_tasks(materialize(self._byte_ranges(raw_files(_with_delivered_path(listing)))))
+        pieces = parts.mapInArrow(read, "path string, content binary, repeated_bytes int")
+        return raw_files(pieces.withColumn("content", F.col("content").cast("string")))
+
+    def _byte_ranges(self, files: DataFrame) -> DataFrame:
+        """One row per range of a file that a task reads. Only a plain file of single-line records has several."""
+        size = F.col("size_bytes")
+        can_split = F.col("file").endswith(".csv") & F.lit(self._single_line_records)
+        step = F.when(can_split, scan_task_bytes(self.spark)).otherwise(size + 1)
+        start = F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step))
+        stop = F.least(F.col("start") + step, size).alias("stop")
+        return files.withColumn("start", start).select("batch", "path", "file", "size_bytes", "start", stop)
+
+
+def _with_delivered_path(listing: DataFrame) -> DataFrame:
+    """Keep each listed path as ``file``. The new ``path`` starts with the layer, and for a part names its folder."""
+    whole = F.regexp_replace("path", _PART_OF_DELIVERY, "$1")
+    return listing.withColumns({"file": F.col("path"), "path": F.concat(F.lit(f"{RAW}/"), whole)})
+
+
+def _in_tasks(ranges: DataFrame) -> DataFrame:
+    """Deal a large batch's files over several tasks and keep a small one's in one, so that bronze gets few files."""
+    spark = ranges.sparkSession
+    costs = sorted(ranges.groupBy("batch").agg(F.sum(F.col("stop") - F.col("start") + _OPENING_BYTES)).collect())
+    per_core = sum(cost for _, cost in costs) // spark.sparkContext.defaultParallelism
+    task_bytes = min(scan_task_bytes(spark), max(per_core, PIECE_BYTES))
+    tasks, before = {}, 0
+    for batch, cost in costs:
+        tasks[batch] = range(before // task_bytes, before // task_bytes + math.ceil(cost / task_bytes))
+        before += cost
+    return deal(ranges, "batch", tasks, F.xxhash64("file", "start"))

@@ -7,13 +7,13 @@ a batch.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.functions.casts import parse_as
 from smeltery.functions.csv_text import cell_under
 from smeltery.functions.dates import leading_date
-from smeltery.tables import TABLES, Table
+from smeltery.tables import EXTRA_COLUMN, TABLES, Table
 
 BAD_RECORD_TYPES = {
     "path": "string",
@@ -32,10 +32,19 @@ def cell(name: Column | str) -> Column:
     return cell_under(name, F.col("header"), F.col("cells"))
 
 
-def typed_rows(records: DataFrame, table: Table) -> DataFrame:
-    """A table's records as stamped rows. A cell that does not fit its declared type becomes null."""
-    texts = records.select(*(cell(name).alias(name) for name in table.columns), "timestamp", "batch")
-    return texts.withColumns({name: parse_as(F.col(name), sql_type) for name, sql_type in table.types.items()})
+def typed_rows(records: DataFrame, table: Table, keys: Observation | None = None) -> DataFrame:
+    """A table's records as stamped rows. A cell that does not fit its declared type becomes null.
+
+    The observation ``keys`` is told as ``n_unreadable_keys`` how often that befell a key.
+    """
+    extras = [_extra_cells(table).alias(EXTRA_COLUMN)] if table.carries_extras else []
+    texts = records.select(*(cell(name).alias(name) for name in table.columns), *extras, "timestamp", "batch")
+    values = {name: parse_as(F.col(name), sql_type) for name, sql_type in table.types.items()}
+    if keys is None:
+        return texts.withColumns(values)
+    typed = texts.withColumns({**values, "_had_key": F.col(table.key).isNotNull()})
+    lost = F.count_if(F.col("_had_key") & F.col(table.key).isNull())
+    return typed.observe(keys, lost.alias("n_unreadable_keys")).drop("_had_key")
 
 
 def bad_records(records: DataFrame, table: Table | None = None) -> DataFrame:
@@ -77,6 +86,12 @@ def by_table(value: Callable[[Table], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("table_name") == table.name, value(table)) for table in TABLES))
 
 
+def _extra_cells(table: Table) -> Column:
+    """A record's non-empty cells under the :func:`extra_names`, as a map in order of those names."""
+    names = F.array_sort(F.filter(extra_names(table), lambda name: cell(name).isNotNull()))
+    return F.map_from_arrays(names, F.transform(names, lambda name: cell(name)))
+
+
 def _bad_names(table: Table) -> Column:
     def is_bad(name: str) -> Column:
         text = cell(name)

@@ -1,8 +1,11 @@
-"""CSV files held in a table with one row per file: ``path``, ``modified_at`` and ``content``."""
+"""CSV files held in a table with one row per file: ``path``, ``modified_at`` and ``content``.
+
+A file may also take several rows, each of which starts with its header. ``repeated_bytes`` is then the
+length of that header in all rows but the first. A file that was not opened has ``unread_bytes`` and no content.
+"""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,19 +15,17 @@ from smeltery.functions.csv_text import header_names, split_file
 from smeltery.functions.stamps import file_stamp
 from smeltery.runtime import use_all_cores
 from smeltery.sources.base import Delivery, Drift, in_batches
-from smeltery.sources.csv_records import typed_rows
+from smeltery.sources.csv_records import extra_names, typed_rows
 from smeltery.sources.listing import RAW, raw_files
 from smeltery.tables import Table, Versions, ddl
 
 FILE_TABLE_TYPES = {"path": "string", "modified_at": "timestamp_ntz", "content": "string"}
 
-# A warning draws on this many different headers, the most common ones. The drift report has all.
-_HEADERS_PER_WARNING = 1000
-
 
 def read_file_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of files."""
-    return spark.read.schema(ddl(FILE_TABLE_TYPES)).parquet(path)
+    files = spark.read.schema(ddl(FILE_TABLE_TYPES)).parquet(path)
+    return files.withColumns({"repeated_bytes": F.lit(0), "unread_bytes": F.lit(None).cast("bigint")})
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -62,17 +63,23 @@ def file_records(files: DataFrame, keep_headers: bool = False) -> DataFrame:
     return records(parse(use_all_cores(files, "path")), keep_headers)
 
 
-class HeaderWatch:
-    """Notes the different headers of parsed files while a job passes through them."""
+def delivery_of(files: DataFrame, table: Table) -> Delivery:
+    """Open a table's files for loading. Every name by which a header drifts is noted while they are parsed."""
+    parsed, names, keys = parse(files), Observation(), Observation()
+    findings = {"missing": F.array_except(F.lit(table.columns), "header"), "extra": extra_names(table)}
+    watched = parsed.observe(
+        names, *(F.array_distinct(F.flatten(F.collect_set(found))).alias(name) for name, found in findings.items())
+    )
+
+    def drift() -> Drift:
+        return Drift(**{name: frozenset(found) for name, found in names.get.items()}, **keys.get)
 
-    def __init__(self, parsed: DataFrame) -> None:
-        self._seen = Observation()
-        most_common = F.expr(f"approx_top_k(to_json(sort_array(header)), {_HEADERS_PER_WARNING}).item")
-        self.files = parsed.observe(self._seen, F.to_json(most_common).alias("headers"))
+    return Delivery(typed_rows(records(watched), table, keys), drift, records(parsed))
 
-    def headers(self) -> list[list[str]]:
-        """The names in each header. This waits until a job on :attr:`files` has ended."""
-        return [json.loads(header) for header in json.loads(self._seen.get["headers"])]
+
+def rows_per_file(files: DataFrame) -> DataFrame:
+    """The ``batch``, ``timestamp`` and ``n_rows`` of each file that has records."""
+    return records(parse(files)).groupBy("batch", "timestamp", "path").agg(F.count("*").alias("n_rows")).drop("path")
 
 
 class CsvFileTable:
@@ -81,10 +88,10 @@ class CsvFileTable:
     def __init__(self, open_files: Callable[[], DataFrame]) -> None:
         self._open_files = open_files
 
-    def versions(self, table: Table) -> Versions:
+    def versions(self, table: Table, batches: Collection[str] | None = None) -> Versions:
         """The batches that have files. Their content is not read."""
         version = F.concat_ws(" files until ", F.count("*"), F.max("modified_at"))
-        return dict(self._of(table).groupBy("batch").agg(version).collect())
+        return dict(self._of(table, batches).groupBy("batch").agg(version).collect())
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """The typed, stamped records of the given batches, or of all."""
@@ -92,10 +99,11 @@ class CsvFileTable:
 
     def open(self, table: Table, batches: Collection[str] | None = None) -> Delivery:
         """The given batches, or all, with a check of their headers."""
-        parsed = parse(by_batch(self._of(table, batches)))
-        watch = HeaderWatch(parsed)
-        rows = typed_rows(records(watch.files), table)
-        return Delivery(rows, lambda: Drift.of(table, watch.headers()), records(parsed))
+        return delivery_of(by_batch(self._of(table, batches)), table)
+
+    def delivered_files(self, table: Table) -> DataFrame:
+        """Each file that has records, with their number."""
+        return rows_per_file(self._of(table))
 
     def files(self) -> DataFrame:
         """The whole table, for the CSV audits."""

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.functions.stamps import file_stamp
-from smeltery.sources.base import Delivery, Drift, in_batches
+from smeltery.locations import Location
+from smeltery.sinks.ledger import ProgressFile
+from smeltery.sinks.partitioned import by_folder
+from smeltery.sources.base import Delivery, Drift, among, in_batches
 from smeltery.tables import Frames, Table, Versions, ddl
 
 
@@ -31,45 +36,105 @@ def read_stamped(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return stamp(read_delivered(spark, folder, table), table)
 
 
-def versions_by_size(rows: DataFrame) -> Versions:
-    """Each batch's row count as its version, which suits deliveries that only ever gain files."""
-    return {row["batch"]: f"{row['count']} rows" for row in rows.groupBy("batch").count().collect()}
-
-
 class FrameSource:
     """Stamped DataFrames from anywhere, offered to the jobs as a source of batches."""
 
     def __init__(self, frames: Frames) -> None:
         self.frames = frames
 
-    def versions(self, table: Table) -> Versions:
-        """The batches that have rows."""
-        return versions_by_size(self.frames[table])
+    def versions(self, table: Table, batches: Collection[str] | None = None) -> Versions:
+        """The batches that have rows. A row count is a version, which suits frames that only ever gain rows."""
+        return {batch: f"{count} rows" for batch, count in self.read(table, batches).groupBy("batch").count().collect()}
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """The stamped rows of the given batches, or of all."""
         return in_batches(self.frames[table], batches)
 
 
+class _Survey(NamedTuple):
+    """What is known of a table's files. A *mark* stands for a set of files with their names, sizes and times.
+
+    Attributes:
+        until: The time of the newest file, in milliseconds.
+        mark: That of all the files.
+        batches: For each batch, that of the files that have rows of it.
+    """
+
+    until: int
+    mark: int
+    batches: dict[str, int]
+
+
+_NOTHING_SEEN = _Survey(-(2**62), 0, {})
+_FILE_TIME = "unix_millis(_metadata.file_modification_time)"
+_FILE_MARK = f"xxhash64(_metadata.file_path, _metadata.file_size, {_FILE_TIME})"
+
+
 class ParquetDeliveries:
-    """The typed deliveries in a folder, as ``<folder>/<table>.parquet``."""
+    """The typed deliveries in a folder, as ``<folder>/<table>.parquet``.
+
+    Args:
+        spark: The session.
+        folder: The folder of tables.
+        notes: Where to keep which files hold which batches, so that only new files need be opened.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, notes: Location | None = None) -> None:
         self.spark = spark
         self.folder = folder
-
-    def versions(self, table: Table) -> Versions:
-        """The batches that have rows. Only the ``batch`` column is read."""
-        return versions_by_size(read_delivered(self.spark, self.folder, table))
+        self._notes = notes
+        self._surveys: dict[Table, _Survey] = {}
+
+    def versions(self, table: Table, batches: Collection[str] | None = None) -> Versions:
+        """The batches that have rows. A batch changes when a file with rows of it is added or replaced."""
+        if self._notes is None:
+            marks = _marks(in_batches(read_delivered(self.spark, self.folder, table), batches))
+        else:
+            marks = self._survey(table).batches
+        return among({batch: f"files {mark % 2**64:016x}" for batch, mark in marks.items()}, batches)
+
+    def save_notes(self) -> None:
+        """Keep what :meth:`versions` has found out for later runs."""
+        for table, survey in self._surveys.items():
+            ProgressFile(self._notes, table.name).update(survey._asdict())
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """The stamped rows of the given batches, or of all."""
         return in_batches(read_stamped(self.spark, self.folder, table), batches)
 
     def open(self, table: Table, batches: Collection[str] | None = None) -> Delivery:
-        """The given batches, or all, with a check of the stored schema, which all batches share."""
-        return Delivery(self.read(table, batches), lambda: self._drift(table))
+        """The given batches, or all, with a check of the stored schema. Their rows may lie in any order."""
+        rows = self.read(table, batches)
+        is_one_batch = batches is not None and len(batches) == 1
+        return Delivery(rows if is_one_batch else by_folder(rows, "batch"), lambda: self._drift(table))
+
+    def delivered_files(self, table: Table) -> DataFrame:
+        """Each file that the rows name, with their number."""
+        files = read_delivered(self.spark, self.folder, table).groupBy("batch", "file_name").count()
+        return files.select("batch", file_stamp("file_name").alias("timestamp"), F.col("count").alias("n_rows"))
+
+    def _survey(self, table: Table) -> _Survey:
+        """Open the files that are newer than all known ones, or all files if the known ones have changed."""
+        known = self._surveys.get(table) or _NOTHING_SEEN._replace(**ProgressFile(self._notes, table.name).load())
+        listing = self.spark.read.load(delivery_path(self.folder, table), "binaryFile", recursiveFileLookup=True)
+        until, mark, known_mark = listing.selectExpr(
+            f"coalesce(max({_FILE_TIME}), 0)",
+            f"coalesce(bit_xor({_FILE_MARK}), 0)",
+            f"coalesce(bit_xor({_FILE_MARK}) FILTER (WHERE {_FILE_TIME} <= {known.until}), 0)",
+        ).first()
+        known = known if known_mark == known.mark else _NOTHING_SEEN
+        is_unseen = F.expr(_FILE_TIME).between(known.until + 1, until)
+        unseen = read_delivered(self.spark, self.folder, table).where(is_unseen)
+        added = _marks(unseen) if mark != known.mark else {}
+        batches = known.batches | {batch: known.batches.get(batch, 0) ^ new for batch, new in added.items()}
+        self._surveys[table] = _Survey(until, mark, batches)
+        return self._surveys[table]
 
     def _drift(self, table: Table) -> Drift:
-        stored = self.spark.read.parquet(delivery_path(self.folder, table))
-        return Drift.of(table, [set(stored.columns) - {"batch", "file_name"}])
+        stored = frozenset(self.spark.read.parquet(delivery_path(self.folder, table)).columns)
+        return Drift(frozenset(table.columns) - stored, stored - {*table.delivered_types, "timestamp"})
+
+
+def _marks(delivered: DataFrame) -> dict[str, int]:
+    files = delivered.selectExpr("batch", f"{_FILE_MARK} AS mark").distinct()
+    return dict(files.groupBy("batch").agg(F.bit_xor("mark")).collect())

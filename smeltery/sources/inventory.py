@@ -6,14 +6,14 @@ executors walk the folders level by level, each its own share, with PyArrow's fi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.locations import Location
-from smeltery.runtime import small_frame, spread
+from smeltery.locations import Location, open_store
+from smeltery.runtime import ship_library, small_frame, spread
 from smeltery.sources.listing import LISTING_TYPES
 from smeltery.tables import ddl
 
@@ -23,10 +23,13 @@ SHARED_LEVELS = 3
 _ENTRY_TYPES = {**LISTING_TYPES, "is_folder": "boolean"}
 
 
-def list_store(spark: SparkSession, store: str, shared_levels: int = SHARED_LEVELS) -> DataFrame:
-    """A listing of all files below a folder, hidden ones included."""
+def list_store(
+    spark: SparkSession, store: str, shared_levels: int = SHARED_LEVELS, folders: Sequence[str] = ("",)
+) -> DataFrame:
+    """A listing of all files below a store, or below some ``folders`` in it, hidden ones included."""
+    ship_library(spark)
     root = Location(spark, store).absolute_uri()
-    entries = small_frame(spark, _ENTRY_TYPES, [("", 0, None, True)])
+    entries = small_frame(spark, _ENTRY_TYPES, [(folder, 0, None, True) for folder in folders])
     for _ in range(shared_levels):
         entries = spread(_open_folders(entries, root, recursive=False), "path")
     return _open_folders(entries, root, recursive=True).where("NOT is_folder").drop("is_folder")
@@ -37,8 +40,7 @@ def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     schema = pa.schema(zip(_ENTRY_TYPES, (pa.string(), pa.int64(), pa.timestamp("us"), pa.bool_()), strict=True))
 
     def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root_path = fs.FileSystem.from_uri(root)
-        store = fs.SubTreeFileSystem(root_path, file_system)
+        store = open_store(root)
         for batch in batches:
             yield batch.filter([not is_folder for is_folder in batch["is_folder"].to_pylist()])
             for folder in batch["path"].filter(batch["is_folder"]).to_pylist():

@@ -20,7 +20,8 @@ from smeltery.plans.silver import SilverJob
 from smeltery.runtime import cached, map_concurrently
 from smeltery.settings import GoldRules, SettingsError
 from smeltery.sinks.layers import BronzeLayer, GoldLayer, SilverLayer
-from smeltery.sources.base import BatchSource
+from smeltery.sinks.partitioned import by_folder
+from smeltery.sources.base import BatchSource, Delivery
 from smeltery.sources.csv_table import CsvFileTable
 from smeltery.streaming.runner import MicroBatchJob, Schedule, stream_csv_folders, stream_deliveries, stream_file_table
 from smeltery.tables import TABLES, Frames, Table
@@ -33,19 +34,15 @@ def stream_lake(lake: Lake, schedule: Schedule) -> StreamingQuery:
     """Take in each delivered file once, and after each micro-batch bring all layers up to date."""
     if lake.bronze is None:
         raise SettingsError("streaming needs a bronze_path")
-
-    def refresh() -> None:
-        lake.refine_silver()
-        lake.build_gold()
-        lake.export_csv()
-        lake.update_history()
-
     spark, settings = lake.spark, lake.settings
     if settings.raw_format == "parquet":
         streams = {table: stream_deliveries(spark, settings.raw_path, table) for table in settings.tables}
-        return stream_to_bronze(streams, lake.bronze, schedule, refresh)
-    open_files = stream_file_table if settings.raw_format == "csv_table" else stream_csv_folders
-    return stream_csv_to_bronze(open_files(spark, settings.raw_path), lake.bronze, schedule, refresh, settings.tables)
+        return stream_to_bronze(streams, lake.bronze, schedule, lake.refresh)
+    if settings.raw_format == "csv_table":
+        files = stream_file_table(spark, settings.raw_path)
+        return stream_csv_to_bronze(files, lake.bronze, schedule, lake.refresh, settings.tables)
+    names = stream_csv_folders(spark, settings.raw_path)
+    return stream_csv_to_bronze(names, lake.bronze, schedule, lake.refresh, settings.tables, lake.raw.open_listed)
 
 
 def stream_to_bronze(
@@ -57,7 +54,8 @@ def stream_to_bronze(
     """
 
     def append(mixed: DataFrame, table: Table, arrival: int) -> None:
-        bronze.append(table, mixed.where(F.col("table_name") == table.name), arrival)
+        rows = mixed.where(F.col("table_name") == table.name).select(*table.stamped_types)
+        bronze.append(table, by_folder(rows, "batch"), arrival)
 
     _claim(bronze, streams, schedule)
     return schedule.start(stack_tables(streams, streams.get), _for_each_table(list(streams), append, refresh))
@@ -69,13 +67,17 @@ def stream_csv_to_bronze(
     schedule: Schedule,
     refresh: Refresh | None = None,
     tables: Sequence[Table] = TABLES,
+    open_files: Callable[[DataFrame, Table], Delivery] | None = None,
 ) -> StreamingQuery:
-    """Parse a stream of CSV files and append their records to the four bronze tables."""
+    """Parse a stream of CSV files and append their records to the four bronze tables.
+
+    A stream that only names its files needs ``open_files``, the batch reader for a micro-batch of names.
+    """
 
     def append(arrived: DataFrame, table: Table, arrival: int) -> None:
-        delivery = CsvFileTable(lambda: arrived).open(table)
-        bronze.append(table, delivery.rows, arrival)
-        delivery.drift().report(table)
+        delivery = open_files(arrived, table) if open_files else CsvFileTable(lambda: arrived).open(table)
+        if bronze.append(table, delivery.rows, arrival):
+            delivery.drift().report(table)
 
     _claim(bronze, tables, schedule)
     return schedule.start(files, _for_each_table(tables, append, refresh))
@@ -100,7 +102,7 @@ def stream_to_gold(
     streams: Frames, bronze: BronzeLayer, gold: GoldLayer, schedule: Schedule, rules: GoldRules = GoldRules()
 ) -> StreamingQuery:
     """Keep the sales facts current without storing silver, rewriting only the affected batches."""
-    return stream_to_bronze(streams, bronze, schedule, lambda: GoldJob(CleanedOnRead(bronze), gold, rules).run())
+    return stream_to_bronze(streams, bronze, schedule, GoldJob(CleanedOnRead(bronze, gold), gold, rules).run)
 
 
 def _for_each_table(

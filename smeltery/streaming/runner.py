@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from smeltery.sources.csv_folders import BINARY_FILE_TYPES, as_file_table
+from smeltery.locations import Location
+from smeltery.sinks.formats import BINARY_FILE_TYPES
 from smeltery.sources.csv_table import FILE_TABLE_TYPES
 from smeltery.sources.deliveries import delivery_path, stamp
 from smeltery.tables import TABLE_NAMES, ColumnTypes, Table, ddl
@@ -55,9 +56,11 @@ def stream_file_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_csv_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV files that arrive in ``<root>/<table>/<batch>/``, one per row. Each is read whole."""
+    """The ``path`` below ``root`` and ``size_bytes`` of the files that arrive for the four tables. None is opened."""
+    root = Location(spark, root).absolute_path().rstrip("/")
     reader = _reader(spark, BINARY_FILE_TYPES).format("binaryFile").option("recursiveFileLookup", True)
-    return as_file_table(reader.load(f"{root.rstrip('/')}/{{{','.join(TABLE_NAMES)}}}"))
+    files = reader.load(f"{root}/{{{','.join(TABLE_NAMES)}}}")
+    return files.selectExpr(f"substr(path, {len(root) + 2}) AS path", "length AS size_bytes")
 
 
 def _reader(spark: SparkSession, types: ColumnTypes) -> DataStreamReader:

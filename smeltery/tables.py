@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from smeltery.functions.casts import as_number
 
 ColumnTypes = Mapping[str, str]
 """Column names with their Spark SQL types, in column order."""
@@ -14,6 +17,7 @@ Versions = Mapping[str, str]
 """For each batch of a table, a token that changes whenever the batch's content does."""
 
 FACT_TABLE = "fact_sales"
+EXTRA_COLUMN = "extra"
 
 
 def ddl(types: ColumnTypes) -> str:
@@ -29,15 +33,17 @@ class Table:
         name: The table's folder name in every layer.
         types: The delivered columns. The first one is the business key.
         parent: The table whose key each row must carry, in a column of the same name.
-        quarantine_rules: For each reason, the SQL condition under which a row is set aside.
+        quarantine_rules: For each reason, what gives the condition under which a row of this table is set aside.
         date_columns: Text columns that should start with a ``yyyy-MM-dd`` date.
+        carries_extras: Whether each row keeps the cells of undeclared columns, in the map ``extra``.
     """
 
     name: str
     types: ColumnTypes = field(compare=False)
     parent: Table | None = field(default=None, compare=False)
-    quarantine_rules: Mapping[str, str] = field(default_factory=dict, compare=False)
+    quarantine_rules: Mapping[str, Callable[[Table], Column]] = field(default_factory=dict, compare=False)
     date_columns: tuple[str, ...] = field(default=(), compare=False)
+    carries_extras: bool = field(default=False, compare=False)
 
     @property
     def columns(self) -> list[str]:
@@ -67,7 +73,12 @@ class Table:
     @property
     def stamped_types(self) -> ColumnTypes:
         """The columns in bronze and silver, where the file's stamp takes the place of its name."""
-        return {**self.types, "timestamp": "string", "batch": "string"}
+        extras = {EXTRA_COLUMN: "map<string,string>"} if self.carries_extras else {}
+        return {**self.types, **extras, "timestamp": "string", "batch": "string"}
+
+    def number(self, column: str) -> Column:
+        """A column as a number, even if it is declared as text."""
+        return as_number(F.col(column), self.types[column])
 
     def columns_of(self, sql_type: str) -> list[str]:
         """The delivered columns of one type."""
@@ -112,7 +123,7 @@ ITEMS = Table(
         "unit_price": "decimal(18,2)",
     },
     parent=ORDERS,
-    quarantine_rules={"negative_quantity": "quantity < 0"},
+    quarantine_rules={"negative_quantity": lambda items: items.number("quantity") < 0},
 )
 
 PRODUCTS = Table(
@@ -129,10 +140,10 @@ TABLES = (CUSTOMERS, ORDERS, ITEMS, PRODUCTS)
 TABLE_NAMES = tuple(table.name for table in TABLES)
 
 
-def declare_tables(columns: Mapping[str, ColumnTypes]) -> tuple[Table, ...]:
+def declare_tables(columns: Mapping[str, ColumnTypes], carries_extras: bool = False) -> tuple[Table, ...]:
     """The four tables with some columns retyped or added, given by table name."""
     declared: dict[Table, Table] = {}
     for table in TABLES:
         types = {**table.types, **columns.get(table.name, {})}
-        declared[table] = replace(table, types=types, parent=declared.get(table.parent))
+        declared[table] = replace(table, types=types, parent=declared.get(table.parent), carries_extras=carries_extras)
     return tuple(declared.values())

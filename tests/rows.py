@@ -1,5 +1,7 @@
 """Short ways to build delivered rows and to look at results. All people and orders are made up."""
 
+import os
+import uuid
 from decimal import Decimal
 from pathlib import Path
 
@@ -63,6 +65,26 @@ def files_under(folder):
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def jobs_of(spark, action):
+    """How many Spark jobs a call starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def spoil(files):
+    """Make files unreadable on purpose, keeping their size and time, so that opening one fails the test."""
+    for file in files:
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def put(root, path, content):
     """Write a text file exactly as given, and the folders above it."""
     file = Path(root, path)

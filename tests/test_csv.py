@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery import Lake, Settings
+from smeltery.audits.csv_files import header_drift, manifest
 from smeltery.operators.sales import FACT_TYPES
 from smeltery.queries.inputs import CSV_FILE_TABLE, FolderInputs
 from smeltery.queries.statements import statement
@@ -18,13 +19,14 @@ from smeltery.runtime import small_frame
 from smeltery.settings import BronzeRules
 from smeltery.sinks.csv_export import CsvExport
 from smeltery.sources.base import DriftError
-from smeltery.sources.csv_folders import SMALL_FILE_BYTES, CsvFolders
+from smeltery.sources.csv_folders import PIECE_BYTES, CsvFolders
+from smeltery.sources.csv_pieces import cut_at_records
 from smeltery.sources.csv_table import CsvFileTable, parse, records
 from smeltery.sources.listing import raw_files
 from smeltery.tables import ITEMS, ORDERS, TABLES
 from tests.awkward_data import BOM, TEXTS
 from tests.comparison import assert_matches_sql
-from tests.rows import DAY_1, DAY_2, files_under, put, values
+from tests.rows import DAY_1, DAY_2, files_under, jobs_of, put, values
 
 
 def lay_out(data_dir, root):
@@ -61,18 +63,61 @@ def test_records_equal_those_of_pythons_csv_reader(spark, awkward_dir):
     assert values(records(parse(files)), "path", "record_number", "header", "cells") == expected
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, 500], ids=["all large", "mixed"])
+@pytest.mark.parametrize("piece_bytes", [1, 500], ids=["all in pieces", "mixed"])
 @pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
-def test_folders_read_like_the_table_of_the_same_files(spark, awkward_dir, tmp_path, table, small_file_bytes):
-    folders = CsvFolders(spark, lay_out(awkward_dir, tmp_path), small_file_bytes=small_file_bytes)
+def test_folders_read_like_the_table_of_the_same_files(spark, awkward_dir, tmp_path, table, piece_bytes):
+    folders = CsvFolders(spark, lay_out(awkward_dir, tmp_path), piece_bytes=piece_bytes)
     assert_matches_sql(folders.read(table), awkward_dir, statement(table.name.replace("raw_", "bronze_")))
     assert drift(folders, table) == drift(CsvFileTable(FolderInputs(spark, awkward_dir).csv_files), table)
 
 
-def test_folders_can_be_audited_as_a_table_of_files(spark, awkward_dir, tmp_path):
-    files = CsvFolders(spark, lay_out(awkward_dir, tmp_path)).files()
-    expected = FolderInputs(spark, awkward_dir).csv_files().where("content != ''")
-    assert values(raw_files(files), "path", "content") == values(raw_files(expected), "path", "content")
+@pytest.mark.parametrize("piece_bytes", [1, PIECE_BYTES])
+def test_line_breaks_in_headers_and_cells_survive_at_any_size_and_compression(spark, tmp_path, piece_bytes):
+    content = '"my\nnote",order_id,order_status,order_date\nx,1,"line\r",a\r\n\rx,2,5" wide,"b\r\n\n""c"""\n,3,\r,'
+    put(tmp_path, f"raw_orders/{DAY_1}/parts.csv/plain.csv", content)
+    Path(tmp_path, f"raw_orders/{DAY_1}/parts.csv/packed.csv.gz").write_bytes(gzip.compress(content.encode()))
+    loaded = CsvFolders(spark, str(tmp_path), piece_bytes=piece_bytes).read(ORDERS)
+    expected = [(1, "line\r", "a"), (2, '5" wide', 'b\r\n\n"c"'), (3, "\r", None)]
+    assert values(loaded, "order_id", "order_status", "order_date") == sorted(expected * 2)
+
+
+def test_pieces_stay_small_and_a_quote_that_is_never_closed_is_an_error(monkeypatch):
+    monkeypatch.setattr("smeltery.sources.csv_pieces.MAX_RECORD_BYTES", 100)
+    assert max(len(piece.content) for piece in cut_at_records([b"id\n", *[b'"a\nb"\n'] * 1000])) < 20
+    with pytest.raises(ValueError, match="quote left open"):
+        list(cut_at_records([b'id\n"', *[b"a\n"] * 1000]))
+
+
+@pytest.mark.parametrize("piece_bytes", [40, PIECE_BYTES])
+def test_folders_are_audited_like_the_table_of_the_same_files(spark, awkward_dir, tmp_path, piece_bytes):
+    files = CsvFolders(spark, lay_out(awkward_dir, tmp_path), piece_bytes=piece_bytes).files()
+    below_root = f"FROM ({statement('csv_file_manifest')}) WHERE path LIKE 'Raw/%'"
+    assert_matches_sql(manifest(files), awkward_dir, below_root)
+    assert_matches_sql(header_drift(files), awkward_dir, statement("schema_drift_report"))
+
+
+def test_names_that_spark_would_hide_are_loaded(spark, tmp_path):
+    put(tmp_path, "raw_orders/_resent/_orders.csv", "order_id\n1\n")
+    folders = CsvFolders(spark, str(tmp_path))
+    assert list(folders.versions(ORDERS)) == ["_resent"]
+    assert values(manifest(folders.files()), "status", "n_records") == [("loaded", 1)]
+
+
+def test_every_extra_column_and_unreadable_key_is_reported(spark):
+    keys = ["1", "O-1", ""] * 400
+    rows = [(f"Raw/raw_orders/{DAY_1}/{n}.csv", f"order_id,extra_{n}\n{key},x") for n, key in enumerate(keys)]
+    found = drift(CsvFileTable(lambda: small_frame(spark, {"path": "string", "content": "string"}, rows)), ORDERS)
+    assert found == (set(ORDERS.attributes), {f"extra_{n}" for n in range(1200)}, 400)
+
+
+def test_a_backlog_whose_header_changes_halfway_names_no_file_in_its_plan(spark, tmp_path):
+    for number in range(40):
+        header, line = ("order_id,order_status", "{},new") if number < 20 else ("order_status,order_id", "new,{}")
+        lines = (line.format(100 * number + offset) for offset in range(100))
+        put(tmp_path, f"raw_orders/day{number // 4}/export{number}.csv", "\n".join([header, *lines]))
+    loaded = CsvFolders(spark, str(tmp_path), piece_bytes=100).read(ORDERS)
+    assert values(loaded, "order_id", "order_status") == [(number, "new") for number in range(4000)]
+    assert "export" not in loaded._jdf.queryExecution().toString()
 
 
 def test_folders_go_to_published_gold_and_a_late_file_is_noticed(open_lake, small_dir, tmp_path, caplog):
@@ -115,20 +160,21 @@ def test_a_large_file_of_single_line_records_is_read_by_several_tasks(spark, con
     configure({"spark.sql.files.maxPartitionBytes": "4k"})
     lines = "".join(f'"a, b",{number}\r\n' for number in range(2000))
     put(tmp_path, f"raw_orders/{DAY_1}/large.csv", f"{BOM}order_status,order_id\r\n{lines}")
-    loaded = CsvFolders(spark, str(tmp_path), single_line_records=True, small_file_bytes=100).read(ORDERS)
+    loaded = CsvFolders(spark, str(tmp_path), single_line_records=True, piece_bytes=100).read(ORDERS)
     assert values(loaded, "order_id", "order_status") == [(number, "a, b") for number in range(2000)]
     assert loaded.select(F.spark_partition_id()).distinct().count() > 3
 
 
 def test_a_batch_of_only_large_files_is_loaded_with_all_its_checks(open_lake, tmp_path, caplog):
-    lines = "".join(f"{number},{'x' * 1024},\n" for number in range(SMALL_FILE_BYTES // 1024))
+    lines = "".join(f"{number},{'x' * 1024},\n" for number in range(2 * PIECE_BYTES // 1024))
     put(tmp_path, f"Raw/raw_orders/{DAY_1}/large.csv", f"order_id,order_status,gift\n{lines}oops,,yes\n")
     lake = open_lake(bronze_rules=BronzeRules(quarantine_bad_cells=True, keep_extra_values=True))
     lake.load_bronze([ORDERS])
-    assert values(lake.bronze.read(ORDERS), "order_id") == [*range(SMALL_FILE_BYTES // 1024), None]
+    assert values(lake.bronze.read(ORDERS), "order_id") == [*range(2 * PIECE_BYTES // 1024), None]
     assert values(lake.bronze.bad_records(ORDERS).read(), "reason") == ["unreadable order_id"]
     assert values(lake.bronze.extra_values(ORDERS).read(), "record_key", "raw_value") == [("oops", "yes")]
     assert "extra columns ['gift']" in caplog.text
+    assert "order_id is no bigint in 1 records" in caplog.text
 
 
 def test_declared_columns_can_be_retyped_and_added_and_layers_can_be_csv(open_lake, tmp_path):
@@ -214,4 +260,12 @@ def test_a_repeated_export_replaces_its_batches_and_no_others(spark, tmp_path):
     export.write(small_frame(spark, FACT_TYPES, [fact(4), fact(2, "FL")]))
     assert values(export.read(), "order_id", "state") == [(2, "FL"), (3, "CA"), (4, "CA")]
     assert files_under(tmp_path / "fact_sales/CA" / DAY_2) == other_batch
-    assert sorted(folder.name for folder in (tmp_path / "fact_sales").iterdir()) == ["CA", "FL", "TX"]
+    assert sorted(folder.name for folder in (tmp_path / "fact_sales").iterdir()) == ["CA", "FL"]
+    assert values(export.superseded.read(), "order_id", "state") == [(1, "CA"), (2, "TX")]
+
+
+def test_a_repeated_export_takes_no_job_per_folder(spark, tmp_path):
+    facts = small_frame(spark, FACT_TYPES, [fact(n, f"S{n % 10}", f"B{n // 10}") for n in range(60)])
+    export = CsvExport(spark, str(tmp_path))
+    assert jobs_of(spark, lambda: export.write(facts)) == jobs_of(spark, lambda: export.write(facts)) <= 2
+    assert values(export.read()) == values(facts)

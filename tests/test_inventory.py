@@ -64,11 +64,20 @@ def test_an_inventory_feeds_the_folder_audits(spark, store, tmp_path):
 
 def test_the_wait_for_gold_runs_from_the_first_file_to_the_last_state(spark):
     objects = [("Raw/raw_orders/a/", 0, 0), ("Raw/raw_orders/a/1.csv", 1, 2), ("Raw/raw_products/a/1.csv", 1, 1)]
-    objects += [("Gold/fact_sales/CA/a/p", 1, 3), ("Gold/fact_sales/TX/a/p", 1, 4), ("Raw/raw_orders/b/1.csv", 1, 5)]
+    objects += [("Gold/fact_sales/CA/a/_SUCCESS", 0, 3), ("Gold/fact_sales/TX/a/_SUCCESS", 0, 4)]
+    objects += [("Raw/raw_orders/b/1.csv", 1, 5)]
     expected = [("a", at(1), None, None, at(4), 3 * 3600), ("b", at(5), None, None, None, None)]
     assert values(layer_times(listing(spark, objects))) == expected
 
 
+def test_a_layer_with_an_unfinished_or_missing_folder_has_no_time(spark):
+    paths = [f"Raw/{table}/{batch}/1.csv" for table in ("raw_orders", "raw_products") for batch in "ab"]
+    paths += [f"Bronze/{folder}/t.csv/_SUCCESS" for folder in ("raw_orders/a", "raw_products/a", "raw_orders/b")]
+    paths += ["Gold/fact_sales/CA/a/_temporary/0", "Gold/fact_sales/TX/b/_SUCCESS"]
+    times = layer_times(listing(spark, [(path, 1, 1) for path in paths]), expected_states=["CA"])
+    assert values(times, "batch", "bronze_at", "gold_at") == [("a", at(1), None), ("b", None, None)]
+
+
 def test_only_data_files_make_a_folder_fragmented(spark):
     folders = {"small": (["1", "2", "3"], 10), "large": (["1", "2", "3"], 90), "marked": (["", "1", "_a/2", ".3"], 1)}
     objects = [

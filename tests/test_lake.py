@@ -23,7 +23,20 @@ from smeltery.sinks.partitioned import PartitionedTable
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, TABLE_NAMES, TABLES
 from tests import awkward_data
 from tests.comparison import assert_matches_sql
-from tests.rows import DAY_1, DAY_2, DAY_3, EVENING, customer, deliveries, files_under, item, one_sale, order, values
+from tests.rows import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    EVENING,
+    customer,
+    deliveries,
+    files_under,
+    item,
+    one_sale,
+    order,
+    spoil,
+    values,
+)
 
 
 @pytest.fixture
@@ -61,6 +74,36 @@ def test_late_corrections_leave_nothing_stale_for_any_reader(spark, open_lake, i
     assert lake.silver.quarantine(ITEMS).read().count() == 0
     for facts in (spark.read.parquet(str(tmp_path / "gold/table=fact_sales")), lake.gold.read(), lake.export.read()):
         assert values(facts, "state", "order_count") == [("TX", 2)]
+    assert not list(tmp_path.glob("silver/table=*_quarantine/batch=*"))
+    assert [folder.name for folder in tmp_path.glob("gold/table=fact_sales/batch=*/*")] == ["state=TX"]
+    assert [folder.name for folder in tmp_path.glob("csv/fact_sales/[!_]*")] == ["TX"]
+
+
+@pytest.mark.parametrize("options", [{}, {"bronze_path": None}], ids=["with bronze", "without"])
+def test_a_replaced_file_is_loaded_again_and_a_lost_parent_makes_orphans(open_lake, inbox, options):
+    lake = open_lake(**options)
+    inbox.deliver(deliveries([customer(1, batch=DAY_2)], [order(1, 1)]))
+    lake.run()
+    file = max(Path(inbox.path, "raw_customers.parquet").iterdir(), key=lambda path: path.stat().st_size)
+    pq.write_table(awkward_data.arrow_table(CUSTOMERS.delivered_types, [customer(2, batch=DAY_2)]), file)
+    assert lake.run().silver == {CUSTOMERS.name: [DAY_2], ORDERS.name: [DAY_1]}
+    assert values(lake.silver.orphans(ORDERS).read(), "order_id") == [1]
+
+
+def test_finding_pending_batches_opens_no_file_that_an_earlier_run_has_seen(open_lake, inbox):
+    inbox.deliver(one_sale(1))
+    open_lake().run()
+    spoil(Path(inbox.path).glob("*/*.parquet"))
+    assert open_lake().run().idle
+    inbox.deliver(one_sale(2, batch=DAY_2))
+    assert open_lake().backlog().bronze == dict.fromkeys(TABLE_NAMES, [DAY_2])
+
+
+def test_deliveries_that_mix_their_batches_give_one_bronze_file_per_batch(open_lake, inbox):
+    inbox.deliver(*(deliveries(items=[item(n, 1, batch=batch) for batch in (DAY_1, DAY_2, DAY_3)]) for n in range(16)))
+    lake = open_lake()
+    lake.load_bronze([ITEMS])
+    assert len(lake.bronze.read(ITEMS).inputFiles()) == 3
 
 
 def test_a_late_customer_admits_the_orders_of_earlier_batches(open_lake, inbox):
@@ -169,6 +212,15 @@ def test_gold_reports_counts_and_finishes_batches_without_sales(open_lake, inbox
     assert lake.run().idle
 
 
+@pytest.mark.parametrize(("configured", "silent"), [((), "TX"), (("CA", "WA"), "WA")])
+def test_gold_records_the_expected_states_that_have_no_sales(open_lake, inbox, caplog, configured, silent):
+    lake = open_lake(bronze_path=None, gold_rules=GoldRules(configured, record_completeness=True))
+    inbox.deliver(one_sale(1, "CA"), deliveries([customer(2, "TX")]))
+    lake.run()
+    assert values(lake.gold.completeness.read(), "state", "status") == [("CA", "written"), (silent, "no_sales")]
+    assert f"no sales in the expected states ['{silent}']" in caplog.text
+
+
 def test_quarantine_has_folders_only_for_batches_with_such_rows(open_lake, inbox, tmp_path):
     inbox.deliver(one_sale(1), deliveries(items=[item(2, 1, quantity=-1, batch=DAY_2)]))
     open_lake(bronze_path=None).refine_silver([ITEMS])

@@ -5,12 +5,14 @@ import json
 import pytest
 
 from smeltery import Lake
+from smeltery.audits.lake import batch_status
 from smeltery.cli import main
 from smeltery.queries.catalog import named_queries
 from smeltery.queries.inputs import CSV_FILE_TABLE
 from smeltery.queries.statements import statement
+from smeltery.tables import ORDERS
 from tests.comparison import assert_matches_sql
-from tests.rows import DAY_1, DAY_2, one_sale, values
+from tests.rows import DAY_1, DAY_2, DAY_3, files_under, one_sale, order, put, values
 
 
 def write_settings(folder, raw_path, raw_format, **more):
@@ -28,7 +30,11 @@ def settings_file(spark, awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["sales_detail", "sales_rollup", "cohort_retention", "enrich_silver", "column_profile", "customers_upsert"]
+    "name",
+    [
+        *("sales_detail", "sales_rollup", "cohort_retention", "enrich_silver", "column_profile", "customers_upsert"),
+        *("gold_run_audit", "skipped_batches", "items_lost_before_gold"),
+    ],
 )
 def test_query_on_stored_layers_matches_its_statement(spark, settings_file, awkward_dir, name):
     result = named_queries()[name](spark, settings_file)
@@ -48,6 +54,44 @@ def test_state_audits_follow_a_lakes_settings(spark, inbox, tmp_path):
     Lake.from_file(spark, file).run()
     assert values(named_queries()["unexpected_states"](spark, file), "state") == ["CA"]
     assert values(named_queries()["missing_state_audit"](spark, file), "cause") == ["null_state"]
+    for name in ("top_products_by_state", "cancellation_rates"):
+        assert values(named_queries()[name](spark, file), "state") == ["AK", "CA", "Nowhere"]
+
+
+def test_gold_audits_follow_the_rules_that_silver_was_built_under(spark, inbox, tmp_path):
+    inbox.deliver({**one_sale(1), ORDERS: [order(1, 1, " CANCELLED")]})
+    silver = {"silver_path": str(tmp_path / "silver"), "standardize": True}
+    file = write_settings(tmp_path, inbox.path, "parquet", silver=silver)
+    assert Lake.from_file(spark, file).run().gold.skipped == [DAY_1]
+    assert values(named_queries()["gold_run_audit"](spark, file), "n_orders", "n_facts") == [(1, 0)]
+    assert values(named_queries()["skipped_batches"](spark, file)) == [(DAY_1, "no_facts")]
+    assert values(named_queries()["items_lost_before_gold"](spark, file), "outcome") == ["cancelled"]
+
+
+def test_folder_audits_see_a_lake_that_the_jobs_wrote(spark, tmp_path):
+    def audit(name, *columns):
+        return values(named_queries()[name](spark, file), *columns)
+
+    file = write_settings(tmp_path, str(tmp_path / "raw"), "csv")
+    lake = Lake.from_file(spark, file)
+    for batch in (DAY_1, "a+b:c"):
+        put(tmp_path, f"raw/raw_orders/{batch}/a.csv", "order_id\n1\n")
+    lake.load_bronze([ORDERS])
+    lake.silver_job(ORDERS).run(skip=["a+b:c"])
+    lake.bronze.ledger(ORDERS).reopen(["a+b:c"])
+    put(tmp_path, f"raw/raw_orders/{DAY_1}/late_20240309_000000.csv", "order_id\n2\n")
+    put(tmp_path, f"raw/raw_orders/{DAY_3}/a.csv", "order_id\n3\n")
+    before = files_under(tmp_path)
+
+    assert audit("pending_batches", "layer", "batch") == [("Bronze", DAY_3), ("Silver", "a+b:c")]
+    assert audit("unfinished_writes", "folder") == ["Bronze/raw_orders/a+b:c/"]
+    assert audit("late_raw_files", "path") == [f"Raw/raw_orders/{DAY_1}/late_20240309_000000.csv"]
+    assert values(batch_status(lake).drop("table_name")) == [
+        (DAY_1, "done", "done", 2, 1, 1),
+        (DAY_3, "pending", "pending", 1, 1, 0),
+        ("a+b:c", "unfinished", "pending", 1, 1, 0),
+    ]
+    assert files_under(tmp_path) == before
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped after every delivery, and made to repeat a micro-batch."""
 
+import gzip
 import os
 from datetime import datetime
 from pathlib import Path
@@ -9,10 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from smeltery import Lake, Settings
+from smeltery.audits.csv_files import manifest
 from smeltery.audits.layers import rows_by_destination
 from smeltery.plans.lake import Backlog
 from smeltery.settings import SettingsError
 from smeltery.sinks.layers import BronzeLayer, GoldLayer, SilverLayer
+from smeltery.sinks.ledger import Ledger
 from smeltery.sources.csv_table import FILE_TABLE_TYPES
 from smeltery.sources.deliveries import FrameSource
 from smeltery.streaming.layers import (
@@ -39,6 +42,7 @@ from tests.rows import (
     one_sale,
     order,
     put,
+    spoil,
     stamped,
     values,
 )
@@ -96,6 +100,30 @@ def test_bronze_adds_late_files_and_doubles_nothing(inbox, streams, bronze, drai
     assert files_under(tmp_path / "bronze") == written
 
 
+@pytest.mark.parametrize("compacted_between", [False, True])
+def test_an_append_that_is_cut_off_is_taken_back_before_its_replay(spark, bronze, monkeypatch, compacted_between):
+    for arrival in (0, 1):
+        bronze.append(ORDERS, stamped(spark, ORDERS, [order(arrival, 1)]), arrival)
+    rows = stamped(spark, ORDERS, [order(2, 1), order(3, 1, batch=DAY_2)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Ledger, "record", lambda ledger, versions: 1 / 0)
+        bronze.append(ORDERS, rows, 2)
+    if compacted_between:
+        bronze.compact(ORDERS)
+    assert [bronze.append(ORDERS, rows, 2) for _ in range(2)] == [True, False]
+    assert values(bronze.read(ORDERS), "order_id") == [0, 1, 2, 3]
+
+
+def test_a_compressed_part_is_streamed_and_audited_in_full(spark, drain, tmp_path):
+    lake = Lake(spark, Settings(**{f"{n}_path": str(tmp_path / f"{n} é") for n in ("raw", "bronze", "silver", "gold")}))
+    folder = tmp_path / f"raw é/raw_orders/{DAY_1}/a+b %20.csv"
+    put(folder, "_SUCCESS", "")
+    (folder / "part-0.csv.gz").write_bytes(gzip.compress("\n".join(map(str, ["order_id", *range(1000)])).encode()))
+    drain(lambda schedule: stream_lake(lake, schedule), with_failure=True)
+    assert values(lake.bronze.read(ORDERS), "order_id") == list(range(1000))
+    assert values(manifest(lake.raw.files()), "status", "n_records") == [("ignored", None), ("loaded", 1000)]
+
+
 def test_a_job_with_an_interval_keeps_running(inbox, streams, bronze, tmp_path):
     query = stream_to_bronze({ORDERS: streams[ORDERS]}, bronze, Schedule(str(tmp_path / "checkpoint"), "0 seconds"))
     try:
@@ -177,6 +205,7 @@ def test_gold_follows_late_rows_and_rewrites_only_affected_batches(spark, inbox,
 
     inbox.deliver(one_sale(1), one_sale(2), {**one_sale(3, batch=DAY_2), CUSTOMERS: []}, one_sale(4, batch=DAY_3))
     drain(start)
+    spoil(tmp_path.glob(f"bronze/table=raw_order*/batch={DAY_3}/*.parquet"))
     unaffected = files_under(tmp_path / "gold/table=fact_sales" / f"batch={DAY_3}")
     late_customers = [customer(1, "TX", file=EVENING), customer(3)]
     inbox.deliver(deliveries(late_customers, [order(2, 2, "CANCELLED", file=EVENING)]))
