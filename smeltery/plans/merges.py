@@ -17,6 +17,7 @@ from smeltery.operators.history import validity_periods
 from smeltery.operators.sales import is_active
 from smeltery.sinks.keyed import KeyedTable
 from smeltery.sinks.ledger import Ledger, in_steps
+from smeltery.sinks.partitioned import PartitionedTable
 from smeltery.sources.base import BatchSource
 from smeltery.tables import CUSTOMERS, ORDERS, ColumnTypes, Table, Versions
 
@@ -39,6 +40,16 @@ class MergedTable(ABC):
         self._ledger = Ledger(Location(spark, path))
         self._stored = KeyedTable(spark, f"{path}/rows", self._types(), self.source_table.key)
 
+    @property
+    def files(self) -> PartitionedTable:
+        """Everything that is stored, earlier versions included."""
+        return self._stored.files
+
+    def start_over(self) -> None:
+        """Drop all rows and make every batch pending."""
+        self._ledger.reopen(self._ledger.versions())
+        self._stored.clear()
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._stored.read()

@@ -2,55 +2,131 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.runtime import partition_values
+from smeltery.operators.joins import keep_matched, keep_unmatched
 from smeltery.sinks.ledger import ProgressFile
 from smeltery.sinks.partitioned import PartitionedTable, by_folder
 from smeltery.tables import ColumnTypes
 
 # Runs of neighbouring ids share a bucket, so a day of new orders touches only a few buckets. Keys
-# that are not integers are hashed. Changing either number changes where stored rows are expected.
+# that are not integers are hashed. Changing the run length changes where stored rows are expected.
 BUCKETS = 256
 IDS_PER_RUN = 1 << 20
 
+# Deltas are folded into the buckets when there are this many, or when they stand for this share of the rows.
+MAX_DELTAS = 32
+MAX_DELTA_SHARE = 0.25
+
 # Up to this many buckets, a file from every task costs less than another shuffle.
 _FEW_BUCKETS = 8
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+"""Takes stored rows and changes, and gives what their keys' rows are now. It must treat each key on its own."""
+
+
+class _Layout(NamedTuple):
+    """Which folders make up the table.
+
+    Attributes:
+        n_buckets: The number that the table was made with.
+        buckets: Each bucket's current folder.
+        n_rows: About how many rows each bucket's folder has.
+        n_deltas: How many deltas are in force, numbered from 0.
+        n_changes: How many changed rows those deltas took in for each bucket.
+    """
+
+    n_buckets: int
+    buckets: dict[str, str]
+    n_rows: dict[str, int]
+    n_deltas: int
+    n_changes: dict[str, int]
+
 
 class KeyedTable:
-    """Rows in buckets by their key. A merge rewrites only the buckets that it touches.
+    """Rows in buckets by their key, and on top of them deltas with the rows of recently changed keys.
+
+    A small merge writes only a delta, so it costs what it changes. Now and then the deltas are folded
+    into the buckets that they touch. Each bucket has two folders for that, of which one is current. One
+    change of the progress file commits a merge, so a merge that fails changes nothing.
 
-    Each bucket has two folders. A merge reads the current one and writes the other, and one change
-    of the progress file then switches all touched buckets. A merge that fails changes nothing.
+    Attributes:
+        files: All folders, current or not.
     """
 
-    def __init__(self, spark: SparkSession, path: str, types: ColumnTypes, key: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, types: ColumnTypes, key: str, n_buckets: int = BUCKETS) -> None:
         self.key = key
-        run = f"{key} DIV {IDS_PER_RUN}" if types[key] in ("int", "bigint") else f"xxhash64({key})"
-        self._bucket = F.expr(f"CAST(pmod({run}, {BUCKETS}) AS STRING)")
-        self._stored = PartitionedTable(spark, path, {**types, "folder": "string"}, ("folder",))
-        self._current_folders = ProgressFile(self._stored.location)
+        self.files = PartitionedTable(spark, path, {**types, "is_row": "boolean", "folder": "string"}, ("folder",))
+        self._types = types
+        self._empty = _Layout(n_buckets, {}, {}, 0, {})
+        self._progress = ProgressFile(self.files.location)
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame stays readable during the next merge, but no longer."""
-        return self._stored.read(self._current_folders.load().values()).drop("folder")
+        layout = self._layout()
+        return self._current(layout, layout.buckets)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that ``changes`` touch with ``combine(their stored rows, changes)``."""
-        changes = changes.where(F.col(self.key).isNotNull())
-        touched = partition_values(changes.select(self._bucket.alias("bucket")), "bucket")
+    def clear(self) -> None:
+        """Start over without rows."""
+        self._progress.update(self._empty._asdict())
+
+    def merge(self, changes: DataFrame, combine: Combine) -> None:
+        """Replace the rows of the keys in ``changes`` with ``combine(their stored rows, changes)``."""
+        layout, changes = self._layout(), changes.where(F.col(self.key).isNotNull())
+        touched = Counter(dict(changes.groupBy(self._bucket(layout)).count().collect()))
         if not touched:
             return
-        current = self._current_folders.load()
-        stored = self._stored.read([current[name] for name in touched if name in current]).drop("folder")
+        layout = layout._replace(n_changes=dict(touched + Counter(layout.n_changes)))
+        n_rows = sum(layout.n_rows.get(bucket, 0) for bucket in layout.n_changes)
+        if layout.n_deltas < MAX_DELTAS and sum(layout.n_changes.values()) <= MAX_DELTA_SHARE * n_rows:
+            layout = self._add_delta(layout, touched, changes, combine)
+        else:
+            layout = self._fold(layout, changes, combine)
+        self._progress.update(layout._asdict())
+
+    def _add_delta(self, layout: _Layout, buckets: Collection[str], changes: DataFrame, combine: Combine) -> _Layout:
+        """Besides its rows, a delta lists every key that it touched, so that a key without rows is deleted."""
+        rows = combine(keep_matched(self._current(layout, buckets), changes, [self.key]), changes)
+        keys = changes.select(self.key).distinct()
+        delta = rows.withColumn("is_row", F.lit(True)).unionByName(keys, allowMissingColumns=True)
+        folder = _delta_folder(layout.n_deltas)
+        self.files.replace(delta.withColumn("folder", F.lit(folder)), [folder])
+        return layout._replace(n_deltas=layout.n_deltas + 1)
 
-        at_a = [name for name in touched if current.get(name) == f"{name}a"]
+    def _fold(self, layout: _Layout, changes: DataFrame, combine: Combine) -> _Layout:
+        touched, bucket, written = sorted(layout.n_changes), self._bucket(layout), Observation()
+        at_a = [name for name in touched if layout.buckets.get(name) == f"{name}a"]
         targets = {name: name + ("b" if name in at_a else "a") for name in touched}
-        folder = F.concat(self._bucket, F.when(self._bucket.isin(at_a), "b").otherwise("a"))
-        merged = combine(stored, changes).withColumn("folder", folder)
-        self._stored.replace(by_folder(merged, "folder") if len(touched) > _FEW_BUCKETS else merged, targets.values())
-        self._current_folders.update(targets)
+        placed = {"is_row": F.lit(True), "folder": F.concat(bucket, F.when(bucket.isin(at_a), "b").otherwise("a"))}
+        merged = combine(self._current(layout, touched), changes).withColumns(placed)
+        merged = by_folder(merged, "folder") if len(touched) > _FEW_BUCKETS else merged
+        self.files.replace(merged.observe(written, F.count("*").alias("n_rows")), targets.values())
+        n_rows = layout.n_rows | dict.fromkeys(touched, written.get["n_rows"] // len(touched))
+        return _Layout(layout.n_buckets, layout.buckets | targets, n_rows, 0, {})
+
+    def _current(self, layout: _Layout, buckets: Collection[str]) -> DataFrame:
+        """The rows of some buckets that no delta overrides, and for each key in a delta those of its last one."""
+        rows = self.files.read([layout.buckets[name] for name in buckets if name in layout.buckets])
+        if layout.n_deltas:
+            deltas = self.files.read(list(map(_delta_folder, range(layout.n_deltas))))
+            age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("folder")))
+            newest = deltas.withColumn("place", age).where("place = 1 AND is_row").drop("place")
+            rows = keep_unmatched(rows, deltas, [self.key]).unionByName(newest)
+        return rows.select(*self._types)
+
+    def _layout(self) -> _Layout:
+        return self._empty._replace(**self._progress.load())
+
+    def _bucket(self, layout: _Layout) -> Column:
+        is_integer = self._types[self.key] in ("int", "bigint")
+        run = f"{self.key} DIV {IDS_PER_RUN}" if is_integer else f"xxhash64({self.key})"
+        return F.expr(f"CAST(pmod({run}, {layout.n_buckets}) AS STRING)")
+
+
+def _delta_folder(number: int) -> str:
+    return f"delta{number:03d}"

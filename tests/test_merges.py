@@ -1,5 +1,7 @@
 """Merged tables end the same whatever the order of merges, and survive a failed one."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +24,11 @@ from tests.rows import DAY_1, DAY_2, DAY_3, EVENING, customer, deliveries, files
         (AddressHistory, "customer_address_history"),
     ],
 )
-def test_batches_may_be_merged_out_of_order_and_again(spark, awkward_dir, tmp_path, kind, expected):
+@pytest.mark.parametrize("delta_share", [0, 100], ids=["folded", "as deltas"])
+def test_batches_may_be_merged_out_of_order_and_again(
+    spark, awkward_dir, tmp_path, monkeypatch, kind, expected, delta_share
+):
+    monkeypatch.setattr("smeltery.sinks.keyed.MAX_DELTA_SHARE", delta_share)
     source, target = ParquetDeliveries(spark, awkward_dir), kind(spark, str(tmp_path))
     batches = sorted(source.versions(kind.source_table))
     for chosen in (batches[1::2], batches[::2], batches[2:5]):
@@ -70,6 +76,21 @@ class TestKeyedTable:
         assert values(table.read(), "id") == [1, 2, IDS_PER_RUN]
         assert before and files_under(tmp_path / "folder=1a") == before
 
+    def test_scattered_changes_write_little_until_their_deltas_are_folded(self, spark, tmp_path, monkeypatch):
+        def stored_bytes():
+            return sum(Path(file).stat().st_size for file in files_under(tmp_path))
+
+        monkeypatch.setattr("smeltery.sinks.keyed.MAX_DELTAS", 2)
+        everything, path = range(0, 4 * IDS_PER_RUN, 40), str(tmp_path)
+        KeyedTable(spark, path, {"id": "bigint"}, "id", n_buckets=3).merge(self.ids(spark, *everything), self.toggle)
+        table, size, expected = KeyedTable(spark, path, {"id": "bigint"}, "id"), stored_bytes(), set(everything)
+        for number, changed in enumerate([everything[::100], [*everything[::200], 1], [0, 2]]):
+            table.merge(self.ids(spark, *changed), self.toggle)
+            expected ^= set(changed)
+            assert sorted(table.read().toArrow()["id"].to_pylist()) == sorted(expected)
+            assert (stored_bytes() < 1.1 * size) == (number < 2)
+        assert {part[0] for part in table.files.parts()} == {"0", "1", "2", "d"}
+
     def test_an_emptied_bucket_does_not_show_older_rows(self, spark, table):
         table.merge(self.ids(spark, 2), self.toggle)
         table.merge(self.ids(spark, 1, 2), self.toggle)
