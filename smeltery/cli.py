@@ -6,20 +6,25 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.audits.lake import batch_status
+from smeltery.operators.erasure import inactive_customers
+from smeltery.plans.inference import inferred_settings
 from smeltery.plans.lake import Lake
+from smeltery.plans.withdrawals import erase_customers, recall_files
 from smeltery.queries.catalog import named_queries
-from smeltery.queries.inputs import OBJECT_LISTING
+from smeltery.queries.inputs import OBJECT_LISTING, LakeInputs
 from smeltery.session import cluster_session, local_session
 from smeltery.settings import SettingsError
 from smeltery.sources.base import DriftError
 from smeltery.sources.inventory import list_store
 from smeltery.streaming.layers import stream_lake
 from smeltery.streaming.runner import Schedule
+from smeltery.tables import CUSTOMERS, ORDERS
 
 JOBS = {
     "run": Lake.run,
@@ -28,9 +33,16 @@ JOBS = {
     "gold": Lake.build_gold,
     "export": Lake.export_csv,
     "history": Lake.update_history,
+    "star": Lake.update_star,
+    "compact": Lake.compact_bronze,
     "status": Lake.backlog,
 }
 
+Job = Callable[[Lake, argparse.Namespace], object]
+"""Does a command's work on a lake, and gives what to print as JSON, if anything."""
+
+_OUTPUT_HELP = "a new folder for the result as Parquet; without it, some rows are shown"
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or else in one that the arguments describe."""
@@ -44,20 +56,36 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
     spark = spark or (local_session(options.local) if options.local else cluster_session())
-    run = {"query": _run_query, "inventory": _take_inventory}.get(options.command, _run_job)
     try:
-        run(spark, options)
+        options.run(spark, options)
     except (SettingsError, DriftError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    lake = Lake.from_file(spark, options.settings)
-    if options.command == "stream":
-        stream_lake(lake, Schedule(options.checkpoint, options.every)).awaitTermination()
-        return
-    report = lake.redo(options.batches) if options.command == "redo" else JOBS[options.command](lake)
-    print(json.dumps(report, default=asdict))
+    report = options.job(Lake.from_file(spark, options.settings), options)
+    if report is not None:
+        print(json.dumps(report, default=asdict))
+
+
+def _stream(lake: Lake, options: argparse.Namespace) -> None:
+    stream_lake(lake, Schedule(options.checkpoint, options.every)).awaitTermination()
+
+
+def _erase(lake: Lake, options: argparse.Namespace) -> None:
+    if options.ids:
+        erase_customers(lake, lake.spark.read.parquet(options.ids))
+    else:
+        inputs = LakeInputs(lake)
+        erase_customers(lake, inactive_customers(inputs.bronze(CUSTOMERS), inputs.bronze(ORDERS), options.inactive))
+
+
+def _audit(lake: Lake, options: argparse.Namespace) -> None:
+    _deliver(batch_status(lake).orderBy("table_name", "batch"), options.output)
+
+
+def _infer(lake: Lake, options: argparse.Namespace) -> dict:
+    return inferred_settings(LakeInputs(lake).csv_files())
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -65,9 +93,12 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     _, _, *known = inspect.signature(query).parameters
     if unknown := sorted(parameters.keys() - known):
         raise SettingsError(f"{options.name} takes the parameters {known}, not {unknown}")
-    result = query(spark, options.data, **parameters)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(query(spark, options.data, **parameters), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -81,23 +112,34 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def add_job(name: str, description: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=description)
+    def add_job(name: str, description: str, job: Job) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=description.splitlines()[0])
         command.add_argument("settings", help="path or URI of the JSON settings")
+        command.set_defaults(run=_run_job, job=job)
         return command
 
     for name, job in JOBS.items():
-        add_job(name, job.__doc__)
-    add_job("redo", Lake.redo.__doc__).add_argument("batches", nargs="+", metavar="batch")
-    stream = add_job("stream", stream_lake.__doc__)
+        add_job(name, job.__doc__, lambda lake, options: JOBS[options.command](lake))
+    redo = add_job("redo", Lake.redo.__doc__, lambda lake, options: lake.redo(options.batches))
+    redo.add_argument("batches", nargs="+", metavar="batch")
+    recall = add_job("recall", "Take files back out.", lambda lake, options: recall_files(lake, options.stamps))
+    recall.add_argument("stamps", nargs="+", metavar="stamp", help="a file's stamp, or the start of several")
+    erased = add_job("erase", "Blank customers' personal details.", _erase).add_mutually_exclusive_group(required=True)
+    erased.add_argument("--ids", help="a Parquet table with the column customer_id")
+    erased.add_argument("--inactive", type=int, metavar="BATCHES", help="those who are in none of the last batches")
+    audit = add_job("audit", "Tell how far each batch is, and which files are not loaded.", _audit)
+    audit.add_argument("--output", help=_OUTPUT_HELP)
+    add_job("infer", "Propose the settings under which every delivered CSV cell is readable.", _infer)
+    stream = add_job("stream", stream_lake.__doc__, _stream)
     stream.add_argument("checkpoint", help="the stream's own folder on shared storage")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, stop when drained")
 
     commands.add_parser("list", help="List the named queries.")
     query = commands.add_parser("query", help="Run a named query.")
+    query.set_defaults(run=_run_query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="as shown by the list command")
     query.add_argument("data", help="a folder of input tables, or a lake's JSON settings")
-    query.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
+    query.add_argument("--output", help=_OUTPUT_HELP)
     query.add_argument(
         "--set",
         dest="parameters",
@@ -109,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     inventory = commands.add_parser("inventory", help="List a store's files, for the queries that audit folders.")
+    inventory.set_defaults(run=_take_inventory)
     inventory.add_argument("store", help="path or URI of the folder that holds the layers")
     inventory.add_argument("folder", help="the folder of input tables to add the listing to")
     return parser

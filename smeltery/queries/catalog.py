@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.queries import csv_files, estimates, history, layers, predictions, progress, quality, reports
+from smeltery.queries import csv_files, estimates, history, layers, predictions, progress, quality, reports, upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (layers, csv_files, progress, quality, history, reports, estimates, predictions)
+_MODULES = (layers, csv_files, progress, quality, history, reports, estimates, predictions, upkeep)
 
 
 def named_queries() -> dict[str, Query]:
