@@ -100,6 +100,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int = 2,
     while masks:
         members = _posted(members, masks, segments)
         lookups = _enumerated(lookups, masks, segments, max_distance)
+        if links:
+            # Different crowded buckets can lead to the same finer one.
+            members, lookups = members.distinct(), lookups.distinct()
         sizes = members.groupBy(*_BUCKET).agg(F.count("*").alias("crowd"))
         crowded = materialize(sizes.where(F.col("crowd") > bucket_size))
         masks = partition_values(crowded, "mask")
@@ -122,7 +125,8 @@ def _grouped(
     # With this many segments no ball has a radius above one.
     links = hamming_links(distinct, max_distance, segments=max(2, max_distance // 2 + 1))
     leaders = connected_components(links).withColumnRenamed("node", "fingerprint")
-    labelled = materialize(lookup(distinct, leaders, ["fingerprint"]).withColumn("leader", F.coalesce("leader", "fingerprint")))
+    labelled = lookup(distinct, leaders, ["fingerprint"])
+    labelled = materialize(labelled.withColumn("leader", F.coalesce("leader", "fingerprint")))
     keepers = labelled.groupBy("leader").agg(F.min("first").alias("keeper"))
     return rows, lookup(labelled, keepers, ["leader"]).select(
         "fingerprint", F.col("keeper.key").alias("keeper"), (F.col("keeper") == F.col("first")).alias("is_keeper")
