@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.batches import map_slices, offsets_of, raw_bytes, run_sums, text_of
-from smeltery.runtime import ship_library, small_frame
+from smeltery.runtime import materialize, ship_library, spread
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -28,6 +28,7 @@ _PASSAGE = r"(?s).{1,256}"
 # All of a text is parsed, in stretches of this length side by side. A phrase ends with its stretch.
 STRETCH_BYTES = 512
 _PADDING = 0
+_STORED_PARSER = "lang string, columns binary, moves binary, phrase_bits double"
 _SPACE = ord(" ")
 # ASCII other than letters says nothing about a language.
 _FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
@@ -132,23 +133,23 @@ class LanguageIdentifier:
         rows = labelled.select(F.col(label).cast("string").alias("lang"), F.make_valid_utf8(text).alias("text"))
         sample = _sample(rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)), max_rows)
         passages = sample.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("text"))
-        earlier = _shuffled_by_language().rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy("lang").orderBy(F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, -1)
         references = (
             passages.distinct()
             .withColumn("offset", F.zeroifnull(F.sum(F.octet_length("text")).over(earlier)))
             .where(F.col("offset") < reference_bytes)
         )
-        built = references.groupBy("lang").applyInArrow(
-            _build_parser, "lang string, columns binary, moves binary, phrase_bits double"
+        by_language = spread(references, "lang").groupBy("lang")
+        built = materialize(by_language.applyInArrow(_build_parser, _STORED_PARSER))
+        if (built.agg(F.sum(F.octet_length("moves"))).first()[0] or 0) > MAX_MODEL_BYTES:
+            raise ValueError("the automata are too large to broadcast; lower reference_bytes")
+        return cls(
+            {
+                lang: Parser(np.frombuffer(columns, np.int32), np.frombuffer(moves, np.int32), phrase_bits)
+                for lang, columns, moves, phrase_bits in sorted(built.collect())
+            }
         )
 
-        parsers = {}
-        for lang, columns, moves, phrase_bits in built.toLocalIterator(prefetchPartitions=True):
-            parsers[lang] = Parser(np.frombuffer(columns, np.int32), np.frombuffer(moves, np.int32), phrase_bits)
-            if sum(parser.moves.nbytes for parser in parsers.values()) > MAX_MODEL_BYTES:
-                raise ValueError("the automata are too large to broadcast; lower reference_bytes")
-        return cls(dict(sorted(parsers.items())))
-
     def predict(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``lang_pred`` and ``score``, that language's share of the probability, without a shuffle.
 
@@ -196,21 +197,17 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.ascontiguousarray(padded.reshape(-1, STRETCH_BYTES).T), first_stretches
 
 
-def _shuffled_by_language() -> Window:
-    return Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-
-
 def _sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` per language. Nearly all others are left behind at the scan."""
-    counts = rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(counts) > MAX_LANGUAGES:
+    """At most ``max_rows`` distinct texts per language: in each of that many hash classes, the lowest.
+
+    Only hashes are shuffled to choose them, and copies do not raise a text's chance.
+    """
+    drawn = rows.withColumn("draw", F.xxhash64("text"))
+    classes = drawn.groupBy("lang", F.pmod("draw", F.lit(max_rows)))
+    chosen = materialize(classes.agg(F.min("draw").alias("draw")).select("lang", "draw"))
+    if chosen.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    shares = small_frame(
-        rows.sparkSession, {"lang": "string", "share": "double"}, [(lang, 2 * max_rows / n) for lang, n in counts]
-    )
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
-    thinned = rows.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("lang", "text").distinct()
-    return thinned.withColumn("place", F.row_number().over(_shuffled_by_language())).where(F.col("place") <= max_rows)
+    return drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
 
 
 def _build_parser(passages: pa.Table) -> pa.Table:

@@ -56,6 +56,11 @@ def test_texts_without_a_letter_are_undetermined_and_other_columns_stay(spark, i
     assert untouched(predicted) == set(CLASHING_NAMES) - {"score"}
 
 
+def test_a_language_that_is_all_copies_of_one_text_is_learned(spark):
+    docs = documents(spark, ["one text"] * 500 + ["otro texto"], langs=["en"] * 500 + ["es"])
+    assert list(LanguageIdentifier.fit(docs, max_rows=2).parsers) == ["en", "es"]
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     docs = documents(spark, ["same words"] * 2, langs=["second", "first"])
     assert by_id(LanguageIdentifier.fit(docs).predict(docs), "lang_pred", "score") == [("first", 0.5)] * 2
