@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from itertools import accumulate, pairwise
 from urllib.parse import unquote
 
@@ -143,20 +143,15 @@ class PartitionedTable:
         change = self.location / SUPERSEDED / new_change()
         map_concurrently(self.spark, lambda folder: visit(folder, (), change), self._part_folders(parts))
 
-    def rewrite(self, parts: Collection[str], change: Change, file_bytes: int = TARGET_FILE_BYTES) -> None:
+    def rewrite(self, parts: Collection[str], change: Change) -> None:
         """Replace some parts with what ``change`` makes of their own rows.
 
         The new rows are staged first and then written over the old ones. If that is cut off, reads are
         served from the staged rows and the next write completes it, so nothing is lost or doubled.
         """
         self.finish_rewrite()
-        if not parts:
-            return
-        with self.location.staging_folder(outlives_failure=True) as staging:
-            self._within(staging.name).write(by_folder(change(self.read(parts)), *self.partition_by))
-            rewrite = {"staging": staging.name, "parts": sorted(parts), "file_bytes": file_bytes}
-            self._rewriting.update(rewrite)
-            self._write_staged(**rewrite)
+        if parts:
+            self._rewrite(parts, change, lambda staged: {})
 
     def finish_rewrite(self) -> None:
         """Complete a rewrite that was cut off, if there is one."""
@@ -168,13 +163,21 @@ class PartitionedTable:
 
     def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         """Rewrite the parts that have more than one file per started ``file_bytes``, and return them."""
+        if len(self.partition_by) > 1:
+            raise ValueError("only a table with one partition column can be compacted")
         self.finish_rewrite()
-        compacted: set[str] = set()
+        compacted: dict[str, int] = {}
+
+        def needed(sizes: DataFrame) -> dict[str, int]:
+            return {part: math.ceil(n_bytes / file_bytes) for part, _, n_bytes in sizes.collect()}
+
         # Merged files are smaller, so that a part may need fewer files than it seemed to at first.
-        while crowded := self.file_sizes().where(f"n_files > ceil(n_bytes / {file_bytes})").collect():
-            parts = [row[0] for row in crowded]
-            self.rewrite(parts, lambda rows: rows, file_bytes)
-            compacted.update(parts)
+        def planned(staged: PartitionedTable) -> dict[str, int]:
+            return {part: min(count, compacted[part]) for part, count in needed(staged.file_sizes()).items()}
+
+        while crowded := needed(self.file_sizes().where(f"n_files > ceil(n_bytes / {file_bytes})")):
+            compacted |= crowded
+            self._rewrite(crowded, lambda rows: rows, planned)
         return sorted(compacted)
 
     def _scan(self, parts: Collection[object] | None, types: ColumnTypes, file_format: Options) -> DataFrame:
@@ -197,19 +200,25 @@ class PartitionedTable:
         self._write(rows.observe(written, F.collect_set(folder).alias("folders")), "overwrite")
         self.set_aside(parts, keep=written.get["folders"])
 
-    def _write_staged(self, staging: str, parts: Collection[str], file_bytes: int) -> None:
-        self._replace(self._within(staging)._in_files_of(file_bytes), parts)
-        self._rewriting.update({"parts": []})
+    def _rewrite(
+        self, parts: Collection[str], change: Change, plan_files: Callable[[PartitionedTable], Mapping[str, int]]
+    ) -> None:
+        with self.location.staging_folder(outlives_failure=True) as staging:
+            staged = self._within(staging.name)
+            staged.write(by_folder(change(self.read(parts)), *self.partition_by))
+            rewrite = {"staging": staging.name, "parts": sorted(parts), "n_files": plan_files(staged)}
+            self._rewriting.update(rewrite)
+            self._write_staged(**rewrite)
 
-    def _in_files_of(self, file_bytes: int) -> DataFrame:
-        """All rows, with a task for each file that their part needs. Subfolders are left to adaptive execution."""
-        rows = self.read()
-        if len(self.partition_by) > 1:
-            return by_folder(rows, *self.partition_by)
-        needed = {part: math.ceil(n_bytes / file_bytes) for part, _, n_bytes in self.file_sizes().collect()}
-        spans = (range(*bounds) for bounds in pairwise(accumulate(needed.values(), initial=0)))
-        draw = F.xxhash64(*(name for name, sql_type in self.types.items() if not sql_type.startswith("map")))
-        return deal(rows, self.partition_by[0], dict(zip(needed, spans, strict=True)), draw)
+    def _write_staged(self, staging: str, parts: Collection[str], n_files: Mapping[str, int]) -> None:
+        """Write staged rows over their parts, in the given numbers of files if there are any."""
+        rows = self._within(staging).read()
+        if n_files:
+            spans = (range(*bounds) for bounds in pairwise(accumulate(n_files.values(), initial=0)))
+            draw = F.xxhash64(*(name for name, sql_type in self.types.items() if not sql_type.startswith("map")))
+            rows = deal(rows, self.partition_by[0], dict(zip(n_files, spans, strict=True)), draw)
+        self._replace(rows, parts)
+        self._rewriting.update({"parts": [], "n_files": {}})
 
     def _within(self, folder: str) -> PartitionedTable:
         path = (self.location / folder).uri
