@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from smeltery.functions.stamps import file_stamp
 from smeltery.operators.erasure import with_details, without_details
 from smeltery.operators.joins import keep_matched, keep_unmatched
 from smeltery.plans.lake import BatchesByTable, Lake
@@ -30,7 +32,7 @@ def recall_files(lake: Lake, stamps: Collection[str]) -> BatchesByTable:
     if not all(stamps):
         raise SettingsError("an empty stamp would recall every file")
     bronze.recall(stamps)
-    is_recalled = bronze.is_recalled()
+    is_recalled, has_recalled_path = bronze.is_recalled(F.col("timestamp")), bronze.is_recalled(file_stamp("path"))
 
     def take_out(table: Table) -> list[str]:
         bronze.settle(table)
@@ -42,6 +44,10 @@ def recall_files(lake: Lake, stamps: Collection[str]) -> BatchesByTable:
         bronze.ledger(table).touch(batches)
         with bronze.noting_lost_keys(table, batches):
             bronze.stored(table).rewrite(batches, lambda rows: rows.where(~is_recalled))
+        for texts in (bronze.bad_records(table), bronze.extra_values(table)):
+            if texts.parts():
+                affected = partition_values(texts.read().where(has_recalled_path))
+                texts.rewrite(affected, lambda rows: rows.where(~has_recalled_path))
         return batches
 
     changed = dict(zip(lake.tables, map_concurrently(lake.spark, take_out, lake.tables.values()), strict=True))

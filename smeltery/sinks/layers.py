@@ -108,7 +108,7 @@ class BronzeLayer(Layer):
 
     def admitted(self, rows: DataFrame, table: Table) -> DataFrame:
         """Delivered rows or CSV records, without recalled files and without details that were erased."""
-        rows = rows.where(~self.is_recalled())
+        rows = rows.where(~self.is_recalled(F.col("timestamp")))
         if table == CUSTOMERS and self.erased(table).parts():
             return by_folder(without_details(rows, self.erased(table).read(), table), "batch")
         return rows
@@ -117,9 +117,9 @@ class BronzeLayer(Layer):
         """Admit no more files whose stamp starts with one of ``stamps``."""
         self._recalled().update(dict.fromkeys(stamps, True))
 
-    def is_recalled(self) -> Column:
-        """Whether a row comes from a recalled file."""
-        return reduce(or_, map(F.col("timestamp").startswith, self._recalled().load()), F.lit(False))
+    def is_recalled(self, stamp: Column) -> Column:
+        """Whether a stamp is that of a recalled file."""
+        return reduce(or_, map(stamp.startswith, self._recalled().load()), F.lit(False))
 
     def erased(self, table: Table) -> PartitionedTable:
         """The keys whose details were erased, each with the batches that held it at the time."""

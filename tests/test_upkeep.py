@@ -94,6 +94,17 @@ def test_a_recall_restores_what_the_files_had_changed_and_holds_for_later_runs(s
     assert values(lake.bronze.read(CUSTOMERS, [DAY_1]), "customer_id", "state") == [(1, "CA"), (4, "CA")]
 
 
+def test_a_recall_reaches_the_text_that_is_kept_beside_bronze(spark, paths, tmp_path):
+    rules = BronzeRules(quarantine_bad_cells=True, keep_extra_values=True)
+    lake = Lake(spark, Settings(str(tmp_path / "raw"), bronze_rules=rules, **paths))
+    for name, word in (("kept.csv", "few"), (EVENING, "many")):
+        put(tmp_path, f"raw/raw_order_items/{DAY_1}/{name}", f"order_item_id,quantity,note\n1,{word},{word}\n")
+    lake.load_bronze([ITEMS])
+    recall_files(lake, ["20240301"])
+    assert values(lake.bronze.extra_values(ITEMS).read(), "raw_value") == ["few"]
+    assert values(lake.bronze.bad_records(ITEMS).read(), "cells") == [["1", "few", "few"]]
+
+
 def test_erased_details_are_in_no_file_and_do_not_come_back(spark, paths, tmp_path):
     rules = BronzeRules(keep_extra_values=True, carry_extra_columns=True)
     lake = Lake(spark, Settings(str(tmp_path / "raw"), bronze_rules=rules, star_schema=True, **paths))
