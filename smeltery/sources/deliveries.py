@@ -51,7 +51,7 @@ class FrameSource:
         return in_batches(self.frames[table], batches)
 
 
-class _Survey(NamedTuple):
+class _Census(NamedTuple):
     """What is known of a table's files. A *mark* stands for a set of files with their names, sizes and times.
 
     Attributes:
@@ -65,7 +65,7 @@ class _Survey(NamedTuple):
     batches: dict[str, int]
 
 
-_NOTHING_SEEN = _Survey(-(2**62), 0, {})
+_NOTHING_SEEN = _Census(-(2**62), 0, {})
 _FILE_TIME = "unix_millis(_metadata.file_modification_time)"
 _FILE_MARK = f"xxhash64(_metadata.file_path, _metadata.file_size, {_FILE_TIME})"
 
@@ -83,20 +83,20 @@ class ParquetDeliveries:
         self.spark = spark
         self.folder = folder
         self._notes = notes
-        self._surveys: dict[Table, _Survey] = {}
+        self._censuses: dict[Table, _Census] = {}
 
     def versions(self, table: Table, batches: Collection[str] | None = None) -> Versions:
         """The batches that have rows. A batch changes when a file with rows of it is added or replaced."""
         if self._notes is None:
             marks = _marks(in_batches(read_delivered(self.spark, self.folder, table), batches))
         else:
-            marks = self._survey(table).batches
+            marks = self._census(table).batches
         return among({batch: f"files {mark % 2**64:016x}" for batch, mark in marks.items()}, batches)
 
     def save_notes(self) -> None:
         """Keep what :meth:`versions` has found out for later runs."""
-        for table, survey in self._surveys.items():
-            ProgressFile(self._notes, table.name).update(survey._asdict())
+        for table, census in self._censuses.items():
+            ProgressFile(self._notes, table.name).update(census._asdict())
 
     def read(self, table: Table, batches: Collection[str] | None = None) -> DataFrame:
         """The stamped rows of the given batches, or of all."""
@@ -113,9 +113,9 @@ class ParquetDeliveries:
         files = read_delivered(self.spark, self.folder, table).groupBy("batch", "file_name").count()
         return files.select("batch", file_stamp("file_name").alias("timestamp"), F.col("count").alias("n_rows"))
 
-    def _survey(self, table: Table) -> _Survey:
+    def _census(self, table: Table) -> _Census:
         """Open the files that are newer than all known ones, or all files if the known ones have changed."""
-        known = self._surveys.get(table) or _NOTHING_SEEN._replace(**ProgressFile(self._notes, table.name).load())
+        known = self._censuses.get(table) or _NOTHING_SEEN._replace(**ProgressFile(self._notes, table.name).load())
         listing = self.spark.read.load(delivery_path(self.folder, table), "binaryFile", recursiveFileLookup=True)
         until, mark, known_mark = listing.selectExpr(
             f"coalesce(max({_FILE_TIME}), 0)",
@@ -127,8 +127,8 @@ class ParquetDeliveries:
         unseen = read_delivered(self.spark, self.folder, table).where(is_unseen)
         added = _marks(unseen) if mark != known.mark else {}
         batches = known.batches | {batch: known.batches.get(batch, 0) ^ new for batch, new in added.items()}
-        self._surveys[table] = _Survey(until, mark, batches)
-        return self._surveys[table]
+        self._censuses[table] = _Census(until, mark, batches)
+        return self._censuses[table]
 
     def _drift(self, table: Table) -> Drift:
         stored = frozenset(self.spark.read.parquet(delivery_path(self.folder, table)).columns)

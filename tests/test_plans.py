@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from smeltery.operators.cooccurrence import frequent_pairs
 from smeltery.operators.dedupe import newest_per_batch
 from smeltery.operators.joins import flag_matched, keep_matched
+from smeltery.plans.gold import CleanedOnRead, GoldJob
 from smeltery.plans.silver import SilverJob
 from smeltery.queries import layers, quality, reports
 from smeltery.queries.inputs import FolderInputs
-from smeltery.sinks.layers import SilverLayer
+from smeltery.runtime import small_frame
+from smeltery.sinks.layers import GoldLayer, SilverLayer
 from smeltery.sinks.partitioned import PartitionedTable, by_folder
-from smeltery.sources.deliveries import ParquetDeliveries
+from smeltery.sources.deliveries import ParquetDeliveries, delivery_path
 from smeltery.tables import ITEMS, PRODUCTS
+from tests.rows import DAY_1, DAY_2, one_sale, spoil, values
 
 NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -84,6 +87,17 @@ def test_a_short_silver_run_filters_the_parents_history_before_any_shuffle(spark
     assert re.search(r"BroadcastHashJoin \[order_id.*LeftSemi", plans[0])
 
 
+def test_catching_gold_up_opens_no_orders_or_items_of_other_batches(spark, tmp_path):
+    for number, batch in enumerate([DAY_1, DAY_2]):
+        for table, rows in one_sale(number, batch=batch).items():
+            delivered = small_frame(spark, table.delivered_types, rows)
+            delivered.write.parquet(delivery_path(tmp_path, table), mode="append", partitionBy="batch")
+    spoil(tmp_path.glob(f"raw_order*/batch={DAY_1}/*.parquet"))
+    gold = GoldLayer(spark, str(tmp_path / "gold"))
+    GoldJob(CleanedOnRead(ParquetDeliveries(spark, str(tmp_path)), gold), gold).run(only=[DAY_2])
+    assert values(gold.read(), "batch") == [DAY_2]
+
+
 def test_pairs_are_generated_once_although_large_groups_are_probed_for_them(spark):
     entries = spark.range(600).selectExpr("if(id < 100, 0, id DIV 4) AS group_id", "id % 100 AS member")
     assert executed_plan(frequent_pairs(entries, 3, large_group=10)).count("Generate posexplode") == 1

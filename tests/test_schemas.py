@@ -1,6 +1,8 @@
 """Columns that nobody declared, and types that are taken from the data."""
 
 import json
+import re
+from collections import defaultdict
 from dataclasses import replace
 from datetime import datetime
 
@@ -12,10 +14,12 @@ from smeltery.audits.lake import carried_cells
 from smeltery.cli import main
 from smeltery.queries.csv_files import inferred_schema_load
 from smeltery.queries.inputs import CSV_FILE_TABLE
+from smeltery.queries.statements import statement
 from smeltery.settings import BronzeRules
 from smeltery.sources.csv_table import FILE_TABLE_TYPES
-from smeltery.tables import PRODUCTS
+from smeltery.tables import PRODUCTS, TABLES
 from tests.awkward_data import arrow_table
+from tests.comparison import run_sql
 from tests.rows import DAY_1, DAY_2, put, values
 
 ODDLY_TYPED = {
@@ -29,6 +33,14 @@ ODDLY_TYPED = {
 }
 
 
+def is_negative(text):
+    return bool(re.fullmatch(r"-[0-9]+(\.[0-9]+)?", text or "")) and float(text) < 0
+
+
+def is_bigint(text):
+    return bool(re.fullmatch("-?[0-9]+", text)) and -(2**63) <= int(text) < 2**63
+
+
 @pytest.fixture
 def odd_files(tmp_path):
     rows = [(f"Raw/{name}/{DAY_1}/a.csv", datetime(2024, 3, 1), content) for name, content in ODDLY_TYPED.items()]
@@ -46,6 +58,26 @@ def test_inferred_types_keep_every_key(spark, odd_files, caplog):
     assert "raw_customers: 1 keys cannot be read" in caplog.text
 
 
+def test_a_load_in_which_all_is_text_matches_a_plain_reading(spark, medium_dir):
+    records = defaultdict(list)
+    for row in run_sql(medium_dir, statement("parsed_records")).to_pylist():
+        records[row["table_name"], row["batch"]].append(dict(row["record"], timestamp=row["timestamp"]))
+    expected = []
+    for table in TABLES:
+        parent = table.parent or table
+        known = {r.get(parent.key) for (name, _), rows in records.items() if name == parent.name for r in rows} - {None}
+        for batch, rows in ((batch, rows) for (name, batch), rows in records.items() if name == table.name):
+            rows.sort(key=lambda row: [(row.get(name) is None, row.get(name)) for name in table.columns], reverse=True)
+            newest = {row.get(table.key): row for row in sorted(rows, key=lambda row: row["timestamp"])}
+            accepted = [row for key, row in newest.items() if key and row.get(parent.key) in known]
+            silver = [row for row in accepted if not is_negative(row.get("quantity"))]
+            odd = [sum(not is_bigint(row.get(table.key) or "0") for row in some) for some in (rows, silver)]
+            expected.append((table.name, batch, len(rows), len(silver), len(accepted) - len(silver), *odd))
+    loaded = inferred_schema_load(spark, medium_dir)
+    assert all(types.count(":") == types.count(":string") for types in values(loaded, "column_types"))
+    assert values(loaded.drop("column_types")) == sorted(expected)
+
+
 def test_the_proposed_settings_take_a_later_run_to_gold(spark, odd_files, tmp_path, capsys):
     document = {layer: {f"{layer}_path": str(tmp_path / layer)} for layer in ("bronze", "silver", "gold")}
     document["raw"] = {"raw_path": f"{odd_files}/{CSV_FILE_TABLE}", "format": "csv_table"}
