@@ -65,7 +65,7 @@ def assign_shards(
     none, and with too few rows some shards stay empty.
 
     Args:
-        docs: Rows with their metadata, such as :func:`with_text_metadata` adds. They are read four times,
+        docs: Rows with their metadata, such as :func:`with_text_metadata` adds. They are read often,
             so metadata that is costly to derive is best stored first.
         target_bytes: The size that the leaves are to reach.
         n_shards: Instead of that, the number of leaves, whose target is then an equal part of all bytes.

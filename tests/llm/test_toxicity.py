@@ -56,9 +56,9 @@ def test_each_model_is_a_distribution(classifier, context):
 
 
 def test_words_forms_and_pairs_are_caught_and_their_neighbours_are_not(spark, classifier):
-    verdicts = {"GRUMBLE!": 1, "grumbling": 1, "fop": 1, "zib wug": 1, "wug zib": 0, "innocent bystander": 0, "new": 0}
-    docs = documents(spark, [text_with(1000 + n, expression) for n, expression in enumerate(verdicts)])
-    assert by_id(classifier.score(docs), "predicted") == list(verdicts.values())
+    expected = {"GRUMBLE!": 1, "grumbling": 1, "fop": 1, "zib wug": 1, "wug zib": 0, "innocent bystander": 0, "new": 0}
+    docs = documents(spark, [text_with(1000 + n, expression) for n, expression in enumerate(expected)])
+    assert by_id(classifier.score(docs), "predicted") == list(expected.values())
     assert sorted(row.doc_id for row in classifier.drop_toxic(docs).collect()) == [4, 5, 6]
 
 
