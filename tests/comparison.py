@@ -8,17 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from smeltery.tables import TABLE_NAMES
-
-INPUT_TABLES = (*TABLE_NAMES, "raw_csv_files", "bucket_objects")
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in an in-process DuckDB that sees the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
