@@ -39,7 +39,8 @@ def keep_documents(docs: DataFrame, keys: DataFrame, id_column: str, text: str)
     The keys grow with the corpus, so they are not broadcast. The texts cross one shuffle.
     """
     key = private_name("key")
-    keyed = docs.withColumn(key, document_key(id_column, text))
+    # With exactly the same type on both sides, the join and the removal of repeats share their shuffle.
+    keyed = docs.withColumn(key, document_key(id_column, text).cast(keys.schema[0].dataType))
     return keyed.join(keys.toDF(key).hint("shuffle_hash"), key, "left_semi").dropDuplicates([key]).drop(key)
 
 

@@ -10,8 +10,16 @@ from xxhash import xxh64_intdigest
 from smeltery.llm import queries
 from smeltery.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups, simhash
 from smeltery.runtime import small_frame
-from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, by_id, documents, prose, untouched, with_clashing_columns
-from tests.rows import values
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    plan_of,
+    prose,
+    untouched,
+    with_clashing_columns,
+)
 
 
 def plain_simhash(text):
@@ -70,6 +78,7 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     kept = drop_near_duplicates(docs)
     assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=repr) == [rows[n] for n in (1, 2, 4, 6)]
     assert kept.columns == docs.columns and untouched(kept) == set(CLASHING_NAMES)
+    assert "Exchange" not in plan_of(kept).partition("LeftSemi")[0]
 
 
 def test_no_rows_give_none(spark):
