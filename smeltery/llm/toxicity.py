@@ -276,11 +276,8 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
     trigrams = examples.select("is_toxic", "text").mapInArrow(
         _trigrams, "is_toxic boolean, before int, previous int, token int, pair_is_new boolean, token_is_new boolean"
     )
-    # Nearly all trigrams are distinct, so one shuffle by pair serves both groupings better than two would.
-    distinct = (
-        trigrams.repartition("previous", "token")
-        .groupBy("previous", "token", "is_toxic", "before")
-        .agg(F.count_if("pair_is_new").alias("documents"), F.count_if("token_is_new").alias("token_documents"))
+    distinct = trigrams.groupBy("is_toxic", "before", "previous", "token").agg(
+        F.count_if("pair_is_new").alias("documents"), F.count_if("token_is_new").alias("token_documents")
     )
     return distinct.groupBy("previous", "token").agg(
         *(
