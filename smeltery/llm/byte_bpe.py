@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
-from functools import cached_property
+from functools import cached_property, partial
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm.batches import Memo, byte_strings, cut_runs, map_slices, offsets_of, raw_bytes, spaced_words, text_of
@@ -85,28 +85,42 @@ class ByteBpe:
 
     def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``token_ids``, as tiktoken gives them without special tokens. Null and empty texts have none."""
-        tables = self._tables
 
-        def encode(slices: Iterator[pa.Array]) -> Iterator[dict]:
-            with closing(_Codec(*tables.value)) as codec:
-                for texts in slices:
-                    yield {"token_ids": codec.encode(texts).cast(pa.list_(pa.int32()))}
+        def encode(codec: _Codec, texts: pa.Array) -> dict:
+            return {"token_ids": codec.encode(texts)}
 
-        return map_slices(docs, text_of(text), "token_ids array<int>", encode)
+        return self._apply(docs, text_of(text), "token_ids array<int>", encode)
 
     def decode(self, rows: DataFrame, token_ids: str = "token_ids") -> DataFrame:
         """Add ``decoded``: the bytes that the ids stand for, none for a null list.
 
         An id that is null or outside the vocabulary fails the job.
         """
+
+        def decode(codec: _Codec, lists: pa.Array) -> dict:
+            return {"decoded": codec.decode(lists)}
+
+        return self._apply(rows, F.coalesce(F.col(token_ids).cast("array<int>"), F.array()), "decoded binary", decode)
+
+    def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """:meth:`encode` and then :meth:`decode`, with one Python worker and database per task instead of two."""
+
+        def round_trip(codec: _Codec, texts: pa.Array) -> dict:
+            token_ids = codec.encode(texts)
+            return {"token_ids": token_ids, "decoded": codec.decode(token_ids)}
+
+        return self._apply(docs, text_of(text), "token_ids array<int>, decoded binary", round_trip)
+
+    def _apply(
+        self, rows: DataFrame, values: Column, schema: str, work: Callable[[_Codec, pa.Array], dict]
+    ) -> DataFrame:
         tables = self._tables
 
-        def decode(slices: Iterator[pa.Array]) -> Iterator[dict]:
+        def per_partition(slices: Iterator[pa.Array]) -> Iterator[dict]:
             with closing(_Codec(*tables.value)) as codec:
-                for lists in slices:
-                    yield {"decoded": codec.decode(lists).cast(pa.binary())}
+                yield from map(partial(work, codec), slices)
 
-        return map_slices(rows, F.coalesce(F.col(token_ids).cast("array<int>"), F.array()), "decoded binary", decode)
+        return map_slices(rows, values, schema, per_partition)
 
 
 def _vocabulary_table(ranks: dict[bytes, int]) -> pa.Table:
@@ -145,7 +159,7 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         parts, offsets = spaced_words(texts)
-        return _concatenated(self._encoded_parts(parts), offsets)
+        return _concatenated(self._encoded_parts(parts), offsets).cast(pa.list_(pa.int32()))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """Ids are cut into runs at the tokens that open a word, and each distinct run is spelled once."""
@@ -156,7 +170,7 @@ class _Codec:
         offsets = offsets_of(pc.list_value_length(lists).to_numpy())
         runs, first_runs = cut_runs(ids, offsets, np.isin(ids, self._word_openers))
         data, run_offsets = raw_bytes(self._spelled_runs(runs))
-        return byte_strings(data, run_offsets[first_runs])
+        return byte_strings(data, run_offsets[first_runs]).cast(pa.binary())
 
     def _ids_of(self, strings: pa.Array) -> pa.Array:
         return self._ids.take(pc.index_in(strings, self._tokens))

@@ -104,7 +104,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's byte-level BPE ids, and the bytes that they decode to."""
     codec = ByteBpe(spark, vocabulary_path(BYTE_VOCABULARY))
-    return codec.decode(codec.encode(_texts(spark, data_dir))).select(
+    return codec.round_trip(_texts(spark, data_dir)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
