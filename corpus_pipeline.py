@@ -53,7 +53,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
         "n_tokens": F.size("token_ids").cast("bigint"),
         "round_trips": F.col("decoded") == text_of("text").cast("binary"),
     }
-    return codec.decode(codec.encode(docs)).withColumns(checks).drop("text", "decoded")
+    return codec.round_trip(docs).withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
