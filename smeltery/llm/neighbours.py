@@ -27,6 +27,7 @@ from smeltery.runtime import materialize, spread
 _MIN_SHARD_ROWS = 1000
 _CANDIDATES_PER_RESULT = 8
 _ROWS_PER_PRODUCT = 1024
+_SAME_DIRECTION = 1 - 1e-12
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -63,7 +64,7 @@ class PermutationIndex:
         rows = materialize(_usable(vectors, id_column, vector))
         sample = rows.orderBy(F.xxhash64("id"), "id").limit(4 * n_pivots).toArrow()
         directions, _ = _directions(_matrix(sample["vector"].combine_chunks()))
-        pivots = directions[_first_copies(directions)[:n_pivots]]
+        pivots = _farthest_first(directions, n_pivots)
         shared, prefix = rows.sparkSession.sparkContext.broadcast(pivots), min(prefix, math.ceil(len(pivots) / 4))
         return cls(materialize(_with_permutations(rows, shared, prefix)), rows.count(), shared, prefix)
 
@@ -177,6 +178,15 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
+def _farthest_first(directions: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` distinct unit vectors, each the farthest from those before, so that no cluster gets many."""
+    chosen, closeness = [], np.full(len(directions), -math.inf)
+    while len(chosen) < count and closeness.min(initial=1) < _SAME_DIRECTION:
+        chosen.append(closeness.argmin())
+        closeness = np.maximum(closeness, directions @ directions[chosen[-1]])
+    return directions[chosen]
+
+
 def _with_permutations(rows: DataFrame, pivots: Broadcast, prefix: int) -> DataFrame:
     def nearest_pivots(vectors: pa.Array) -> dict:
         directions, _ = _directions(_matrix(vectors, pivots.value.shape[1]))

@@ -39,7 +39,7 @@ def test_the_inverted_files_give_the_exact_footrule_distance():
         assert files.footrule(permutations[row]).tolist() == np.abs(positions - positions[row]).sum(axis=1).tolist()
 
 
-@pytest.mark.parametrize("shape", ["unit", "uneven lengths", "a third are copies"])
+@pytest.mark.parametrize("shape", ["unit", "uneven lengths", "a third are copies", "a third are near copies"])
 def test_recall_over_several_shards(spark, shape):
     rng = np.random.default_rng(1)
     matrix = rng.normal(size=(6000, 48))
@@ -48,6 +48,8 @@ def test_recall_over_several_shards(spark, shape):
         matrix *= rng.lognormal(0, 1, (6000, 1))
     if shape == "a third are copies":
         matrix[::3] = matrix[0]
+    if shape == "a third are near copies":
+        matrix[::3] = matrix[0] + 0.05 * matrix[::3]
     vectors = embeddings(spark, list(enumerate(matrix.tolist())))
     found = PermutationIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
     assert recall(found, matrix, range(0, 6000, 100), 10) >= 0.9
