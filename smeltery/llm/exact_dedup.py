@@ -132,7 +132,8 @@ class TextIndex:
             .drop("text")
         )
         rows = self.rows.unionByName(changes, allowMissingColumns=True)
-        in_order = rows.repartition("bucket").sortWithinPartitions("bucket", "kind")
+        dealt = rows.repartitionById(shuffle_partitions(texts.sparkSession), F.col("bucket").cast("int"))
+        in_order = dealt.sortWithinPartitions("bucket", "kind")
         return replace(self, rows=in_order.mapInArrow(_update_buckets, from_arrow_schema(_ROWS)))
 
 
