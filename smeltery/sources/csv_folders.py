@@ -104,8 +104,13 @@ class CsvFolders:
             yield pa.RecordBatch.from_pylist(held, _PIECE_TYPES)
 
         ship_library(self.spark)
-        parts = _in_tasks(materialize(self._byte_ranges(raw_files(_with_delivered_path(listing)))))
+        ranges = materialize(self._byte_ranges(raw_files(_with_delivered_path(listing))))
+        tasks, has_oversized_file = _plan_tasks(ranges)
+        parts = deal(ranges, "batch", tasks, F.xxhash64("file", "start"))
         pieces = parts.mapInArrow(read, "path string, content binary, repeated_bytes int")
+        if has_oversized_file:
+            # One task has to cut such a file, but parsing costs far more and can be shared.
+            pieces = deal(raw_files(pieces), "batch", tasks, F.xxhash64("path", "content"))
         return raw_files(pieces.withColumn("content", F.col("content").cast("string")))
 
     def _byte_ranges(self, files: DataFrame) -> DataFrame:
@@ -124,14 +129,17 @@ def _with_delivered_path(listing: DataFrame) -> DataFrame:
     return listing.withColumns({"file": F.col("path"), "path": F.concat(F.lit(f"{RAW}/"), whole)})
 
 
-def _in_tasks(ranges: DataFrame) -> DataFrame:
-    """Deal a large batch's files over several tasks and keep a small one's in one, so that bronze gets few files."""
-    spark = ranges.sparkSession
-    costs = sorted(ranges.groupBy("batch").agg(F.sum(F.col("stop") - F.col("start") + _OPENING_BYTES)).collect())
-    per_core = sum(cost for _, cost in costs) // spark.sparkContext.defaultParallelism
+def _plan_tasks(ranges: DataFrame) -> tuple[dict[str, range], bool]:
+    """Each batch's tasks, and whether some file alone is more than a task's share.
+
+    A large batch gets several tasks and a small one part of one, so that bronze gets few files.
+    """
+    spark, cost = ranges.sparkSession, F.col("stop") - F.col("start") + _OPENING_BYTES
+    batches = sorted(ranges.groupBy("batch").agg(F.sum(cost).alias("cost"), F.max(cost).alias("largest")).collect())
+    per_core = sum(row.cost for row in batches) // spark.sparkContext.defaultParallelism
     task_bytes = min(scan_task_bytes(spark), max(per_core, PIECE_BYTES))
     tasks, before = {}, 0
-    for batch, cost in costs:
-        tasks[batch] = range(before // task_bytes, before // task_bytes + math.ceil(cost / task_bytes))
-        before += cost
-    return deal(ranges, "batch", tasks, F.xxhash64("file", "start"))
+    for row in batches:
+        tasks[row.batch] = range(before // task_bytes, before // task_bytes + math.ceil(row.cost / task_bytes))
+        before += row.cost
+    return tasks, any(row.largest > task_bytes + _OPENING_BYTES for row in batches)
