@@ -20,12 +20,14 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from smeltery.llm.batches import Memo, byte_strings, cut_runs, map_slices, offsets_of, raw_bytes, spaced_words, text_of
 from smeltery.llm.vocabularies import read_vocabulary
 
 # How the rank files expect text to be split into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LETTER, _DIGIT = r"\p{L}", r"\p{N}"
 
 # The query takes a step per merge, which is quadratic in a word's length. Longer words are merged
 # by the same rule with a heap.
@@ -123,6 +125,21 @@ class ByteBpe:
         return map_slices(rows, values, schema, per_partition)
 
 
+def split_words(texts: list[str]) -> list[list[str]]:
+    """The matches of ``SPLIT_PATTERN`` in each text.
+
+    ``regex`` may know a newer Unicode than the tokenizer libraries. Its new letters and digits are mere
+    symbols to them, so those that the texts hold are taken out of the pattern's classes.
+    """
+    either = f"{_LETTER}|{_DIGIT}"
+    held = "".join(regex.findall(either, "".join(sorted(set("".join(texts))))))
+    pattern = SPLIT_PATTERN
+    if too_new := normalizers.Replace(Regex(either), "").normalize_str(held):
+        for name in (_LETTER, _DIGIT):
+            pattern = pattern.replace(name, f"[{name}--[{too_new}]]")
+    return list(map(regex.compile(pattern, regex.VERSION1).findall, texts))
+
+
 def _vocabulary_table(ranks: dict[bytes, int]) -> pa.Table:
     return pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks, pa.large_binary())})
 
@@ -145,7 +162,6 @@ class _Codec:
         self._tokens, self._ids = vocabulary["token"].combine_chunks(), vocabulary["id"].combine_chunks()
         self._byte_ids = self._ids_of(byte_strings(np.arange(256, dtype=np.uint8), np.arange(257))).to_numpy()
         self._word_openers = self._ids.filter(pc.starts_with(self._tokens, " ")).to_numpy()
-        self._split = regex.compile(SPLIT_PATTERN).findall
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(merges).create("merges")
         self._database.from_arrow(vocabulary).project("id, hex(token) AS digits").create("vocabulary")
@@ -176,7 +192,7 @@ class _Codec:
         return self._ids.take(pc.index_in(strings, self._tokens))
 
     def _encode_parts(self, parts: pa.Array) -> pa.Array:
-        split = [self._split(part.decode(errors="replace")) for part in parts.to_pylist()]
+        split = split_words([part.decode(errors="replace") for part in parts.to_pylist()])
         words = pa.array(split, pa.large_list(pa.large_string()))
         return _concatenated(self._merged_words(words.values.cast(pa.large_binary())), words.offsets.to_numpy())
 

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import sys
 from pathlib import Path
 
 import pyarrow as pa
@@ -74,6 +75,13 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, codec):
     assert by_id(codec.decode(codec.encode(documents(spark, texts))), "token_ids", "decoded") == expected
 
 
+def test_letters_of_any_unicode_version_are_split_like_tiktokens(spark, codec):
+    # The apostrophe opens a contraction after a letter or digit, but joins a symbol.
+    points = [point for point in range(0, sys.maxunicode, 61) if not 0xD800 <= point < 0xE000]
+    texts, encoding = [f"a{chr(point)}'s 1{chr(point)}" for point in points], tiktoken_encoding(queries.BYTE_VOCABULARY)
+    assert by_id(codec.encode(documents(spark, texts)), "token_ids") == list(map(encoding.encode_ordinary, texts))
+
+
 def test_any_ids_decode_like_tiktokens_and_unknown_ones_fail(spark, codec):
     ids = random.Random(1).choices(range(50_256), k=5000)
     rows = spark.createDataFrame([(0, ids), (1, None), (2, [])], "doc_id int, token_ids array<int>")
