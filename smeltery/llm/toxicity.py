@@ -31,7 +31,9 @@ from smeltery.llm.perfect_hash import scrambled
 from smeltery.runtime import materialize, ship_library, small_frame, spread
 
 DISCOUNT = 0.75
-STEM_LETTERS = 4
+STEM_LETTERS = 5
+# How many uses of an expression in one document count as evidence of its class.
+USES_PER_DOCUMENT = 4
 # The most tokens, and the most pairs, that keep counts of their own. With the cells, this bounds the model.
 MAX_EXPRESSIONS = 100_000
 SHARED_CELLS = 1 << 18
@@ -125,7 +127,7 @@ class ToxicityClassifier:
         text: str = "text",
         label: str = "toxic",
         max_rows_per_class: int = 5000,
-        min_evidence: float = 20.0,
+        min_evidence: float = 30.0,
         min_ratio: float = 4.0,
     ) -> ToxicityClassifier:
         """Learn from a bounded and repeatable sample of the labelled documents.
@@ -299,9 +301,9 @@ def _token_counts(pairs: DataFrame) -> DataFrame:
 def _telling(counts: DataFrame, keys: list[str], odds: Column, min_evidence: float, min_ratio: float) -> pa.Table:
     """The expressions that are surely, and by far, more or less often toxic than the ``odds`` predict.
 
-    Occurrences are independent evidence only if both their documents and their surroundings differ.
+    Occurrences are independent evidence only if their surroundings differ, and only a few per document.
     """
-    ordinary, toxic = (F.least(name, f"{name}_documents") for name in _CLASSES)
+    ordinary, toxic = (F.least(name, USES_PER_DOCUMENT * F.col(f"{name}_documents")) for name in _CLASSES)
     expected = (ordinary + toxic) / (1 + odds)
     classes = ((ordinary, expected), (toxic, expected * odds))
     evidence = 2 * sum(F.zeroifnull(seen * F.ln(seen / foreseen)) for seen, foreseen in classes)

@@ -40,7 +40,7 @@ def classifier(spark):
 
 def test_tokens_ignore_case_and_punctuation_and_long_words_share_their_stem():
     assert tokens_of("Über, ALL!").tolist() == tokens_of(" über all").tolist()
-    assert tokens_of("grumble")[0] == tokens_of("grumbling")[0] != tokens_of("grum")[0]
+    assert tokens_of("grumble")[0] == tokens_of("grumbling")[0] != tokens_of("grumb")[0]
     assert len({*tokens_of("ab ba abab baba")}) == 4
 
 
@@ -62,6 +62,15 @@ def test_words_forms_and_pairs_are_caught_and_their_neighbours_are_not(spark, cl
     assert sorted(row.doc_id for row in classifier.drop_toxic(docs).collect()) == [4, 5, 6]
 
 
+def test_a_few_examples_teach_a_word_that_they_repeat_but_a_single_one_does_not(spark):
+    ordinary = [text_with(seed) for seed in range(100)]
+    toxic = [text_with(seed, *["fop"] * 4) for seed in range(100, 103)] + [text_with(103, "fop", *["turnip"] * 30)]
+    marks = labels(spark, [(n, int(n >= len(ordinary))) for n in range(len(ordinary + toxic))])
+    classifier = ToxicityClassifier.fit(documents(spark, ordinary + toxic), marks)
+    docs = documents(spark, [text_with(200, *[word] * 4) for word in ("fop", "turnip")])
+    assert by_id(classifier.score(docs), "predicted") == [1, 0]
+
+
 def test_the_end_of_a_long_text_counts(spark, classifier):
     clean = prose(7, 200_000)
     assert by_id(classifier.score(documents(spark, [clean, clean + " fop" * 10_000])), "predicted") == [0, 1]
