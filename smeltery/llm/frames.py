@@ -55,7 +55,8 @@ def number_within(rows: DataFrame, group: str, keys: Sequence[Column | str], nam
     """Number each group's rows from 0 without gaps, in an order shuffled by a hash of ``keys``.
 
     The hash range of a group is cut into cells in proportion to its size, so a dominant group is
-    numbered by many tasks. The cells do not depend on sampling, so a retried task agrees with the rest.
+    numbered by many tasks. Each task gets a run of cells with about equally many rows. Nothing depends
+    on sampling, so a retried task agrees with the rest.
 
     Args:
         rows: Rows with a non-null integer column ``group`` that has a bounded number of values. What
@@ -66,23 +67,25 @@ def number_within(rows: DataFrame, group: str, keys: Sequence[Column | str], nam
         seed: Picks one of the possible orders.
     """
     spark = rows.sparkSession
-    n_cells, cell, first = private_name("n_cells"), private_name("cell"), private_name("first")
+    n_cells, cell, first, task = map(private_name, ("n_cells", "cell", "first", "task"))
     draw = F.xxhash64(F.lit(seed), *keys)
     content = F.xxhash64(F.struct(rows["*"]).cast("string"))
 
     sizes = dict(rows.groupBy(group).count().collect())
-    per_row = _CELLS_PER_PARTITION * shuffle_partitions(spark) / max(sum(sizes.values()), 1)
+    n_tasks, n_rows = shuffle_partitions(spark), max(sum(sizes.values()), 1)
+    per_row = _CELLS_PER_PARTITION * n_tasks / n_rows
     widths = [(value, int(size * per_row) + 1) for value, size in sizes.items()]
     placed = rows.join(F.broadcast(small_frame(spark, {group: "int", n_cells: "bigint"}, widths)), group).withColumn(
         cell, F.shiftright(F.shiftrightunsigned(draw, 64 - _DRAW_BITS) * F.col(n_cells), _DRAW_BITS)
     )
 
-    starts, so_far = [], Counter()
+    starts, in_group, in_all = [], Counter(), 0
     for value, index, size in sorted(placed.groupBy(group, cell).count().collect()):
-        starts.append((value, index, so_far[value]))
-        so_far[value] += size
-    offsets = small_frame(spark, {group: "int", cell: "bigint", first: "bigint"}, starts)
-
-    in_cell = F.row_number().over(Window.partitionBy(group, cell).orderBy(draw, content))
-    numbered = placed.join(F.broadcast(offsets), [group, cell]).withColumn(name, F.col(first) + in_cell - 1)
-    return Numbering(numbered.drop(n_cells, cell, first), sizes)
+        starts.append((value, index, in_group[value], (in_all + size // 2) * n_tasks // n_rows))
+        in_group[value] += size
+        in_all += size
+    offsets = small_frame(spark, {group: "int", cell: "bigint", first: "bigint", task: "int"}, starts)
+
+    dealt = placed.join(F.broadcast(offsets), [group, cell]).repartitionById(n_tasks, F.col(task))
+    in_cell = F.row_number().over(Window.partitionBy(task, group, cell).orderBy(draw, content))
+    return Numbering(dealt.withColumn(name, F.col(first) + in_cell - 1).drop(n_cells, cell, first, task), sizes)
