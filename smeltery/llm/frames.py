@@ -89,3 +89,33 @@ def number_within(rows: DataFrame, group: str, keys: Sequence[Column | str], nam
     dealt = placed.join(F.broadcast(offsets), [group, cell]).repartitionById(n_tasks, F.col(task))
     in_cell = F.row_number().over(Window.partitionBy(task, group, cell).orderBy(draw, content))
     return Numbering(dealt.withColumn(name, F.col(first) + in_cell - 1).drop(n_cells, cell, first, task), sizes)
+
+
+def number_by_share(
+    rows: DataFrame, group: str, start: Column, share: Column, keys: Sequence[Column | str], name: str, seed: int = 0
+) -> DataFrame:
+    """Number rows like :func:`number_within`, for any number of groups whose sizes are about known.
+
+    ``share`` is a group's fraction of all rows, and ``start`` that of the groups before it. They balance
+    the tasks and change no number. Only the cells of groups that have several are collected and broadcast,
+    which are at most sixteen per shuffle partition.
+    """
+    spark = rows.sparkSession
+    cell, first, task = map(private_name, ("cell", "first", "task"))
+    n_tasks, draw = shuffle_partitions(spark), F.xxhash64(F.lit(seed), *keys)
+    content = F.xxhash64(F.struct(rows["*"]).cast("string"))
+    n_cells = F.floor(share * _CELLS_PER_PARTITION * n_tasks) + 1
+    leading = F.shiftrightunsigned(draw, 64 - _DRAW_BITS)
+    placed = rows.withColumn(cell, F.shiftright(leading * n_cells, _DRAW_BITS))
+
+    starts, in_group = [], Counter()
+    for value, index, size in sorted(placed.where(n_cells > 1).groupBy(group, cell).count().collect()):
+        starts.append((value, index, in_group[value]))
+        in_group[value] += size
+    offsets = small_frame(spark, dict.fromkeys((group, cell, first), "bigint"), starts)
+
+    middle = start + share * (F.col(cell) + 0.5) / n_cells
+    placed = placed.join(F.broadcast(offsets), [group, cell], "left").withColumn(task, (middle * n_tasks).cast("int"))
+    dealt = placed.repartitionById(n_tasks, F.col(task))
+    in_cell = F.row_number().over(Window.partitionBy(task, group, cell).orderBy(leading, draw, content))
+    return dealt.withColumn(name, F.coalesce(first, F.lit(0)) + in_cell - 1).drop(cell, first, task)

@@ -1,33 +1,30 @@
-"""Interleaving sources to target weights by Pfair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996).
+"""Interleaving sources to target weights by Pfair scheduling.
 
-Each source's documents are shuffled and cut into blocks. With the share w, block k is released at slot
-floor(k / w) and due before slot ceil((k + 1) / w). Every slot goes to the released block with the earliest
-deadline. No deadline is missed, so after any number of slots each source is less than one block from its share.
+Each source's documents are shuffled and cut into blocks, which get their slots from :mod:`smeltery.llm.pfair`.
+After any number of slots of the mix, each source is less than one block from its share.
 
-With whole-numbered weights the order repeats after as many slots as they add up to. That one period
-depends on the weights alone, and every document finds its slot from it by arithmetic.
+Sources with equally many blocks and equal quotas are described to the schedule together, so what is collected
+grows with the number of distinct sizes and not with the number of sources.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from statistics import median_high
+from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.frames import number_within, private_name, with_fields
-from smeltery.runtime import small_frame
+from smeltery.llm.frames import number_by_share, private_name, with_fields
+from smeltery.llm.pfair import Peers, Schedule
+from smeltery.runtime import materialize, small_frame
 
-# Weights are kept to one part in this many, which also bounds the sources and the table that is broadcast.
-MAX_PERIOD = 10_000
+_STREAM_TYPES = {"source": "string", "stream": "bigint", "n_blocks": "bigint", "blocks_before": "bigint"}
+_PEERS_TYPES = dict.fromkeys((*Peers._fields, "first_stream", "blocks_before"), "bigint")
 
-_PERIOD_TYPES = dict.fromkeys(("stream", "block", "release", "deadline", "slot", "weight"), "int")
-
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
 
 def schedule_sources(
@@ -41,16 +38,17 @@ def schedule_sources(
     """Add each row's ``block`` and ``offset`` in it, the block's ``release``, ``deadline``, ``slot``, and ``in_mix``.
 
     The mix is the rows with ``in_mix``, in order of slot and offset. It ends at the first slot whose source
-    has no block left, so no document is repeated. A source's last block may be short.
+    has no block left, so no document is repeated. A source's last block may be short. With a table of quotas
+    it ends when every source has given its quota, rounded up to whole blocks, or all that it has.
 
     Every row is returned. Those of a source without weight have nulls and are not in the mix. A source
-    without rows takes no slots. Equal deadlines go to the source that is named first. Repeated rows and
-    null ids get a place each, and no rows give none.
+    without rows takes no slots. Equal deadlines go to the source that is named first, or that has the larger
+    quota. Repeated rows and null ids get a place each, and no rows give none.
 
     Args:
         docs: The documents.
         weights: Each source's share of the blocks, in any unit. ``None`` stands for all other sources,
-            including null.
+            including null. Or a table of each ``source``, of which null is one, and its ``quota`` of documents.
         block_rows: The number of documents in a block.
         source: The column of sources.
         id_column: The column whose hash shuffles a source.
@@ -75,75 +73,112 @@ def mix_sources(
     return scheduled.where(f"{record}.in_mix").orderBy(f"{record}.slot", f"{record}.offset").drop(record)
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, source: str = "source") -> dict[str | None, int]:
-    """Weights that use up the sources of at most the median size, and damp larger ones by an exponent.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, source: str = "source") -> DataFrame:
+    """Each ``source`` with its ``quota``: all its documents up to the median size, and damped by an exponent above.
 
-    Null and the sources with under a thousandth of the rows are pooled as ``None``.
+    Null is a source of its own. For the median, it is pooled with the sources under a thousandth of the rows.
     """
-    counts = docs.groupBy(F.col(source).cast("string").alias("source")).count()
-    total = docs.count()
-    pooled = counts.groupBy(F.when(F.col("count") * 1000 >= total, F.col("source")).alias("source")).sum("count")
-    sizes = dict(sorted(pooled.collect(), key=lambda row: (row.source is None, row.source)))
-    typical = median_high(sizes.values() or [1])
-    quotas = {name: min(size, typical * (size / typical) ** exponent) for name, size in sizes.items()}
-    return {name: int(MAX_PERIOD * quota / sum(quotas.values())) for name, quota in quotas.items()}
+    sizes, size = materialize(_sizes(docs, F.col(source).cast("string"))), F.col("size")
+    pooled = sizes.groupBy(F.when(size * 1000 >= docs.count(), F.col("source"))).agg(F.sum(size).alias("size"))
+    typical = _median_size(pooled)
+    damped = F.when(size > typical, F.least(size, typical * F.pow(size / typical, exponent)))
+    return sizes.select("source", F.round(F.coalesce(damped, size)).cast("bigint").alias("quota"))
 
 
 def pfair_period(weights: Sequence[int]) -> list[tuple[int, int, int, int]]:
     """For each slot of one period: its source's index, and its block's number, release and deadline."""
-    period, released = sum(weights), defaultdict(list)
-    for source, weight in enumerate(weights):
-        for block in range(weight):
-            release, deadline = block * period // weight, -(-(block + 1) * period // weight)
-            released[release].append((deadline, source, block, release))
-    ready, slots = [], []
-    for slot in range(period):
-        for waiting in released[slot]:
-            heapq.heappush(ready, waiting)
-        deadline, source, block, release = heapq.heappop(ready)
-        slots.append((source, block, release, deadline))
-    return slots
+    schedule = Schedule([Peers(weight, weight) for weight in weights])
+    return [entry[:-1] for entry in schedule.slots(0, schedule.period)]
+
+
+def _sizes(docs: DataFrame, source: Column) -> DataFrame:
+    return docs.groupBy(source.alias("source")).agg(F.count("*").alias("size"))
+
+
+def _median_size(sizes: DataFrame) -> int:
+    """The exact upper median. Sources with n documents in all have fewer than sqrt(2n) distinct sizes."""
+    histogram = sorted(sizes.groupBy("size").count().collect())
+    reached = list(accumulate(row["count"] for row in histogram))
+    return next((row.size for row, n in zip(histogram, reached, strict=True) if 2 * n > reached[-1]), 1)
 
 
 def _whole_weights(weights: Sequence[float]) -> list[int]:
-    total = sum(weights)
-    if total <= MAX_PERIOD and all(weight == int(weight) for weight in weights):
-        return [int(weight) for weight in weights]
-    return [max(round(MAX_PERIOD * weight / total), 1) if weight else 0 for weight in weights]
+    """Whole numbers in exactly the proportions of the weights as they are written."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    return [int(weight * scale) for weight in exact]
+
+
+def _streams_by_weight(sizes: DataFrame, weights: Mapping[str | None, float]) -> tuple[DataFrame, list[Peers]]:
+    """The named sources, numbered in that order. Each is given one block more than it has, which ends the mix."""
+    n_blocks = dict(sizes.collect())
+    names = [name for name in {**weights, None: 0} if name in n_blocks]
+    before = list(accumulate((n_blocks[name] for name in names), initial=0))
+    whole = _whole_weights([weights.get(name, 0) for name in names])
+    rows = [(name, stream, n_blocks[name], before[stream]) for stream, name in enumerate(names)]
+    groups = [Peers(weight, n_blocks[name] + 1) for name, weight in zip(names, whole, strict=True)]
+    return small_frame(sizes.sparkSession, _STREAM_TYPES, rows), groups
+
+
+def _streams_by_quota(sizes: DataFrame, quotas: DataFrame, block_rows: int, seed: int) -> tuple[DataFrame, list[Peers]]:
+    """All sources, numbered with peers in a row. A weight is a quota in blocks, so one period is the whole mix."""
+    quota, refusal = F.col("quota"), F.raise_error("give finite quotas of 0 or more")
+    checked = F.when((quota >= 0) & (quota < math.inf), quota).otherwise(refusal)
+    wanted = quotas.groupBy(F.col("source").cast("string").alias("name")).agg(F.sum(checked).alias("quota"))
+    weight = F.least(F.ceil(F.coalesce(quota, F.lit(0)) / block_rows), "n_blocks").cast("bigint").alias("weight")
+    joined = sizes.join(wanted, F.col("source").eqNullSafe(F.col("name")), "left")
+    sources = materialize(joined.select("source", weight, "n_blocks"))
+
+    groups = sorted((Peers(*row) for row in sources.groupBy("weight", "n_blocks").count().collect()), reverse=True)
+    rows, n_sources, n_blocks = [], 0, 0
+    for peers in groups:
+        rows.append((*peers, n_sources, n_blocks))
+        n_sources += peers.n_sources
+        n_blocks += peers.n_sources * peers.n_blocks
+    grouped = sources.join(F.broadcast(small_frame(sizes.sparkSession, _PEERS_TYPES, rows)), ["weight", "n_blocks"])
+    start, share = (F.col(name) / max(n_sources, 1) for name in ("first_stream", "n_sources"))
+    ranked = number_by_share(grouped, "first_stream", start, share, ["source"], "rank", seed)
+    places = ("first_stream + rank AS stream", "n_blocks", "blocks_before + rank * n_blocks AS blocks_before")
+    return materialize(ranked.selectExpr("source", *places)), groups
 
 
 def _scheduled(
     docs: DataFrame, weights: Weights, block_rows: int, source: str, id_column: str, seed: int, record: str
 ) -> DataFrame:
     """Add the columns of :func:`schedule_sources` as one struct named ``record``."""
-    if len(weights) > MAX_PERIOD or block_rows < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError(f"give at most {MAX_PERIOD} finite weights of 0 or more, and blocks of at least one row")
-    spark, names = docs.sparkSession, list(weights | {None: weights.get(None, 0)})
-    name, stream, number, entry = map(private_name, ("name", "stream", "number", "entry"))
-
-    streams = small_frame(spark, {name: "string", stream: "int"}, [(label, i) for i, label in enumerate(names)])
-    streamed = docs.join(F.broadcast(streams), F.col(source).cast("string") == F.col(name), "left").drop(name)
-    streamed = streamed.withColumn(stream, F.coalesce(stream, F.lit(names.index(None))))
-    numbered, sizes = number_within(streamed, stream, [id_column], number, seed)
-
-    whole = _whole_weights([weights.get(label, 0) if index in sizes else 0 for index, label in enumerate(names)])
-    slots = [(*block, slot, whole[block[0]]) for slot, block in enumerate(pfair_period(whole))]
-    n_blocks = {index: -(-size // block_rows) for index, size in sizes.items()}
-    end = min(
-        (n_blocks[i] // weight * len(slots) + slot for i, k, _, _, slot, weight in slots if k == n_blocks[i] % weight),
-        default=0,
-    )
+    has_quotas = isinstance(weights, DataFrame)
+    if block_rows < 1 or not (has_quotas or all(0 <= weight < math.inf for weight in weights.values())):
+        raise ValueError("give finite weights of 0 or more, and blocks of at least one row")
+    spark, label = docs.sparkSession, F.col(source).cast("string")
+    name, origin, stream, number, entry = map(private_name, ("name", "origin", "stream", "number", "entry"))
+
+    if not has_quotas:
+        names = small_frame(spark, {name: "string"}, [(named,) for named in weights])
+        docs, label = docs.join(F.broadcast(names), label == F.col(name), "left"), F.col(name)
+    sizes = _sizes(docs, label).selectExpr("source", f"(size - 1) DIV {block_rows} + 1 AS n_blocks")
+    if has_quotas:
+        streams, groups = _streams_by_quota(sizes, weights, block_rows, seed)
+    else:
+        streams, groups = _streams_by_weight(sizes, weights)
+
+    schedule = Schedule(groups)
+    slots, end = materialize(schedule.table(spark)), schedule.period
+    if not has_quotas:
+        end = slots.join(F.broadcast(streams), "stream").where("block = n_blocks").agg(F.min("slot")).first()[0] or 0
+
+    origins = streams.select(F.col("stream").alias(stream), F.struct("*").alias(origin))
+    streamed = docs.join(origins, label.eqNullSafe(F.col(origin)["source"]), "left")
+    n_blocks = max(sum(peers.n_sources * peers.n_blocks for peers in groups), 1)
+    start, share = (F.col(origin)[field] / n_blocks for field in ("blocks_before", "n_blocks"))
+    numbered = number_by_share(streamed, stream, start, share, [id_column], number, seed)
 
-    period = small_frame(spark, _PERIOD_TYPES, slots)
     block, own = F.expr(f"{number} DIV {block_rows}"), F.col(entry)
-    place = F.try_mod(block, F.get(F.lit(whole), F.col(stream)))
-    start = F.expr(f"{number} DIV {block_rows} DIV {entry}.weight") * len(slots)
     fields = F.struct(
-        F.when(own.isNotNull(), block).alias("block"),
+        own["block"].alias("block"),
         F.when(own.isNotNull(), F.col(number) % block_rows).cast("int").alias("offset"),
-        *((start + own[time]).alias(time) for time in ("release", "deadline", "slot")),
-        F.coalesce(start + own["slot"] < end, F.lit(False)).alias("in_mix"),
+        *(own[time].alias(time) for time in ("release", "deadline", "slot")),
+        F.coalesce(own["slot"] < end, F.lit(False)).alias("in_mix"),
     )
-    entries = F.broadcast(period.select(F.struct("*").alias(entry)))
-    joined = numbered.join(entries, (own["stream"] == F.col(stream)) & (own["block"] == place), "left")
-    return joined.withColumn(record, fields).drop(stream, number, entry)
+    entries = slots.select(F.struct("*").alias(entry))
+    joined = numbered.join(entries, (own["stream"] == F.col(stream)) & (own["block"] == block), "left")
+    return joined.withColumn(record, fields).drop(name, origin, stream, number, entry)

@@ -74,6 +74,23 @@ def test_tempered_weights_damp_the_large_and_keep_the_small(spark):
     assert mixed == {"a": 100, "b": 100, "c": 100, "stray": 1, None: 3}
 
 
+def test_a_few_rows_without_a_source_stay_among_very_many(spark):
+    sizes = {"huge": 160_000, "a": 10_000, "b": 10_000, "c": 10_000, "stray": 1, None: 3}
+    docs = corpus(spark, sizes)
+    mixed = mix_sources(docs, tempered_weights(docs)).groupBy("source").count()
+    assert dict(mixed.collect()) == sizes | {"huge": 40_000}
+
+
+def test_weights_are_not_rounded(spark):
+    sizes, weights = {"web": 300, "books": 50, "rare": 2}, {"web": 0.87654, "books": 0.123459, "rare": 0.000001}
+    rows = schedule_sources(corpus(spark, sizes), weights, block_rows=1).collect()
+    blocks = sorted((r.slot, r.source, r.block, r.release, r.deadline) for r in rows if r.in_mix)
+    expected = plain_schedule({"web": 876_540, "books": 123_459, "rare": 1}, sizes)
+    assert blocks == [(slot, *block) for slot, block in enumerate(expected)]
+    assert sorted(row.deadline for row in rows if row.source == "rare") == [1_000_000, 2_000_000]
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
 def test_odd_rows_get_a_place_each_and_other_columns_stay(spark):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS, ids=[None, None, *[1] * (len(ODD_TEXTS) - 2)]))
     scheduled = schedule_sources(docs, {"web": 1})
