@@ -76,11 +76,10 @@ def mix_sources(
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, source: str = "source") -> DataFrame:
     """Each ``source`` with its ``quota``: all its documents up to the median size, and damped by an exponent above.
 
-    Null is a source of its own. For the median, it is pooled with the sources under a thousandth of the rows.
+    Every source counts on its own, however small it is and however many there are. Null is one of them.
     """
     sizes, size = materialize(_sizes(docs, F.col(source).cast("string"))), F.col("size")
-    pooled = sizes.groupBy(F.when(size * 1000 >= docs.count(), F.col("source"))).agg(F.sum(size).alias("size"))
-    typical = _median_size(pooled)
+    typical = _median_size(sizes)
     damped = F.when(size > typical, F.least(size, typical * F.pow(size / typical, exponent)))
     return sizes.select("source", F.round(F.coalesce(damped, size)).cast("bigint").alias("quota"))
 

@@ -91,6 +91,24 @@ def test_weights_are_not_rounded(spark):
     assert all(row.release <= row.slot < row.deadline for row in rows)
 
 
+def test_each_source_of_a_long_tail_has_its_own_quota_and_deadlines(spark, configure):
+    tail = {f"small{n}": 5 for n in range(1200)}
+    docs = corpus(spark, {"huge": 4500, **{f"medium{n}": 80 for n in range(10)}, **tail})
+    rows = schedule_sources(docs, tempered_weights(docs), block_rows=2).where("in_mix").collect()
+    quotas = {"huge": 150, **{f"medium{n}": 20 for n in range(10)}, **tail}
+    assert Counter(row.source for row in rows) == quotas
+
+    period = sum(math.ceil(quota / 2) for quota in quotas.values())
+    assert sorted(row.slot for row in rows if row.offset == 0) == list(range(period))
+    for row in rows:
+        share = Fraction(math.ceil(quotas[row.source] / 2), period)
+        assert (row.release, row.deadline) == (math.floor(row.block / share), math.ceil((row.block + 1) / share))
+        assert row.release <= row.slot < row.deadline
+
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert set(schedule_sources(docs, tempered_weights(docs), block_rows=2).where("in_mix").collect()) == set(rows)
+
+
 def test_odd_rows_get_a_place_each_and_other_columns_stay(spark):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS, ids=[None, None, *[1] * (len(ODD_TEXTS) - 2)]))
     scheduled = schedule_sources(docs, {"web": 1})
