@@ -74,3 +74,11 @@ def test_missing_keys_flag_the_same_rows_as_present_ones(spark, monkeypatch, lar
 def test_a_recall_from_large_layers_matches_its_statement(spark, large, awkward_dir):
     query = upkeep.delivery_rollback
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement_of(query))
+
+
+def test_star_facts_are_written_straight_from_the_items(lake):
+    sources, replace = [], lake.star.facts.replace
+    lake.star.facts.replace = lambda rows, batches: (sources.extend(rows.inputFiles()), replace(rows, batches))
+    lake.star.catch_up(lake.raw)
+    assert any(ITEMS.name in file for file in sources)
+    assert values(lake.star.read(), "customer_id", "product_id", "date_key") == [(1, 1, 20240301), (2, 1, 20240301)]
