@@ -7,9 +7,10 @@ from smeltery.audits.lake import row_changes
 from smeltery.operators import dedupe, joins
 from smeltery.queries import upkeep
 from smeltery.queries.statements import statement_of
-from smeltery.tables import ITEMS, ORDERS
+from smeltery.sources.deliveries import ParquetDeliveries, delivery_path
+from smeltery.tables import ITEMS, ORDERS, PRODUCTS
 from tests.comparison import assert_matches_sql
-from tests.rows import DAY_1, DAY_2, EVENING, item, one_sale, stamped, values
+from tests.rows import DAY_1, DAY_2, EVENING, item, one_sale, product, stamped, values
 from tests.test_plans import NOTHING_FITS_A_BROADCAST, executed_plan
 
 
@@ -82,3 +83,11 @@ def test_star_facts_are_written_straight_from_the_items(lake):
     lake.star.catch_up(lake.raw)
     assert any(ITEMS.name in file for file in sources)
     assert values(lake.star.read(), "customer_id", "product_id", "date_key") == [(1, 1, 20240301), (2, 1, 20240301)]
+
+
+@pytest.mark.parametrize(("layout", "expected"), [("batch", 0), ("product_id", 1)])
+def test_deliveries_are_shuffled_into_bronze_only_if_their_batches_are_mixed(spark, large, tmp_path, layout, expected):
+    rows = [product(number, batch) for number in range(40) for batch in (DAY_1, DAY_2)]
+    delivered = runtime.small_frame(spark, PRODUCTS.delivered_types, rows)
+    delivered.repartition(4, layout).write.parquet(delivery_path(tmp_path, PRODUCTS))
+    assert n_shuffles(ParquetDeliveries(spark, str(tmp_path)).open(PRODUCTS).rows) == expected
