@@ -1,14 +1,16 @@
 """How much the jobs shuffle, store and give to one task. All rows are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from smeltery import Lake, Settings, runtime
 from smeltery.audits.lake import row_changes
 from smeltery.operators import dedupe, joins
+from smeltery.plans.withdrawals import erase_customers
 from smeltery.queries import upkeep
 from smeltery.queries.statements import statement_of
 from smeltery.sources.deliveries import ParquetDeliveries, delivery_path
-from smeltery.tables import ITEMS, ORDERS, PRODUCTS
+from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
 from tests.comparison import assert_matches_sql
 from tests.rows import DAY_1, DAY_2, EVENING, item, one_sale, product, stamped, values
 from tests.test_plans import NOTHING_FITS_A_BROADCAST, executed_plan
@@ -91,3 +93,11 @@ def test_deliveries_are_shuffled_into_bronze_only_if_their_batches_are_mixed(spa
     delivered = runtime.small_frame(spark, PRODUCTS.delivered_types, rows)
     delivered.repartition(4, layout).write.parquet(delivery_path(tmp_path, PRODUCTS))
     assert n_shuffles(ParquetDeliveries(spark, str(tmp_path)).open(PRODUCTS).rows) == expected
+
+
+def test_loaded_and_erased_batches_are_stored_compactly(spark, lake, tmp_path):
+    lake.load_bronze([CUSTOMERS])
+    erase_customers(lake, spark.range(1, 2).toDF("customer_id"))
+    assert values(lake.bronze.read(CUSTOMERS), "customer_id", "full_name") == [(1, None), (2, "Ann")]
+    files = tmp_path.glob("bronze/*/batch=*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
