@@ -63,7 +63,9 @@ def _enrich_orders(orders: DataFrame, customers: DataFrame, uses: DataFrame) ->
 
 
 def _enrich_items(items: DataFrame, orders: DataFrame, products: DataFrame, uses: DataFrame) -> DataFrame:
-    valued = items.withColumn("line_total", line_total())
-    priced = with_list_price(valued, products, "product_name", "category_code", uses=uses)
+    """The product's texts come last, so that they are never shuffled once for every item."""
     of_order = ("customer_id", "customer_state", "order_day", "order_week", "is_sale")
-    return lookup_as_of(priced, orders, "order_id", {name: name for name in of_order}, uses)
+    of_product = ("product_name", "category_code")
+    ordered = lookup_as_of(items, orders, "order_id", {name: name for name in of_order}, uses)
+    priced = with_list_price(ordered, products, *of_product, uses=uses).withColumn("line_total", line_total())
+    return priced.select(*items.columns, "line_total", "price_batch", "list_price", *of_product, "markdown", *of_order)

@@ -1,5 +1,8 @@
 """How much the jobs shuffle, store and give to one task. All rows are made up."""
 
+import re
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,7 +10,7 @@ from smeltery import Lake, Settings, runtime
 from smeltery.audits.lake import row_changes
 from smeltery.operators import dedupe, joins
 from smeltery.plans.withdrawals import erase_customers
-from smeltery.queries import upkeep
+from smeltery.queries import layers, upkeep
 from smeltery.queries.statements import statement_of
 from smeltery.sources.deliveries import ParquetDeliveries, delivery_path
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
@@ -101,3 +104,12 @@ def test_loaded_and_erased_batches_are_stored_compactly(spark, lake, tmp_path):
     assert values(lake.bronze.read(CUSTOMERS), "customer_id", "full_name") == [(1, None), (2, "Ann")]
     files = tmp_path.glob("bronze/*/batch=*/*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_enrichment_shuffles_items_neither_with_product_texts_nor_for_their_parents(spark, inbox, large):
+    inbox.deliver(one_sale(1))
+    enriched = layers.enrich_silver(spark, inbox.path)
+    plan = executed_plan(enriched)
+    assert "product_id" in re.search(r"Join \[.*?\]", plan)[0]
+    assert not re.search("hashpartitioning.*_word", plan)
+    assert values(enriched, "product_name", "markdown", "customer_state") == [("Rake", Decimal(2), "CA")]
