@@ -20,7 +20,7 @@ from smeltery.plans.silver import SilverJob
 from smeltery.runtime import cached, map_concurrently
 from smeltery.settings import GoldRules, SettingsError
 from smeltery.sinks.layers import BronzeLayer, GoldLayer, SilverLayer
-from smeltery.sinks.partitioned import by_folder
+from smeltery.sinks.partitioned import by_folder, gathered
 from smeltery.sources.base import BatchSource, Delivery
 from smeltery.sources.csv_table import CsvFileTable
 from smeltery.streaming.runner import MicroBatchJob, Schedule, stream_csv_folders, stream_deliveries, stream_file_table
@@ -52,10 +52,12 @@ def stream_to_bronze(
 
     The tables travel in one query, so that they share a checkpoint and one refresh serves them all.
     """
+    # Only a micro-batch of several tables is cached, and so cheap to read twice.
+    gather = gathered if len(streams) > 1 else by_folder
 
     def append(mixed: DataFrame, table: Table, arrival: int) -> None:
         rows = mixed.where(F.col("table_name") == table.name).select(*table.stamped_types)
-        bronze.append(table, by_folder(rows, "batch"), arrival)
+        bronze.append(table, gather(rows, "batch"), arrival)
 
     _claim(bronze, streams, schedule)
     return schedule.start(stack_tables(streams, streams.get), _for_each_table(list(streams), append, refresh))

@@ -9,6 +9,7 @@ import pytest
 from smeltery import Lake, Settings, runtime
 from smeltery.audits.lake import row_changes
 from smeltery.operators import dedupe, joins
+from smeltery.plans.gold import CleanedOnRead, GoldJob
 from smeltery.plans.withdrawals import erase_customers
 from smeltery.queries import layers, upkeep
 from smeltery.queries.statements import statement_of
@@ -113,3 +114,11 @@ def test_enrichment_shuffles_items_neither_with_product_texts_nor_for_their_pare
     assert "product_id" in re.search(r"Join \[.*?\]", plan)[0]
     assert not re.search("hashpartitioning.*_word", plan)
     assert values(enriched, "product_name", "markdown", "customer_state") == [("Rake", Decimal(2), "CA")]
+
+
+def test_tables_are_cleaned_once_for_both_the_expected_states_and_the_facts(lake):
+    source, cleaned = CleanedOnRead(lake.raw, lake.gold), []
+    read = source.read
+    source.read = lambda table, batches: cleaned.append(table) or read(table, batches)
+    assert GoldJob(source, lake.gold).run().n_facts == 2
+    assert cleaned.count(CUSTOMERS) == cleaned.count(ORDERS) == 1
