@@ -13,6 +13,7 @@ from smeltery.plans.gold import CleanedOnRead, GoldJob
 from smeltery.plans.withdrawals import erase_customers
 from smeltery.queries import layers, upkeep
 from smeltery.queries.statements import statement_of
+from smeltery.sinks.partitioned import PartitionedTable
 from smeltery.sources.deliveries import ParquetDeliveries, delivery_path
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
 from tests.comparison import assert_matches_sql
@@ -122,3 +123,14 @@ def test_tables_are_cleaned_once_for_both_the_expected_states_and_the_facts(lake
     source.read = lambda table, batches: cleaned.append(table) or read(table, batches)
     assert GoldJob(source, lake.gold).run().n_facts == 2
     assert cleaned.count(CUSTOMERS) == cleaned.count(ORDERS) == 1
+
+
+def test_a_write_gives_each_task_a_bounded_share_of_its_input(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(runtime, "SCAN_BYTES_PER_TASK", 16_000, raising=False)
+    rows = spark.range(0, 40_000, 1, 1).selectExpr("xxhash64(id) AS payload", "'one' AS batch")
+    rows.write.option("parquet.block.size", 8_000).parquet(str(tmp_path / "in"))
+    table = PartitionedTable(spark, str(tmp_path / "out"), {"payload": "bigint", "batch": "string"})
+    table.write(spark.read.parquet(str(tmp_path / "in")))
+    written = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/*/*.parquet")]
+    assert sum(written) == 40_000
+    assert max(written) <= 4_000
