@@ -134,3 +134,14 @@ def test_a_write_gives_each_task_a_bounded_share_of_its_input(spark, monkeypatch
     written = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/*/*.parquet")]
     assert sum(written) == 40_000
     assert max(written) <= 4_000
+
+
+def finds_products_without_a_shuffle(job):
+    plans, replace = [], job.gold.stored.replace
+    job.gold.stored.replace = lambda rows, batches: (replace(rows, batches), plans.append(executed_plan(rows)))
+    assert job.run().n_facts == 2
+    return not re.search("hashpartitioning.*_word.*batch", plans[0])
+
+
+def test_gold_does_not_shuffle_items_to_find_their_products(lake, large):
+    assert finds_products_without_a_shuffle(GoldJob(lake.raw, lake.gold))
