@@ -145,3 +145,18 @@ def finds_products_without_a_shuffle(job):
 
 def test_gold_does_not_shuffle_items_to_find_their_products(lake, large):
     assert finds_products_without_a_shuffle(GoldJob(lake.raw, lake.gold))
+
+
+def test_compaction_shuffles_its_rows_once(spark, monkeypatch, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), {"id": "bigint", "batch": "string"})
+    table.write(spark.range(0, 40, 1, 4).selectExpr("id", "'one' AS batch"))
+    shuffles, write = [], PartitionedTable._write
+
+    def counted(self, rows, mode):
+        shuffles.extend(re.findall(r"\bExchange", executed_plan(rows)))
+        write(self, rows, mode)
+
+    monkeypatch.setattr(PartitionedTable, "_write", counted)
+    assert table.compact() == ["one"]
+    assert len(shuffles) == len(table.read().inputFiles()) == 1
+    assert values(table.read(), "id") == list(range(40))
