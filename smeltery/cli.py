@@ -23,7 +23,7 @@ from smeltery.settings import SettingsError
 from smeltery.sources.base import DriftError
 from smeltery.sources.inventory import list_store
 from smeltery.streaming.layers import stream_lake
-from smeltery.streaming.runner import Schedule
+from smeltery.streaming.runner import Schedule, run_stream
 from smeltery.tables import CUSTOMERS, ORDERS
 
 JOBS = {
@@ -69,7 +69,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(lake: Lake, options: argparse.Namespace) -> None:
-    stream_lake(lake, Schedule(options.checkpoint, options.every)).awaitTermination()
+    run_stream(lake.spark, lambda: stream_lake(lake, Schedule(options.checkpoint, options.every)))
 
 
 def _erase(lake: Lake, options: argparse.Namespace) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from smeltery.locations import Location
+from smeltery.runtime import bounded_scans
 from smeltery.sinks.formats import BINARY_FILE_TYPES
 from smeltery.sources.csv_table import FILE_TABLE_TYPES
 from smeltery.sources.deliveries import delivery_path, stamp
@@ -45,6 +46,15 @@ class Schedule:
         return writer.trigger(**trigger).foreachBatch(job).start()
 
 
+def run_stream(spark: SparkSession, start: Callable[[], StreamingQuery]) -> None:
+    """Start a stream and wait for its end. A large micro-batch is read by more tasks, not by larger ones.
+
+    Spark cuts each micro-batch's files before any job sees them, so the setting has to last for the whole run.
+    """
+    with bounded_scans(spark):
+        start().awaitTermination()
+
+
 def stream_deliveries(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The stamped rows of the Parquet files that arrive in ``<folder>/<table>.parquet/``."""
     return stamp(_reader(spark, table.delivered_types).parquet(delivery_path(folder, table)), table)

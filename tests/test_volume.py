@@ -15,6 +15,8 @@ from smeltery.queries import layers, upkeep
 from smeltery.queries.statements import statement_of
 from smeltery.sinks.partitioned import PartitionedTable
 from smeltery.sources.deliveries import ParquetDeliveries, delivery_path
+from smeltery.streaming.matches import OrderItemMatches
+from smeltery.streaming.runner import Schedule, run_stream, stream_deliveries
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
 from tests.comparison import assert_matches_sql
 from tests.rows import DAY_1, DAY_2, EVENING, item, one_sale, product, stamped, values
@@ -160,3 +162,13 @@ def test_compaction_shuffles_its_rows_once(spark, monkeypatch, tmp_path):
     assert table.compact() == ["one"]
     assert len(shuffles) == len(table.read().inputFiles()) == 1
     assert values(table.read(), "id") == list(range(40))
+
+
+def test_a_micro_batch_of_matches_is_read_in_bounded_shares(spark, monkeypatch, inbox, tmp_path):
+    monkeypatch.setattr(runtime, "SCAN_BYTES_PER_TASK", 500, raising=False)
+    inbox.deliver(one_sale(1))
+    matches, tasks = OrderItemMatches(spark, str(tmp_path / "matches")), []
+    matches._take_in = lambda sightings, arrival: tasks.append(sightings.rdd.getNumPartitions())
+    streams = [stream_deliveries(spark, inbox.path, table) for table in (ORDERS, ITEMS)]
+    run_stream(spark, lambda: matches.start(*streams, Schedule(str(tmp_path / "checkpoint"))))
+    assert tasks[0] * 500 >= sum(file.stat().st_size for file in tmp_path.glob("Raw/raw_order*/*.parquet")) > 0
