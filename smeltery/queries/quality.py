@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.audits import deliveries, funnel, states
 from smeltery.audits.folders import incomplete_gold
 from smeltery.queries.inputs import FolderInputs, open_inputs
-from smeltery.runtime import partition_values
+from smeltery.runtime import materialize_bounded, partition_values
 from smeltery.settings import DEFAULT_EXPECTED_STATES
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, TABLES
 
@@ -69,7 +69,8 @@ def valid_items_difference(spark: SparkSession, data: str) -> DataFrame:
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that repeat within a batch, and whether their rows disagree."""
-    return deliveries.key_conflicts({table: FolderInputs(spark, data_dir).delivered(table) for table in TABLES})
+    delivered = {table: FolderInputs(spark, data_dir).delivered(table) for table in TABLES}
+    return materialize_bounded(deliveries.key_conflicts(delivered))
 
 
 def column_profile(spark: SparkSession, data: str) -> DataFrame:

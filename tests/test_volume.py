@@ -5,13 +5,14 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from smeltery import Lake, Settings, runtime
 from smeltery.audits.lake import row_changes
 from smeltery.operators import dedupe, joins
 from smeltery.plans.gold import CleanedOnRead, GoldJob
 from smeltery.plans.withdrawals import erase_customers
-from smeltery.queries import layers, upkeep
+from smeltery.queries import layers, quality, upkeep
 from smeltery.queries.statements import statement_of
 from smeltery.sinks.partitioned import PartitionedTable
 from smeltery.sources.deliveries import ParquetDeliveries, delivery_path
@@ -172,3 +173,23 @@ def test_a_micro_batch_of_matches_is_read_in_bounded_shares(spark, monkeypatch,
     streams = [stream_deliveries(spark, inbox.path, table) for table in (ORDERS, ITEMS)]
     run_stream(spark, lambda: matches.start(*streams, Schedule(str(tmp_path / "checkpoint"))))
     assert tasks[0] * 500 >= sum(file.stat().st_size for file in tmp_path.glob("Raw/raw_order*/*.parquet")) > 0
+
+
+@pytest.fixture
+def task_shares(spark, monkeypatch):
+    """The bytes of files and of a shuffle that one task may get, at the time of each scratch write."""
+    shares, write = [], DataFrameWriter.parquet
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+    def noted(*arguments, **options):
+        shares.append([spark.conf.get(key) for key in keys])
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return shares
+
+
+def test_key_conflicts_are_found_in_bounded_tasks(spark, inbox, task_shares):
+    inbox.deliver(one_sale(1), one_sale(2))
+    assert values(quality.duplicate_key_conflicts(spark, inbox.path)) == [(PRODUCTS.name, DAY_1, 1, 2, 1, 1, False)]
+    assert task_shares == [[str(16 * 1024**2), str(32 * 1024**2)]]
