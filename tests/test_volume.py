@@ -12,7 +12,7 @@ from smeltery.audits.lake import row_changes
 from smeltery.operators import dedupe, joins
 from smeltery.plans.gold import CleanedOnRead, GoldJob
 from smeltery.plans.withdrawals import erase_customers
-from smeltery.queries import layers, quality, upkeep
+from smeltery.queries import layers, progress, quality, upkeep
 from smeltery.queries.statements import statement_of
 from smeltery.sinks.partitioned import PartitionedTable
 from smeltery.sources.deliveries import ParquetDeliveries, delivery_path
@@ -193,3 +193,12 @@ def test_key_conflicts_are_found_in_bounded_tasks(spark, inbox, task_shares):
     inbox.deliver(one_sale(1), one_sale(2))
     assert values(quality.duplicate_key_conflicts(spark, inbox.path)) == [(PRODUCTS.name, DAY_1, 1, 2, 1, 1, False)]
     assert task_shares == [[str(16 * 1024**2), str(32 * 1024**2)]]
+
+
+def test_gold_without_silver_does_not_shuffle_items_to_find_their_products(lake, large):
+    assert finds_products_without_a_shuffle(GoldJob(CleanedOnRead(lake.raw, lake.gold), lake.gold))
+
+
+def test_a_rebuild_of_large_gold_matches_its_statement(spark, large, awkward_dir):
+    query = progress.gold_late_file_rebuild
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement_of(query))
