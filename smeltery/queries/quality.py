@@ -48,7 +48,7 @@ def skipped_batches(spark: SparkSession, data: str) -> DataFrame:
 
 def items_lost_before_gold(spark: SparkSession, data: str) -> DataFrame:
     """Per batch, the silver items that reach gold and the reasons why others do not."""
-    return funnel.item_outcomes(open_inputs(spark, data).cleaned())
+    return materialize_bounded(funnel.item_outcomes(open_inputs(spark, data).cleaned()))
 
 
 def overstated_sales(spark: SparkSession, data: str) -> DataFrame:

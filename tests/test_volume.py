@@ -202,3 +202,9 @@ def test_gold_without_silver_does_not_shuffle_items_to_find_their_products(lake,
 def test_a_rebuild_of_large_gold_matches_its_statement(spark, large, awkward_dir):
     query = progress.gold_late_file_rebuild
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement_of(query))
+
+
+def test_items_are_traced_to_gold_in_bounded_tasks(spark, inbox, task_shares):
+    inbox.deliver(one_sale(1))
+    assert values(quality.items_lost_before_gold(spark, inbox.path)) == [(DAY_1, "in_gold", 1, Decimal(10))]
+    assert task_shares == [[str(16 * 1024**2), str(32 * 1024**2)]]
