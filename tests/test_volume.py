@@ -43,6 +43,21 @@ def n_shuffles(rows):
     return executed_plan(rows).count("Exchange hashpartitioning")
 
 
+def rows_shuffled(rows):
+    """Compute the rows and count those that went through shuffles for it."""
+
+    def count(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(count(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def test_only_the_rows_of_changed_batches_are_compared(spark, large):
     types = {"layer": "string", "table_name": "string", "batch": "string", "digest": "bigint"}
     before, after = (
@@ -208,3 +223,12 @@ def test_items_are_traced_to_gold_in_bounded_tasks(spark, inbox, task_shares):
     inbox.deliver(one_sale(1))
     assert values(quality.items_lost_before_gold(spark, inbox.path)) == [(DAY_1, "in_gold", 1, Decimal(10))]
     assert task_shares == [[str(16 * 1024**2), str(32 * 1024**2)]]
+
+
+@pytest.mark.parametrize("key", ["id - 2000", "id * 64", "concat('P-', id)"])
+def test_too_many_missing_keys_for_a_broadcast_shuffle_only_the_doubtful_rows(spark, monkeypatch, large, key):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_WORDS", 40)
+    rows = spark.range(4000).selectExpr(f"{key} AS key", "'one' AS batch", "id % 25 != 0 AS is_known")
+    flagged = joins.flag_matched(rows, rows.where("is_known"), ["key", "batch"], "found", rows)
+    assert values(flagged, "is_known", "found") == [(False, False)] * 160 + [(True, True)] * 3840
+    assert 160 <= rows_shuffled(flagged) < 1000
