@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.stamps import file_stamp
-from smeltery.operators.erasure import with_details, without_details
+from smeltery.operators.erasure import can_erase_in_place, with_details, without_details
 from smeltery.operators.joins import keep_matched, keep_unmatched
 from smeltery.plans.lake import BatchesByTable, Lake
-from smeltery.runtime import map_concurrently, materialize, partition_values
+from smeltery.runtime import map_concurrently, materialize_bounded, partition_values
 from smeltery.settings import SettingsError
 from smeltery.sinks.layers import BronzeLayer
 from smeltery.sinks.partitioned import PartitionedTable, by_folder
@@ -62,20 +62,24 @@ def erase_customers(lake: Lake, ids: DataFrame) -> None:
     comes or goes, and no batch becomes pending. The deliveries themselves are left as they are.
     """
     bronze, customers = _bronze_of(lake), lake.tables[CUSTOMERS.name]
-    ids, scope = materialize(ids.select(customers.key)), [customers.key, "batch"]
+    ids, scope = materialize_bounded(ids.select(customers.key)), [customers.key, "batch"]
     bronze.settle(customers)
-    held = keep_matched(bronze.stored(customers).read().select(*scope), ids, [customers.key])
+    keys = bronze.stored(customers).read().select(*scope)
+    held = keep_matched(keys, F.broadcast(ids) if can_erase_in_place(keys, ids, customers) else ids, [customers.key])
     unlisted = keep_unmatched(held, bronze.erased(customers).read(), scope).distinct()
-    if not (unlisted := materialize(unlisted)).isEmpty():
+    if not (unlisted := materialize_bounded(unlisted)).isEmpty():
         bronze.erased(customers).append(by_folder(unlisted, "batch"))
 
     def erase(stored: PartitionedTable) -> None:
         stored.finish_rewrite()
         if stored.parts():
-            parts = partition_values(with_details(stored.read(), ids, customers), stored.partition_by[0])
+            all_rows = stored.read()
+            in_place = can_erase_in_place(all_rows, ids, customers)
+            listed = F.broadcast(ids) if in_place else ids
+            parts = partition_values(with_details(all_rows, listed, customers), stored.partition_by[0])
             if stored is lake.gold.stored and lake.export:
                 lake.export.ledger.reopen(parts)
-            stored.rewrite(parts, lambda rows: without_details(rows, ids, customers))
+            stored.rewrite(parts, lambda rows: without_details(rows, listed, customers), in_place)
 
     tables = _tables_with_details(lake, customers)
     map_concurrently(lake.spark, erase, tables)

@@ -232,3 +232,20 @@ def test_too_many_missing_keys_for_a_broadcast_shuffle_only_the_doubtful_rows(sp
     flagged = joins.flag_matched(rows, rows.where("is_known"), ["key", "batch"], "found", rows)
     assert values(flagged, "is_known", "found") == [(False, False)] * 160 + [(True, True)] * 3840
     assert 160 <= rows_shuffled(flagged) < 1000
+
+
+@pytest.mark.parametrize("max_words", [0, 100])
+def test_erasure_moves_no_row_while_the_ids_fit_a_broadcast(spark, monkeypatch, lake, large, max_words):
+    lake.load_bronze([CUSTOMERS])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_WORDS", max_words)
+    plans, write = [], PartitionedTable._write
+
+    def noted(self, rows, mode):
+        if "full_name" in rows.columns:
+            plans.append(executed_plan(rows).partition("BroadcastExchange")[0])
+        write(self, rows, mode)
+
+    monkeypatch.setattr(PartitionedTable, "_write", noted)
+    erase_customers(lake, spark.range(1, 2).toDF("customer_id"))
+    assert values(lake.bronze.read(CUSTOMERS), "customer_id", "full_name") == [(1, None), (2, "Ann")]
+    assert ["Exchange" in plan for plan in plans] == [max_words == 0, False]
