@@ -6,6 +6,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from smeltery import Lake, Settings, runtime
 from smeltery.audits.lake import row_changes
@@ -249,3 +250,14 @@ def test_erasure_moves_no_row_while_the_ids_fit_a_broadcast(spark, monkeypatch,
     erase_customers(lake, spark.range(1, 2).toDF("customer_id"))
     assert values(lake.bronze.read(CUSTOMERS), "customer_id", "full_name") == [(1, None), (2, "Ann")]
     assert ["Exchange" in plan for plan in plans] == [max_words == 0, False]
+
+
+@pytest.mark.parametrize("n_batches", [3, 40])
+def test_a_write_starts_its_files_without_first_holding_all_rows(spark, tmp_path, n_batches):
+    has_files = F.udf(lambda: any(tmp_path.rglob("*.parquet")), "boolean")
+    rows = spark.range(0, 80, 1, 1).selectExpr("id", f"CAST(id % {n_batches} AS STRING) AS batch")
+    table = PartitionedTable(spark, str(tmp_path), {"id": "bigint", "has_files": "boolean", "batch": "string"})
+    first, last = rows.withColumn("has_files", F.lit(False)), rows.withColumn("has_files", has_files())
+    table.write(first.union(last).coalesce(1))
+    assert values(table.read(), "has_files", "id") == [(seen, number) for seen in (False, True) for number in range(80)]
+    assert len(table.read().inputFiles()) == n_batches
