@@ -261,3 +261,17 @@ def test_a_write_starts_its_files_without_first_holding_all_rows(spark, tmp_path
     table.write(first.union(last).coalesce(1))
     assert values(table.read(), "has_files", "id") == [(seen, number) for seen in (False, True) for number in range(80)]
     assert len(table.read().inputFiles()) == n_batches
+
+
+def test_silver_and_gold_are_written_without_a_sort_by_folder(spark, monkeypatch, inbox):
+    open_files, save = [], DataFrameWriter.save
+
+    def noted(*arguments, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        save(*arguments, **options)
+
+    inbox.deliver(one_sale(1), one_sale(2, "TX", DAY_2))
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    facts = layers.silver_to_gold(spark, inbox.path)
+    assert values(facts, "order_id", "state", "batch") == [(1, "CA", DAY_1), (2, "TX", DAY_2)]
+    assert open_files == [16] * 5
