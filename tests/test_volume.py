@@ -16,7 +16,7 @@ from smeltery.plans.withdrawals import erase_customers
 from smeltery.queries import layers, progress, quality, upkeep
 from smeltery.queries.statements import statement_of
 from smeltery.sinks.partitioned import PartitionedTable
-from smeltery.sources.deliveries import ParquetDeliveries, delivery_path
+from smeltery.sources.deliveries import FrameSource, ParquetDeliveries, delivery_path
 from smeltery.streaming.matches import OrderItemMatches
 from smeltery.streaming.runner import Schedule, run_stream, stream_deliveries
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
@@ -275,3 +275,17 @@ def test_silver_and_gold_are_written_without_a_sort_by_folder(spark, monkeypatch
     facts = layers.silver_to_gold(spark, inbox.path)
     assert values(facts, "order_id", "state", "batch") == [(1, "CA", DAY_1), (2, "TX", DAY_2)]
     assert open_files == [16] * 5
+
+
+def test_items_cleaned_on_read_are_summed_before_their_second_shuffle(spark, lake, large, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    delivered = [item(number, number // 40) for number in range(400)] + [item(0, 1, file=EVENING)]
+    source = CleanedOnRead(FrameSource({ITEMS: stamped(spark, ITEMS, delivered)}), lake.gold)
+    counts = source.read(ITEMS).groupBy("order_id", "batch").count()
+    assert values(counts, "count") == [39, *[40] * 8, 41]
+    assert rows_shuffled(counts) == len(delivered) + 10
+
+
+def test_restated_facts_are_kept_and_compared_in_bounded_tasks(lake, task_shares):
+    assert values(GoldJob(lake.raw, lake.gold).restate(), "order_id", "change") == [(1, "added"), (2, "added")]
+    assert task_shares == [[str(16 * 1024**2), str(32 * 1024**2)]] * 2
