@@ -5,7 +5,14 @@ from types import SimpleNamespace
 import pytest
 
 from smeltery.locations import Location
-from smeltery.runtime import CHECKPOINT_SETTING, map_concurrently, scratch_folder, session_default, shared_folder
+from smeltery.runtime import (
+    CHECKPOINT_SETTING,
+    bounded_tasks,
+    map_concurrently,
+    scratch_folder,
+    session_default,
+    shared_folder,
+)
 
 SETTING = "spark.sql.files.maxRecordsPerFile"
 
@@ -52,6 +59,16 @@ def test_session_default_yields_to_the_sessions_own_value(spark, configure):
     assert spark.conf.get(SETTING) == "3"
 
 
+@pytest.mark.parametrize(("outer", "inner"), [(4, 1), (1, 4)])
+def test_the_smaller_share_holds_only_while_blocks_overlap(spark, outer, inner):
+    share = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with bounded_tasks(spark, outer):
+        with bounded_tasks(spark, inner):
+            assert int(spark.conf.get(share)) == 8 * 1024**2
+        assert int(spark.conf.get(share)) == 32 * 1024**2 // outer
+    assert spark.conf.get(share, None) is None
+
+
 def test_concurrent_jobs_keep_their_order_and_their_errors(spark):
     assert map_concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

@@ -1,16 +1,17 @@
 """How much the jobs shuffle, store and give to one task. All rows are made up."""
 
 import re
+from collections import Counter
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from smeltery import Lake, Settings, runtime
 from smeltery.audits.lake import row_changes
-from smeltery.operators import dedupe, joins
+from smeltery.operators import dedupe, joins, sales
 from smeltery.plans.gold import CleanedOnRead, GoldJob
 from smeltery.plans.withdrawals import erase_customers
 from smeltery.queries import layers, progress, quality, upkeep
@@ -21,7 +22,7 @@ from smeltery.streaming.matches import OrderItemMatches
 from smeltery.streaming.runner import Schedule, run_stream, stream_deliveries
 from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
 from tests.comparison import assert_matches_sql
-from tests.rows import DAY_1, DAY_2, EVENING, item, one_sale, product, stamped, values
+from tests.rows import DAY_1, DAY_2, EVENING, customer, deliveries, item, one_sale, order, product, stamped, values
 from tests.test_plans import NOTHING_FITS_A_BROADCAST, executed_plan
 
 
@@ -289,3 +290,20 @@ def test_items_cleaned_on_read_are_summed_before_their_second_shuffle(spark, lak
 def test_restated_facts_are_kept_and_compared_in_bounded_tasks(lake, task_shares):
     assert values(GoldJob(lake.raw, lake.gold).restate(), "order_id", "change") == [(1, "added"), (2, "added")]
     assert task_shares == [[str(16 * 1024**2), str(32 * 1024**2)]] * 2
+
+
+def test_a_task_that_both_sums_and_joins_gets_only_part_of_a_share(spark, monkeypatch, configure, inbox):
+    configure({**NOTHING_FITS_A_BROADCAST, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"})
+    monkeypatch.setattr(runtime, "SHUFFLE_BYTES_PER_TASK", 128_000)
+    ids, seen, order_totals = list(range(20_000)), Observation(), sales.order_totals
+
+    def noted(*arguments, **options):
+        totals = order_totals(*arguments, **options).withColumn("task", F.spark_partition_id())
+        return totals.observe(seen, F.collect_list("task").alias("tasks"))
+
+    monkeypatch.setattr(sales, "order_totals", noted)
+    inbox.deliver(deliveries([customer(1)], [order(n, 1) for n in ids], [item(n, n) for n in ids], [product(1)]))
+    assert values(layers.silver_to_gold(spark, inbox.path), "order_id") == ids
+    orders_per_task = Counter(seen.get["tasks"])
+    assert orders_per_task.total() == len(ids)
+    assert max(orders_per_task.values()) <= 1_200
