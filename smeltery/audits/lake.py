@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.casts import INFERRED_TYPES, id_text
 from smeltery.operators.counting import combine_counts, count_per_batch, stack, stack_tables
 from smeltery.plans.inference import is_unreadable_key
-from smeltery.plans.lake import Lake
+from smeltery.plans.lake import BatchesByTable, Lake
 from smeltery.runtime import materialize_bounded, small_frame
 from smeltery.settings import SettingsError
 from smeltery.sinks.ledger import Ledger
@@ -17,6 +19,11 @@ from smeltery.sources.inventory import list_store
 from smeltery.sources.listing import BRONZE, GOLD, RAW, SILVER
 from smeltery.tables import EXTRA_COLUMN, FACT_TABLE, TABLES, Table
 
+QUARANTINE = "Quarantine"
+
+Output = tuple[str, str]
+"""A stored table, named by its layer and its own name."""
+
 
 def batch_status(lake: Lake) -> DataFrame:
     """Per table and delivered batch: how far bronze and silver are with it, and its files that are not loaded.
@@ -62,16 +69,14 @@ def plain_listing(lake: Lake) -> DataFrame:
     return stack([*listings, _listed(f"{GOLD}/{FACT_TABLE}", lake.gold.stored, lake.gold.ledger)])
 
 
-def row_digests(lake: Lake) -> DataFrame:
-    """The ``layer``, ``table_name``, ``batch`` and a ``digest`` of all values of every stored row."""
-    outputs = {(GOLD, FACT_TABLE): lake.gold.read()}
-    for name, table in lake.tables.items():
-        outputs[BRONZE, name], outputs[SILVER, name] = lake.bronze.read(table), lake.silver.read(table)
-        outputs["Quarantine", name] = lake.silver.quarantine(table).read()
-    return stack(
-        rows.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "batch", _digest(rows))
-        for (layer, name), rows in outputs.items()
-    )
+def row_digests(lake: Lake, batches: Mapping[Output, Collection[str]] | None = None) -> DataFrame:
+    """The ``layer``, ``table_name``, ``batch`` and a ``digest`` of all values of the rows in some batches, or all."""
+
+    def digests(output: Output, stored: PartitionedTable) -> DataFrame:
+        rows = stored.read(None if batches is None else batches.get(output, ()))
+        return rows.select(*_labels(*output), "batch", _digest(rows))
+
+    return stack(digests(output, stored) for output, stored in _outputs(lake).items())
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -95,6 +100,35 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return combine_counts([totals.drop("differs"), changes], folder)
 
 
+class RewriteAudit:
+    """:func:`row_changes` of a whole lake, for a job that announces the batches it rewrites.
+
+    Only the rows of those batches are hashed and compared. All others stay as they are, so they are counted once.
+    """
+
+    def __init__(self, lake: Lake) -> None:
+        self._lake = lake
+        self._rewritten: dict[Output, Collection[str]] = {}
+        self._before: list[DataFrame] = []
+
+    def note(self, layer: str, batches: BatchesByTable) -> None:
+        """Keep the digests of a layer's batches before they are rewritten. The quarantine is written with silver."""
+        layers = (SILVER, QUARANTINE) if layer == SILVER else (layer,)
+        announced = {(each, name): parts for each in layers for name, parts in batches.items()}
+        self._before.append(materialize_bounded(row_digests(self._lake, announced)))
+        self._rewritten |= announced
+
+    def changes(self) -> DataFrame:
+        """The counts of every batch with rows before or after the job, once that has ended."""
+        untouched = stack(
+            stored.read(stored.parts().difference(self._rewritten.get(output, ()))).select(*_labels(*output), "batch")
+            for output, stored in _outputs(self._lake).items()
+        )
+        counts = ["count AS n_before", "count AS n_after", "0L AS n_removed", "0L AS n_added"]
+        counted = untouched.groupBy(untouched.columns).count().selectExpr(*untouched.columns, *counts)
+        return row_changes(stack(self._before), row_digests(self._lake, self._rewritten)).unionByName(counted)
+
+
 def customer_details(lake: Lake, customers: Table) -> DataFrame:
     """What each ``layer`` stores about customers: a row per customer row of bronze and silver, and per fact."""
     details = ["batch", "customer_id", "full_name", "email", "address", "city", "state"]
@@ -141,6 +175,18 @@ def rescued_keys(lake: Lake) -> DataFrame:
     return counts.select(*group, "n_bronze", "n_silver", "n_quarantined", "n_unreadable_keys", "n_rescued")
 
 
+def _outputs(lake: Lake) -> dict[Output, PartitionedTable]:
+    outputs = {(GOLD, FACT_TABLE): lake.gold.stored}
+    for name, table in lake.tables.items():
+        outputs[BRONZE, name], outputs[SILVER, name] = lake.bronze.stored(table), lake.silver.stored(table)
+        outputs[QUARANTINE, name] = lake.silver.quarantine(table)
+    return outputs
+
+
+def _labels(layer: str, name: str) -> list[Column]:
+    return [F.lit(layer).alias("layer"), F.lit(name).alias("table_name")]
+
+
 def _digest(rows: DataFrame) -> Column:
     """The hash takes no maps and skips nulls, so it is also told which cells are null."""
     cells = [F.to_json(name) if sql_type.startswith("map") else F.col(name) for name, sql_type in rows.dtypes]

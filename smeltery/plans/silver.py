@@ -92,6 +92,12 @@ class SilverJob:
                 self.silver.replace(self.table, refined, step)
         return list(pending)
 
+    def pending(self) -> Versions:
+        """The batches that the next run will refine. Those in which a row gained or lost its parent are reopened."""
+        if self.table.parent is not None:
+            self._follow_parents()
+        return self.silver.ledger(self.table).pending(self.bronze.versions(self.table))
+
     def write_quarantine(self) -> None:
         """Write only the quarantine anew, for all batches, to review it before anything is refined."""
         batches = self.bronze.versions(self.table)

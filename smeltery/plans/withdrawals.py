@@ -6,7 +6,7 @@ back, and after a failure the same call completes the work.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,16 @@ from smeltery.runtime import map_concurrently, materialize_bounded, partition_va
 from smeltery.settings import SettingsError
 from smeltery.sinks.layers import BronzeLayer
 from smeltery.sinks.partitioned import PartitionedTable, by_folder
-from smeltery.tables import CUSTOMERS, Table
+from smeltery.sources.listing import BRONZE, GOLD, SILVER
+from smeltery.tables import CUSTOMERS, FACT_TABLE, Table
 
+Announce = Callable[[str, BatchesByTable], None]
+"""Is told, once for each layer, the batches that are about to be rewritten. They still hold their old rows."""
 
-def recall_files(lake: Lake, stamps: Collection[str]) -> BatchesByTable:
+
+def recall_files(
+    lake: Lake, stamps: Collection[str], announce: Announce = lambda layer, batches: None
+) -> BatchesByTable:
     """Take the files whose stamp starts with one of ``stamps`` out of all layers, as if they had never come.
 
     Returns:
@@ -34,9 +40,16 @@ def recall_files(lake: Lake, stamps: Collection[str]) -> BatchesByTable:
     bronze.recall(stamps)
     is_recalled, has_recalled_path = bronze.is_recalled(F.col("timestamp")), bronze.is_recalled(file_stamp("path"))
 
-    def take_out(table: Table) -> list[str]:
+    def by_table(find: Callable[[Table], Collection[str]]) -> BatchesByTable:
+        found = map_concurrently(lake.spark, find, lake.tables.values())
+        return {name: list(batches) for name, batches in zip(lake.tables, found, strict=True) if batches}
+
+    def with_recalled_rows(table: Table) -> list[str]:
         bronze.settle(table)
-        batches = partition_values(bronze.stored(table).read().where(is_recalled))
+        return partition_values(bronze.stored(table).read().where(is_recalled))
+
+    def take_out(table: Table) -> None:
+        batches = changed.get(table.name, [])
         # A merge cannot be undone, so a history table that took in recalled rows is built anew.
         for merged in lake.history.values():
             if batches and merged.source_table == table:
@@ -48,11 +61,15 @@ def recall_files(lake: Lake, stamps: Collection[str]) -> BatchesByTable:
             if texts.parts():
                 affected = partition_values(texts.read().where(has_recalled_path))
                 texts.rewrite(affected, lambda rows: rows.where(~has_recalled_path))
-        return batches
 
-    changed = dict(zip(lake.tables, map_concurrently(lake.spark, take_out, lake.tables.values()), strict=True))
+    changed = by_table(with_recalled_rows)
+    announce(BRONZE, changed)
+    map_concurrently(lake.spark, take_out, lake.tables.values())
+    announce(SILVER, by_table(lambda table: lake.silver_job(table).pending()))
+    lake.refine_silver()
+    announce(GOLD, {FACT_TABLE: list(lake.gold_job().pending())})
     lake.refresh()
-    return {name: batches for name, batches in changed.items() if batches}
+    return changed
 
 
 def erase_customers(lake: Lake, ids: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.audits.lake import customer_details, row_changes, row_digests
+from smeltery.audits.lake import RewriteAudit, customer_details
 from smeltery.operators.erasure import RECENT_BATCHES, inactive_customers
 from smeltery.plans.withdrawals import erase_customers, recall_files
 from smeltery.queries.inputs import FolderInputs
@@ -14,9 +14,9 @@ def delivery_rollback(spark: SparkSession, data_dir: str, stamps: str = "2024022
     """Build all layers, recall the files whose stamps start in given ways, and count the rows that changed."""
     lake = FolderInputs(spark, data_dir).new_lake(with_bronze=True)
     lake.run()
-    before = materialize_bounded(row_digests(lake))
-    recall_files(lake, stamps.split(","))
-    return materialize_bounded(row_changes(before, row_digests(lake)))
+    audit = RewriteAudit(lake)
+    recall_files(lake, stamps.split(","), announce=audit.note)
+    return materialize_bounded(audit.changes())
 
 
 def customer_erasure(spark: SparkSession, data_dir: str, recent_batches: int | str = RECENT_BATCHES) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from smeltery import Lake, Settings, runtime
+from smeltery.audits import lake as lake_audits
 from smeltery.audits.lake import row_changes
 from smeltery.operators import dedupe, joins, sales
 from smeltery.plans.gold import CleanedOnRead, GoldJob
@@ -104,6 +105,40 @@ def test_a_recall_from_large_layers_matches_its_statement(spark, large, awkward_
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement_of(query))
 
 
+def test_a_recall_hashes_only_the_batches_that_it_rewrites(spark, monkeypatch, inbox):
+    hashed, digest = set(), lake_audits._digest
+
+    def noted(rows):
+        hashed.update(re.search(r"(\w+)/table=(\w+)/batch=([^/]+)", file).groups() for file in rows.inputFiles())
+        return digest(rows)
+
+    monkeypatch.setattr(lake_audits, "_digest", noted)
+    odd_items = [item(None, None, file=EVENING), item(None, 3, batch=""), item(9, 1, quantity=-1, file=EVENING)] * 2
+    inbox.deliver(one_sale(1), {**one_sale(2, batch=DAY_2), CUSTOMERS: []}, one_sale(3, None, batch=""))
+    inbox.deliver(deliveries([customer(1, None, file=EVENING), customer(2, file=EVENING)], items=odd_items))
+    counts = {row[:3]: row[3:] for row in values(upkeep.delivery_rollback(spark, inbox.path, "20240301_20"))}
+    changed = {
+        ("Bronze", CUSTOMERS.name, DAY_1): (3, 1, 2, 0),
+        ("Bronze", ITEMS.name, DAY_1): (5, 1, 4, 0),
+        ("Silver", CUSTOMERS.name, DAY_1): (2, 1, 2, 1),
+        ("Silver", ORDERS.name, DAY_2): (1, 0, 1, 0),
+        ("Quarantine", ITEMS.name, DAY_1): (1, 0, 1, 0),
+        ("Gold", "fact_sales", DAY_1): (1, 1, 1, 1),
+        ("Gold", "fact_sales", DAY_2): (1, 0, 1, 0),
+    }
+    assert {folder: counts.pop(folder) for folder in changed} == changed
+    assert counts.pop(("Bronze", ITEMS.name, "")) == (3, 3, 0, 0)
+    assert list(counts.values()) == [(1, 1, 0, 0)] * 18
+    refined_again = {("Silver", ITEMS.name, DAY_1), ("Silver", f"{ITEMS.name}_quarantine", DAY_1)}
+    assert hashed - changed.keys() == refined_again
+
+
+def test_a_recall_that_meets_no_file_only_counts_the_rows(spark, inbox):
+    inbox.deliver(deliveries([customer(1), customer(1), customer(None)]))
+    counts = upkeep.delivery_rollback(spark, inbox.path).drop("table_name", "batch")
+    assert values(counts) == [("Bronze", 3, 3, 0, 0), ("Silver", 1, 1, 0, 0)]
+
+
 def test_star_facts_are_written_straight_from_the_items(lake):
     sources, replace = [], lake.star.facts.replace
     lake.star.facts.replace = lambda rows, batches: (sources.extend(rows.inputFiles()), replace(rows, batches))
