@@ -13,10 +13,11 @@ from smeltery import Lake, Settings, runtime
 from smeltery.audits import lake as lake_audits
 from smeltery.audits.lake import row_changes
 from smeltery.operators import dedupe, joins, sales
+from smeltery.plans import star
 from smeltery.plans.gold import CleanedOnRead, GoldJob
 from smeltery.plans.withdrawals import erase_customers
 from smeltery.queries import layers, progress, quality, upkeep
-from smeltery.queries.statements import statement_of
+from smeltery.queries.statements import statement, statement_of
 from smeltery.sinks.partitioned import PartitionedTable
 from smeltery.sources.deliveries import FrameSource, ParquetDeliveries, delivery_path
 from smeltery.streaming.matches import OrderItemMatches
@@ -147,6 +148,46 @@ def test_star_facts_are_written_straight_from_the_items(lake):
     assert values(lake.star.read(), "customer_id", "product_id", "date_key") == [(1, 1, 20240301), (2, 1, 20240301)]
 
 
+def n_shuffles_with(rows, column):
+    """Compute the rows and count the shuffles that carried a column."""
+
+    def count(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        own = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        return own + sum(count(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize(("n_orders", "expected"), [(40, 2), (1, 3)])
+def test_star_lines_are_written_where_they_met_their_order_unless_that_is_huge(
+    monkeypatch, inbox, lake, large, n_orders, expected
+):
+    monkeypatch.setattr(star, "_ROWS_PER_SLICE", 20, raising=False)
+    order_of = {number: 64 * (1 + number % n_orders) for number in range(100, 140)}
+    orders = [order(number, 1) for number in set(order_of.values())]
+    inbox.deliver(deliveries(orders=orders, items=[item(*ids) for ids in order_of.items()] + [item(9, None)] * 30))
+    shuffles, replace = [], lake.star.facts.replace
+
+    def counted(rows, batches):
+        shuffles.append(n_shuffles_with(rows, "order_item_id"))
+        replace(rows, batches)
+
+    lake.star.facts.replace = counted
+    lake.star.catch_up(lake.raw)
+    assert values(lake.star.facts.read(), "order_item_id", "order_id") == [(1, 1), (2, 2), *order_of.items()]
+    assert shuffles == [expected]
+
+
+def test_a_large_star_of_nulls_and_repeats_matches_its_statement(spark, large, awkward_dir):
+    joined = layers.sales_star_schema(spark, awkward_dir).drop("customer_key", "product_key", "date_key")
+    assert_matches_sql(joined, awkward_dir, statement("star_lines"))
+
+
 @pytest.mark.parametrize(("layout", "expected"), [("batch", 0), ("product_id", 1)])
 def test_deliveries_are_shuffled_into_bronze_only_if_their_batches_are_mixed(spark, large, tmp_path, layout, expected):
     rows = [product(number, batch) for number in range(40) for batch in (DAY_1, DAY_2)]
