stream_fact_sales: look at a micro-batch's layout once for all tables

Symptom: Each of the four tables ran its own job over the micro-batch to see whether its rows lay by batch, and some arriving files were read twice.
Evidence: The four jobs started side by side and each began to fill the same cache. On 0.09 GB of deliveries they took 40 stages and read 9.9 million rows for 8.0 million delivered.
Fix: One job fills the cache and judges the whole micro-batch. The tables are judged one by one only if it finds scattered rows, so no table is shuffled that was not before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2216 -> 2220 s, shuffle 5.91 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 74.30 -> 37.52 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 10532 -> 10412 s, shuffle 32.46 -> 32.46 GB, spill 0.00 -> 0.00 GB, read 416.93 -> 206.96 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 591 -> 591 MB; with hot keys, at 1 GB of input CPU 2679 -> 2212 s, shuffle 5.98 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 75.39 -> 37.98 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 553 -> 553 MB.

@@ -52,15 +52,13 @@ def stream_to_bronze(
 
     The tables travel in one query, so that they share a checkpoint and one refresh serves them all.
     """
-    # Only a micro-batch of several tables is cached, and so cheap to read twice.
-    gather = gathered if len(streams) > 1 else by_folder
 
-    def append(mixed: DataFrame, table: Table, arrival: int) -> None:
-        rows = mixed.where(F.col("table_name") == table.name).select(*table.stamped_types)
-        bronze.append(table, gather(rows, "batch"), arrival)
+    def append(rows: DataFrame, table: Table, arrival: int) -> None:
+        bronze.append(table, rows, arrival)
 
     _claim(bronze, streams, schedule)
-    return schedule.start(stack_tables(streams, streams.get), _for_each_table(list(streams), append, refresh))
+    job = _for_each_table(list(streams), append, refresh, split=_rows_by_table)
+    return schedule.start(stack_tables(streams, streams.get), job)
 
 
 def stream_csv_to_bronze(
@@ -108,18 +106,35 @@ def stream_to_gold(
 
 
 def _for_each_table(
-    tables: Sequence[Table], append: Callable[[DataFrame, Table, int], None], refresh: Refresh | None
+    tables: Sequence[Table],
+    append: Callable[[DataFrame, Table, int], None],
+    refresh: Refresh | None,
+    split: Callable[[DataFrame, Sequence[Table]], Frames] | None = None,
 ) -> MicroBatchJob:
     def take_in(arrived: DataFrame, arrival: int) -> None:
         # No filter reaches a micro-batch's scan, so each table would otherwise read all files again.
         with cached(arrived) if len(tables) > 1 else nullcontext():
-            map_concurrently(arrived.sparkSession, lambda table: append(arrived, table, arrival), tables)
+            shares = split(arrived, tables) if split else dict.fromkeys(tables, arrived)
+            map_concurrently(arrived.sparkSession, lambda table: append(shares[table], table, arrival), tables)
         if refresh is not None:
             refresh()
 
     return take_in
 
 
+def _rows_by_table(mixed: DataFrame, tables: Sequence[Table]) -> Frames:
+    """Each table's rows of a micro-batch, laid out for a write by batch."""
+    rows = {table: mixed.where(F.col("table_name") == table.name).select(*table.stamped_types) for table in tables}
+    # Only a micro-batch of several tables is cached, and so cheap to read twice.
+    if len(tables) == 1:
+        return {table: by_folder(rows[table], "batch") for table in tables}
+    # One look at all tables also fills the cache. Jobs that did so side by side would read some files twice.
+    if gathered(mixed, "table_name", "batch") is mixed:
+        return rows
+    laid_out = map_concurrently(mixed.sparkSession, lambda table: gathered(rows[table], "batch"), tables)
+    return dict(zip(tables, laid_out, strict=True))
+
+
 def _claim(bronze: BronzeLayer, tables: Iterable[Table], schedule: Schedule) -> None:
     for table in tables:
         bronze.claim(table, f"the stream with the checkpoint {schedule.checkpoint.rstrip('/')}")

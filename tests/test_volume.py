@@ -20,9 +20,10 @@ from smeltery.queries import layers, progress, quality, upkeep
 from smeltery.queries.statements import statement, statement_of
 from smeltery.sinks.partitioned import PartitionedTable
 from smeltery.sources.deliveries import FrameSource, ParquetDeliveries, delivery_path
+from smeltery.streaming import layers as streaming
 from smeltery.streaming.matches import OrderItemMatches
 from smeltery.streaming.runner import Schedule, run_stream, stream_deliveries
-from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
+from smeltery.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, TABLES
 from tests.comparison import assert_matches_sql
 from tests.rows import DAY_1, DAY_2, EVENING, customer, deliveries, item, one_sale, order, product, stamped, values
 from tests.test_plans import NOTHING_FITS_A_BROADCAST, executed_plan
@@ -268,6 +269,36 @@ def test_a_micro_batch_of_matches_is_read_in_bounded_shares(spark, monkeypatch,
     assert tasks[0] * 500 >= sum(file.stat().st_size for file in tmp_path.glob("Raw/raw_order*/*.parquet")) > 0
 
 
+def stream_into_bronze(spark, inbox, bronze, tmp_path):
+    """Drain the inbox, and tell by table how often its rows were shuffled."""
+    shuffles, append = {}, bronze.append
+
+    def counted(table, rows, arrival):
+        shuffles[table] = n_shuffles(rows)
+        return append(table, rows, arrival)
+
+    bronze.append = counted
+    streams = {table: stream_deliveries(spark, inbox.path, table) for table in TABLES}
+    run_stream(spark, lambda: streaming.stream_to_bronze(streams, bronze, Schedule(str(tmp_path / "checkpoint"))))
+    return shuffles
+
+
+def test_a_micro_batch_that_lies_by_batch_is_looked_at_once(spark, monkeypatch, inbox, lake, large, tmp_path):
+    looks, gathered = [], streaming.gathered
+    monkeypatch.setattr(streaming, "gathered", lambda rows, *columns: looks.append(rows) or gathered(rows, *columns))
+    inbox.deliver(deliveries(items=[item(None, None, batch=""), item(3, 1, batch="")] * 2))
+    assert stream_into_bronze(spark, inbox, lake.bronze, tmp_path) == dict.fromkeys(TABLES, 0)
+    assert values(lake.bronze.read(ITEMS), "order_item_id") == [1, 2, 3, 3, None, None]
+    assert len(looks) == 1
+
+
+def test_only_the_scattered_tables_of_a_micro_batch_are_shuffled(spark, configure, inbox, lake, large, tmp_path):
+    configure({"spark.sql.files.minPartitionNum": "32"})
+    inbox.deliver(*(deliveries(products=[product(number, batch) for batch in "abcd"]) for number in range(6)))
+    assert stream_into_bronze(spark, inbox, lake.bronze, tmp_path) == {**dict.fromkeys(TABLES, 0), PRODUCTS: 1}
+    assert len(lake.bronze.read(PRODUCTS, list("abcd")).inputFiles()) == 4
+
+
 @pytest.fixture
 def task_shares(spark, monkeypatch):
     """The bytes of files and of a shuffle that one task may get, at the time of each scratch write."""
