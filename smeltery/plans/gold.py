stream_fact_sales: note the expected states while the cleaned rows are written

Symptom: After each micro-batch, gold stored the cleaned customers and orders and then read both back only to list their states and batches.
Evidence: On 0.09 GB of deliveries those four scans read 2.6 million rows for a few hundred distinct values.
Fix: The distinct batches and states are observed during the write, and the expected states are resolved from them by the same rules.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2216 -> 2220 s, shuffle 5.91 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 74.30 -> 37.52 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 10532 -> 10412 s, shuffle 32.46 -> 32.46 GB, spill 0.00 -> 0.00 GB, read 416.93 -> 206.96 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 591 -> 591 MB; with hot keys, at 1 GB of input CPU 2679 -> 2212 s, shuffle 5.98 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 75.39 -> 37.98 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 553 -> 553 MB.

@@ -40,6 +40,8 @@ _SHARED_COLUMNS = {
     CUSTOMERS: ["customer_id", "batch", "full_name", "city", "state"],
     ORDERS: ["order_id", "batch", "customer_id", "order_date", "order_status"],
 }
+# What the expected states need of them. These columns name gold's folders, so their distinct values are few.
+_FOLDER_COLUMNS = {CUSTOMERS: ["batch", "state"], ORDERS: ["batch"]}
 
 # One task sums the items by order, sorts those sums, sorts their orders and holds the joined rows for a shuffle.
 _BUFFERS_PER_TASK = 4
@@ -127,19 +129,31 @@ class GoldJob:
     def _build(self, pending: Versions, step_size: int | None = None) -> GoldReport:
         if not pending:
             return GoldReport()
-        shared = self._cleaned_once(pending)
-        expected = self._expected_states(pending, shared)
+        shared, folders = self._cleaned_once(pending)
+        expected = self._expected_states(pending, folders)
         return sum((self._write(step, expected, shared) for step in in_steps(pending, step_size)), GoldReport())
 
-    def _cleaned_once(self, pending: Versions) -> Frames:
-        """The tables that would otherwise be cleaned once for the expected states and again for the facts."""
+    def _cleaned_once(self, pending: Versions) -> tuple[Frames, Frames]:
+        """The tables that would otherwise be cleaned once for the expected states and again for the facts.
+
+        Returns:
+            Their stored rows, and their distinct batches and states, which are noted while the rows are written.
+        """
         if self.rules.expected_states or not isinstance(self.silver, CleanedOnRead):
-            return {}
+            return {}, {}
+        spark, written = self.gold.spark, {table: Observation() for table in _SHARED_COLUMNS}
 
         def store(table: Table) -> DataFrame:
-            return materialize_bounded(self._read(table, pending, {}).select(_SHARED_COLUMNS[table]))
-
-        return dict(zip(_SHARED_COLUMNS, map_concurrently(self.gold.spark, store, _SHARED_COLUMNS), strict=True))
+            rows = self._read(table, pending, {}).select(_SHARED_COLUMNS[table])
+            distinct = F.collect_set(F.struct(*_FOLDER_COLUMNS[table])).alias("folders")
+            return materialize_bounded(rows.observe(written[table], distinct))
+
+        shared = dict(zip(_SHARED_COLUMNS, map_concurrently(spark, store, _SHARED_COLUMNS), strict=True))
+        folders = {
+            table: small_frame(spark, dict.fromkeys(columns, "string"), written[table].get["folders"])
+            for table, columns in _FOLDER_COLUMNS.items()
+        }
+        return shared, folders
 
     def _expected_states(self, pending: Versions, shared: Frames) -> Sequence[str]:
         """The configured states, or else those of the customers in the pending batches that have orders."""

@@ -13,11 +13,13 @@ from smeltery import Lake, Settings, runtime
 from smeltery.audits import lake as lake_audits
 from smeltery.audits.lake import row_changes
 from smeltery.operators import dedupe, joins, sales
-from smeltery.plans import star
+from smeltery.plans import gold, star
 from smeltery.plans.gold import CleanedOnRead, GoldJob
 from smeltery.plans.withdrawals import erase_customers
 from smeltery.queries import layers, progress, quality, upkeep
 from smeltery.queries.statements import statement, statement_of
+from smeltery.settings import DEFAULT_EXPECTED_STATES
+from smeltery.sinks.layers import BronzeLayer, GoldLayer
 from smeltery.sinks.partitioned import PartitionedTable
 from smeltery.sources.deliveries import FrameSource, ParquetDeliveries, delivery_path
 from smeltery.streaming import layers as streaming
@@ -222,6 +224,44 @@ def test_tables_are_cleaned_once_for_both_the_expected_states_and_the_facts(lake
     assert cleaned.count(CUSTOMERS) == cleaned.count(ORDERS) == 1
 
 
+@pytest.mark.parametrize(
+    ("states", "orders", "expected"),
+    [
+        (["CA", "WA", None, ""], [order(1, 1), order(1, 1), order(2, 99, batch=DAY_2), order(None, 1)], ["CA", "WA"]),
+        ([None, None], [order(1, 1)], ["Unknown"]),
+        (["CA"], [order(1, 0, "CANCELLED", batch="")], ["OR"]),
+        (["CA"], [order(1, None)], sorted(DEFAULT_EXPECTED_STATES)),
+    ],
+)
+def test_expected_states_need_no_scan_of_the_cleaned_tables(
+    spark, monkeypatch, caplog, inbox, tmp_path, states, orders, expected
+):
+    scanned, distinct = [], gold.partition_values
+
+    def noted(rows, *column):
+        scanned.extend(rows.inputFiles())
+        return distinct(rows, *column)
+
+    monkeypatch.setattr(gold, "partition_values", noted)
+    newest = [customer(number, state, file=EVENING) for number, state in enumerate(states)] * 2
+    others = [customer(0, "TX"), customer(None, "NY"), customer(0, "NV", DAY_2), customer(0, "OR", "")]
+    inbox.deliver(deliveries(newest + others, orders))
+    layer = GoldLayer(spark, str(tmp_path / "gold"))
+    GoldJob(CleanedOnRead(ParquetDeliveries(spark, inbox.path), layer), layer).run()
+    assert f"no sales in the expected states {expected}" in caplog.text
+    assert scanned == []
+
+
+@pytest.mark.parametrize("first", TABLES, ids=lambda table: table.name)
+def test_a_stream_to_gold_may_begin_with_any_one_table(spark, inbox, tmp_path, first):
+    bronze, layer = BronzeLayer(spark, str(tmp_path / "bronze")), GoldLayer(spark, str(tmp_path / "gold"))
+    inbox.deliver({first: one_sale(1, state=None)[first]})
+    streams = {table: stream_deliveries(spark, inbox.path, table) for table in TABLES}
+    run_stream(spark, lambda: streaming.stream_to_gold(streams, bronze, layer, Schedule(str(tmp_path / "checkpoint"))))
+    assert list(layer.ledger.versions()) == [DAY_1]
+    assert values(layer.read()) == []
+
+
 def test_a_write_gives_each_task_a_bounded_share_of_its_input(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(runtime, "SCAN_BYTES_PER_TASK", 16_000, raising=False)
     rows = spark.range(0, 40_000, 1, 1).selectExpr("xxhash64(id) AS payload", "'one' AS batch")
